@@ -15,7 +15,7 @@ from barcast.operators.keyed import newest
 from barcast.operators.series import Series
 from barcast.schemas import BAR_FIELDS, BAR_KEY, BAR_VALUES, INDICATORS, LINE_ORDER, REQUIRED_FIELDS
 
-_NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 # A date, then cells that are numbers or empty. The possessive repeat keeps the matcher's stack flat on wide lines.
 _DATA_LINE = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?:,(?:{_NUMBER})?)*+\z"
 _OHLC = ("Open", "High", "Low", "Close")
@@ -58,7 +58,7 @@ def single_ticker_lines(inspected: DataFrame) -> DataFrame:
         places=array(f"array_position(fields, {literal(name)})" for name in BAR_FIELDS),
         has_open="array_contains(fields, 'Open')",
     )
-    return project(_split_lines(layouts), *BAR_KEY, *LINE_ORDER, "has_open", "has_ohlc", **_bar_values())
+    return _read_bars(_split_lines(layouts), *BAR_KEY, *LINE_ORDER, "has_open", "has_ohlc")
 
 
 def wide_to_long(inspected: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def wide_to_long(inspected: DataFrame) -> DataFrame:
     owners = "array_distinct(array_compact(column_tickers))"
     layouts = derive_once(labelled, layouts=f"transform({owners}, owner -> {layout})")
     key = ["download_id", *BAR_KEY]
-    bars = project(project(_split_lines(layouts), "*", "inline(layouts)"), *key, "line_no", **_bar_values())
+    bars = _read_bars(project(_split_lines(layouts), "*", "inline(layouts)"), *key, "line_no")
     return newest(bars, key, ["line_no"]).drop("line_no").dropna(how="all", subset=list(BAR_VALUES))
 
 
@@ -91,16 +91,16 @@ def _split_lines(downloads: DataFrame) -> DataFrame:
     return derive_once(lines, cells="split(line, ',')", bar_date="try_cast(substring_index(line, ',', 1) AS date)")
 
 
-def _bar_values() -> dict[str, str]:
-    """Formulas that read each bar column from `cells` at its 1-based entry in `places`, where 0 means absent."""
-    values = {}
-    for n, (column, kind) in enumerate(BAR_VALUES.items()):
-        cell = f"nullif(get(cells, int(places[{n}]) - 1), '')"
-        number = f"try_cast({cell} AS double)"
-        if kind == "bigint":
-            # Cutting the text at the point keeps all digits, which a double would not beyond 2^53.
-            whole = f"try_cast(substring_index({cell}, '.', 1) AS bigint)"
-            values[column] = rf"IF({cell} RLIKE r'^[+-]?[0-9]+\.?[0-9]*\z', {whole}, try_cast({number} AS bigint))"
-        else:
-            values[column] = finite(number)
-    return values
+def _read_bars(lines: DataFrame, *kept: str) -> DataFrame:
+    """Read each bar column from `cells` at its 1-based entry in `places`, where 0 means that the field is absent."""
+    picked = derive_once(
+        lines,
+        numbers="transform(places, place -> try_cast(nullif(get(cells, int(place) - 1), '') AS double))",
+        volume_text=f"get(cells, int(places[{list(BAR_VALUES).index('volume')}]) - 1)",
+    )
+    values = {column: finite(f"numbers[{n}]") for n, column in enumerate(BAR_VALUES)}
+    # Cutting a plain volume at its point keeps all digits, which a double would not beyond 2^53.
+    values["volume"] = rf"""IF(volume_text RLIKE r'^[+-]?[0-9]+\.?[0-9]*\z',
+                               try_cast(substring_index(volume_text, '.', 1) AS bigint),
+                               try_cast({values["volume"]} AS bigint))"""
+    return project(picked, *kept, **values)

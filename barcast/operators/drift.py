@@ -26,6 +26,23 @@ def range_drift(samples: DataFrame) -> DataFrame:
     return derive(splits, gap_min="y_min - train_min", gap_max="y_max - train_max", out_of_range="n_outside > 0")
 
 
+def scaler_leakage(training_sets: DataFrame) -> DataFrame:
+    """How much of each feature's fitted range only held-out rows reach.
+
+    Scalers are fitted before the split, so they leak the extremes of validation and test. `train_low` and
+    `train_high` are the scaled bounds of the rows that train samples read; a leak-free scaler would give 0 and 1.
+    """
+    values = "transform(x, vector -> vector[i])"
+    seen = f"slice({values}, 1, int(n_train) + sequence_length - 1)"
+    feature = struct({"feature_no": "i", "feature_name": "name", "seen": seen, "top": f"array_max({values})"})
+    return derive(
+        project(training_sets, "ticker", f"inline(transform(feature_cols, (name, i) -> {feature}))"),
+        train_low="array_min(seen)",
+        train_high="array_max(seen)",
+        leaked_share="top - (train_high - train_low)",
+    ).drop("seen", "top")
+
+
 def serving_range_drift(sequences: DataFrame) -> DataFrame:
     """For each feature of each model's newest input: how far its scaled values leave the range from 0 to 1."""
     feature = struct({"feature_no": "i", "feature_name": "name", "scaled": "transform(x, vector -> vector[i])"})

@@ -5,10 +5,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from barcast.functions.literals import literal
+from barcast.functions.literals import array, literal
 from barcast.operators.bars import in_period, series_extremes
 from barcast.operators.frames import aggregate, derive, project
 from barcast.operators.series import DAILY
+from barcast.schemas import FEATURES
 
 # Sample counts from `n_rows` and the settings. The products are binary doubles cut downwards, so 170 samples with
 # ratios 0.7 and 0.2 divide into 118, 34 and 18.
@@ -69,6 +70,18 @@ def training_window(history: DataFrame, settings: DataFrame, relevance: Relevanc
     return numbered.where("row_no >= 0")
 
 
+def history_preview(history: DataFrame, settings: DataFrame, head: int = 50, tail: int = 10) -> DataFrame:
+    """The oldest `head` and newest `tail` rows of each ticker, for a look at what it is trained on.
+
+    Each ticker leaves out its own `drop_columns`, so the result has one row per cell. Unknown names are ignored.
+    """
+    placed = _place_rows(history, settings, "drop_columns").where(f"position < {head} OR position >= n_rows - {tail}")
+    columns = FEATURES | {"target": "target"}
+    cells = f"inline(arrays_zip({literal(list(columns))}, {array(columns.values())})) AS (column_name, value)"
+    kept = project(placed, "*", cells).where("NOT array_contains(drop_columns, column_name)")
+    return project(kept, "ticker", "bar_date", "position AS row_no", "column_name", "value")
+
+
 def temporal_split(history: DataFrame, settings: DataFrame) -> DataFrame:
     """The history rows that label a sample, with `sample_no` and a `split_name` assigned in time order."""
     placed = _place_rows(history, settings, "sequence_length", "train_ratio", "val_ratio")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barcast.operators import drift, sequences, splits
 from barcast.operators.features import labelled_features
 from barcast.operators.frames import aggregate, project
+from barcast.operators.training import training_sets
 from barcast.queries.market import RESEARCH_RELEVANCE, Market
 
 
@@ -31,6 +32,11 @@ def training_window(spark: SparkSession, data_dir: str, relevance: splits.Releva
     return project(window, "ticker", "bar_date", "row_no", "adj_close", "target")
 
 
+def history_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first and last training rows of each ticker, without the columns that its settings drop."""
+    return splits.history_preview(*_history_and_settings(spark, data_dir))
+
+
 def minmax_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bounds of each ticker's configured features and of its target."""
     return sequences.scaler_bounds(sequences.fit_scalers(*_history_and_settings(spark, data_dir)))
@@ -57,6 +63,11 @@ def range_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.range_drift(temporal_split(spark, data_dir))
 
 
+def scaler_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each feature's fitted range that the scaler learned from held-out rows."""
+    return drift.scaler_leakage(training_sets(*_history_and_settings(spark, data_dir)))
+
+
 def _history_and_settings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     market = Market(spark, data_dir)
     return market.history(), market.settings()

@@ -55,7 +55,9 @@ class _BatchedTable:
         return project(reader.parquet(*(f"{self.path}/{part}/{batch.folder}" for batch in batches)), *columns)
 
     def _write(self, part: str, rows: DataFrame, batch: Batch, partition_by: Sequence[str] = ()) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        # Prices and indicators rarely repeat, so building dictionaries for them only costs time.
+        plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in self.schema.items() if kind == "double"}
+        writer = rows.write.options(**plain).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{part}/{batch.folder}", partitionBy=list(partition_by) or None)
 
 

@@ -1,9 +1,11 @@
 """The tables that the jobs maintain, all under one root folder."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barcast.functions.literals import literal
 from barcast.operators.settings import REPORTED_SETTINGS, SETTINGS
 from barcast.schemas import (
     BAR,
@@ -171,6 +173,10 @@ class Warehouse:
         self.responses = rows("responses", RESPONSE, ["request_id"])
         self.outcomes = rows("outcomes", OUTCOME, FORECAST_KEY)
 
+    def snapshot_of(self, day: date) -> DataFrame:
+        """The stored snapshots of exactly that day; only its folders are read."""
+        return self.snapshots.read().where(f"as_of = {literal(day)}")
+
     def stream_state(self, name: str) -> str:
         """Where a stream keeps its progress: beside the tables it writes, so that a restart finds both."""
         return f"{self.root}/streams/{name}"

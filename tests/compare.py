@@ -1,11 +1,14 @@
 """Comparing tables regardless of row order, with a tolerance for floating-point numbers."""
 
+from collections import defaultdict
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from barcast.queries import sql
 from barcast.schemas import TABLES
 
 
@@ -18,6 +21,19 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def stated(folder: str, name: str) -> pa.Table:
+    """The result that a query's SQL statement gives."""
+    return duckdb_over(folder).sql(sql.statement(name)).to_arrow_table()
+
+
+def stated_groups(folder: str, name: str, *key: str) -> dict[tuple, list[dict]]:
+    """A statement's rows by key, in date order if they have a `bar_date`. An unknown key has no rows."""
+    groups = defaultdict(list)
+    for row in sorted(stated(folder, name).to_pylist(), key=lambda row: row.get("bar_date", 0)):
+        groups[tuple(row[column] for column in key)].append(row)
+    return groups
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
     assert actual.column_names == expected.column_names
@@ -42,5 +58,7 @@ def _assert_same_values(actual: pa.Array, expected: pa.Array, name: str) -> None
         relative, absolute = (1e-6, 1e-6) if actual.type == pa.float32() else (1e-11, 1e-9)
         mine, theirs = (values.to_numpy(zero_copy_only=False) for values in (actual, expected))
         np.testing.assert_allclose(mine, theirs, rtol=relative, atol=absolute, err_msg=name)
+    elif pa.types.is_timestamp(actual.type):
+        assert actual.cast("int64").equals(expected.cast("int64")), f"{name}: instants differ"
     else:
         assert actual.equals(expected), f"{name}: {actual.diff(expected)[:500]}"
