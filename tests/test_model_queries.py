@@ -98,8 +98,8 @@ def test_answers_to_forecast_requests(spark, small_data, models, query):
         elif status == "miss":
             status, from_cache, price = fresh_answer(models.get(key[:2]), snapshots[key[0], key[2] - timedelta(1)])
         assert tuple(row[name] for name in FORECAST_KEY) == key
-        assert (row["status"], row["predicted_price"]) == (status, approx(price, rel=1e-9))
-        assert row["quoted_price"] == approx(price, abs=0.00501)
+        assert (row["status"], row["predicted_price"]) == (status, price and approx(price, rel=1e-9))
+        assert row["quoted_price"] == (price and approx(price, abs=0.00501))
         if from_cache is False:
             sources[key].add(row["from_cache"])
         else:
