@@ -8,13 +8,13 @@ from collections.abc import Iterable
 
 _STANDARD_ONLY = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
-# The variant types that each Spark type accepts.
+# What the type of a variant must be for each Spark type.
 _ACCEPTED = {
-    "string": "STRING",
-    "boolean": "BOOLEAN",
-    "int": "BIGINT",
-    "double": "BIGINT|DOUBLE|DECIMAL.*",
-    "array<string>": "ARRAY<(STRING|VOID)>",
+    "string": "= 'STRING'",
+    "boolean": "= 'BOOLEAN'",
+    "int": "= 'BIGINT'",
+    "double": "RLIKE '^(BIGINT|DOUBLE|DECIMAL)'",
+    "array<string>": "IN ('ARRAY<STRING>', 'ARRAY<VOID>')",
 }
 
 
@@ -32,7 +32,7 @@ def parse_object(text: str, keys: Iterable[str]) -> str:
 def typed(value: str, kind: str) -> str:
     """A variant as the Spark type `kind`; null if it is absent, null or of another JSON type."""
     converted = f"try_variant_get({value}, '$', '{kind}')"
-    fits = f"schema_of_variant({value}) RLIKE '^({_ACCEPTED[kind]})$'"
+    fits = f"schema_of_variant({value}) {_ACCEPTED[kind]}"
     if kind.startswith("array"):
         fits += f" AND forall({converted}, item -> item IS NOT NULL)"
     return f"IF({fits}, {converted}, NULL)"

@@ -19,7 +19,8 @@ def current_bars(deliveries: DataFrame) -> DataFrame:
     A newest delivery without a usable adjusted close withdraws its bar; older ones do not stand in for it.
     """
     require_columns(deliveries, REQUIRED_COLUMNS)
-    priced = newest(deliveries, BAR_KEY, DELIVERY_ORDER).where(is_finite("adj_close"))
+    # Deliveries arrive roughly by date, so with the date first there is less to sort.
+    priced = newest(deliveries, ["bar_date", "ticker"], DELIVERY_ORDER).where(is_finite("adj_close"))
     values = {
         column: finite(column) if kind == "double" else column
         for column, kind in BAR_VALUES.items()

@@ -1,12 +1,16 @@
-"""Questions about logged training runs. A run's log is as long as its `epochs` setting at most."""
+"""Questions about logged training runs."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from barcast.functions.literals import literal, struct
 from barcast.functions.numeric import finite, is_finite
-from barcast.operators.frames import aggregate, derive_once, project
+from barcast.operators.frames import aggregate, derive, project
+from barcast.operators.keyed import attach_per_key
 from barcast.operators.settings import DEFAULTS
 from barcast.schemas import VERSION_KEY
+from barcast.session import checkpoint
 
 
 def best_epochs(logs: DataFrame) -> DataFrame:
@@ -21,35 +25,68 @@ def best_epochs(logs: DataFrame) -> DataFrame:
 
 
 def early_stopping(
-    logs: DataFrame, patience: int = DEFAULTS["es_patience"], min_gain: float = DEFAULTS["es_min_delta"]
+    logs: DataFrame,
+    patience: int = DEFAULTS["es_patience"],
+    min_gain: float = DEFAULTS["es_min_delta"],
+    epochs_per_pass: int = 500,
 ) -> DataFrame:
     """Where the stopping rule would have ended each run, the epochs that saves and the loss it gives up.
 
     A run stops at a non-finite loss, or after `patience` epochs in a row that fail to beat the last improving epoch
-    by more than `min_gain`. That mark depends on earlier decisions, so the rule is a fold and not a window.
+    by more than `min_gain`.
     """
-
-    def state(mark: str, idle: str, stop: str) -> str:
-        return struct({"mark": f"double({mark})", "idle": idle, "stop": f"bigint({stop})"})
-
-    out_of_patience = f"IF(run.idle + 1 >= {patience}, e.epoch_no, NULL)"
-    step = f"""CASE WHEN run.stop IS NOT NULL OR e.val_loss IS NULL THEN run
-                    WHEN NOT {is_finite("e.val_loss")} THEN {state("run.mark", "run.idle", "e.epoch_no")}
-                    WHEN e.val_loss < run.mark - {literal(float(min_gain))} THEN {state("e.val_loss", "0", "NULL")}
-                    ELSE {state("run.mark", "run.idle + 1", out_of_patience)} END"""
-    runs = aggregate(
-        logs,
-        VERSION_KEY,
-        epochs="sort_array(collect_set(struct(epoch_no, nanvl(val_loss, double('inf')) AS val_loss)))",
+    epochs = project(logs, *VERSION_KEY, "epoch_no", "val_loss").distinct()
+    stops = _stop_epochs(epochs.where("val_loss IS NOT NULL"), _step(patience, min_gain), epochs_per_pass)
+    return aggregate(
+        attach_per_key(epochs, VERSION_KEY, lambda runs: runs.join(stops, list(VERSION_KEY), "left")),
+        [*VERSION_KEY, "stop_epoch"],
+        n_saved="count_if(epoch_no > stop_epoch)",
+        kept_val_loss=f"min(IF(epoch_no > stop_epoch, NULL, {finite('val_loss')}))",
         best_val_loss=f"min({finite('val_loss')})",
     )
-    start = state("'inf'", "0", "NULL")
-    stopped = derive_once(runs, stop_epoch=f"aggregate(epochs, {start}, (run, e) -> {step}).stop")
-    return project(
-        stopped,
-        *VERSION_KEY,
-        "stop_epoch",
-        n_saved="bigint(size(filter(epochs, e -> e.epoch_no > stop_epoch)))",
-        kept_val_loss=f"array_min(transform(epochs, e -> IF(e.epoch_no > stop_epoch, NULL, {finite('e.val_loss')})))",
-        best_val_loss="best_val_loss",
-    )
+
+
+def _stop_epochs(epochs: DataFrame, step: str, epochs_per_pass: int) -> DataFrame:
+    """Fold `step` over each run's epochs.
+
+    The rule depends on its own earlier decisions, so it is a fold and not a window. One pass gathers a bounded
+    number of epochs per run; the rare run that has more and has not stopped carries its state into another pass.
+    """
+    pending, stops = derive(epochs, state=_state("'inf'", "0", "NULL")), None
+    place = f"row_number() OVER (PARTITION BY {', '.join(VERSION_KEY)} ORDER BY epoch_no)"
+    while True:
+        gathered = aggregate(
+            derive(pending, place=place).where(f"place <= {epochs_per_pass}"),
+            VERSION_KEY,
+            losses="sort_array(collect_list(struct(epoch_no, val_loss)))",
+            start="first(state)",
+        )
+        folded = checkpoint(
+            project(
+                gathered,
+                *VERSION_KEY,
+                state=f"aggregate(losses, start, (run, epoch) -> {step})",
+                resume_after=f"IF(state.stop IS NULL, get(losses, {epochs_per_pass - 1}).epoch_no, NULL)",
+            )
+        )
+        stopped = project(folded, *VERSION_KEY, stop_epoch="state.stop").where("stop_epoch IS NOT NULL")
+        stops = stopped if stops is None else stops.union(stopped)
+        unfinished = folded.where("resume_after IS NOT NULL")
+        if unfinished.isEmpty():
+            return stops
+        resumed = attach_per_key(epochs, VERSION_KEY, partial(unfinished.join, on=list(VERSION_KEY)))
+        pending = resumed.where("epoch_no > resume_after")
+
+
+def _step(patience: int, min_gain: float) -> str:
+    """The state of a `run` after one more `epoch`."""
+    out_of_patience = f"IF(run.idle + 1 >= {patience}, epoch.epoch_no, NULL)"
+    return f"""CASE WHEN run.stop IS NOT NULL THEN run
+        WHEN NOT {is_finite("epoch.val_loss")} THEN {_state("run.mark", "run.idle", "epoch.epoch_no")}
+        WHEN epoch.val_loss < run.mark - {literal(float(min_gain))} THEN {_state("epoch.val_loss", "0", "NULL")}
+        ELSE {_state("run.mark", "run.idle + 1", out_of_patience)} END"""
+
+
+def _state(mark: str, idle: str, stop: str) -> str:
+    """The loss to beat, the epochs since it was set, and the epoch at which the run stopped."""
+    return struct({"mark": f"double({mark})", "idle": idle, "stop": f"bigint({stop})"})

@@ -4,7 +4,7 @@ Each function describes one family of indicators; `add_indicators` evaluates any
 shuffle and shared window passes. Periods count bars, not days, and no indicator looks ahead.
 """
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -12,26 +12,33 @@ from pyspark.sql import DataFrame
 from barcast.functions.literals import literal
 from barcast.functions.numeric import divide, percent_change
 from barcast.operators.frames import derive, project, require_columns
+from barcast.operators.rolling import Rolling, add_rolling
 from barcast.operators.series import DAILY, Series
 from barcast.operators.smoothing import DecayedSum, add_decayed_sums, memory_rows
 
 
 @dataclass(frozen=True)
-class Rolling:
-    """An aggregate of a column over the last `rows` bars; null unless all of them have a value."""
+class Earlier:
+    """The value of a column `rows` bars ago."""
 
-    function: str
     column: str
     rows: int
 
+    def over(self, series: Series) -> str:
+        return series.lag(self.column, self.rows)
+
 
 @dataclass(frozen=True)
-class Earlier:
-    """The value of a column `rows` bars ago."""
+class Unbroken:
+    """Whether a column has a value on each of the last `rows` bars."""
 
     column: str
     rows: int
 
+    def over(self, series: Series) -> str:
+        last_null = series.running(f"max(IF({self.column} IS NULL, _position, -1))")
+        return f"_position - {last_null} >= {self.rows}"
+
 
 @dataclass(frozen=True)
 class Indicator:
@@ -43,7 +50,7 @@ class Indicator:
 
     columns: dict[str, str]
     rolling: dict[str, Rolling] = field(default_factory=dict)
-    earlier: dict[str, Earlier] = field(default_factory=dict)
+    lookups: dict[str, Earlier | Unbroken] = field(default_factory=dict)
     sums: dict[str, DecayedSum] = field(default_factory=dict)
 
 
@@ -101,7 +108,7 @@ def returns(periods: Sequence[int] = (1, 3), rate_period: int = 3) -> Indicator:
     columns = {f"return_{n}d": percent_change("adj_close", f"_price_{n}_ago") for n in periods}
     base = f"_price_{rate_period}_ago"
     columns[f"roc_{rate_period}"] = f"IF({base} = 0, 0, {percent_change('adj_close', base)})"
-    return Indicator(columns, earlier={f"_price_{n}_ago": Earlier("adj_close", n) for n in (*periods, rate_period)})
+    return Indicator(columns, lookups={f"_price_{n}_ago": Earlier("adj_close", n) for n in (*periods, rate_period)})
 
 
 def volatility(short: int = 5, long: int = 10) -> Indicator:
@@ -145,7 +152,7 @@ def opening_gap() -> Indicator:
     """The percent move from the previous unadjusted close to the open."""
     return Indicator(
         {"gap": divide("100 * (open_price - _previous_close)", "_previous_close", if_zero=0)},
-        earlier={"_previous_close": Earlier("close_price", 1)},
+        lookups={"_previous_close": Earlier("close_price", 1)},
     )
 
 
@@ -160,18 +167,16 @@ def standard_indicators(bar_columns: Collection[str]) -> list[Indicator]:
 def windows_full(indicators: Sequence[Indicator], name: str) -> Indicator:
     """A flag that every window of the indicators has all its values. Alone, it costs far less than they do."""
     merged = _merge(indicators)
-    longest: dict[str, int] = {}
-    for window in merged.rolling.values():
-        longest[window.column] = max(window.rows, longest.get(window.column, 0))
-    conditions = [f"_run_{column} >= {rows}" for column, rows in longest.items()]
-    conditions += [f"{value} IS NOT NULL" for value in merged.earlier]
-    return Indicator({name: " AND ".join(conditions)}, merged.rolling, merged.earlier)
+    shortest_first = sorted(merged.rolling.values(), key=lambda window: window.rows)
+    longest = {f"_{window.column}_unbroken": Unbroken(window.column, window.rows) for window in shortest_first}
+    conditions = [*longest, *(f"{value} IS NOT NULL" for value in merged.lookups)]
+    return Indicator({name: " AND ".join(conditions)}, lookups=merged.lookups | longest)
 
 
 def lookback_rows(indicators: Sequence[Indicator]) -> int:
     """How many earlier bars the indicators' values depend on, `_has_fallen` aside."""
     merged = _merge(indicators)
-    reaches = [window.rows for window in (*merged.rolling.values(), *merged.earlier.values())]
+    reaches = [window.rows for window in (*merged.rolling.values(), *merged.lookups.values())]
     if merged.sums:
         reaches.append(memory_rows(merged.sums.values()))
     return max(reaches, default=1)
@@ -180,40 +185,25 @@ def lookback_rows(indicators: Sequence[Indicator]) -> int:
 def add_indicators(bars: DataFrame, indicators: Sequence[Indicator], series: Series = DAILY) -> DataFrame:
     """Append the indicators' columns to bars that are unique in the series' order and all have an `adj_close`."""
     require_columns(bars, [*series.keys, *series.order, "adj_close"])
-    placed = derive(bars, _position=series.position(), _previous=series.lag("adj_close"))
-    rows = derive(
-        placed, _change="coalesce(adj_close - _previous, 0D)", _return=percent_change("adj_close", "_previous")
-    )
-    rows = derive(rows, _has_fallen=series.running("bool_or(_change < 0)"))
-    # The formulas of the two kinds are evaluated on either side of a window pass. Together they would compile into
-    # one method beyond the size that the JVM optimizes, and run three times slower.
     merged = _merge(indicators)
-    smoothed = _merge(indicator for indicator in indicators if not (indicator.rolling or indicator.earlier))
+    rows = derive(bars, _position=series.position(), _previous=series.lag("adj_close"))
+    rows = derive(rows, _change="coalesce(adj_close - _previous, 0D)", _return=percent_change("adj_close", "_previous"))
+    # Each step has its own window pass, which also divides the arithmetic: in one piece it would compile into a
+    # method beyond the size that the JVM optimizes, and run three times slower.
     if merged.sums:
         rows = add_decayed_sums(rows, merged.sums, series, "_position")
-    rows = _add_windows(derive(rows, **smoothed.columns), merged, series)
-    formulas = {name: name if name in smoothed.columns else formula for name, formula in merged.columns.items()}
-    return project(rows, *bars.columns, **formulas)
-
-
-def _add_windows(rows: DataFrame, indicator: Indicator, series: Series) -> DataFrame:
-    # Spark aggregates a sliding frame anew for every row. Whether a frame is full is therefore not counted in it,
-    # but read off `_run_<column>`: the number of bars since the column was last null.
-    windows, checked = {}, {}
-    for name, window in indicator.rolling.items():
-        last_null = series.running(f"max(IF({window.column} IS NULL, _position, -1))")
-        windows[f"_run_{window.column}"] = f"_position - {last_null}"
-        windows[f"{name}_so_far"] = series.trailing(f"{window.function}(double({window.column}))", window.rows)
-        checked[name] = f"IF(_run_{window.column} >= {window.rows}, {name}_so_far, NULL)"
-    windows |= {name: series.lag(window.column, window.rows) for name, window in indicator.earlier.items()}
-    return derive(derive(rows, **windows), **checked)
+    if merged.rolling:
+        rows = add_rolling(rows, merged.rolling, series)
+    lookups = {name: lookup.over(series) for name, lookup in merged.lookups.items()}
+    rows = derive(rows, **lookups, _has_fallen=series.running("bool_or(_change < 0)"))
+    return project(rows, *bars.columns, **merged.columns)
 
 
-def _merge(indicators: Iterable[Indicator]) -> Indicator:
+def _merge(indicators: Sequence[Indicator]) -> Indicator:
     merged = Indicator({})
     for indicator in indicators:
         merged.columns.update(indicator.columns)
         merged.rolling.update(indicator.rolling)
-        merged.earlier.update(indicator.earlier)
+        merged.lookups.update(indicator.lookups)
         merged.sums.update(indicator.sums)
     return merged

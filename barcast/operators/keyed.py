@@ -1,11 +1,13 @@
 """Keyed steps that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.operators.frames import aggregate, project
+from barcast.session import checkpoint
 
 # Key sets up to this size, a few tens of megabytes, are sent to every executor.
 BROADCAST_KEY_LIMIT = 500_000
@@ -26,16 +28,18 @@ def attach_per_key(
     rows: DataFrame,
     keys: Sequence[str],
     lookup: Callable[[DataFrame], DataFrame] | None = None,
+    spread_by: str = "*",
     **aggregates: str,
 ) -> DataFrame:
     """Give every row the `aggregates` of its key and the columns that `lookup` adds to that key.
 
     The rows are reduced to one per key first, so `lookup` joins without skew and works once per key. The result
-    goes back on the key plus a salt, which spreads a busy key over all tasks. Each key is copied only to the salts
-    its rows have. Null keys match each other, and the rows of a key that `lookup` removes are dropped.
+    goes back on the key plus a salt, a hash of the `spread_by` columns, which spreads a busy key over all tasks.
+    Each key is copied only to the salts its rows have. Null keys match each other, and the rows of a key that
+    `lookup` removes are dropped. The rows are read twice, so checkpoint them if they are costly.
     """
     salts = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    salted = project(rows, "*", _salt=f"pmod(xxhash64(*), 4 * {salts})")
+    salted = project(rows, "*", _salt=f"pmod(xxhash64({spread_by}), 4 * {salts})")
     per_key = aggregate(salted, keys, _salts="collect_set(_salt)", **aggregates)
     if lookup:
         per_key = lookup(per_key)
@@ -47,12 +51,30 @@ def attach_per_key(
     return joined.drop(*copies, "_salt", "_salt_key")
 
 
-def only_keys(rows: DataFrame, keys: DataFrame, broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
-    """The rows that match one of the distinct `keys`, which are counted and should be checkpointed.
+@dataclass(frozen=True)
+class KeySet:
+    """Distinct keys, and a number that their count is known not to exceed."""
 
-    Few keys are broadcast in a semi-join, which Catalyst moves down to the scan so that other keys are never
-    shuffled. Many keys use an inner join, which stays above any `newest` step and so sees busy keys already reduced.
-    """
-    if keys.count() <= broadcast_limit:
-        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
-    return rows.join(keys, keys.columns)
+    keys: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> "KeySet":
+        """Make the keys distinct, keep them and count them."""
+        kept = checkpoint(keys.distinct())
+        return cls(kept, kept.count())
+
+    def only(self, *columns: str) -> "KeySet":
+        return KeySet(project(self.keys, *columns).distinct(), self.size)
+
+    def select_from(self, rows: DataFrame) -> DataFrame:
+        """The rows that match one of the keys.
+
+        Few keys are broadcast in a semi-join, which Catalyst moves down to the scan so that other keys are never
+        shuffled. Many keys use an inner join, which stays above a `newest` step and so sees busy keys reduced.
+        """
+        if self.size <= BROADCAST_KEY_LIMIT:
+            matching = rows.join(F.broadcast(self.keys), self.keys.columns, "left_semi")
+        else:
+            matching = rows.join(self.keys, self.keys.columns)
+        return project(matching, *rows.columns)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from barcast.functions.numeric import QUANTILE_ACCURACY, is_finite
 from barcast.operators.evaluation import PERCENT_ERROR, error_metrics
 from barcast.operators.frames import aggregate, derive, project
-from barcast.operators.keyed import newest
+from barcast.operators.keyed import attach_per_key, newest
 from barcast.operators.series import Series
 from barcast.schemas import FORECAST_KEY, METRICS, VERSION_KEY, WRITE_ORDER
 
@@ -21,26 +21,18 @@ def forecast_outcomes(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
     This forward as-of join sorts the bars together with the distinct forecast days, so a ticker has at most two rows
     per calendar day however many forecasts it has, and nothing is paired and then discarded.
     """
-    days = project(forecasts, "ticker", "prediction_date").distinct()
-    sessions = project(
-        bars, "ticker", prediction_date="bar_date", actual_date="bar_date", actual_price="adj_close"
-    )
+    sessions = project(bars, "ticker", prediction_date="bar_date", actual_date="bar_date", actual_price="adj_close")
     backwards = Series(("ticker",), ("prediction_date DESC", "actual_date NULLS LAST"))
-    matched = project(
-        sessions.unionByName(days, allowMissingColumns=True),
-        "ticker",
-        "prediction_date",
-        is_forecast_day="actual_date IS NULL",
-        **{name: backwards.running(f"last({name}, true)") for name in ("actual_date", "actual_price")},
-    ).where("is_forecast_day")
-    return project(
-        forecasts.join(matched, ["ticker", "prediction_date"], "left"),
-        *FORECAST_KEY,
-        "predicted_price",
-        "actual_date",
-        "actual_price",
-        price_error="actual_price - predicted_price",
-    )
+
+    def next_session(days: DataFrame) -> DataFrame:
+        mixed = derive(days, is_forecast_day="true").unionByName(sessions, allowMissingColumns=True)
+        nearest = {name: backwards.running(f"last({name}, true)") for name in ("actual_date", "actual_price")}
+        return derive(mixed, **nearest).where("is_forecast_day")
+
+    prices = project(forecasts, *FORECAST_KEY, "predicted_price")
+    matched = attach_per_key(prices, ["ticker", "prediction_date"], next_session)
+    columns = [*prices.columns, "actual_date", "actual_price"]
+    return project(matched, *columns, price_error="actual_price - predicted_price")
 
 
 def forecast_accuracy(outcomes: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def latest_versions(records: DataFrame) -> DataFrame:
 
 
 def registry_state(records: DataFrame) -> DataFrame:
-    """Per ticker: how many versions it has, the one that serves and the label that the next one gets."""
+    """Per ticker: its version counts, the version that serves, the next label and the time of its last write."""
     return aggregate(
         records,
         ["ticker"],
@@ -37,6 +37,7 @@ def registry_state(records: DataFrame) -> DataFrame:
         n_completed=f"count_if({_COMPLETED})",
         latest_version=f"max_by(model_version, {_WRITE_TIME}) FILTER (WHERE {_COMPLETED})",
         next_version=version_after(f"max({version_number('model_version')})"),
+        last_written_at="max(written_at)",
     )
 
 
@@ -50,6 +51,7 @@ def next_versions(tickers: DataFrame, records: DataFrame, how: str = "left") ->
         *tickers.columns,
         next_version=f"coalesce(next_version, {version_after('NULL')})",
         n_versions="coalesce(n_versions, 0)",
+        last_written_at="last_written_at",
     )
 
 

@@ -73,7 +73,8 @@ def scaler_bounds(scalers: DataFrame) -> DataFrame:
 
     feature = entry("feature", "i", "name", "feature_min[i]", "feature_max[i]")
     target = entry("target", "0", "target_col", "target_min", "target_max")
-    return project(scalers, "ticker", f"inline(array_append(transform(feature_cols, (name, i) -> {feature}), {target}))")
+    entries = f"array_append(transform(feature_cols, (name, i) -> {feature}), {target})"
+    return project(scalers, "ticker", f"inline({entries})")
 
 
 def scaled_rows(scaled: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from barcast.operators.frames import aggregate, derive, project
 from barcast.session import checkpoint
 
-CHUNK_ROWS = 40_000
+CHUNK_ROWS = 20_000
 
 
 @dataclass(frozen=True)
@@ -28,8 +28,8 @@ class Series:
         """The row's place in its series, from 0."""
         return f"(row_number() {self._over()} - 1L)"
 
-    def lag(self, value: str, rows: int = 1) -> str:
-        return f"lag({value}, {rows}) {self._over()}"
+    def lag(self, value: str, rows: int = 1, default: str = "NULL") -> str:
+        return f"lag({value}, {rows}, {default}) {self._over()}"
 
     def lead(self, value: str, rows: int = 1) -> str:
         return f"lead({value}, {rows}) {self._over()}"

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barcast.defaults import LOOKBACK_DAYS, MARKET_ZONE
 from barcast.functions.dates import market_date, requested_day
@@ -13,6 +14,7 @@ from barcast.functions.names import snapshot_name
 from barcast.operators.features import prediction_features
 from barcast.operators.frames import aggregate, derive, project
 from barcast.operators.indicators import add_indicators, macd, rsi
+from barcast.operators.keyed import BROADCAST_KEY_LIMIT
 from barcast.operators.series import Series
 from barcast.schemas import BAR_KEY, SNAPSHOT_KEY
 
@@ -45,7 +47,7 @@ class SnapshotCalendar:
     def slices(self, bars: DataFrame) -> DataFrame:
         """Repeat each row once for every snapshot day whose look-back holds its `bar_date`, as `as_of`.
 
-        Listing the dates that each day covers turns the range condition into an equi-join.
+        Listing the dates that each day covers turns the range condition into an equi-join with a table of known size.
         """
         days = project(bars.sparkSession.range(1, numPartitions=1), as_of=f"explode({self._day_array()})")
         covered = derive(days, bar_date=f"explode(sequence(as_of - {self.lookback_days}, as_of - 1))")
@@ -53,7 +55,8 @@ class SnapshotCalendar:
             f"bar_date >= array_min({self._day_array()}) - {self.lookback_days} "
             f"AND bar_date < array_max({self._day_array()})"
         )
-        return in_reach.join(covered, "bar_date")
+        is_small = len(self.days) * self.lookback_days <= BROADCAST_KEY_LIMIT
+        return in_reach.join(F.broadcast(covered) if is_small else covered.hint("merge"), "bar_date")
 
     def _day_array(self) -> str:
         return f"CAST({literal(sorted(set(self.days)))} AS array<date>)"
@@ -120,9 +123,11 @@ def stale_snapshots(
     resolved_calls: DataFrame, deliveries: DataFrame, tickers: DataFrame, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """The snapshots whose look-back holds a delivery that was fetched after the day was last built."""
+    calendar = SnapshotCalendar.from_calls(resolved_calls, lookback_days)
     builds = aggregate(resolved_calls.where("status = 'completed'"), ["as_of"], built_at="max(called_at)")
-    distinct = project(deliveries, *BAR_KEY, "delivery_id", "fetched_at").distinct()
-    covered = SnapshotCalendar.from_calls(resolved_calls, lookback_days).slices(distinct)
+    if len(calendar.days) <= BROADCAST_KEY_LIMIT:
+        builds = F.broadcast(builds)
+    covered = calendar.slices(project(deliveries, *BAR_KEY, "delivery_id", "fetched_at").distinct())
     stale = aggregate(
         covered.join(builds, "as_of").where("fetched_at > built_at"),
         [*SNAPSHOT_KEY, "built_at"],

@@ -9,10 +9,9 @@ from barcast.defaults import HISTORY_END, HISTORY_START
 from barcast.operators.bars import current_bars, in_period
 from barcast.operators.features import training_features
 from barcast.operators.frames import derive, project
-from barcast.operators.keyed import only_keys
+from barcast.operators.keyed import KeySet
 from barcast.operators.series import DAILY
 from barcast.operators.universe import listed_tickers, require_tickers
-from barcast.session import checkpoint
 from barcast.sources.warehouse import Warehouse
 
 
@@ -54,10 +53,10 @@ def refresh_history(
     """
     require_tickers(ticker_lists)
     arrivals = deliveries.where(deliveries["fetched_at"] >= since).where(in_period(start, end))
-    touched = checkpoint(project(arrivals, "ticker").distinct().join(listed_tickers(ticker_lists), "ticker"))
-    bars = only_keys(_period_bars(deliveries, start, end), touched)
-    warehouse.history.replace(_history_rows(bars, start, end), groups=touched)
-    return touched
+    touched = KeySet.of(project(arrivals, "ticker").distinct().join(listed_tickers(ticker_lists), "ticker"))
+    bars = touched.select_from(_period_bars(deliveries, start, end))
+    warehouse.history.replace(_history_rows(bars, start, end), groups=touched.keys)
+    return touched.keys
 
 
 def _period_bars(deliveries: DataFrame, start: date | None, end: date | None) -> DataFrame:

@@ -10,7 +10,7 @@ from barcast.queries.market import Market
 def next_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label of every configured or registered ticker's next version."""
     market = Market(spark, data_dir)
-    return registry.next_versions(market.tickers(), market.records(), how="full")
+    return registry.next_versions(market.tickers(), market.records(), how="full").drop("last_written_at")
 
 
 def latest_version(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The queries' results stated in DuckDB's SQL over the input tables, as plainly as possible and with no regard for scale.
+"""The queries' results stated in DuckDB's SQL over the input tables, plainly and with no regard for scale.
 
 A file is named after the query that it states. `{name}` in it stands for the subquery in another file, or for one of
 the shared steps in `parts`.

@@ -19,8 +19,8 @@ LAST_BUILD = datetime(2025, 11, 1, tzinfo=UTC)
 def build_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature history of the configured tickers."""
     market = Market(spark, data_dir)
-    stored = history_jobs.build_history(market.empty_warehouse(), market.read("daily_bars"), market.read("ticker_lists"))
-    return stored.drop("execution_timestamp")
+    tables = map(market.read, ("daily_bars", "ticker_lists"))
+    return history_jobs.build_history(market.empty_warehouse(), *tables).drop("execution_timestamp")
 
 
 def history_refresh(spark: SparkSession, data_dir: str, last_build: datetime = LAST_BUILD) -> DataFrame:
@@ -43,8 +43,8 @@ def history_refresh(spark: SparkSession, data_dir: str, last_build: datetime = L
 def build_snapshot(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """One day's stored snapshots."""
     market = Market(spark, data_dir)
-    deliveries, lists = market.read("daily_bars"), market.read("ticker_lists")
-    return snapshot_jobs.build_snapshot(market.empty_warehouse(), deliveries, lists, day).rows.drop("execution_timestamp")
+    tables = map(market.read, ("daily_bars", "ticker_lists"))
+    return snapshot_jobs.build_snapshot(market.empty_warehouse(), *tables, day).rows.drop("execution_timestamp")
 
 
 def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from barcast.operators.frames import project
-from barcast.operators.keyed import only_keys
+from barcast.operators.keyed import KeySet
 from barcast.operators.outcomes import forecast_outcomes
 from barcast.operators.registry import registry_state
 from barcast.plans.ingest import load_deliveries, load_prediction_writes, load_version_writes
-from barcast.session import checkpoint
 from barcast.sources.warehouse import Warehouse
 from barcast.streaming.feeds import merge_feeds, part_of, start
 
@@ -18,8 +17,8 @@ def maintain_registry_state(warehouse: Warehouse, writes: DataFrame, every: str
 
     def step(arrivals: DataFrame) -> None:
         load_version_writes(warehouse, arrivals)
-        touched = checkpoint(project(arrivals, "ticker").distinct())
-        warehouse.registry_state.upsert(only_keys(registry_state(warehouse.registry.read()), touched))
+        touched = KeySet.of(project(arrivals, "ticker"))
+        warehouse.registry_state.upsert(touched.select_from(registry_state(warehouse.registry.read())))
 
     return start(writes, step, warehouse.stream_state("registry_state"), every)
 
@@ -36,9 +35,9 @@ def maintain_outcomes(
     def step(portion: DataFrame) -> None:
         load_prediction_writes(warehouse, part_of(portion, "forecast"))
         bars = load_deliveries(warehouse, part_of(portion, "delivery"))
-        touched = checkpoint(project(portion, ticker="coalesce(forecast.ticker, delivery.ticker)").distinct())
-        current = forecast_outcomes(only_keys(warehouse.cache.read(), touched), only_keys(bars, touched))
-        warehouse.outcomes.upsert(current.subtract(only_keys(warehouse.outcomes.read(), touched)))
+        touched = KeySet.of(project(portion, ticker="coalesce(forecast.ticker, delivery.ticker)"))
+        current = forecast_outcomes(touched.select_from(warehouse.cache.read()), touched.select_from(bars))
+        warehouse.outcomes.upsert(current.subtract(touched.select_from(warehouse.outcomes.read())))
 
     feed = merge_feeds(forecast=forecasts, delivery=deliveries)
     return start(feed, step, warehouse.stream_state("outcomes"), every)

@@ -47,7 +47,8 @@ def test_split_points_cut_binary_products_downwards(spark):
 def test_the_window_is_cut_after_the_filters(spark):
     prices = [30.0, 31.0, 32.0, 5.0, 34.0, 6.0, 36.0]
     rows, relevance = history(spark, A=prices, B=prices), splits.Relevance(min_price=25, min_date=day(1))
-    window = rows_of(splits.training_window(rows, settings(spark, A={"DF_SIZE": 2}, B={}), relevance), "ticker", "row_no")
+    own = settings(spark, A={"DF_SIZE": 2}, B={})
+    window = rows_of(splits.training_window(rows, own, relevance), "ticker", "row_no")
     assert [(row["row_no"], row["adj_close"]) for row in window] == [(0, 32), (1, 34), (0, 31), (1, 32), (2, 34)]
     impact = keyed(splits.filter_impact(rows, relevance), "ticker")["A"]
     assert (impact["n_price_removed"], impact["n_date_removed"], impact["date_pct"]) == (2, 1, 25)

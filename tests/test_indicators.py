@@ -91,8 +91,8 @@ def test_a_later_bar_never_changes_earlier_values(features):
 
 
 def test_smoothing_matches_the_recurrence_across_blocks(spark):
-    rows = series("LONG", LONG) + series("RISING", RISING_AFTER_ONE_FALL)
-    found = by_ticker(indicators.add_indicators(frame(spark, "daily_bars", rows), [indicators.rsi(), indicators.macd()]))
+    rows = frame(spark, "daily_bars", series("LONG", LONG) + series("RISING", RISING_AFTER_ONE_FALL))
+    found = by_ticker(indicators.add_indicators(rows, [indicators.rsi(), indicators.macd()]))
     for ticker, prices in {"LONG": LONG, "RISING": RISING_AFTER_ONE_FALL}.items():
         assert column(found[ticker], "rsi_7") == approx(brute_force.rsi(prices, 7), abs=1e-10)
         assert column(found[ticker], "rsi_14") == approx(brute_force.rsi(prices, 14), abs=1e-10)

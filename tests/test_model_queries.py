@@ -52,7 +52,8 @@ def test_forecast_next(spark, small_data, models):
     assert found and found.keys() == {key for key, price in prices.items() if price is not None}
     for key, row in found.items():
         assert row["predicted_price"] == approx(prices[key], rel=1e-9)
-        assert (row["last_bar_date"], row["prediction_date"]) == (snapshots[key[:1]][-1]["bar_date"], date(2025, 11, 15))
+        assert row["last_bar_date"] == snapshots[key[:1]][-1]["bar_date"]
+        assert row["prediction_date"] == date(2025, 11, 15)
 
 
 def test_score_sequences(spark, small_data, models, histories, latest):
@@ -77,7 +78,8 @@ def test_version_backtest(spark, small_data, models, histories, latest):
     found = keyed(quality.version_backtest(spark, small_data), *VERSION_KEY)
     assert expected and found.keys() == expected.keys()
     for (ticker, version), row in found.items():
-        assert all(row[name] == approx(expected[ticker, version][name]) for name in ("n_samples", "mae", "rmse", "mape"))
+        for name in ("n_samples", "mae", "rmse", "mape"):
+            assert row[name] == approx(expected[ticker, version][name])
         rivals = [(errors["rmse"], key[1]) for key, errors in expected.items() if key[0] == ticker]
         assert row["is_best"] == (version == min(rivals)[1])
         assert row["is_latest"] == (version == latest[ticker]["model_version"])
