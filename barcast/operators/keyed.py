@@ -36,7 +36,7 @@ def attach_per_key(
     The rows are reduced to one per key first, so `lookup` joins without skew and works once per key. The result
     goes back on the key plus a salt, a hash of the `spread_by` columns, which spreads a busy key over all tasks.
     Each key is copied only to the salts its rows have. Null keys match each other, and the rows of a key that
-    `lookup` removes are dropped. The rows are read twice, so checkpoint them if they are costly.
+    `lookup` removes are dropped. The rows are read twice, so checkpoint any that are costly or not repeatable.
     """
     salts = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
     salted = project(rows, "*", _salt=f"pmod(xxhash64({spread_by}), 4 * {salts})")

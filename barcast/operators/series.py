@@ -57,7 +57,7 @@ DAILY = Series(("ticker",), ("bar_date",))
 
 
 def number_rows(rows: DataFrame, series: Series) -> DataFrame:
-    """Add `row_no`, the row's place in its series from 0, without putting any series into one task.
+    """Add the series' length `series_rows` and the row's place `row_no`, without putting any series into one task.
 
     A range sort spreads the rows evenly whatever their keys and times. Its result is checkpointed because range
     bounds are sampled: a recomputation could deal the rows differently.
@@ -67,9 +67,10 @@ def number_rows(rows: DataFrame, series: Series) -> DataFrame:
     dealt = checkpoint(derive(ordered, _range="spark_partition_id()", _id="monotonically_increasing_id()"))
     piece = [*series.keys, "_range"]
     sizes = aggregate(dealt, piece, n_rows="count(*)", first_id="min(_id)")
-    rows_before = Series(series.keys, ("_range",)).earlier("sum(n_rows)")
-    shifts = project(sizes, *piece, _shift=f"coalesce({rows_before}, 0) - first_id")
-    return project(dealt.join(shifts, piece), *rows.columns, row_no="_id + _shift")
+    pieces = Series(series.keys, ("_range",))
+    shift = f"coalesce({pieces.earlier('sum(n_rows)')}, 0) - first_id"
+    shifts = project(sizes, *piece, _shift=shift, series_rows=pieces.whole("sum(n_rows)"))
+    return project(dealt.join(shifts, piece), *rows.columns, "series_rows", row_no="_id + _shift")
 
 
 def overlapping_chunks(rows: DataFrame, series: Series, overlap: int, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
@@ -79,6 +80,7 @@ def overlapping_chunks(rows: DataFrame, series: Series, overlap: int, chunk_rows
     The copies have `is_overlap` set and are to be dropped afterwards.
     """
     own_chunk = f"row_no DIV {chunk_rows}"
-    chunks = f"explode(sequence({own_chunk}, (row_no + {overlap}) DIV {chunk_rows}))"
+    chunks = f"explode(sequence({own_chunk}, least(row_no + {overlap}, series_rows - 1) DIV {chunk_rows}))"
     copied = derive(number_rows(rows, series), chunk=chunks)
-    return project(copied, *rows.columns, "chunk", is_overlap=f"chunk > {own_chunk}")
+    flags = {"is_overlap": f"chunk > {own_chunk}", "is_last_chunk": f"(chunk + 1) * {chunk_rows} >= series_rows"}
+    return project(copied, *rows.columns, "chunk", **flags)

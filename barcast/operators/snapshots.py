@@ -11,6 +11,7 @@ from barcast.defaults import LOOKBACK_DAYS, MARKET_ZONE
 from barcast.functions.dates import market_date, requested_day
 from barcast.functions.literals import literal
 from barcast.functions.names import snapshot_name
+from barcast.operators.bars import in_period
 from barcast.operators.features import prediction_features
 from barcast.operators.frames import aggregate, derive, project
 from barcast.operators.indicators import add_indicators, macd, rsi
@@ -40,6 +41,16 @@ class SnapshotCalendar:
     def series(self) -> Series:
         return Series(SNAPSHOT_KEY, ("bar_date",), max_rows=self.lookback_days)
 
+    def periods(self) -> list[tuple[date, date]]:
+        """The disjoint [start, end) periods that the look-backs cover."""
+        merged: list[tuple[date, date]] = []
+        for day in sorted(self.days):
+            start = date.fromordinal(max(day.toordinal() - self.lookback_days, 1))
+            if merged and start <= merged[-1][1]:
+                start = merged.pop()[0]
+            merged.append((start, day))
+        return merged
+
     def slots(self, tickers: DataFrame) -> DataFrame:
         """The (as_of, ticker) of every snapshot that is due."""
         return project(tickers, as_of=f"explode({self._day_array()})", ticker="ticker")
@@ -51,10 +62,7 @@ class SnapshotCalendar:
         """
         days = project(bars.sparkSession.range(1, numPartitions=1), as_of=f"explode({self._day_array()})")
         covered = derive(days, bar_date=f"explode(sequence(as_of - {self.lookback_days}, as_of - 1))")
-        in_reach = bars.where(
-            f"bar_date >= array_min({self._day_array()}) - {self.lookback_days} "
-            f"AND bar_date < array_max({self._day_array()})"
-        )
+        in_reach = bars.where(" OR ".join(in_period(*period) for period in self.periods()) or "false")
         is_small = len(self.days) * self.lookback_days <= BROADCAST_KEY_LIMIT
         return in_reach.join(F.broadcast(covered) if is_small else covered.hint("merge"), "bar_date")
 

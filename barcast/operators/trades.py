@@ -67,11 +67,11 @@ def tick_momentum(trades: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """
     families = [indicators.rsi(fell_earlier="fell_earlier"), indicators.macd()]
     chunks = _chunks(trades, families, chunk_rows)
-    moves = derive(chunks, fell=f"adj_close < {TICK_CHUNKS.lag('adj_close')}")
+    moves = derive(chunks.where("NOT is_last_chunk"), fell=f"adj_close < {TICK_CHUNKS.lag('adj_close')}")
     summaries = aggregate(moves, TICK_CHUNKS.keys, fell="bool_or(fell)")
-    fell_earlier = Series(TICKS.keys, ("chunk",)).earlier("bool_or(fell)")
-    flags = project(summaries, *TICK_CHUNKS.keys, fell_earlier=f"coalesce({fell_earlier}, false)")
-    computed = indicators.add_indicators(chunks.join(flags, list(TICK_CHUNKS.keys)), families, TICK_CHUNKS)
+    fell_so_far = Series(TICKS.keys, ("chunk",)).running("bool_or(fell)")
+    flags = project(summaries, *TICKS.keys, fell_earlier=fell_so_far, chunk="chunk + 1")
+    computed = indicators.add_indicators(chunks.join(flags, list(TICK_CHUNKS.keys), "left"), families, TICK_CHUNKS)
     return _own_rows(computed, "rsi_7", "rsi_14", "macd_histogram")
 
 

@@ -37,9 +37,10 @@ class Market(Inputs):
     def calendar(self) -> SnapshotCalendar:
         return SnapshotCalendar.from_calls(self.calls())
 
-    def history(self) -> DataFrame:
-        """The training features of all tickers and dates."""
-        return training_features(self.bars())
+    def history(self, tickers: DataFrame | None = None) -> DataFrame:
+        """The training features of all dates. Rows that name each ticker once spare the work for all others."""
+        bars = self.bars()
+        return training_features(bars if tickers is None else bars.join(tickers.select("ticker"), "ticker"))
 
     def snapshot(self, day: date) -> DataFrame:
         return snapshot_features(self.bars(), SnapshotCalendar([day]), self.tickers())

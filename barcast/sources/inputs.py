@@ -46,4 +46,9 @@ class Inputs:
     def read(self, table: str) -> DataFrame:
         if table == "daily_bars":
             return read_deliveries(self.spark, self.path(table))
-        return self.spark.read.schema(ddl(TABLES[table])).parquet(self.path(table))
+        rows = self.spark.read.schema(ddl(TABLES[table])).parquet(self.path(table))
+        # Response texts compress so well that a file too small to be split can hold enough parsing for all cores.
+        cores = self.spark.sparkContext.defaultParallelism
+        if table == "bar_downloads" and len(rows.inputFiles()) < cores:
+            return rows.repartition(cores, "download_id")
+        return rows

@@ -2,12 +2,13 @@
 
 A batch is a folder of its own and counts once Spark has marked it with `_SUCCESS`. Nothing is overwritten or
 deleted, so a job that stops halfway leaves the table as it was, an update writes only what changed, and a DataFrame
-keeps showing the table as of the moment it was read. `compact` starts a new generation with one batch; the folders
-of earlier generations are then unused and can be left to the storage's retention rules.
+keeps showing the table as of the moment it was read. `compact` starts a new generation with one batch, and a writer
+does so by itself when batches pile up. The folders of earlier generations are then unused and can be expired.
 """
 
 import re
 import time
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -19,6 +20,8 @@ from barcast.operators.keyed import newest
 from barcast.schemas import Schema, ddl
 from barcast.sources.files import find
 
+MAX_BATCHES = 200
+
 
 class Batch(NamedTuple):
     generation: int
@@ -30,7 +33,7 @@ class Batch(NamedTuple):
 
 
 @dataclass(frozen=True)
-class _BatchedTable:
+class _BatchedTable(ABC):
     spark: SparkSession
     path: str
     schema: Schema
@@ -42,9 +45,16 @@ class _BatchedTable:
         found = sorted(Batch(*map(int, re.findall(r"=(\d+)/", marker)[-2:])) for marker in markers)
         return [batch for batch in found if batch.generation == found[-1].generation]
 
+    @abstractmethod
+    def compact(self) -> None: ...
+
     def _next_batch(self, new_generation: bool = False) -> Batch:
         """Numbered by the clock, so the folder of an abandoned batch is never reused."""
-        last = max(self.batches(), default=Batch(0, 0))
+        batches = self.batches()
+        if len(batches) >= MAX_BATCHES and not new_generation:
+            self.compact()
+            batches = self.batches()
+        last = max(batches, default=Batch(0, 0))
         return Batch(last.generation + new_generation, max(time.time_ns() // 1000, last.number + 1))
 
     def _scan(self, part: str, schema: Schema, batches: list[Batch]) -> DataFrame:
@@ -89,7 +99,7 @@ class UpsertTable(_BatchedTable):
         return self._scan("rows", self.schema, [batch]).drop("batch")
 
     def compact(self) -> None:
-        """Rewrite the current rows as one batch, which is then read without a shuffle. Run it between jobs."""
+        """Rewrite the current rows as one batch, which is then read without a shuffle."""
         self._write("rows", self.read(), self._next_batch(new_generation=True))
 
 
@@ -101,6 +111,10 @@ class GroupTable(_BatchedTable):
 
     def read(self) -> DataFrame:
         batches = self.batches()
+        if len(batches) > 1:
+            # Batches whose groups have all been replaced, as after a full rebuild, are not even listed.
+            owning = {row.batch for row in project(self._owners(batches), "batch").distinct().collect()}
+            batches = [batch for batch in batches if batch.number in owning]
         rows = self._scan("rows", self.schema, batches)
         if len(batches) > 1:
             rows = rows.join(self._owners(batches), [*self.keys, "batch"], "left_semi")
@@ -115,7 +129,7 @@ class GroupTable(_BatchedTable):
         self._commit(rows, groups, self._next_batch())
 
     def compact(self) -> None:
-        """Rewrite the current rows as one batch, which is then read without a join. Run it between jobs."""
+        """Rewrite the current rows as one batch, which is then read without a join."""
         self._commit(self.read(), self.groups(), self._next_batch(new_generation=True))
 
     def _commit(self, rows: DataFrame, groups: DataFrame, batch: Batch) -> None:

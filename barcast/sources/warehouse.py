@@ -1,12 +1,13 @@
 """The tables that the jobs maintain, all under one root folder."""
 
+import uuid
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.functions.literals import literal
-from barcast.operators.frames import project
+from barcast.operators.frames import derive, project
 from barcast.operators.keyed import KeySet
 from barcast.operators.settings import REPORTED_SETTINGS, SETTINGS
 from barcast.schemas import (
@@ -36,6 +37,7 @@ def _columns(kind: str, *names: str) -> Schema:
 
 
 _STAMP = {"execution_timestamp": "timestamp"}
+_PUBLISHED = VERSION | {"publication": "string"}
 _FORECAST = VERSION | {"prediction_date": "date"}
 
 HISTORY = BAR | INDICATOR_VALUES | {"target": "double"} | _STAMP
@@ -111,16 +113,23 @@ class ModelStore:
     inherited: DataFrame | None = None
 
     def publish(self, models: DataFrame) -> None:
-        self.networks.upsert(models)
-        self.scalers.upsert(models)
+        """Both halves get one mark, so a network is never read with the scalers of another publication."""
+        marked = derive(models, publication=literal(uuid.uuid4().hex))
+        self.networks.upsert(marked)
+        self.scalers.upsert(marked)
 
     def read(self) -> DataFrame:
         scalers = self.scalers.read()
-        own = scalers.join(self.networks.read(), list(VERSION_KEY))
+        own = scalers.join(self.networks.read(), [*VERSION_KEY, "publication"]).drop("publication")
         if self.inherited is None:
             return own
         return own.unionByName(self.inherited.join(scalers, list(VERSION_KEY), "left_anti"))
 
+    def scalers_of(self, ticker: str, version: str) -> DataFrame:
+        """One published version's features and bounds, read without touching any weights."""
+        wanted = f"ticker = {literal(ticker)} AND model_version = {literal(version)}"
+        return self.scalers.read().where(wanted).drop("publication")
+
 
 class Warehouse:
     """Every stored table. A table comes into being with its first write, and has one writer at a time.
@@ -159,7 +168,9 @@ class Warehouse:
         self.feature_board = groups("feature_board", FEATURE_BOARD, ["ticker"])
 
         self.models = ModelStore(
-            rows("networks", VERSION | NETWORK, VERSION_KEY), rows("scalers", VERSION | SCALER, VERSION_KEY), models
+            networks=rows("networks", _PUBLISHED | NETWORK, VERSION_KEY),
+            scalers=rows("scalers", _PUBLISHED | SCALER, VERSION_KEY),
+            inherited=models,
         )
         self.rejected_models = rows("rejected_models", REJECTED_MODEL, ["model_path"])
         self.documents = rows("documents", METRICS_DOCUMENT, VERSION_KEY)

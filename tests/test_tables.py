@@ -40,6 +40,15 @@ def test_groups_are_replaced_whole_and_can_become_empty(spark, tmp_path):
     assert len(table.batches()) == 1
 
 
+def test_a_writer_compacts_when_batches_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("barcast.sources.tables.MAX_BATCHES", 2)
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
+    for n, key in enumerate("aba"):
+        table.upsert(rows(spark, (key, n, "new")))
+    assert [batch.generation for batch in table.batches()] == [1, 1]
+    assert content(table.read()) == [("a", 2, "new"), ("b", 1, "new")]
+
+
 def test_a_write_that_stops_halfway_leaves_the_table_as_it_was(spark, tmp_path):
     table, first = GroupTable(spark, str(tmp_path), SCHEMA, ["key"]), rows(spark, ("a", 1, "old"))
     table.replace(first, groups=first)
