@@ -36,20 +36,20 @@ class Series:
 
     def trailing(self, call: str, rows: int) -> str:
         """An aggregate over the last `rows` rows, the current one included."""
-        return f"{call} {self._over(f'{rows - 1} PRECEDING AND CURRENT ROW')}"
+        return f"{call} {self._over(f'ROWS BETWEEN {rows - 1} PRECEDING AND CURRENT ROW')}"
 
     def running(self, call: str) -> str:
-        return f"{call} {self._over('UNBOUNDED PRECEDING AND CURRENT ROW')}"
+        return f"{call} {self._over('ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW')}"
 
     def earlier(self, call: str) -> str:
-        return f"{call} {self._over('UNBOUNDED PRECEDING AND 1 PRECEDING')}"
+        return f"{call} {self._over('ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING')}"
 
     def whole(self, call: str) -> str:
-        return f"{call} {self._over('UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING')}"
+        # The same rows as a ROWS frame, in which Spark would give every `first` a pass of its own.
+        return f"{call} {self._over('RANGE BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING')}"
 
-    def _over(self, frame: str | None = None) -> str:
-        rows = f" ROWS BETWEEN {frame}" if frame else ""
-        return f"OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {', '.join(self.order)}{rows})"
+    def _over(self, frame: str = "") -> str:
+        return f"OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {', '.join(self.order)} {frame})"
 
 
 # A series with one row per day is bounded by the calendar, however busy its ticker, so one task can hold it.
