@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from barcast.operators.frames import derive, project, require_columns
+from barcast.operators.frames import aggregate, derive, project, require_columns
 from barcast.operators.indicators import add_indicators, standard_indicators, windows_full
 from barcast.operators.series import DAILY, Series
 from barcast.schemas import BAR_FIELDS, BAR_VALUES, FEATURES, INDICATORS, REQUIRED_FIELDS
@@ -65,17 +65,11 @@ def prediction_features(bars: DataFrame, series: Series = DAILY) -> DataFrame:
 def latest_features(bars: DataFrame) -> DataFrame:
     """Each ticker's newest prediction features, and `n_bars`, the length of its series."""
     features = add_features(bars)
-    last_values = {name: DAILY.whole(f"last({name}, true)") for name in _present(INDICATORS, features)}
-    summarized = project(
-        features,
-        "ticker",
-        "bar_date",
-        n_bars=DAILY.whole("count(*)"),
-        adj_close="adj_close",
-        **last_values,
-        _last_date=DAILY.whole("max(bar_date)"),
-    )
-    return summarized.where("bar_date = _last_date").drop("_last_date")
+    last_values = {
+        name: f"max_by({name}, IF({name} IS NULL, NULL, bar_date))"
+        for name in ("adj_close", *_present(INDICATORS, features))
+    }
+    return aggregate(features, ["ticker"], bar_date="max(bar_date)", n_bars="count(*)", **last_values)
 
 
 def _bar_columns(bars: DataFrame, series: Series) -> DataFrame:

@@ -13,7 +13,7 @@ WITH bodies AS (
     FROM counted
 )
 SELECT request_id, endpoint, received_at,
-       coalesce(json_type(body) = 'OBJECT' AND json_type(t) = 'VARCHAR' AND name <> '' AND day IS NOT NULL
+       coalesce(json_type(body) = 'OBJECT' AND json_type(t) = 'VARCHAR' AND name <> '' AND day < DATE '9999-12-31'
                 AND coalesce(json_type(v), 'NULL') IN ('NULL', 'VARCHAR')
                 AND coalesce(json_type(d), 'NULL') IN ('NULL', 'VARCHAR'), false) AS is_valid,
        CASE WHEN is_valid THEN name END AS ticker, CASE WHEN is_valid THEN nullif(label, '') END AS requested_version,

@@ -60,7 +60,7 @@ class _BatchedTable(ABC):
     def _scan(self, part: str, schema: Schema, batches: list[Batch]) -> DataFrame:
         columns = schema | {"batch": "bigint"}
         if not batches:
-            return _conform(self.spark.range(0).select().limit(0), columns)
+            return _conform(self.spark.range(0).limit(0), columns)
         reader = self.spark.read.schema(ddl(columns)).option("basePath", f"{self.path}/{part}")
         return project(reader.parquet(*(f"{self.path}/{part}/{batch.folder}" for batch in batches)), *columns)
 
@@ -94,7 +94,8 @@ class UpsertTable(_BatchedTable):
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace rows, and return the batch as written. Without an `order`, keys must be unique."""
-        unique, batch = newest(rows, self.keys, self.order) if self.order else rows, self._next_batch()
+        unique = newest(rows, self.keys, self.order) if self.order else rows
+        batch = self._next_batch()
         self._write("rows", _conform(unique, self.schema), batch)
         return self._scan("rows", self.schema, [batch]).drop("batch")
 
