@@ -1,6 +1,7 @@
 """The functions that `mapInArrow` runs. Each input row is one series with one network or one set of settings."""
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import fields
 
@@ -30,15 +31,26 @@ def fit_batches(
 
 
 def score_batches(batches: Iterable[pa.RecordBatch], kept: list[str]) -> Iterator[pa.RecordBatch]:
-    """Add `outputs`: the row's network applied to every window of its `x`, or null where `x` is null."""
+    """Add `outputs`: the row's network applied to every window of its `x`, or null where `x` is null.
+
+    The rows of one version share their network and go through it together.
+    """
     for batch in batches:
-        columns = batch.select(["x", "sequence_length", "lstm_layers", "head_layers"]).columns
-        outputs = [_score(*row) if row[0].is_valid else None for row in zip(*columns)]
-        yield batch.select(kept).append_column("outputs", pa.array(outputs, pa.list_(pa.float64())))
+        rows_by_version = defaultdict(list)
+        for n, version in enumerate(zip(batch["ticker"].to_pylist(), batch["model_version"].to_pylist())):
+            if batch["x"][n].is_valid:
+                rows_by_version[version].append(n)
+        outputs = {n: output for rows in rows_by_version.values() for n, output in zip(rows, _score(batch, rows))}
+        column = pa.array(map(outputs.get, range(batch.num_rows)), pa.list_(pa.float64()))
+        yield batch.select(kept).append_column("outputs", column)
 
 
-def _score(x: pa.ListScalar, length: pa.Int32Scalar, lstm: pa.ListScalar, head: pa.ListScalar) -> np.ndarray:
-    return predict(Weights.from_stored(_layers(lstm), _layers(head)), windows(_matrix(x), length.as_py()))
+def _score(batch: pa.RecordBatch, rows: list[int]) -> list[np.ndarray]:
+    length, lstm, head = (batch[name][rows[0]] for name in ("sequence_length", "lstm_layers", "head_layers"))
+    parts = [windows(_matrix(batch["x"][n]), length.as_py()) for n in rows]
+    samples = parts[0] if len(parts) == 1 else np.concatenate(parts, axis=2)
+    outputs = predict(Weights.from_stored(_layers(lstm), _layers(head)), samples)
+    return np.split(outputs, np.cumsum([part.shape[2] for part in parts[:-1]]))
 
 
 def _matrix(rows: pa.ListScalar) -> np.ndarray:
