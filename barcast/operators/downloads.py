@@ -22,7 +22,7 @@ _OHLC = ("Open", "High", "Low", "Close")
 
 
 def inspect_downloads(downloads: DataFrame) -> DataFrame:
-    """Split each response into headers and data lines and judge it.
+    """Split each response into headers and data lines and give it a status.
 
     `status` is the first that applies of 'empty', 'missing_fields', 'bad_values' and 'ok'. No text raises an error.
     """

@@ -93,8 +93,8 @@ def load_settings(files: DataFrame) -> DataFrame:
     ticker = rf"regexp_extract(file_name, r'^{SETTINGS_FOLDER}/([^/]+)\.json\z', 1)"
     named = project(files, "json_text", ticker=ticker).where("ticker != ''")
     parsed = parse_settings(named, "json_text", SETTINGS, DEFAULTS)
-    judged = derive_once(parsed, is_valid=f"coalesce({' AND '.join(_RULES)}, false)")
-    return project(judged, "ticker", "is_valid", *SETTINGS)
+    checked = derive_once(parsed, is_valid=f"coalesce({' AND '.join(_RULES)}, false)")
+    return project(checked, "ticker", "is_valid", *SETTINGS)
 
 
 def settings_json() -> str:

@@ -96,7 +96,7 @@ def training_readiness(tickers: DataFrame, settings: DataFrame, sizes: DataFrame
     """Say for each ticker whether it can be trained, or why not.
 
     `sizes` has `n_rows` for every ticker whose history exists, even if it is empty. With `how='full'`, tickers that
-    only the settings or sizes name are judged as well.
+    only the settings or sizes name get a row as well.
     """
     paired = tickers.join(settings, "ticker", how).join(project(sizes, "ticker", n_found="n_rows"), "ticker", how)
     status = f"""CASE WHEN is_valid IS NULL THEN 'no_params'

@@ -4,7 +4,7 @@ WITH bad AS (
        OR try_cast(cells[1] AS DATE) IS NULL
        OR len(list_filter(cells[2:], lambda c: NOT regexp_full_match(c, '([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)?'))) > 0
     GROUP BY download_id
-), judged AS (
+), checked AS (
     SELECT download_id, is_wide, list_has_all(fields, ['Open', 'High', 'Low', 'Close']) AS has_ohlc,
            coalesce(array_to_string(
                list_filter(['Close', 'Volume', 'Adj Close'], lambda f: NOT list_contains(fields, f)), ','
@@ -16,4 +16,4 @@ SELECT download_id,
        CASE WHEN n_lines = 0 THEN 'empty' WHEN missing_fields <> '' THEN 'missing_fields'
             WHEN n_bad_lines > 0 THEN 'bad_values' ELSE 'ok' END AS status,
        * EXCLUDE (download_id)
-FROM judged
+FROM checked
