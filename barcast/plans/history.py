@@ -34,8 +34,8 @@ def build_history(
 def store_history(
     warehouse: Warehouse, deliveries: DataFrame, tickers: DataFrame, start: date | None = None, end: date | None = None
 ) -> None:
-    """Replace the history of those distinct `tickers` that have bars in the period, by default all dates."""
-    bars = _period_bars(deliveries, start, end).join(project(tickers, "ticker"), "ticker")
+    """Replace the history of those `tickers` that have bars in the period, by default all dates."""
+    bars = KeySet.of(project(tickers, "ticker")).select_from(_period_bars(deliveries, start, end))
     warehouse.history.replace(_history_rows(bars, start, end), groups=project(bars, "ticker").distinct())
 
 

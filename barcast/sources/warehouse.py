@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.functions.literals import literal
-from barcast.operators.frames import derive, project
+from barcast.operators.frames import derive
 from barcast.operators.keyed import KeySet
 from barcast.operators.settings import REPORTED_SETTINGS, SETTINGS
 from barcast.schemas import (
@@ -190,11 +190,10 @@ class Warehouse:
         """The stored snapshots of exactly that day; only its folders are read."""
         return self.snapshots.read().where(f"as_of = {literal(day)}")
 
-    def snapshots_for(self, slots: DataFrame) -> DataFrame:
-        """The stored snapshots of distinct (as_of, ticker) pairs; only the folders of their days are read."""
-        per_day = dict(project(slots, day="unix_date(as_of)").groupBy("day").count().collect())
-        on_days = self.snapshots.read().where(f"array_contains({literal(list(per_day))}, unix_date(as_of))")
-        return KeySet(slots, sum(per_day.values())).select_from(on_days)
+    def snapshots_for(self, slots: KeySet) -> DataFrame:
+        """The stored snapshots of (as_of, ticker) pairs; only the folders of their days are read."""
+        days = [row.as_of for row in slots.only("as_of").keys.collect()]
+        return slots.select_from(self.snapshots.read().where(f"array_contains({literal(days)}, as_of)"))
 
     def stream_state(self, name: str) -> str:
         """Where a stream keeps its progress: beside the tables it writes, so that a restart finds both."""
