@@ -114,11 +114,16 @@ class LineIndex:
         while (runs := self.runs()) and level <= runs[0].level:
             peers = [run for run in runs if run.level == level]
             if len(peers) >= self.fanout:
-                entries = reduce(DataFrame.union, map(self._read, peers)).repartition(self.buckets, "line")
-                merged = aggregate(entries, ["line"], documents="max(documents)")
-                self._write(merged, level + 1, peers[0].first, peers[-1].last)
+                self._write(self._merged(peers), level + 1, peers[0].first, peers[-1].last)
             level += 1
 
+    def _merged(self, runs: list[Run]) -> DataFrame:
+        """Each key's entry in the newest run that has it."""
+        current = []
+        for newer in map(self._read, runs):
+            current = [*(older.join(newer.hint("merge"), "line", "left_anti") for older in current), newer]
+        return reduce(DataFrame.union, current)
+
     def _write(self, entries: DataFrame, level: int, first: int, last: int) -> None:
         path = f"{self.folder}/level{level}-batches{first}to{last}-buckets{self.buckets}-{uuid.uuid4().hex}"
         with self._table_name() as name:
