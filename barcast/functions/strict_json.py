@@ -21,12 +21,14 @@ _ACCEPTED = {
 def parse_object(text: str, keys: Iterable[str]) -> str:
     """A struct with one variant per top-level key, or null unless the text is exactly one JSON object.
 
-    The reader ignores whatever follows the first value. Parsing the text as the first of two array elements makes
-    it read to the end.
+    The reader ignores whatever follows the first value, so the text is parsed as the first of two array elements. The
+    second holds the text's own digest, which no text can contain: if that is found, the reader got to the end.
     """
     fields = ", ".join(f"`{key}`: variant" for key in keys)
-    pair = f"from_json(concat('[', {text}, ',{{}}]'), 'array<struct<{fields}>>', {_STANDARD_ONLY})"
-    return f"transform(array({pair}), pair -> IF(size(pair) = 2, pair[0], NULL))[0]"
+    seal = f"sha2({text}, 256)"
+    sealed = f"""concat('[', {text}, ',{{"_seal":"', {seal}, '"}}]')"""
+    pair = f"from_json({sealed}, 'array<struct<{fields}, _seal: string>>', {_STANDARD_ONLY})"
+    return f"transform(array({pair}), pair -> IF(size(pair) = 2 AND get(pair, 1)._seal = {seal}, pair[0], NULL))[0]"
 
 
 def typed(value: str, kind: str) -> str:
