@@ -1,5 +1,6 @@
 """From raw deliveries to one current bar per ticker and day, and what those series look like."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from barcast.functions.literals import literal
 from barcast.functions.numeric import finite, is_finite
 from barcast.operators.frames import aggregate, derive, project, require_columns
 from barcast.operators.keyed import newest
-from barcast.schemas import BAR_FIELDS, BAR_KEY, BAR_VALUES, DELIVERY_ORDER, REQUIRED_FIELDS
+from barcast.schemas import BAR_FIELDS, BAR_KEY, BAR_VALUES, DELIVERY_ORDER, REQUIRED_FIELDS, UNSUPPLIED
 
 REQUIRED_COLUMNS = (*BAR_KEY, *DELIVERY_ORDER, *(BAR_FIELDS[name] for name in REQUIRED_FIELDS))
 
@@ -20,13 +21,28 @@ def current_bars(deliveries: DataFrame) -> DataFrame:
     """
     require_columns(deliveries, REQUIRED_COLUMNS)
     # Deliveries arrive roughly by date, so with the date first there is less to sort.
-    priced = newest(deliveries, ["bar_date", "ticker"], DELIVERY_ORDER).where(is_finite("adj_close"))
+    return usable_bars(newest(deliveries, ["bar_date", "ticker"], DELIVERY_ORDER), "fetched_at")
+
+
+def usable_bars(deliveries: DataFrame, *kept: str) -> DataFrame:
+    """The bars and `kept` columns of the deliveries with a finite adjusted close; other non-finite values are null."""
     values = {
         column: finite(column) if kind == "double" else column
-        for column, kind in BAR_VALUES.items()
+        for column, kind in (*BAR_VALUES.items(), (UNSUPPLIED, "array<string>"))
         if column in deliveries.columns
     }
-    return project(priced, *BAR_KEY, **values, fetched_at="fetched_at")
+    return project(deliveries.where(is_finite("adj_close")), *BAR_KEY, **values, **{name: name for name in kept})
+
+
+def mark_unsupplied(deliveries: DataFrame) -> DataFrame:
+    """Note on every row which bar columns the deliveries do not have."""
+    absent = [column for column in BAR_VALUES if column not in deliveries.columns]
+    return derive(deliveries, **{UNSUPPLIED: literal(absent)})
+
+
+def lacks(bar_columns: Collection[str], *columns: str) -> str:
+    """The condition that a stored bar's source did not have one of the columns."""
+    return f"arrays_overlap({UNSUPPLIED}, {literal(columns)})" if UNSUPPLIED in bar_columns else "false"
 
 
 def in_period(start: date | None, end: date | None) -> str:

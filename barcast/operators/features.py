@@ -4,10 +4,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
+from barcast.operators.bars import lacks
 from barcast.operators.frames import aggregate, derive, project, require_columns
 from barcast.operators.indicators import add_indicators, standard_indicators, windows_full
 from barcast.operators.series import DAILY, Series
-from barcast.schemas import BAR_FIELDS, BAR_VALUES, FEATURES, INDICATORS, REQUIRED_FIELDS
+from barcast.schemas import BAR_FIELDS, BAR_VALUES, FEATURES, INDICATORS, RANGE_COLUMNS, REQUIRED_FIELDS, UNSUPPLIED
 
 _NEVER_NULL = ("adj_close", "rsi_7", "rsi_14", "macd_histogram")
 
@@ -16,7 +17,7 @@ def add_features(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     """Append the standard indicators, null while they warm up."""
     require_columns(bars, [BAR_FIELDS[name] for name in REQUIRED_FIELDS])
     computed = add_indicators(bars, standard_indicators(bars.columns), series)
-    return project(computed, *bars.columns, *_present(INDICATORS, computed))
+    return project(computed, *bars.columns, *_present(INDICATORS, computed)).drop(UNSUPPLIED)
 
 
 def add_target(bars: DataFrame, horizon: int = 1, name: str = "target") -> DataFrame:
@@ -41,15 +42,22 @@ def fill_gaps(features: DataFrame, series: Series = DAILY) -> DataFrame:
 def labelled_features(bars: DataFrame, horizon: int = 1, series: Series = DAILY) -> DataFrame:
     """Every bar with its indicators and `target`, and `is_complete`: whether none of those values is null.
 
-    Completeness follows from the indicators' inputs, so a job that needs only the training rows' dates or prices
-    never computes the indicators themselves.
+    Columns that a bar's source never had, and %K without them, do not count. An indicator with all its inputs is
+    never null, whatever their size, so completeness follows from the inputs, and a job that needs only the training
+    rows' dates or prices never computes the indicators themselves.
     """
     plain = _bar_columns(bars, series)
     standard = standard_indicators(plain.columns)
-    computed = add_indicators(add_target(plain, horizon), [*standard, windows_full(standard, "_is_warm")], series)
-    present = [f"{column} IS NOT NULL" for column in (*_present(BAR_VALUES, plain), "target")]
+    without_range = [indicator for indicator in standard if "stoch_k" not in indicator.columns]
+    flags = windows_full(standard, "_is_warm"), windows_full(without_range, "_is_warm_without_range")
+    computed = add_indicators(add_target(plain, horizon), [*standard, *flags], series)
+    conditions = [
+        f"IF({lacks(plain.columns, *RANGE_COLUMNS)}, _is_warm_without_range, _is_warm)",
+        *(f"({column} IS NOT NULL OR {lacks(plain.columns, column)})" for column in _present(BAR_VALUES, plain)),
+        "target IS NOT NULL",
+    ]
     columns = [*plain.columns, *_present(INDICATORS, computed), "target"]
-    return project(computed, *columns, is_complete=" AND ".join(["_is_warm", *present]))
+    return project(computed, *columns, is_complete=" AND ".join(conditions)).drop(UNSUPPLIED)
 
 
 def training_features(bars: DataFrame, horizon: int = 1, series: Series = DAILY) -> DataFrame:
@@ -74,7 +82,7 @@ def latest_features(bars: DataFrame) -> DataFrame:
 
 def _bar_columns(bars: DataFrame, series: Series) -> DataFrame:
     require_columns(bars, [*series.keys, *series.order, *(BAR_FIELDS[name] for name in REQUIRED_FIELDS)])
-    return project(bars, *series.keys, *series.order, *_present(BAR_VALUES, bars))
+    return project(bars, *series.keys, *series.order, *_present([*BAR_VALUES, UNSUPPLIED], bars))
 
 
 def _present(names: Iterable[str], rows: DataFrame) -> list[str]:

@@ -5,16 +5,18 @@ shuffle and shared window passes. Periods count bars, not days, and no indicator
 """
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
 from barcast.functions.literals import literal
-from barcast.functions.numeric import divide, percent_change
-from barcast.operators.frames import derive, project, require_columns
+from barcast.functions.numeric import divide, finite, percent_change
+from barcast.operators.bars import lacks
+from barcast.operators.frames import aggregate, derive, project, require_columns
 from barcast.operators.rolling import Rolling, add_rolling
-from barcast.operators.series import DAILY, Series
+from barcast.operators.series import CHUNK_ROWS, DAILY, Series, overlapping_chunks
 from barcast.operators.smoothing import DecayedSum, add_decayed_sums, memory_rows
+from barcast.schemas import RANGE_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -44,29 +46,30 @@ class Unbroken:
 class Indicator:
     """Formulas for output `columns`, and the window values that they refer to by name.
 
-    Formulas may also use the bar's columns, earlier output columns, and three facts about the adjusted close:
-    `_change` and `_return`, its absolute and percent move since the previous bar, and `_has_fallen`.
+    Formulas may also use the bar's columns, earlier output columns, and `_change` and `_return`, the adjusted close's
+    absolute and percent move since the previous bar. A `held` formula keeps its last non-null value, however old.
     """
 
     columns: dict[str, str]
     rolling: dict[str, Rolling] = field(default_factory=dict)
     lookups: dict[str, Earlier | Unbroken] = field(default_factory=dict)
     sums: dict[str, DecayedSum] = field(default_factory=dict)
+    held: dict[str, str] = field(default_factory=dict)
 
 
-def rsi(periods: Sequence[int] = (7, 14), fell_earlier: str = "false") -> Indicator:
+def rsi(periods: Sequence[int] = (7, 14)) -> Indicator:
     """Relative strength index: smoothed gains as a percentage of smoothed gains and losses, without warm-up.
 
-    A series scores a neutral 50 until its first fall. `fell_earlier` tells a chunk of a longer series whether that
-    fall came before the chunk.
+    A series scores a neutral 50 until its first fall. While the price stands still, gains and losses fade alike, so
+    the index is that of the last move even when both have long become too small for a double.
     """
     moves = {"gain": "greatest(_change, 0D)", "loss": "greatest(0 - _change, 0D)"}
-    columns, sums = dict(moves), {}
+    columns, sums, held = dict(moves), {}, {"_has_fallen": "IF(_change < 0, true, NULL)"}
     for n in periods:
         sums |= {f"_{name}_{n}": DecayedSum(move, 1 - 1 / n) for name, move in moves.items()}
-        share = divide(f"100 * _gain_{n}", f"_gain_{n} + _loss_{n}", if_zero=50)
-        columns[f"rsi_{n}"] = f"IF(_has_fallen OR {fell_earlier}, {share}, 50)"
-    return Indicator(columns, sums=sums)
+        held[f"_strength_{n}"] = f"IF(_change != 0, try_divide(100 * _gain_{n}, _gain_{n} + _loss_{n}), NULL)"
+        columns[f"rsi_{n}"] = f"IF(_has_fallen, coalesce(_strength_{n}, 50), 50)"
+    return Indicator(columns, sums=sums, held=held)
 
 
 def macd(fast: int = 12, slow: int = 26, signal: int = 9) -> Indicator:
@@ -159,9 +162,11 @@ def opening_gap() -> Indicator:
 def standard_indicators(bar_columns: Collection[str]) -> list[Indicator]:
     """The feature tables' indicators. Without open, high and low there is no %K; without an open the gap is 0."""
     indicators = [rsi(), macd(), moving_averages(), returns(), volatility(), volume_ratios(), bollinger()]
-    if all(column in bar_columns for column in ("open_price", "high_price", "low_price")):
-        indicators.append(stochastic())
-    return [*indicators, opening_gap() if "open_price" in bar_columns else Indicator({"gap": "0D"})]
+    if all(column in bar_columns for column in RANGE_COLUMNS):
+        indicators.append(_unless(lacks(bar_columns, *RANGE_COLUMNS), stochastic(), "NULL"))
+    if "open_price" not in bar_columns:
+        return [*indicators, Indicator({"gap": "0D"})]
+    return [*indicators, _unless(lacks(bar_columns, "open_price"), opening_gap(), "0D")]
 
 
 def windows_full(indicators: Sequence[Indicator], name: str) -> Indicator:
@@ -174,7 +179,7 @@ def windows_full(indicators: Sequence[Indicator], name: str) -> Indicator:
 
 
 def lookback_rows(indicators: Sequence[Indicator]) -> int:
-    """How many earlier bars the indicators' values depend on, `_has_fallen` aside."""
+    """How many earlier bars the indicators' values depend on, held values aside."""
     merged = _merge(indicators)
     reaches = [window.rows for window in (*merged.rolling.values(), *merged.lookups.values())]
     if merged.sums:
@@ -186,8 +191,36 @@ def add_indicators(bars: DataFrame, indicators: Sequence[Indicator], series: Ser
     """Append the indicators' columns to bars that are unique in the series' order and all have an `adj_close`."""
     require_columns(bars, [*series.keys, *series.order, "adj_close"])
     merged = _merge(indicators)
+    return project(_window_values(bars, merged, series), *bars.columns, **merged.columns)
+
+
+def add_indicators_in_chunks(
+    bars: DataFrame, indicators: Sequence[Indicator], series: Series, chunk_rows: int = CHUNK_ROWS
+) -> DataFrame:
+    """As `add_indicators`, for series too long for one task. The result does not depend on `chunk_rows`.
+
+    Chunks overlap by the indicators' look-back. Held values never fade, so they pass from chunk to chunk through one
+    summary row each.
+    """
+    merged, chunk = _merge(indicators), series.within("chunk")
+    chunks = overlapping_chunks(bars, series, lookback_rows(indicators), chunk_rows)
+    # The overlap lacks a look-back of its own, so nothing is held from it.
+    local = replace(merged, held={name: f"IF(is_overlap, NULL, {value})" for name, value in merged.held.items()})
+    rows = _window_values(chunks, local, chunk).where("NOT is_overlap")
+    if merged.held:
+        followed = _window_values(chunks.where("NOT is_last_chunk"), local, chunk)
+        summaries = aggregate(followed, chunk.keys, **{name: f"max_by({name}, _position)" for name in merged.held})
+        so_far = Series(series.keys, ("chunk",))
+        carried = {f"{name}_before": so_far.running(f"last({name}, true)") for name in merged.held}
+        joined = rows.join(project(summaries, *series.keys, **carried, chunk="chunk + 1"), list(chunk.keys), "left")
+        rows = derive(joined, **{name: f"coalesce({name}, {name}_before)" for name in merged.held})
+    return project(rows, *bars.columns, **merged.columns)
+
+
+def _window_values(bars: DataFrame, merged: Indicator, series: Series) -> DataFrame:
     rows = derive(bars, _position=series.position(), _previous=series.lag("adj_close"))
-    rows = derive(rows, _change="coalesce(adj_close - _previous, 0D)", _return=percent_change("adj_close", "_previous"))
+    one_bar_return = finite(percent_change("adj_close", "_previous"))
+    rows = derive(rows, _change="coalesce(adj_close - _previous, 0D)", _return=one_bar_return)
     # Each step has its own window pass, which also divides the arithmetic: in one piece it would compile into a
     # method beyond the size that the JVM optimizes, and run three times slower.
     if merged.sums:
@@ -195,8 +228,13 @@ def add_indicators(bars: DataFrame, indicators: Sequence[Indicator], series: Ser
     if merged.rolling:
         rows = add_rolling(rows, merged.rolling, series)
     lookups = {name: lookup.over(series) for name, lookup in merged.lookups.items()}
-    rows = derive(rows, **lookups, _has_fallen=series.running("bool_or(_change < 0)"))
-    return project(rows, *bars.columns, **merged.columns)
+    held = {name: series.running(f"last({value}, true)") for name, value in merged.held.items()}
+    return derive(rows, **lookups, **held)
+
+
+def _unless(condition: str, indicator: Indicator, instead: str) -> Indicator:
+    columns = {name: f"IF({condition}, {instead}, {formula})" for name, formula in indicator.columns.items()}
+    return replace(indicator, columns=columns)
 
 
 def _merge(indicators: Sequence[Indicator]) -> Indicator:
@@ -206,4 +244,5 @@ def _merge(indicators: Sequence[Indicator]) -> Indicator:
         merged.rolling.update(indicator.rolling)
         merged.lookups.update(indicator.lookups)
         merged.sums.update(indicator.sums)
+        merged.held.update(indicator.held)
     return merged

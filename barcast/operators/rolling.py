@@ -20,12 +20,18 @@ _LONGEST_SHORT_FRAME = 32
 _MISSING = "double('nan')"
 
 
-def _sample_deviation(values: list[str]) -> str:
+def _unit(values: list[str]) -> str:
+    """A power of two that keeps the squares of these values within the range of a double. It is 1 for real prices."""
+    size = " + ".join(f"abs({value})" for value in values)
+    return f"CASE WHEN {size} > 1e150 THEN pow(2, -600) WHEN {size} < 1e-130 THEN pow(2, 600) ELSE 1D END"
+
+
+def _sample_deviation(values: list[str], unit: str) -> str:
     """Measured from one of the values, which avoids cancellation and makes equal values give exactly 0."""
-    offsets = [f"({value} - {values[0]})" for value in values[1:]]
+    offsets = [f"({value} * {unit} - {values[0]} * {unit})" for value in values[1:]]
     squares = " + ".join(f"{offset} * {offset}" for offset in offsets)
     around_mean = f"{squares} - pow({' + '.join(offsets)}, 2) * {literal(1 / len(values))}"
-    return f"sqrt(({around_mean}) * {literal(1 / len(offsets))})"
+    return f"try_divide(sqrt(({around_mean}) * {literal(1 / len(offsets))}), {unit})"
 
 
 # Spark orders NaN above all numbers, so the minimum goes through `greatest` to let a missing value win.
@@ -33,7 +39,6 @@ _ROW_WISE = {
     "sum": " + ".join,
     "max": lambda values: f"greatest({', '.join(values)})",
     "min": lambda values: f"-greatest({', '.join(f'-{value}' for value in values)})",
-    "stddev_samp": _sample_deviation,
 }
 
 
@@ -52,7 +57,7 @@ class Rolling:
 
 def add_rolling(rows: DataFrame, windows: Mapping[str, Rolling], series: Series) -> DataFrame:
     """Append the named aggregates, as doubles."""
-    fetched, results = {}, {}
+    fetched, units, results = {}, {}, {}
     for name, window in windows.items():
         if window.rows > _LONGEST_SHORT_FRAME:
             present = series.trailing(f"count({window.column})", window.rows)
@@ -61,6 +66,10 @@ def add_rolling(rows: DataFrame, windows: Mapping[str, Rolling], series: Series)
             continue
         current, *earlier = values = [f"_{window.column}_{n}_back" for n in range(window.rows)]
         fetched |= {value: series.lag(current, n, _MISSING) for n, value in enumerate(earlier, 1)}
-        results[name] = f"nanvl({_ROW_WISE[window.function](values)}, NULL)"
+        if window.function == "stddev_samp":
+            units[f"{name}_unit"] = _unit(values)
+            results[name] = f"nanvl({_sample_deviation(values, f'{name}_unit')}, NULL)"
+        else:
+            results[name] = f"nanvl({_ROW_WISE[window.function](values)}, NULL)"
     padded = {f"_{each.column}_0_back": f"coalesce(double({each.column}), {_MISSING})" for each in windows.values()}
-    return project(derive(derive(rows, **padded), **fetched), *rows.columns, **results)
+    return project(derive(derive(derive(rows, **padded), **fetched), **units), *rows.columns, **results)

@@ -15,18 +15,11 @@ from barcast.schemas import FEATURES
 
 # Where each entry of `feature_cols` stands in a packed vector.
 _SLOTS = f"transform(feature_cols, name -> int(array_position({literal(list(FEATURES))}, name)) - 1)"
-_VALUES = [f"double({column})" for column in FEATURES.values()]
-_BOUNDS = {
-    "_lows": array(f"min({value})" for value in _VALUES),
-    "_highs": array(f"max({value})" for value in _VALUES),
-    "target_min": "min(target)",
-    "_target_high": "max(target)",
-}
 
 
 def pack_series(features: DataFrame, keys: Sequence[str] = ("ticker",), **aggregates: str) -> DataFrame:
     """One row per series with `n_rows` and, in date order, its `dates`, `vectors` of all features and any `targets`."""
-    fields = {"dates": "bar_date", "vectors": array(_VALUES)}
+    fields = {"dates": "bar_date", "vectors": array(_values(features))}
     if "target" in features.columns:
         fields["targets"] = "target"
     packed = aggregate(features, keys, _rows=f"sort_array(collect_list({struct(fields)}))", **aggregates)
@@ -40,7 +33,13 @@ def fit_scalers(history: DataFrame, settings: DataFrame) -> DataFrame:
 
     The bounds are `feature_min` and `feature_max`, in the order of `feature_cols`, and `target_min` and `target_max`.
     """
-    packed = pack_series(history, **_BOUNDS).join(settings.where("is_valid").drop("is_valid"), "ticker")
+    bounds = {
+        "_lows": array(f"min({value})" for value in _values(history)),
+        "_highs": array(f"max({value})" for value in _values(history)),
+        "target_min": "min(target)",
+        "_target_high": "max(target)",
+    }
+    packed = pack_series(history, **bounds).join(settings.where("is_valid").drop("is_valid"), "ticker")
     fitted = derive_once(
         packed,
         feature_min=f"transform({_SLOTS}, slot -> _lows[slot])",
@@ -90,17 +89,20 @@ def sliding_sequences(scaled: DataFrame) -> DataFrame:
     """
     long_enough = scaled.where("n_rows > sequence_length")
     narrowed = derive_once(long_enough, vectors="CAST(x AS array<array<float>>)", labels="CAST(y AS array<float>)")
-    sample = struct(
-        {
-            "sample_no": "bigint(i)",
-            "bar_date": "dates[i + sequence_length]",
-            "first_date": "dates[i]",
-            "x": "slice(vectors, i + 1, sequence_length)",
-            "y": "labels[i + sequence_length]",
-        }
+    return project(
+        derive(narrowed, i="explode(sequence(0, size(dates) - sequence_length - 1))"),
+        "ticker",
+        sample_no="bigint(i)",
+        bar_date="dates[i + sequence_length]",
+        first_date="dates[i]",
+        x="slice(vectors, i + 1, sequence_length)",
+        y="labels[i + sequence_length]",
     )
-    starts = "sequence(0, size(dates) - sequence_length - 1)"
-    return project(narrowed, "ticker", f"inline(transform({starts}, i -> {sample}))")
+
+
+def _values(features: DataFrame) -> list[str]:
+    """The entries of a packed vector. A feature that the rows do not have is null."""
+    return [f"double({column if column in features.columns else 'NULL'})" for column in FEATURES.values()]
 
 
 def _upper_bound(low: str, high: str) -> str:

@@ -4,7 +4,8 @@ The recurrence s[t] = keep * s[t-1] + x[t] cannot be a window function, but its
 keep^-t, take a running sum and divide by keep^-t again. The factors would overflow on a long series, so the sum
 restarts in blocks as long as the range of a double allows, and each block inherits the final sum of the one before.
 What lies further back is at least one block old. With the standard periods that is 4,929 rows and a weight under
-1e-158, far below the precision of the result.
+1e-158, which cannot change a double that any recent value has entered. After a long run of zeros it is all there is,
+so a ratio of two sums must be taken where a value last entered them, and held from there.
 """
 
 import math

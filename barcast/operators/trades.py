@@ -10,20 +10,21 @@ from barcast.functions.dates import market_date
 from barcast.functions.literals import literal
 from barcast.functions.numeric import is_finite
 from barcast.operators import indicators
-from barcast.operators.features import add_features
 from barcast.operators.frames import aggregate, derive, project
-from barcast.operators.series import CHUNK_ROWS, Series, overlapping_chunks
+from barcast.operators.indicators import add_indicators_in_chunks
+from barcast.operators.series import CHUNK_ROWS, Series
 from barcast.schemas import INDICATORS
 
 TICKS = Series(("ticker",), ("traded_at", "trade_id"))
-TICK_CHUNKS = TICKS.within("chunk")
 INTRADAY = Series(("ticker",), ("bar_start",))
 
 
 def valid_trades(trades: DataFrame) -> DataFrame:
     """Each trade once, if its price is finite and positive. A missing quantity counts as 0."""
     priced = trades.where(f"price > 0 AND {is_finite('price')}")
-    return project(priced, "trade_id", "ticker", "traded_at", "price", quantity="coalesce(quantity, 0)").distinct()
+    valid = project(priced, "trade_id", "ticker", "traded_at", "price", quantity="coalesce(quantity, 0)")
+    # A trade's copies are alike. A stream remembers only their id, and a batch is faster comparing whole rows.
+    return valid.dropDuplicates(["trade_id"]) if valid.isStreaming else valid.distinct()
 
 
 def add_bar_start(trades: DataFrame, interval: str) -> DataFrame:
@@ -41,9 +42,10 @@ def intraday_bars(trades: DataFrame, interval: str = "1 hour") -> DataFrame:
     return _to_bars(add_bar_start(trades, interval), "bar_start")
 
 
-def intraday_features(bars: DataFrame) -> DataFrame:
+def intraday_features(bars: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """The standard indicators on intraday bars, which run on across nights and have no adjusted close of their own."""
-    features = add_features(derive(bars, adj_close="close_price"), INTRADAY)
+    families = indicators.standard_indicators(bars.columns)
+    features = add_indicators_in_chunks(derive(bars, adj_close="close_price"), families, INTRADAY, chunk_rows)
     return project(features, "ticker", "bar_start", "close_price", "volume", *INDICATORS)
 
 
@@ -55,24 +57,12 @@ def tick_bands(trades: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
         indicators.volatility(),
         indicators.volume_ratios(),
     ]
-    computed = indicators.add_indicators(_chunks(trades, families, chunk_rows), families, TICK_CHUNKS)
-    return _own_rows(computed, "ma9", "bb_position", "volatility_5d", "relative_volume")
+    return _at_ticks(trades, families, chunk_rows, "ma9", "bb_position", "volatility_5d", "relative_volume")
 
 
 def tick_momentum(trades: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """RSI and MACD at every valid trade.
-
-    The overlap between chunks spans the smoothing's whole memory. The one fact that never fades, whether the price
-    has ever fallen, is passed along through one summary row per chunk.
-    """
-    families = [indicators.rsi(fell_earlier="fell_earlier"), indicators.macd()]
-    chunks = _chunks(trades, families, chunk_rows)
-    moves = derive(chunks.where("NOT is_last_chunk"), fell=f"adj_close < {TICK_CHUNKS.lag('adj_close')}")
-    summaries = aggregate(moves, TICK_CHUNKS.keys, fell="bool_or(fell)")
-    fell_so_far = Series(TICKS.keys, ("chunk",)).running("bool_or(fell)")
-    flags = project(summaries, *TICKS.keys, fell_earlier=fell_so_far, chunk="chunk + 1")
-    computed = indicators.add_indicators(chunks.join(flags, list(TICK_CHUNKS.keys), "left"), families, TICK_CHUNKS)
-    return _own_rows(computed, "rsi_7", "rsi_14", "macd_histogram")
+    """RSI and MACD at every valid trade."""
+    return _at_ticks(trades, [indicators.rsi(), indicators.macd()], chunk_rows, "rsi_7", "rsi_14", "macd_histogram")
 
 
 def _to_bars(trades: DataFrame, period: str) -> DataFrame:
@@ -88,10 +78,7 @@ def _to_bars(trades: DataFrame, period: str) -> DataFrame:
     )
 
 
-def _chunks(trades: DataFrame, families: list[indicators.Indicator], chunk_rows: int) -> DataFrame:
+def _at_ticks(trades: DataFrame, families: list[indicators.Indicator], chunk_rows: int, *columns: str) -> DataFrame:
     ticks = project(trades, "trade_id", "ticker", "traded_at", adj_close="price", volume="quantity")
-    return overlapping_chunks(ticks, TICKS, indicators.lookback_rows(families), chunk_rows)
-
-
-def _own_rows(chunks: DataFrame, *columns: str) -> DataFrame:
-    return project(chunks.where("NOT is_overlap"), "trade_id", "ticker", "traded_at", *columns)
+    computed = add_indicators_in_chunks(ticks, families, TICKS, chunk_rows)
+    return project(computed, "trade_id", "ticker", "traded_at", *columns)

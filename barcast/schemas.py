@@ -15,6 +15,9 @@ BAR_FIELDS = {
 }
 BAR_VALUES: Schema = {column: "bigint" if column == "volume" else "double" for column in BAR_FIELDS.values()}
 REQUIRED_FIELDS = ("Close", "Volume", "Adj Close")
+RANGE_COLUMNS = ("open_price", "high_price", "low_price")
+# Stored bars have all columns. This one lists those that a bar's source lacked, which is not the same as a null.
+UNSUPPLIED = "unsupplied"
 
 # The indicators of the feature tables, in column order.
 INDICATORS = (

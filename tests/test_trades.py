@@ -1,10 +1,20 @@
 import math
 import statistics
 
+import pytest
 from pytest import approx
 
+from barcast.operators.indicators import add_indicators, rsi
 from barcast.operators.series import overlapping_chunks
-from barcast.operators.trades import TICKS, daily_bars, intraday_bars, tick_bands, tick_momentum, valid_trades
+from barcast.operators.trades import (
+    TICKS,
+    daily_bars,
+    intraday_bars,
+    intraday_features,
+    tick_bands,
+    tick_momentum,
+    valid_trades,
+)
 from barcast.session import session_settings
 from tests import brute_force
 from tests.builders import at, day, frame, random_walk, rows_of
@@ -62,6 +72,29 @@ def test_momentum_runs_on_across_chunks(spark):
         assert [row["macd_histogram"] for row in rows] == approx(brute_force.macd_histogram(values), abs=1e-10)
 
 
+@pytest.mark.parametrize(
+    "momentum",
+    [
+        lambda trades: tick_momentum(trades).orderBy("traded_at"),
+        lambda trades: tick_momentum(trades, chunk_rows=2999).orderBy("traded_at"),
+        lambda trades: intraday_features(intraday_bars(trades, "1 second"), chunk_rows=7000).orderBy("bar_start"),
+        lambda trades: add_indicators(trades.withColumnRenamed("price", "adj_close"), [rsi()], TICKS).sort("traded_at"),
+    ],
+    ids=["ticks", "short chunks", "intraday bars", "one series"],
+)
+def test_rsi_holds_through_flat_runs_of_any_length(spark, momentum):
+    def at_rest(moves: list[float], rows: int) -> list[float]:
+        return moves + moves[-1:] * rows
+
+    first, second, third = random_walk(15_000), random_walk(50, seed=2), random_walk(50, seed=3)
+    prices = at_rest(first, 6000) + at_rest(second, 50_000) + third
+    # Plain doubles survive 2,000 flat rows, which already leave nothing of the earlier moves.
+    exact = brute_force.rsi(at_rest(first, 2000) + at_rest(second, 2000) + third, 14)
+    expected = at_rest(exact[:15_000], 6000) + at_rest(exact[17_000:17_050], 50_000) + exact[-50:]
+    trades = frame(spark, "trades", [(n, "A", at(n / 1800), price, 1) for n, price in enumerate(prices)])
+    assert momentum(trades).select("rsi_14").toArrow()[0].to_pylist() == approx(expected, abs=1e-10)
+
+
 def test_bands_run_on_across_chunks_shorter_than_their_windows(spark):
     prices = random_walk(100)
     found = rows_of(tick_bands(ticks(spark, A=prices), chunk_rows=7), "trade_id")
