@@ -24,15 +24,17 @@ def error_metrics(pairs: DataFrame, keys: Sequence[str], *, daily: bool = False,
     """Per key: `n_samples`, the six metrics and any `extra` aggregates. Rows without `y` are not scored.
 
     Directional accuracy is the share of samples whose forecast lies on the same side of the mean actual price as
-    the actual price. It needs that mean on every row: `daily` groups have at most one row per day and get it from a
-    window, all others from a salted join.
+    the actual price. It needs that mean on every row, as `y_mean`. Unless the pairs bring it along, `daily` groups,
+    which have at most one row per day, get it from a window, and all others from a salted join.
     """
-    if daily:
-        centred = derive(pairs, _mean=f"avg(y) OVER (PARTITION BY {', '.join(keys)})")
+    if "y_mean" in pairs.columns:
+        centred = pairs
+    elif daily:
+        centred = derive(pairs, y_mean=f"avg(y) OVER (PARTITION BY {', '.join(keys)})")
     else:
-        centred = attach_per_key(pairs, keys, _mean="avg(y)")
+        centred = attach_per_key(pairs, keys, y_mean="avg(y)")
     mse = "avg((y - y_hat) * (y - y_hat))"
-    y_side, y_hat_side = (f"IF(abs({name} - _mean) < {NOISE}, 0, signum({name} - _mean))" for name in ("y", "y_hat"))
+    y_side, y_hat_side = (f"IF(abs({y} - y_mean) < {NOISE}, 0, signum({y} - y_mean))" for y in ("y", "y_hat"))
     return aggregate(
         centred,
         keys,
@@ -77,12 +79,17 @@ def generalization_gap(split_metrics: DataFrame) -> DataFrame:
 
 
 def unscale_outputs(outputs: DataFrame, scalers: DataFrame) -> DataFrame:
-    """Each finite held-out sample once, with `y` and `y_hat` as prices. Versions without target bounds are left out."""
+    """Each finite held-out sample once, with `y` and `y_hat` as prices and its split's mean price `y_mean`.
+
+    Versions without target bounds are left out.
+    """
     has_bounds = scalers.where(f"{is_finite('target_min')} AND {is_finite('target_max')}")
     bounds = project(newest(has_bounds, VERSION_KEY, ["model_path"]), *VERSION_KEY, "target_min", "target_max")
     samples = outputs.where(f"{is_finite('y_scaled')} AND {is_finite('y_hat_scaled')}").distinct()
-    bounded = attach_per_key(samples, VERSION_KEY, lambda versions: versions.join(bounds, list(VERSION_KEY)))
-    return project(bounded, *outputs.columns, y=to_price("y_scaled"), y_hat=to_price("y_hat_scaled"))
+    bounded = attach_per_key(
+        samples, SPLIT_KEY, lambda splits: splits.join(bounds, list(VERSION_KEY)), y_mean_scaled="avg(y_scaled)"
+    )
+    return project(bounded, *outputs.columns, **{name: to_price(f"{name}_scaled") for name in ("y", "y_hat", "y_mean")})
 
 
 def prediction_ranges(samples: DataFrame) -> DataFrame:
