@@ -9,7 +9,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
-from barcast.defaults import BASE_SEED, HISTORY_END, HISTORY_START, LOOKBACK_DAYS
+from barcast.defaults import BASE_SEED, BUCKETS, HISTORY_END, HISTORY_START, LOOKBACK_DAYS
 from barcast.functions.literals import literal
 from barcast.operators.frames import project
 from barcast.operators.splits import Relevance
@@ -75,6 +75,11 @@ class Jobs:
         """Store one day's snapshots and report each ticker's outcome."""
         return snapshots.build_snapshot(self.warehouse, self._deliveries(), self._lists(), day, lookback_days).outcomes
 
+    def snapshot_downloads(self, day: str | None = None, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+        """Store one day's snapshots from provider responses and report each ticker's outcome or error."""
+        downloads = self.inputs.read("bar_downloads")
+        return snapshots.snapshot_from_downloads(self.warehouse, downloads, self._lists(), day, lookback_days).outcomes
+
     def backfill_snapshots(self, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
         """Replay the calls of the daily job and report each call's status."""
         calls = self.inputs.read("snapshot_calls")
@@ -163,6 +168,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("--data", required=name != "compact", help="the folder with the input tables")
         command.add_argument("--warehouse", required=True, help="the folder with the stored tables")
+        command.add_argument("--buckets", type=int, default=BUCKETS, help="how many folders a write by ticker fills")
         command.add_argument("--tickers", help="comma-separated tickers, in place of the ticker_lists table")
         command.add_argument("--settings", help="a folder of TICKER.json files, in place of the ticker_settings table")
         command.add_argument("--output", help="a new folder for the result; without it the first rows are printed")
@@ -180,7 +186,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("barcast").setLevel(logging.INFO)
     spark = build_session()
     job, output = options.pop("job"), options.pop("output")
-    inputs, warehouse = Inputs(spark, options.pop("data")), Warehouse(spark, options.pop("warehouse"))
+    inputs = Inputs(spark, options.pop("data"))
+    warehouse = Warehouse(spark, options.pop("warehouse"), buckets=options.pop("buckets"))
     result = job(Jobs(inputs, warehouse, options.pop("tickers"), options.pop("settings")), **options)
     if result is not None and output:
         result.write.parquet(output)

@@ -11,3 +11,6 @@ HISTORY_END = date(2025, 10, 31)
 LOOKBACK_DAYS = 120
 
 BASE_SEED = 42
+
+# The folders that each write to a table is divided into, if the table is looked up by ticker.
+BUCKETS = 8

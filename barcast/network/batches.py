@@ -21,8 +21,8 @@ def fit_batches(
             # Randomness depends on nothing but the seed and the ticker, so a retried task repeats its result.
             digest = hashlib.sha256(f"{base_seed}:{batch['ticker'][n].as_py()}".encode()).digest()
             random = np.random.default_rng(int.from_bytes(digest, "big"))
-            x, y = _matrix(batch["x"][n]), batch["y"][n].values.to_numpy()
             try:
+                x, y = _finite_inputs(batch, n)
                 with np.errstate(all="ignore"):
                     result = fit(x, y, FitSettings(**settings), random)
             except (ArithmeticError, MemoryError, ValueError) as error:
@@ -45,6 +45,15 @@ def score_batches(batches: Iterable[pa.RecordBatch], kept: list[str]) -> Iterato
         yield batch.select(kept).append_column("outputs", column)
 
 
+def _finite_inputs(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
+    x, y = _matrix(batch["x"][row]), batch["y"][row].values.to_numpy(zero_copy_only=False)
+    names = [*batch["feature_cols"][row].as_py(), "target"]
+    broken = [name for name, values in zip(names, [*x.T, y]) if not np.isfinite(values).all()]
+    if broken:
+        raise ValueError(f"missing or non-finite values in {', '.join(broken)}")
+    return x, y
+
+
 def _score(batch: pa.RecordBatch, rows: list[int]) -> list[np.ndarray]:
     length, lstm, head = (batch[name][rows[0]] for name in ("sequence_length", "lstm_layers", "head_layers"))
     parts = [windows(_matrix(batch["x"][n]), length.as_py()) for n in rows]
@@ -54,7 +63,7 @@ def _score(batch: pa.RecordBatch, rows: list[int]) -> list[np.ndarray]:
 
 
 def _matrix(rows: pa.ListScalar) -> np.ndarray:
-    return rows.values.flatten().to_numpy().reshape(len(rows), -1)
+    return rows.values.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
 
 
 def _layers(layers: pa.ListScalar) -> list[dict]:

@@ -52,9 +52,9 @@ def defect() -> str:
 
 
 def usable_models(artifacts: DataFrame) -> DataFrame:
-    """At most one artifact per ticker and version, and only those that can serve."""
-    usable = derive_once(artifacts, is_usable=is_usable()).where("is_usable")
-    return newest(usable, VERSION_KEY, ["model_path"]).drop("model_path", "is_usable")
+    """The artifacts that can serve, one per ticker and version: where they have a `model_path`, the greatest."""
+    usable = derive_once(artifacts, is_usable=is_usable()).where("is_usable").drop("is_usable")
+    return newest(usable, VERSION_KEY, ["model_path"]).drop("model_path") if "model_path" in usable.columns else usable
 
 
 def describe_models(models: DataFrame) -> DataFrame:

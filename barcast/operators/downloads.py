@@ -13,7 +13,7 @@ from barcast.operators.features import add_features, fill_gaps
 from barcast.operators.frames import derive, derive_once, project
 from barcast.operators.keyed import newest
 from barcast.operators.series import Series
-from barcast.schemas import BAR_FIELDS, BAR_KEY, BAR_VALUES, INDICATORS, LINE_ORDER, REQUIRED_FIELDS
+from barcast.schemas import BAR_FIELDS, BAR_KEY, BAR_VALUES, INDICATORS, LINE_ORDER, REQUIRED_FIELDS, UNSUPPLIED
 
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 # A date, then cells that are numbers or empty. The possessive repeat keeps the matcher's stack flat on wide lines.
@@ -86,6 +86,23 @@ def download_features(lines: DataFrame) -> DataFrame:
     return fill_gaps(project(features, "download_id", *BAR_KEY, "adj_close", *INDICATORS), series)
 
 
+def newest_downloads(downloads: DataFrame, universe: DataFrame) -> DataFrame:
+    """Each ticker of the universe with the `download_id` of the newest response that lists its symbol, or null."""
+    listings = project(downloads, "download_id", "fetched_at", symbol="explode(split(symbols, ' '))")
+    latest = newest(listings, ["symbol"], ["fetched_at", "download_id"])
+    return project(universe.join(latest, "symbol", "left"), "ticker", "download_id")
+
+
+def chosen_bars(inspected: DataFrame, choices: DataFrame) -> DataFrame:
+    """The bars of each pair of `ticker` and `download_id`, noting the columns that the response's header lacks."""
+    key = ["download_id", *BAR_KEY]
+    single = project(newest(single_ticker_lines(inspected), key, ["line_no"]), *key, *BAR_VALUES)
+    absent = array(f"IF(array_contains(fields, '{name}'), NULL, '{column}')" for name, column in BAR_FIELDS.items())
+    headers = project(inspected, "download_id", **{UNSUPPLIED: f"array_compact({absent})"})
+    bars = single.unionByName(wide_to_long(inspected)).where("adj_close IS NOT NULL")
+    return bars.join(choices.join(headers, "download_id"), ["download_id", "ticker"])
+
+
 def _split_lines(downloads: DataFrame) -> DataFrame:
     lines = project(downloads, "*", "posexplode(data_lines) AS (line_no, line)")
     return derive_once(lines, cells="split(line, ',')", bar_date="try_cast(substring_index(line, ',', 1) AS date)")

@@ -67,14 +67,13 @@ class KeySet:
     def only(self, *columns: str) -> "KeySet":
         return KeySet(project(self.keys, *columns).distinct(), self.size)
 
-    def select_from(self, rows: DataFrame) -> DataFrame:
-        """The rows that match one of the keys.
+    def select_from(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The rows that match one of the keys, after a step `reduce` that treats each key by itself, such as `newest`.
 
-        Few keys are broadcast in a semi-join, which Catalyst moves down to the scan so that other keys are never
-        shuffled. Many keys use an inner join, which stays above a `newest` step and so sees busy keys reduced.
+        Few keys are broadcast and applied before that step, so that other keys are never shuffled; Catalyst would not
+        move the join there. Many keys are joined after it, when busy keys have been reduced.
         """
         if self.size <= BROADCAST_KEY_LIMIT:
-            matching = rows.join(F.broadcast(self.keys), self.keys.columns, "left_semi")
-        else:
-            matching = rows.join(self.keys, self.keys.columns)
-        return project(matching, *rows.columns)
+            return reduce(project(rows.join(F.broadcast(self.keys), self.keys.columns, "left_semi"), *rows.columns))
+        reduced = reduce(rows)
+        return project(reduced.join(self.keys, self.keys.columns), *reduced.columns)

@@ -16,7 +16,13 @@ def current_forecasts(writes: DataFrame) -> DataFrame:
 
 
 def forecast_outcomes(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
-    """Match each forecast with its ticker's first bar on or after the forecast day, however much later.
+    """Match each forecast with its ticker's first bar on or after the forecast day, however much later."""
+    matched = add_next_session(project(forecasts, *FORECAST_KEY, "predicted_price"), bars)
+    return derive(matched, price_error="actual_price - predicted_price")
+
+
+def add_next_session(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
+    """Add the `actual_date` and `actual_price` of the ticker's first bar on or after each `prediction_date`.
 
     This forward as-of join sorts the bars together with the distinct forecast days, so a ticker has at most two rows
     per calendar day however many forecasts it has, and nothing is paired and then discarded.
@@ -29,10 +35,8 @@ def forecast_outcomes(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
         nearest = {name: backwards.running(f"last({name}, true)") for name in ("actual_date", "actual_price")}
         return derive(mixed, **nearest).where("is_forecast_day")
 
-    prices = project(forecasts, *FORECAST_KEY, "predicted_price")
-    matched = attach_per_key(prices, ["ticker", "prediction_date"], next_session)
-    columns = [*prices.columns, "actual_date", "actual_price"]
-    return project(matched, *columns, price_error="actual_price - predicted_price")
+    matched = attach_per_key(forecasts, ["ticker", "prediction_date"], next_session, "model_version")
+    return project(matched, *forecasts.columns, "actual_date", "actual_price")
 
 
 def forecast_accuracy(outcomes: DataFrame) -> DataFrame:

@@ -114,6 +114,25 @@ def training_readiness(tickers: DataFrame, settings: DataFrame, sizes: DataFrame
     )
 
 
+def untrained_reasons(tickers: DataFrame, settings: DataFrame, history: DataFrame) -> DataFrame:
+    """Per ticker: its `n_history` rows and the `reason`, if any, why it cannot be trained.
+
+    Only features that the bars never supplied are null in a history. If the settings ask for such, the reason is
+    'missing_features', and the column of that name lists them.
+    """
+    absent = array(f"IF(count({column}) < count(*), {literal(name)}, NULL)" for name, column in FEATURES.items())
+    sizes = aggregate(history, ["ticker"], n_rows="count(*)", absent=f"array_compact({absent})")
+    asked = sizes.join(project(settings, "ticker", "feature_cols"), "ticker")
+    gaps = project(asked, "ticker", missing="array_join(array_intersect(feature_cols, absent), ',')")
+    return project(
+        training_readiness(tickers, settings, sizes).join(gaps, "ticker", "left"),
+        "ticker",
+        n_history="n_rows",
+        reason="IF(status IN ('ready', 'too_short') AND missing != '', 'missing_features', nullif(status, 'ready'))",
+        missing_features="IF(reason = 'missing_features', missing, NULL)",
+    )
+
+
 def _place_rows(history: DataFrame, settings: DataFrame, *names: str) -> DataFrame:
     placed = derive(history, position=DAILY.position(), n_rows=DAILY.whole("count(*)"))
     return placed.join(project(settings.where("is_valid"), "ticker", *names), "ticker")

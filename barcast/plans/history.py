@@ -12,6 +12,7 @@ from barcast.operators.frames import derive, project
 from barcast.operators.keyed import KeySet
 from barcast.operators.series import DAILY
 from barcast.operators.universe import listed_tickers, require_tickers
+from barcast.session import checkpoint
 from barcast.sources.warehouse import Warehouse
 
 
@@ -35,7 +36,7 @@ def store_history(
     warehouse: Warehouse, deliveries: DataFrame, tickers: DataFrame, start: date | None = None, end: date | None = None
 ) -> None:
     """Replace the history of those `tickers` that have bars in the period, by default all dates."""
-    bars = KeySet.of(project(tickers, "ticker")).select_from(_period_bars(deliveries, start, end))
+    bars = checkpoint(_period_bars(deliveries, KeySet.of(project(tickers, "ticker")), start, end))
     warehouse.history.replace(_history_rows(bars, start, end), groups=project(bars, "ticker").distinct())
 
 
@@ -54,15 +55,15 @@ def refresh_history(
     require_tickers(ticker_lists)
     arrivals = deliveries.where(deliveries["fetched_at"] >= since).where(in_period(start, end))
     touched = KeySet.of(project(arrivals, "ticker").distinct().join(listed_tickers(ticker_lists), "ticker"))
-    bars = touched.select_from(_period_bars(deliveries, start, end))
+    bars = _period_bars(deliveries, touched, start, end)
     warehouse.history.replace(_history_rows(bars, start, end), groups=touched.keys)
     return touched.keys
 
 
-def _period_bars(deliveries: DataFrame, start: date | None, end: date | None) -> DataFrame:
+def _period_bars(deliveries: DataFrame, tickers: KeySet, start: date | None, end: date | None) -> DataFrame:
     if start and end and start >= end:
         raise ValueError(f"the period from {start} to {end} is empty")
-    return current_bars(deliveries).where(in_period(start, end))
+    return tickers.select_from(deliveries.where(in_period(start, end)), current_bars)
 
 
 def _history_rows(bars: DataFrame, start: date | None, end: date | None) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from barcast.functions.names import record_id
 from barcast.operators.artifacts import defect, usable_models
-from barcast.operators.bars import REQUIRED_COLUMNS, current_bars
+from barcast.operators.bars import REQUIRED_COLUMNS, current_bars, mark_unsupplied
 from barcast.operators.downloads import inspect_downloads, single_ticker_lines
 from barcast.operators.frames import derive, derive_once, require_columns
 from barcast.schemas import FORECAST_KEY, VERSION_KEY
@@ -13,11 +13,16 @@ from barcast.sources.warehouse import Warehouse
 
 def load_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     """Merge deliveries into the stored ones and return the current bars. An older delivery never replaces a newer."""
-    require_columns(deliveries, REQUIRED_COLUMNS)
-    warehouse.deliveries.upsert(deliveries)
+    store_deliveries(warehouse, deliveries)
     return current_bars(warehouse.deliveries.read())
 
 
+def store_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
+    """Merge deliveries into the stored ones, noting which of the optional columns they came without."""
+    require_columns(deliveries, REQUIRED_COLUMNS)
+    warehouse.deliveries.upsert_if_any(mark_unsupplied(deliveries))
+
+
 def load_downloads(warehouse: Warehouse, downloads: DataFrame) -> DataFrame:
     """Merge the sound single-ticker responses into one typed bar table, and set unsound ones aside with the reason."""
     inspected = inspect_downloads(downloads)
@@ -35,9 +40,9 @@ def load_artifacts(warehouse: Warehouse, artifacts: DataFrame) -> DataFrame:
 
 def load_version_writes(warehouse: Warehouse, writes: DataFrame) -> None:
     """Apply writes to the registry. A replayed or older write never replaces a newer one."""
-    warehouse.registry.upsert(derive(writes, record_id=record_id(*VERSION_KEY)))
+    warehouse.registry.upsert_if_any(derive(writes, record_id=record_id(*VERSION_KEY)))
 
 
 def load_prediction_writes(warehouse: Warehouse, writes: DataFrame) -> None:
     """Apply writes to the forecast cache. A replayed or older write never replaces a newer one."""
-    warehouse.cache.upsert(derive(writes, record_id=record_id(*FORECAST_KEY)))
+    warehouse.cache.upsert_if_any(derive(writes, record_id=record_id(*FORECAST_KEY)))

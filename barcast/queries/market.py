@@ -67,5 +67,5 @@ class Market(Inputs):
             scratch_folder(self.spark, "warehouse"),
             registry=self.read("version_writes"),
             cache=self.read("prediction_writes") if cache else None,
-            models=self.models() if models else None,
+            models=self.read("model_artifacts") if models else None,
         )

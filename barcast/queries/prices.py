@@ -9,12 +9,13 @@ from barcast.operators.bars import profile_series
 from barcast.operators.frames import project
 from barcast.plans.ingest import load_deliveries, load_downloads
 from barcast.queries.market import REPORT_DAY, Market
+from barcast.schemas import UNSUPPLIED
 
 
 def price_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """One validated current bar per ticker and day, merged through a stored table."""
     market = Market(spark, data_dir)
-    return load_deliveries(market.empty_warehouse(), market.read("daily_bars"))
+    return load_deliveries(market.empty_warehouse(), market.read("daily_bars")).drop(UNSUPPLIED)
 
 
 def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barcast.defaults import HISTORY_END
 from barcast.functions.literals import literal
 from barcast.operators import drift, requests, scoring
+from barcast.operators.bars import REQUIRED_COLUMNS
 from barcast.operators.frames import project
 from barcast.plans import forecasting
 from barcast.plans.ingest import load_prediction_writes
@@ -70,7 +71,7 @@ def serving_range_drift(spark: SparkSession, data_dir: str, day: date = REPORT_D
 def forecast_next(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """The next price by every stored model."""
     market = Market(spark, data_dir)
-    return scoring.forecast_all(market.models(), market.snapshot(day))
+    return scoring.forecast_all(market.models(), market.snapshot(day), market.read("model_artifacts"))
 
 
 def forecast_with_cache(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,13 +93,22 @@ def cold_start_forecasts(spark: SparkSession, data_dir: str, day: date = REPORT_
     """The first forecasts of a market that starts without registry, models or cache."""
     market = Market(spark, data_dir)
     tables = map(market.read, ("daily_bars", "ticker_lists", "ticker_settings"))
-    return forecasting.cold_start(market.empty_warehouse(), *tables, day)
+    return forecasting.cold_start(market.empty_warehouse(), *tables, day).drop("reason", "missing_features")
+
+
+def minimal_bars_run(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
+    """The first forecasts from close, adjusted close and volume alone, and why any ticker could not be trained."""
+    market = Market(spark, data_dir)
+    deliveries = market.read("daily_bars").select(*REQUIRED_COLUMNS)
+    tables = map(market.read, ("ticker_lists", "ticker_settings"))
+    return forecasting.load_and_start(market.empty_warehouse(), deliveries, *tables, day)
 
 
 def _lookups(market: Market) -> DataFrame:
     asked = requests.normalize_requests(market.read("service_requests"), "predict")
-    return requests.lookup_cache(asked, market.records(), market.forecasts())
+    return requests.lookup_cache(asked, market.records(), market.read("prediction_writes"))
 
 
 def _serving_sequences(market: Market, day: date) -> DataFrame:
-    return scoring.last_sequences(scoring.serving_models(market.models(), market.records()), market.snapshot(day))
+    serving = scoring.serving_models(market.read("model_artifacts"), market.records())
+    return scoring.last_sequences(serving, market.snapshot(day))

@@ -11,6 +11,7 @@ from barcast.operators.frames import aggregate, derive, project
 from barcast.plans import history as history_jobs
 from barcast.plans import snapshots as snapshot_jobs
 from barcast.queries.market import REPORT_DAY, Market
+from barcast.schemas import INDICATORS
 
 # When the history was last built, for the report on a refresh.
 LAST_BUILD = datetime(2025, 11, 1, tzinfo=UTC)
@@ -47,6 +48,17 @@ def build_snapshot(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -
     return snapshot_jobs.build_snapshot(market.empty_warehouse(), *tables, day).rows.drop("execution_timestamp")
 
 
+def provider_daily_run(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
+    """How each configured ticker fares in a daily job on raw provider responses, with its newest stored indicators."""
+    market = Market(spark, data_dir)
+    tables = map(market.read, ("bar_downloads", "ticker_lists"))
+    report = snapshot_jobs.snapshot_from_downloads(market.empty_warehouse(), *tables, day)
+    rows = project(report.rows, "ticker", "adj_close", *INDICATORS, last_bar_date="bar_date")
+    outcome = "download_id", "outcome", "reason", "missing_fields", "n_rows", "last_bar_date"
+    joined = report.outcomes.join(rows, ["ticker", "last_bar_date"], "left")
+    return project(joined, "ticker", *outcome, "adj_close", *INDICATORS)
+
+
 def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored snapshots of every day that a call of the daily job was accepted for."""
     market = Market(spark, data_dir)

@@ -5,7 +5,12 @@ from pyspark.sql import SparkSession
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern, including marker files that Spark's readers hide."""
+    return sorted(sizes(spark, pattern))
+
+
+def sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The bytes of each file that matches a glob pattern, by its path."""
     context = spark.sparkContext
     path = context._jvm.org.apache.hadoop.fs.Path(pattern)
     matches = path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(match.getPath().toString() for match in matches or [])
+    return {match.getPath().toString(): match.getLen() for match in matches or []}

@@ -2,34 +2,39 @@
 
 A batch is a folder of its own and counts once Spark has marked it with `_SUCCESS`. Nothing is overwritten or
 deleted, so a job that stops halfway leaves the table as it was, an update writes only what changed, and a DataFrame
-keeps showing the table as of the moment it was read. `compact` starts a new generation with one batch, and a writer
-does so by itself when batches pile up. The folders of earlier generations are then unused and can be expired.
+keeps showing the table as of the moment it was read. A merged batch stands for all batches from its `since` on, whose
+folders are then unused and can be expired. A writer merges only a few recent small batches; `compact` merges all.
 """
 
 import re
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barcast.functions.literals import literal
 from barcast.operators.frames import aggregate, derive, project
-from barcast.operators.keyed import newest
+from barcast.operators.keyed import KeySet, newest
 from barcast.schemas import Schema, ddl
-from barcast.sources.files import find
+from barcast.sources import files
 
-MAX_BATCHES = 200
+# A writer merges the newest MAX_BATCHES batches, provided that together they are no larger than MAX_MERGE_BYTES.
+MAX_BATCHES = 24
+MAX_MERGE_BYTES = 256 * 2**20
+# A lookup names up to this many values of a column in its scan filter, and beyond that only their range.
+MAX_LISTED_VALUES = 100
 
 
 class Batch(NamedTuple):
-    generation: int
     number: int
+    since: int
 
     @property
     def folder(self) -> str:
-        return f"generation={self.generation}/batch={self.number}"
+        return f"batch={self.number}/since={self.since}"
 
 
 @dataclass(frozen=True)
@@ -40,22 +45,37 @@ class _BatchedTable(ABC):
     keys: Sequence[str]
 
     def batches(self) -> list[Batch]:
-        """The finished batches of the current generation, oldest first."""
-        markers = find(self.spark, f"{self.path}/rows/generation=*/batch=*/_SUCCESS")
-        found = sorted(Batch(*map(int, re.findall(r"=(\d+)/", marker)[-2:])) for marker in markers)
-        return [batch for batch in found if batch.generation == found[-1].generation]
+        """The finished batches that no merged one stands for, oldest first."""
+        markers = files.find(self.spark, f"{self.path}/rows/batch=*/since=*/_SUCCESS")
+        current = []
+        for batch in sorted((Batch(*map(int, re.findall(r"=(\d+)/", path)[-2:])) for path in markers), reverse=True):
+            if not current or batch.number < current[-1].since:
+                current.append(batch)
+        return current[::-1]
+
+    def compact(self) -> None:
+        """Rewrite the table's own rows as one batch, which is then read without a shuffle."""
+        if len(batches := self.batches()) > 1:
+            self._merge(batches, _after(batches)._replace(since=batches[0].since))
 
     @abstractmethod
-    def compact(self) -> None: ...
+    def _merge(self, batches: list[Batch], merged: Batch) -> None: ...
 
-    def _next_batch(self, new_generation: bool = False) -> Batch:
-        """Numbered by the clock, so the folder of an abandoned batch is never reused."""
-        batches = self.batches()
-        if len(batches) >= MAX_BATCHES and not new_generation:
-            self.compact()
-            batches = self.batches()
-        last = max(batches, default=Batch(0, 0))
-        return Batch(last.generation + new_generation, max(time.time_ns() // 1000, last.number + 1))
+    @property
+    @abstractmethod
+    def _folder_columns(self) -> Sequence[str]: ...
+
+    def _next_batch(self) -> Batch:
+        recent = self.batches()[-MAX_BATCHES:]
+        if len(recent) == MAX_BATCHES and sum(map(self._bytes, recent)) <= MAX_MERGE_BYTES:
+            merged = _after(recent)._replace(since=recent[0].since)
+            self._merge(recent, merged)
+            recent = [merged]
+        return _after(recent)
+
+    def _bytes(self, batch: Batch) -> int:
+        pattern = f"{self.path}/rows/{batch.folder}{'/*' * len(self._folder_columns)}/*.parquet"
+        return sum(files.sizes(self.spark, pattern).values())
 
     def _scan(self, part: str, schema: Schema, batches: list[Batch]) -> DataFrame:
         columns = schema | {"batch": "bigint"}
@@ -76,32 +96,68 @@ class UpsertTable(_BatchedTable):
     """One row per key: the greatest in `order`, and among equals the one written last.
 
     `inherited` are rows from before this table existed, such as another system's write log. They count as its oldest
-    batch and are read where they lie.
+    batch and are always read where they lie.
+
+    Files are sorted by the keys. With `bucket_by`, one of the keys, they lie in `buckets` folders by its hash. Each
+    batch records that number, so it can be raised as the table grows.
     """
 
     order: Sequence[str] = ()
     inherited: DataFrame | None = None
+    _: KW_ONLY
+    bucket_by: str | None = None
+    buckets: int = 1
 
     def read(self) -> DataFrame:
+        return self._current(self.batches(), self.inherited)
+
+    def find(self, wanted: KeySet) -> DataFrame:
+        """The rows that match on some of the key columns. Only their buckets and row groups are read."""
         batches = self.batches()
-        rows = self._scan("rows", self.schema, batches)
-        inherits = self.inherited is not None and all(batch.generation == 0 for batch in batches)
-        if inherits:
-            rows = rows.unionByName(derive(_conform(self.inherited, self.schema), batch="0L"))
-        if inherits or len(batches) > 1:
-            rows = newest(rows, self.keys, [*self.order, "batch"])
-        return rows.drop("batch")
+        sorted_by = dict.fromkeys([self.keys[0], self.bucket_by] if batches else [])
+        listed = {name: _listed_values(wanted, name) for name in sorted_by if name in wanted.keys.columns}
+        buckets = [f"bucket = pmod(xxhash64({value}), buckets)" for value in listed.get(self.bucket_by) or []]
+        rows = self._written(batches, self.inherited, " OR ".join(buckets) or "true")
+        for name, values in listed.items():
+            rows = rows.where(_covering(wanted, name, values))
+        return wanted.select_from(rows, lambda found: self._newest(found, batches, self.inherited))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace rows, and return the batch as written. Without an `order`, keys must be unique."""
         unique = newest(rows, self.keys, self.order) if self.order else rows
         batch = self._next_batch()
-        self._write("rows", _conform(unique, self.schema), batch)
-        return self._scan("rows", self.schema, [batch]).drop("batch")
+        self._write_sorted(_conform(unique, self.schema), batch)
+        return self._current([batch])
 
-    def compact(self) -> None:
-        """Rewrite the current rows as one batch, which is then read without a shuffle."""
-        self._write("rows", self.read(), self._next_batch(new_generation=True))
+    def upsert_if_any(self, rows: DataFrame) -> DataFrame:
+        """As `upsert`, but without rows nothing is written. For rows that are cheap to look at twice."""
+        return self._current([]) if rows.isEmpty() else self.upsert(rows)
+
+    @property
+    def _folder_columns(self) -> Sequence[str]:
+        return ("buckets", "bucket") if self.bucket_by else ()
+
+    def _current(self, batches: list[Batch], inherited: DataFrame | None = None) -> DataFrame:
+        return self._newest(self._written(batches, inherited), batches, inherited)
+
+    def _written(self, batches: list[Batch], inherited: DataFrame | None, folders: str = "true") -> DataFrame:
+        stored = self._scan("rows", self.schema | dict.fromkeys(self._folder_columns, "int"), batches)
+        rows = stored.where(folders).drop(*self._folder_columns)
+        return rows if inherited is None else rows.unionByName(derive(_conform(inherited, self.schema), batch="0L"))
+
+    def _newest(self, rows: DataFrame, batches: list[Batch], inherited: DataFrame | None) -> DataFrame:
+        is_unique = inherited is None and len(batches) <= 1
+        return (rows if is_unique else newest(rows, self.keys, [*self.order, "batch"])).drop("batch")
+
+    def _merge(self, batches: list[Batch], merged: Batch) -> None:
+        self._write_sorted(self._current(batches), merged)
+
+    def _write_sorted(self, rows: DataFrame, batch: Batch) -> None:
+        if self.bucket_by:
+            rows = derive(rows, buckets=str(self.buckets), bucket=f"pmod(xxhash64({self.bucket_by}), {self.buckets})")
+        gathered = rows.hint("rebalance", "bucket") if self.bucket_by else rows.hint("rebalance", *self.keys)
+        ordered = gathered.sortWithinPartitions(*self._folder_columns, *self.keys)
+        self._write("rows", ordered, batch, self._folder_columns)
 
 
 @dataclass(frozen=True)
@@ -111,15 +167,12 @@ class GroupTable(_BatchedTable):
     partition_by: Sequence[str] = ()
 
     def read(self) -> DataFrame:
-        batches = self.batches()
-        if len(batches) > 1:
-            # Batches whose groups have all been replaced, as after a full rebuild, are not even listed.
-            owning = {row.batch for row in project(self._owners(batches), "batch").distinct().collect()}
-            batches = [batch for batch in batches if batch.number in owning]
-        rows = self._scan("rows", self.schema, batches)
-        if len(batches) > 1:
-            rows = rows.join(self._owners(batches), [*self.keys, "batch"], "left_semi")
-        return project(rows, *self.schema)
+        return self._current(self.batches())
+
+    def find(self, wanted: KeySet) -> DataFrame:
+        """The groups that match on the first key and any further ones. Only their folders and row groups are read."""
+        condition = _covering(wanted, self.keys[0], _listed_values(wanted, self.keys[0]))
+        return wanted.select_from(self._current(self.batches(), condition))
 
     def groups(self) -> DataFrame:
         """The keys that have been written, with or without rows."""
@@ -129,9 +182,22 @@ class GroupTable(_BatchedTable):
         """Make `rows` the whole content of `groups`, which must include their keys. Other groups stay as they are."""
         self._commit(rows, groups, self._next_batch())
 
-    def compact(self) -> None:
-        """Rewrite the current rows as one batch, which is then read without a join."""
-        self._commit(self.read(), self.groups(), self._next_batch(new_generation=True))
+    @property
+    def _folder_columns(self) -> Sequence[str]:
+        return self.partition_by
+
+    def _current(self, batches: list[Batch], condition: str = "true") -> DataFrame:
+        if len(batches) > 1:
+            # Batches whose groups have all been replaced, as after a full rebuild, are not even listed.
+            owners = project(self._owners(batches).where(condition), "batch").distinct().collect()
+            batches = [batch for batch in batches if (batch.number,) in owners]
+        rows = self._scan("rows", self.schema, batches).where(condition)
+        if len(batches) > 1:
+            rows = rows.join(self._owners(batches).where(condition), [*self.keys, "batch"], "left_semi")
+        return project(rows, *self.schema)
+
+    def _merge(self, batches: list[Batch], merged: Batch) -> None:
+        self._commit(self._current(batches), self._owners(batches), merged)
 
     def _commit(self, rows: DataFrame, groups: DataFrame, batch: Batch) -> None:
         # The rows go last, because their marker is what makes the batch count.
@@ -144,6 +210,26 @@ class GroupTable(_BatchedTable):
         return aggregate(written, self.keys, batch="max(batch)")
 
 
+def _after(batches: list[Batch]) -> Batch:
+    """A new batch, numbered by the clock so that the folder of an abandoned one is never reused."""
+    number = max([time.time_ns() // 1000, *(batch.number + 1 for batch in batches)])
+    return Batch(number, number)
+
+
+def _listed_values(wanted: KeySet, column: str) -> list[str] | None:
+    """A column's distinct values as literals, unless there are too many."""
+    found = wanted.only(column).keys.limit(MAX_LISTED_VALUES + 1).collect()
+    return [literal(value) for (value,) in found] if len(found) <= MAX_LISTED_VALUES else None
+
+
+def _covering(wanted: KeySet, column: str, listed: list[str] | None) -> str:
+    """A condition that Parquet can skip data by, and that all the wanted values of a column meet."""
+    if listed is not None:
+        return f"{column} IN ({', '.join(listed)})" if listed else "false"
+    low, high = project(wanted.keys, f"min({column})", f"max({column})").first()
+    return f"{column} >= {literal(low)} AND {column} <= {literal(high)}"
+
+
 def _conform(rows: DataFrame, schema: Schema) -> DataFrame:
     """Exactly the schema's columns and types; absent columns are null."""
     present = rows.columns

@@ -6,7 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barcast.defaults import BUCKETS
 from barcast.functions.literals import literal
+from barcast.operators.artifacts import usable_models
+from barcast.operators.evaluation import flat_metrics
 from barcast.operators.frames import derive
 from barcast.operators.keyed import KeySet
 from barcast.operators.settings import REPORTED_SETTINGS, SETTINGS
@@ -23,6 +26,7 @@ from barcast.schemas import (
     SPLIT_KEY,
     SPLIT_METRICS,
     TABLES,
+    UNSUPPLIED,
     VERSION,
     VERSION_KEY,
     WRITE_ORDER,
@@ -39,7 +43,9 @@ def _columns(kind: str, *names: str) -> Schema:
 _STAMP = {"execution_timestamp": "timestamp"}
 _PUBLISHED = VERSION | {"publication": "string"}
 _FORECAST = VERSION | {"prediction_date": "date"}
+_REPORTED = {name: SETTINGS[name] for name in REPORTED_SETTINGS}
 
+DELIVERY = TABLES["daily_bars"] | {UNSUPPLIED: "array<string>"}
 HISTORY = BAR | INDICATOR_VALUES | {"target": "double"} | _STAMP
 SNAPSHOT = {"as_of": "date"} | BAR | INDICATOR_VALUES | _STAMP
 INGEST_OUTCOME = {
@@ -50,7 +56,9 @@ INGEST_OUTCOME = {
     "last_bar_date": "date",
     "snapshot_path": "string",
 }
-CALL = TABLES["snapshot_calls"] | {"as_of": "date", "status": "string"}
+PROVIDER_OUTCOME = INGEST_OUTCOME | {"download_id": "bigint"} | _columns("string", "reason", "missing_fields")
+# `lookback_days` is set once a backfill has built the call's day with that look-back.
+CALL = TABLES["snapshot_calls"] | {"as_of": "date", "status": "string", "lookback_days": "int"}
 DOWNLOADED_BAR = BAR | {"download_id": "bigint", "fetched_at": "timestamp", "line_no": "int"}
 REJECTED_DOWNLOAD = TABLES["bar_downloads"] | {"status": "string", "missing_fields": "string", "n_bad_lines": "bigint"}
 INTRADAY_BAR = (
@@ -70,9 +78,11 @@ REGISTRY_STATE = (
 METRICS_DOCUMENT = VERSION | {
     "validation": SPLIT_METRICS,
     "test": SPLIT_METRICS,
-    "config": struct_type({name: SETTINGS[name] for name in REPORTED_SETTINGS}),
+    "config": struct_type(_REPORTED),
     "json_text": "string",
 }
+READINESS = {"ticker": "string", "n_history": "bigint"} | _columns("string", "reason", "missing_features")
+FIT_OUTCOME = VERSION | {"error": "string"}
 REJECTED_MODEL = TABLES["model_artifacts"] | {"defect": "string"}
 HOLDOUT_PRICE = (
     VERSION | {"split_name": "string", "sample_no": "bigint", "bar_date": "date"} | _columns("double", "y", "y_hat")
@@ -92,7 +102,7 @@ ANSWER = (
     | _columns("double", "predicted_price", "quoted_price")
     | {"priced_at": "timestamp"}
 )
-RESPONSE = {"request_id": "bigint", "endpoint": "string"} | ANSWER | _columns("double", "val_rmse", "test_rmse")
+RESPONSE = {"request_id": "bigint", "endpoint": "string"} | ANSWER | _columns("double", *flat_metrics()) | _REPORTED
 OUTCOME = _FORECAST | {
     "predicted_price": "double",
     "actual_date": "date",
@@ -105,7 +115,7 @@ OUTCOME = _FORECAST | {
 class ModelStore:
     """Networks and scalers by ticker and version, in two tables so that scalers load without the weights.
 
-    `inherited` are usable models kept elsewhere; a version published here takes their place.
+    `inherited` are artifacts kept elsewhere. The usable ones serve, unless that version is published here.
     """
 
     networks: UpsertTable
@@ -113,29 +123,40 @@ class ModelStore:
     inherited: DataFrame | None = None
 
     def publish(self, models: DataFrame) -> None:
-        """Both halves get one mark, so a network is never read with the scalers of another publication."""
+        """Store the networks beside any earlier ones, then the scalers, whose mark says which network is current.
+
+        So a version changes in one step, and a stop in between leaves the earlier publication serving.
+        """
         marked = derive(models, publication=literal(uuid.uuid4().hex))
         self.networks.upsert(marked)
         self.scalers.upsert(marked)
 
     def read(self) -> DataFrame:
-        scalers = self.scalers.read()
-        own = scalers.join(self.networks.read(), [*VERSION_KEY, "publication"]).drop("publication")
-        if self.inherited is None:
-            return own
-        return own.unionByName(self.inherited.join(scalers, list(VERSION_KEY), "left_anti"))
+        inherited = None if self.inherited is None else usable_models(self.inherited)
+        return self._joined(self.scalers.read(), self.networks.read(), inherited)
+
+    def find(self, wanted: KeySet) -> DataFrame:
+        """The models of some tickers or versions, without shuffling the weights of any others."""
+        inherited = None if self.inherited is None else wanted.select_from(self.inherited, usable_models)
+        return self._joined(self.scalers.find(wanted), self.networks.find(wanted), inherited)
 
     def scalers_of(self, ticker: str, version: str) -> DataFrame:
         """One published version's features and bounds, read without touching any weights."""
         wanted = f"ticker = {literal(ticker)} AND model_version = {literal(version)}"
         return self.scalers.read().where(wanted).drop("publication")
 
+    @staticmethod
+    def _joined(scalers: DataFrame, networks: DataFrame, inherited: DataFrame | None) -> DataFrame:
+        own = scalers.join(networks, list(_PUBLISHED)).drop("publication")
+        return own if inherited is None else own.unionByName(inherited.join(scalers, list(VERSION_KEY), "left_anti"))
+
 
 class Warehouse:
     """Every stored table. A table comes into being with its first write, and has one writer at a time.
 
     `registry`, `cache` and `models` are state that already exists elsewhere. The warehouse continues it without
-    copying or changing it.
+    copying or changing it. Tables that are looked up by ticker are written in `buckets` folders; give a large
+    warehouse more of them.
     """
 
     def __init__(
@@ -146,8 +167,11 @@ class Warehouse:
         registry: DataFrame | None = None,
         cache: DataFrame | None = None,
         models: DataFrame | None = None,
+        buckets: int = BUCKETS,
     ):
         self.spark, self.root = spark, root
+        by_ticker = {"bucket_by": "ticker", "buckets": buckets}
+        by_day_first = ["prediction_date", *VERSION_KEY]
 
         def rows(name: str, *layout, **options) -> UpsertTable:
             return UpsertTable(spark, f"{root}/{name}", *layout, **options)
@@ -156,7 +180,7 @@ class Warehouse:
             return GroupTable(spark, f"{root}/{name}", *layout, **options)
 
         # A withdrawn bar stays in `deliveries`, or a replayed older delivery would bring it back.
-        self.deliveries = rows("deliveries", TABLES["daily_bars"], BAR_KEY, DELIVERY_ORDER)
+        self.deliveries = rows("deliveries", DELIVERY, BAR_KEY, DELIVERY_ORDER, **by_ticker)
         self.downloaded_bars = rows("downloaded_bars", DOWNLOADED_BAR, BAR_KEY, LINE_ORDER)
         self.rejected_downloads = rows("rejected_downloads", REJECTED_DOWNLOAD, ["download_id"])
         self.intraday_bars = rows("intraday_bars", INTRADAY_BAR, ["ticker", "bar_start"])
@@ -164,37 +188,35 @@ class Warehouse:
         self.history = groups("history", HISTORY, ["ticker"])
         self.snapshots = groups("snapshots", SNAPSHOT, SNAPSHOT_KEY, partition_by=["as_of"])
         self.ingest_outcomes = rows("ingest_outcomes", INGEST_OUTCOME, SNAPSHOT_KEY)
+        self.provider_outcomes = rows("provider_outcomes", PROVIDER_OUTCOME, SNAPSHOT_KEY)
         self.calls = rows("calls", CALL, ["call_id"], ["called_at"])
         self.feature_board = groups("feature_board", FEATURE_BOARD, ["ticker"])
 
         self.models = ModelStore(
-            networks=rows("networks", _PUBLISHED | NETWORK, VERSION_KEY),
+            networks=rows("networks", _PUBLISHED | NETWORK, list(_PUBLISHED), **by_ticker),
             scalers=rows("scalers", _PUBLISHED | SCALER, VERSION_KEY),
             inherited=models,
         )
         self.rejected_models = rows("rejected_models", REJECTED_MODEL, ["model_path"])
         self.documents = rows("documents", METRICS_DOCUMENT, VERSION_KEY)
-        self.registry = rows("registry", REGISTRY_RECORD, VERSION_KEY, WRITE_ORDER, inherited=registry)
+        self.registry = rows("registry", REGISTRY_RECORD, VERSION_KEY, WRITE_ORDER, inherited=registry, **by_ticker)
         self.registry_state = rows("registry_state", REGISTRY_STATE, ["ticker"])
+        self.readiness = rows("readiness", READINESS, ["ticker"])
+        self.fit_outcomes = rows("fit_outcomes", FIT_OUTCOME, VERSION_KEY)
         self.epoch_logs = groups("epoch_logs", TABLES["epoch_logs"], VERSION_KEY)
         self.holdout_prices = groups("holdout_prices", HOLDOUT_PRICE, VERSION_KEY)
         self.holdout_ranges = rows("holdout_ranges", HOLDOUT_RANGE, SPLIT_KEY)
         self.tuned_settings = rows("tuned_settings", TABLES["ticker_settings"], ["file_name"])
 
-        self.cache = rows("cache", CACHE_RECORD, FORECAST_KEY, WRITE_ORDER, inherited=cache)
+        self.cache = rows("cache", CACHE_RECORD, by_day_first, WRITE_ORDER, inherited=cache, **by_ticker)
         self.answers = rows("answers", ANSWER, ["request_id"])
         self.responses = rows("responses", RESPONSE, ["request_id"])
-        self.outcomes = rows("outcomes", OUTCOME, FORECAST_KEY)
+        self.outcomes = rows("outcomes", OUTCOME, FORECAST_KEY, **by_ticker)
 
     def snapshot_of(self, day: date) -> DataFrame:
         """The stored snapshots of exactly that day; only its folders are read."""
         return self.snapshots.read().where(f"as_of = {literal(day)}")
 
-    def snapshots_for(self, slots: KeySet) -> DataFrame:
-        """The stored snapshots of (as_of, ticker) pairs; only the folders of their days are read."""
-        days = [row.as_of for row in slots.only("as_of").keys.collect()]
-        return slots.select_from(self.snapshots.read().where(f"array_contains({literal(days)}, as_of)"))
-
     def stream_state(self, name: str) -> str:
         """Where a stream keeps its progress: beside the tables it writes, so that a restart finds both."""
         return f"{self.root}/streams/{name}"
@@ -203,5 +225,5 @@ class Warehouse:
         """Compact every table that has more than one batch."""
         tables = [self.models.networks, self.models.scalers, *vars(self).values()]
         for table in tables:
-            if isinstance(table, UpsertTable | GroupTable) and len(table.batches()) > 1:
+            if isinstance(table, UpsertTable | GroupTable):
                 table.compact()

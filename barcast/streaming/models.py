@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from barcast.operators.bars import current_bars
 from barcast.operators.frames import project
 from barcast.operators.keyed import KeySet
 from barcast.operators.outcomes import forecast_outcomes
 from barcast.operators.registry import registry_state
-from barcast.plans.ingest import load_deliveries, load_prediction_writes, load_version_writes
+from barcast.plans.ingest import load_prediction_writes, load_version_writes, store_deliveries
+from barcast.session import checkpoint
 from barcast.sources.warehouse import Warehouse
 from barcast.streaming.feeds import merge_feeds, part_of, start
 
@@ -18,7 +20,7 @@ def maintain_registry_state(warehouse: Warehouse, writes: DataFrame, every: str
     def step(arrivals: DataFrame) -> None:
         load_version_writes(warehouse, arrivals)
         touched = KeySet.of(project(arrivals, "ticker"))
-        warehouse.registry_state.upsert(touched.select_from(registry_state(warehouse.registry.read())))
+        warehouse.registry_state.upsert(registry_state(warehouse.registry.find(touched)))
 
     return start(writes, step, warehouse.stream_state("registry_state"), every)
 
@@ -34,10 +36,10 @@ def maintain_outcomes(
 
     def step(portion: DataFrame) -> None:
         load_prediction_writes(warehouse, part_of(portion, "forecast"))
-        bars = load_deliveries(warehouse, part_of(portion, "delivery"))
+        store_deliveries(warehouse, part_of(portion, "delivery"))
         touched = KeySet.of(project(portion, ticker="coalesce(forecast.ticker, delivery.ticker)"))
-        current = forecast_outcomes(touched.select_from(warehouse.cache.read()), touched.select_from(bars))
-        warehouse.outcomes.upsert(current.subtract(touched.select_from(warehouse.outcomes.read())))
+        current = forecast_outcomes(warehouse.cache.find(touched), current_bars(warehouse.deliveries.find(touched)))
+        warehouse.outcomes.upsert_if_any(checkpoint(current.subtract(warehouse.outcomes.find(touched))))
 
     feed = merge_feeds(forecast=forecasts, delivery=deliveries)
     return start(feed, step, warehouse.stream_state("outcomes"), every)

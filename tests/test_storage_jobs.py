@@ -1,10 +1,11 @@
 import pytest
 
 from barcast.plans.history import build_history, refresh_history
-from barcast.plans.snapshots import backfill_snapshots, build_snapshot, resolve_day
+from barcast.plans.snapshots import backfill_snapshots, build_snapshot, resolve_day, snapshot_from_downloads
+from barcast.sources.tables import UpsertTable
 from barcast.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.builders import at, day, delivery, frame, keyed, random_walk, rows_of, series, ticker_lists
+from tests.builders import artifact, at, day, delivery, frame, keyed, random_walk, rows_of, series, ticker_lists
 from tests.compare import assert_same_rows
 
 PRICES = random_walk(50)
@@ -72,3 +73,65 @@ def test_a_backfill_reports_refusals_and_completes_only_missing_days(spark, ware
     assert stamps(stored, "as_of")[day(19)] == before[day(19)]
     statuses = [row["status"] for row in rows_of(warehouse.calls.read(), "call_id")]
     assert statuses == ["completed"] * 3 + ["future_date", "invalid_date"]
+
+
+def test_a_new_call_or_look_back_rebuilds_a_stored_day_from_revised_bars(spark, warehouse):
+    def last_bar(deliveries: list, n_calls: int, lookback_days: int = 120) -> tuple:
+        calls = frame(spark, "snapshot_calls", [(n, at(2000 + n), str(day(10))) for n in range(n_calls)])
+        bars, lists = frame(spark, "daily_bars", deliveries), ticker_lists(spark, "A")
+        rows = rows_of(backfill_snapshots(warehouse, bars, lists, calls, lookback_days), "bar_date")
+        return len(rows), rows[-1]["adj_close"]
+
+    revised = [*DELIVERIES, delivery("A", 9, 999.0, fetched_at=at(3000))]
+    assert last_bar(DELIVERIES, 1) == (10, PRICES[9])
+    assert last_bar(revised, 2) == (10, 999)
+    assert last_bar(revised, 2, lookback_days=3) == (3, 999)
+
+
+def test_a_bad_response_gives_its_tickers_a_reason_and_leaves_their_snapshots(spark, warehouse):
+    # Responses made up for the test, some deliberately corrupted.
+    header = "Date,Close,Adj Close,Volume"
+    wide = f"{header},Close,Adj Close,Volume,Open\nTicker,W.SA,W.SA,W.SA,A.SA,A.SA,A.SA,W.SA\n"
+    no_open = f"{header},High,Low\n" + "".join(f"{day(n)},5,{n + 1},1,9,1\n" for n in range(8))
+    downloads = [
+        (1, "W.SA A.SA", f"{wide}{day(0)},10,10,1,7,7,1,9\n{day(1)},12,12,1,7,7,1,11", at(1)),
+        (2, "A.SA", no_open, at(2)),
+        (3, "B.SA", f"{header}\n{day(0)},1,1,1", at(1)),
+        (4, "B.SA", f"{header}\n{day(0)},1,one,1", at(1)),
+        (5, "M.SA", f"Date,Close\n{day(0)},1", at(1)),
+        (6, "E.SA", header, at(1)),
+    ]
+    build_snapshot(warehouse, frame(spark, "daily_bars", DELIVERIES), ticker_lists(spark, "B"), day(6))
+    lists = ticker_lists(spark, "A,B,E,M,N,W")
+    report = snapshot_from_downloads(warehouse, frame(spark, "bar_downloads", downloads), lists, day(6))
+    outcomes = report.outcomes.select("ticker", "download_id", "outcome", "reason", "missing_fields", "n_rows")
+    assert sorted(outcomes.collect()) == [
+        ("A", 2, "ok", None, None, 6),
+        ("B", 4, "error", "bad_values", "", 0),
+        ("E", 6, "no_data", None, None, 0),
+        ("M", 5, "error", "missing_fields", "Volume,Adj Close", 0),
+        ("N", None, "no_data", None, None, 0),
+        ("W", 1, "ok", None, None, 2),
+    ]
+    assert (report.n_successful, report.n_failed) == (2, 4)
+    rows = keyed(report.rows, "ticker", "bar_date")
+    assert [rows["A", day(5)][name] for name in ("adj_close", "ma3", "stoch_k", "gap")] == [6, 5, None, 0]
+    assert rows["W", day(1)]["gap"] == 10 and rows["B", day(5)]["adj_close"] == PRICES[5]
+
+
+def test_a_stop_while_republishing_leaves_the_old_model_serving(spark, warehouse, monkeypatch):
+    def publish(length: int) -> None:
+        warehouse.models.publish(frame(spark, "model_artifacts", [artifact("A", "v1", sequence_length=length)]))
+
+    def stop_at_scalers(table, rows, upsert=UpsertTable.upsert):
+        if table is warehouse.models.scalers:
+            raise InterruptedError
+        return upsert(table, rows)
+
+    publish(3)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(UpsertTable, "upsert", stop_at_scalers)
+        publish(4)
+    assert [row["sequence_length"] for row in rows_of(warehouse.models.read())] == [3]
+    publish(5)
+    assert [row["sequence_length"] for row in rows_of(warehouse.models.read())] == [5]

@@ -1,6 +1,10 @@
+from dataclasses import replace
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from barcast.operators.keyed import KeySet
 from barcast.sources.tables import GroupTable, UpsertTable
 from tests.builders import frame
 
@@ -22,8 +26,9 @@ def test_upserts_keep_the_newest_row_and_reads_keep_their_moment(spark, tmp_path
     table.upsert(rows(spark, ("a", 4, "late"), ("b", 2, "new"), ("b", 2, "new"), ("c", 1, "new")))
     expected = [("a", 5, "inherited"), ("b", 2, "new"), ("c", 1, "new")]
     assert content(table.read()) == expected
-    table.compact()
-    assert content(table.read()) == content(UpsertTable(spark, str(tmp_path), SCHEMA, ["key"]).read()) == expected
+    table.upsert(rows(spark, ("c", 0, "late")))
+    UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], ["rank"]).compact()
+    assert len(table.batches()) == 1 and content(table.read()) == expected
     assert content(before) == [("a", 5, "inherited"), ("b", 1, "old")]
 
 
@@ -40,13 +45,40 @@ def test_groups_are_replaced_whole_and_can_become_empty(spark, tmp_path):
     assert len(table.batches()) == 1
 
 
-def test_a_writer_compacts_when_batches_pile_up(spark, tmp_path, monkeypatch):
+def test_a_writer_merges_small_batches_and_keeps_inherited_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("barcast.sources.tables.MAX_BATCHES", 2)
-    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], inherited=rows(spark, ("z", 0, "inherited")))
     for n, key in enumerate("aba"):
         table.upsert(rows(spark, (key, n, "new")))
-    assert [batch.generation for batch in table.batches()] == [1, 1]
-    assert content(table.read()) == [("a", 2, "new"), ("b", 1, "new")]
+    assert [batch.since < batch.number for batch in table.batches()] == [True, False]
+    assert content(table.read()) == [("a", 2, "new"), ("b", 1, "new"), ("z", 0, "inherited")]
+
+
+def test_a_writer_never_rewrites_a_large_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("barcast.sources.tables.MAX_BATCHES", 2)
+    monkeypatch.setattr("barcast.sources.tables.MAX_MERGE_BYTES", 20_000)
+    table = GroupTable(spark, str(tmp_path), SCHEMA, ["key"])
+    large = spark.range(2000).selectExpr("string(id) AS key", "md5(key) AS value")
+    table.replace(large, groups=large)
+    (first,) = table.batches()
+    for emptied in "123":
+        table.replace(rows(spark), groups=rows(spark, (emptied,)))
+    assert len(table.batches()) == 3 and table.batches()[0] == first
+    assert table.read().count() == 1997
+
+
+def test_a_lookup_opens_only_its_buckets_even_after_their_number_changed(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], bucket_by="key", buckets=3)
+    table.upsert(spark.range(300).selectExpr("string(id) AS key", "1 AS rank"))
+    replace(table, buckets=5).upsert(spark.range(0, 300, 2).selectExpr("string(id) AS key", "2 AS rank"))
+    many = KeySet.of(spark.range(100, 250).selectExpr("string(id) AS key"))
+    assert content(table.find(many)) == [(str(n), 2 - n % 2, None) for n in range(100, 250)]
+
+    others = [path for path in tmp_path.rglob("*.parquet") if "8" not in pq.read_table(path)["key"].to_pylist()]
+    for path in others:
+        path.write_bytes(b"deliberately corrupted, so that reading this file would fail")
+    assert len(others) == 6
+    assert content(table.find(KeySet.of(rows(spark, ("8",)).select("key")))) == [("8", 2, None)]
 
 
 def test_a_write_that_stops_halfway_leaves_the_table_as_it_was(spark, tmp_path):
