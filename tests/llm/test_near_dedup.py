@@ -44,7 +44,7 @@ def test_sketches_agree_as_often_as_promised_and_notice_order():
 
 def test_thresholds_are_inclusive_and_reordered_texts_are_no_copies(spark):
     words, halves = prose(0, 105).split(), (prose(1, 100), prose(2, 100))
-    texts = [" ".join(words[:84]), " ".join(words[:104]).upper(), " ".join(words[22:]), *map(" ".join, (halves, halves[::-1]))]
+    texts = [" ".join(part) for part in (words[:84], map(str.upper, words[:104]), words[22:], halves, halves[::-1])]
     rows = sorted(find_near_copies(numbered(spark, texts)).collect())
     assert [row[1:4] for row in rows] == [(0, 2, True), (0, 2, False), (2, 1, True), (3, 1, True), (4, 1, True)]
 
