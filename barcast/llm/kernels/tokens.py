@@ -1,6 +1,8 @@
 """Encoding texts inside tasks: token spans for attribution, and token ids for packing."""
 
 import base64
+import re
+import struct
 from collections.abc import Callable
 
 import numpy as np
@@ -13,6 +15,9 @@ ID_TYPE = np.dtype("<u4")
 # The words that one worker remembers, about 100 MB of them, and the longest that is worth it.
 CACHED_WORDS = 600_000
 CACHED_WORD_BYTES = 32
+# A plain word is a run of Latin, Greek or Cyrillic letters, perhaps with some of these marks after it.
+LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
+MARKS = ".,;:!?"
 
 
 def per_worker[T](shared: Broadcast, build: Callable[..., T]) -> T:
@@ -71,20 +76,30 @@ class IdEncoder(dict):
     """A tokenizer that returns ids as bytes.
 
     A tokenizer that drops white space encodes each word by itself. For such a one, this dictionary remembers the
-    ids of words, which spares about nine tenths of the work.
+    ids of words, which spares about nine tenths of the work. Most of the rest is normalizing and splitting, so a
+    plain word goes straight to the tokenizer's model, if a probe shows that those steps only respell its letters.
     """
 
     def __init__(self, definition: str, by_word: bool):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = by_word
+        self.model, self.by_word = self.tokenizer.model, by_word
+        self.spelling = {ord(letter): parts[0] for letter in LETTERS if len(parts := self._prepared(letter)) == 1}
+        letters = "".join(map(chr, self.spelling))
+        respelt = letters.translate(self.spelling)
+        only_respells = all(self._prepared(letters + mark) == [respelt, *self._prepared(mark)] for mark in MARKS)
+        self.plain_word = re.compile(f"([{letters}]+)([{MARKS}]*)" if letters and only_respells else "(?!)")
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.encode().split())) if self.by_word else self._ids(text)
+        return b"".join(map(self.__getitem__, text.encode().split())) if self.by_word else self._text_ids(text)
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._ids(word.decode())
+        if plain := self.plain_word.fullmatch(text := word.decode()):
+            tokens = self.model.tokenize(plain[1].translate(self.spelling))
+            ids = _as_bytes([token.id for token in tokens]) + self[plain[2].encode()]
+        else:
+            ids = self._text_ids(text)
         if len(self) >= CACHED_WORDS:
             # Frequent words tend to arrive early, so the newest quarter makes room.
             for _ in range(CACHED_WORDS // 4):
@@ -93,5 +108,15 @@ class IdEncoder(dict):
             self[word] = ids
         return ids
 
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
+    def _text_ids(self, text: str) -> bytes:
+        return _as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _prepared(self, text: str) -> list[str]:
+        """The strings that the tokenizer hands to its model."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)

@@ -66,6 +66,13 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(tokenizer, by_word, te
     assert np.frombuffer(by_word.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_plain_words_of_any_letters_take_the_short_way_to_the_same_ids(tokenizer, by_word):
+    draw = random.Random(0)
+    words = ["".join(draw.choices(tokens.LETTERS, k=4) + draw.choices(tokens.MARKS, k=n % 3)) for n in range(5000)]
+    assert sum(by_word.plain_word.fullmatch(word) is not None for word in words) > 4900
+    assert np.frombuffer(by_word.encode(" ".join(words)), "<u4").tolist() == tokenizer.encode(" ".join(words)).ids
+
+
 def test_the_word_cache_stays_bounded(tokenizer, by_word, monkeypatch):
     monkeypatch.setattr(tokens, "CACHED_WORDS", 40)
     by_word.clear()
@@ -96,6 +103,6 @@ def test_empty_tables_and_impossible_lengths(spark):
 
 def test_the_query_needs_no_spare_sequence(spark, tokenizer, small_data):
     rows, texts = queries.packed_sequences(spark, small_data).collect(), column_by_id(small_data, "documents", "text")
-    expected = [(*p[:4], zlib.crc32(p[4])) for key, text in texts.items() for p in pieces_of(tokenizer, key, text, 4096)]
-    assert sorted(row[:5] for row in rows) == sorted(expected)
+    expected = [piece for key, text in texts.items() for piece in pieces_of(tokenizer, key, text, 4096)]
+    assert sorted(row[:5] for row in rows) == sorted((*piece[:4], zlib.crc32(piece[4])) for piece in expected)
     assert sequence_count(rows, 4096) == math.ceil(sum(row.length for row in rows) / 4096)
