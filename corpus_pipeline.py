@@ -1,5 +1,7 @@
 """From raw documents to packed training sequences, in five stages that each store their result."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from barcast.llm.packing import pack_pieces
 from barcast.llm.queries import SEQUENCE_TOKENS, SOURCE_WEIGHTS, read_documents, token_pieces, toxicity_model
 from barcast.llm.rows import boxed, unboxed
 from barcast.llm.toxicity import drop_toxic
-from barcast.session import scratch_folder
+from barcast.session import build_session, scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session(), options.data, options.output)
