@@ -13,22 +13,15 @@ def connect(links: DataFrame) -> DataFrame:
     halves long chains. Links are grouped by child only, so a parent with very many children is never gathered; it
     meets them in a plain join, whose large partitions adaptive execution splits.
     """
-    links = checkpoint(links.distinct())
-    unsettled = links.count()
-    while unsettled:
-        lowest = checkpoint(aggregate(links, ["node"], lowest="min(parent)"))
-        hung = project(
-            links.join(lowest, "node"),
-            moved="parent != lowest",
-            child="if(parent = lowest, node, parent)",
-            node="lowest",
-        )
-        skipped = project(
-            hung.join(lowest, "node", "left"),
-            parent="coalesce(lowest, node)",
-            node="child",
-            moved="moved OR lowest IS NOT NULL",
-        )
-        marked = checkpoint(aggregate(skipped, ["node", "parent"], moved="max(moved)"))
-        links, unsettled = marked.drop("moved"), marked.where("moved").count()
-    return links
+    links = _with_lowest(project(links, "node", "parent", moved="true"))
+    while links.where("moved OR parent != lowest").count():
+        hung = project(links, child="if(parent = lowest, node, parent)", moved="parent != lowest", node="lowest")
+        skipped = hung.join(project(links.where("parent = lowest"), "node", grandparent="lowest"), "node", "left")
+        moved = "moved OR grandparent IS NOT NULL"
+        links = _with_lowest(project(skipped, parent="coalesce(grandparent, node)", node="child", moved=moved))
+    return links.select("node", "parent")
+
+
+def _with_lowest(links: DataFrame) -> DataFrame:
+    distinct = aggregate(links, ["node", "parent"], moved="max(moved)")
+    return checkpoint(project(distinct, "*", lowest="min(parent) OVER (PARTITION BY node)"))

@@ -13,7 +13,7 @@ from barcast.llm.formulas import DOCUMENT
 from barcast.llm.kernels.alignment import link_blocks
 from barcast.llm.kernels.order_minhash import Sketcher, hash_words, label_shingles, rarest_shingles
 from barcast.llm.rows import look_up, one_per_key
-from barcast.operators.frames import aggregate, project
+from barcast.operators.frames import aggregate, derive, project
 from barcast.operators.keyed import attach_per_key
 from barcast.session import checkpoint
 
@@ -58,15 +58,15 @@ def find_near_copies(docs: DataFrame, rule: NearCopyRule = NearCopyRule()) -> Da
     sketched = checkpoint(_sketch(docs, rule))
     nodes = _distinct_texts(sketched)
     members = checkpoint(_bucket_members(nodes, rule))
-    texts = checkpoint(_candidate_texts(docs, nodes, members))
-    links = connect(_verify(_first_blocks(members).join(project(texts, "node", "text", label="node"), "node"), rule))
+    texts = project(checkpoint(_candidate_texts(docs, nodes, members)), "*", label="node")
+    links = connect(_verify(_first_blocks(members).join(texts, "node"), rule))
+    labels = _relabelled(project(nodes, "digest", label="node"), links)
 
-    crowd = _labelled(texts.where("crowded"), links)
-    if shingles := texts.where("crowded").agg(F.sum("size")).first()[0]:
-        further = checkpoint(_verify(_remaining_blocks(checkpoint(crowd), shingles, rule), rule))
-        links = connect(links.union(further)) if further.count() else links
+    crowd = texts.where("crowded")
+    if shingles := crowd.agg(F.sum("size")).first()[0]:
+        blocks = _remaining_blocks(checkpoint(_relabelled(crowd, links)), shingles, rule)
+        labels = _relabelled(labels, connect(_verify(blocks, rule)))
 
-    labels = project(_labelled(nodes, links), "digest", "label")
     documents = project(sketched.select("document").distinct(), "document", "document.digest")
     labelled = checkpoint(attach_per_key(documents, ["digest"], lambda keys: keys.join(labels, "digest"), "document"))
     classes = attach_per_key(labelled, ["label"], spread_by="document", first=_FIRST_DOCUMENT, class_size="count(*)")
@@ -208,5 +208,6 @@ def _verify(blocks: DataFrame, rule: NearCopyRule) -> DataFrame:
     return gathered.mapInArrow(link, "node bigint, parent bigint")
 
 
-def _labelled(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    return project(nodes.join(links, "node", "left"), *nodes.columns, label="coalesce(parent, node)")
+def _relabelled(rows: DataFrame, links: DataFrame) -> DataFrame:
+    joined = rows.join(links.toDF("label", "parent"), "label", "left")
+    return derive(joined, label="coalesce(parent, label)").drop("parent")
