@@ -60,7 +60,9 @@ class LineIndex:
         """As `add`, for rows of `hash_lines`."""
         runs = self.runs()
         if not runs or batch > runs[-1].last:
-            lines = project(hashed, line="explode(array_distinct(array_compact(lines)))")
+            # Spark makes strings distinct through a hash set, but binary values pair by pair.
+            distinct = "array_distinct(CAST(array_compact(lines) AS array<string>))"
+            lines = project(hashed, line=f"explode(CAST({distinct} AS array<binary>))")
             counted = aggregate(lines, ["line"], added="count(*)").repartition(self.buckets, "line")
             fresh = project(counted, "*", earlier="0L")
             for run in map(self._read, runs):
