@@ -1,6 +1,8 @@
 """Packing tokenized documents into as few fixed-length sequences as possible, without cutting any that fit."""
 
 from collections import defaultdict
+from collections.abc import Iterator
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -31,9 +33,11 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int,
     end = np.array(end_id, ID_TYPE).tobytes()
 
     @F.arrow_udf("binary")
-    def token_ids(texts: pa.Array) -> pa.Array:
+    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = per_worker(shared, IdEncoder)
-        return pa.array((encoder.encode(text.as_py() or "") + end for text in texts), pa.binary(), size=len(texts))
+        # Ids take more room than their text, so they go back in small batches.
+        for texts in batched(chain.from_iterable(batches), 256):
+            yield pa.array([encoder.encode(text.as_py() or "") + end for text in texts], pa.binary())
 
     tokens, width = f"(length(encoded) DIV {ID_TYPE.itemsize})", capacity * ID_TYPE.itemsize
     piece = {
