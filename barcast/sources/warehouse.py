@@ -138,6 +138,8 @@ class ModelStore:
     def find(self, wanted: KeySet) -> DataFrame:
         """The models of some tickers or versions, without shuffling the weights of any others."""
         inherited = None if self.inherited is None else wanted.select_from(self.inherited, usable_models)
+        if inherited is not None and not self.scalers.batches():
+            return inherited
         return self._joined(self.scalers.find(wanted), self.networks.find(wanted), inherited)
 
     def scalers_of(self, ticker: str, version: str) -> DataFrame:
