@@ -49,7 +49,8 @@ def permuted(index: str, size: str, key: str) -> str:
     This is the swap-or-not shuffle of Hoang, Morris and Rogaway, which is a bijection for any size and needs no table.
     """
     swap = let(
-        f"if(xxhash64(greatest(here, there), turn, {key}) < 0, there, here)",
-        there=f"pmod(shiftrightunsigned(xxhash64(turn, {key}), 1) - here, {size})",
+        "if(xxhash64(greatest(here, there), turn, seed) < 0, there, here)",
+        there="pmod(shiftrightunsigned(xxhash64(turn, seed), 1) - here, modulus)",
     )
-    return f"aggregate(sequence(1, 24), bigint({index}), (here, turn) -> {swap})"
+    turns = f"aggregate(sequence(1, 24), bigint({index}), (here, turn) -> {swap})"
+    return let(turns, modulus=size, seed=f"xxhash64({key})")
