@@ -37,7 +37,7 @@ def usable_bars(deliveries: DataFrame, *kept: str) -> DataFrame:
 def mark_unsupplied(deliveries: DataFrame) -> DataFrame:
     """Note on every row which bar columns the deliveries do not have."""
     absent = [column for column in BAR_VALUES if column not in deliveries.columns]
-    return derive(deliveries, **{UNSUPPLIED: literal(absent)})
+    return derive(deliveries, **{UNSUPPLIED: f"CAST({literal(absent)} AS array<string>)"})
 
 
 def lacks(bar_columns: Collection[str], *columns: str) -> str:
