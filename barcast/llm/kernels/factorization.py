@@ -7,12 +7,20 @@ from dataclasses import dataclass
 import numpy as np
 from xxhash import xxh32_intdigest
 
-_TERM = re.compile(r"\w+")
+_WORD = re.compile(r"\w+")
+# A stem is a word without its last letters, if enough are left.
+_ENDING_LETTERS = 2
+_MIN_STEM_LETTERS = 3
 
 
 def hash_terms(text: str | None) -> np.ndarray:
-    """The distinct 32-bit hashes of a text's lower-cased words, sorted."""
-    terms = set(_TERM.findall((text or "").lower()))
+    """The distinct 32-bit hashes of a text's lower-cased words and of their stems, sorted.
+
+    In an inflected language each form of an insult is rare. A stem pools the forms, also those that no example has.
+    """
+    words = set(_WORD.findall((text or "").lower()))
+    shortest = _MIN_STEM_LETTERS + _ENDING_LETTERS
+    terms = [*words, *{f"{word[:-_ENDING_LETTERS]}-" for word in words if len(word) >= shortest}]
     hashes = np.sort(np.fromiter(map(xxh32_intdigest, map(str.encode, terms)), np.uint32, len(terms)).view(np.int32))
     return np.delete(hashes, np.flatnonzero(hashes[1:] == hashes[:-1]))
 

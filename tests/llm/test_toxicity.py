@@ -47,6 +47,16 @@ def test_it_learns_pairs_that_no_additive_weights_can(spark):
     assert accuracy(replace(machine, factors=0 * machine.factors)) < 0.6
 
 
+def test_it_finds_forms_of_an_insult_that_no_example_has(spark):
+    # 'snarfl' is the stem of a made-up insult, and 'snugl' that of a harmless word.
+    stems, endings = ("snugl", "snarfl"), ("er", "es", "en", "os", "as")
+    flags = [int(n % 4 == 0) for n in range(600)]
+    texts = [f"{prose(n, 30)} {stems[flag]}{endings[n % 5]}" for n, flag in enumerate(flags)]
+    machine = fit_toxicity(numbered(spark, texts), labels_of(spark, enumerate(flags)))
+    for n in range(600, 620):
+        assert machine.score(f"{prose(n, 30)} snuglem") < 0.5 < machine.score(f"{prose(n, 30)} snarflem")
+
+
 def test_odd_rows_odd_labels_and_an_insult_at_the_end_of_a_long_text(spark):
     # 'snarfle' is a made-up insult.
     texts = [prose(n, 30) + " snarfle" * (n % 4 == 0) for n in range(600)] + [None]
