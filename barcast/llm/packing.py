@@ -1,18 +1,15 @@
 """Packing tokenized documents into as few fixed-length sequences as possible, without cutting any that fit."""
 
 from collections import defaultdict
-from collections.abc import Iterator
-from itertools import batched, chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barcast.functions.literals import struct
+from barcast.llm.encoding import encode_documents
 from barcast.llm.kernels.bin_completion import pack
-from barcast.llm.kernels.tokens import ID_TYPE, IdEncoder, per_worker
+from barcast.llm.kernels.tokens import ID_TYPE
 from barcast.llm.rows import boxed, unboxed
 from barcast.operators.frames import aggregate, project
 from barcast.session import checkpoint
@@ -21,24 +18,12 @@ from barcast.session import checkpoint
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, by_word: bool = False) -> DataFrame:
     """Each row's token ids and then `end_id`, in pieces: `doc_id`, `piece`, `start`, `length` and `ids`.
 
-    Only a document longer than `capacity` is cut, into full pieces and a rest. `ids` holds little-endian unsigned
-    32-bit numbers. `tokenizer_file` is a JSON file of the tokenizers library; set `by_word` if it drops white space
-    and so encodes each word by itself, which is then several times faster.
+    Only a document longer than `capacity` is cut, into full pieces and a rest. See `encode_documents` for the
+    tokenizer and the form of `ids`.
 
     A null or empty text is the one token `end_id`. Every row gives its own pieces, also a repeated one or one
     without an id. No rows give no rows, and other columns are ignored.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast({"arguments": (definition, by_word)})
-    end = np.array(end_id, ID_TYPE).tobytes()
-
-    @F.arrow_udf("binary")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = per_worker(shared, IdEncoder)
-        # Ids take more room than their text, so they go back in small batches.
-        for texts in batched(chain.from_iterable(batches), 256):
-            yield pa.array([encoder.encode(text.as_py() or "") + end for text in texts], pa.binary())
-
     tokens, width = f"(length(encoded) DIV {ID_TYPE.itemsize})", capacity * ID_TYPE.itemsize
     piece = {
         "piece": "piece",
@@ -47,7 +32,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int,
         "ids": f"substring(encoded, piece * {width} + 1, {width})",
     }
     pieces = f"transform(sequence(0L, {tokens} - 1, {capacity}), (start, piece) -> {struct(piece)})"
-    return project(docs.select("doc_id", token_ids("text").alias("encoded")), "doc_id", f"inline({pieces})")
+    return project(encode_documents(docs, tokenizer_file, end_id, by_word), "doc_id", f"inline({pieces})")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, pool_size: int = 4096, steps_per_piece: int = 20) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Each operator with its production settings over the `documents` table of an input folder."""
+"""Each operator with its production settings over the tables of an input folder."""
 
 import os
 
@@ -16,12 +16,16 @@ from barcast.llm.secret_scan import BASE_RULES, CANDIDATES, fit_markov_models, s
 from barcast.llm.sharding import EQUAL_TEXTS, RECORD_BYTES, assign_shards
 from barcast.llm.token_counts import SENTENCE, count_section_tokens, tiled_sections
 from barcast.llm.toxicity import fit_toxicity, score_toxicity
+from barcast.llm.vector_codes import encode_vectors, fit_codebooks
+from barcast.llm.window_packing import cut_to_windows, pack_windows
 from barcast.operators.frames import derive_once, project
+from barcast.operators.keyed import attach_per_key
 from barcast.session import checkpoint
 
 SHARDS = 24
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
+END_OF_DOCUMENT_IN_WINDOWS = 2
 # Sources in order of their names weigh 1, 2, 3, 1, 2, 3 and so on.
 SOURCE_WEIGHTS = "(row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1"
 # A fifth of the documents is kept from training, to measure the classifier on.
@@ -51,6 +55,38 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
 FROM judged
 GROUP BY doc_id
 """
+_NEAREST_ENTRIES_SQL = """
+    SELECT vec_id, part, entry, sum((cells.value - book.value) * (cells.value - book.value)) AS distance
+    FROM cells JOIN {book} AS book USING (part, place)
+    GROUP BY vec_id, part, entry
+    QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY distance, entry) = 1
+"""
+_ENTRY_MEANS_SQL = f"""
+    SELECT part, entry, place, coalesce(mean, value) AS value
+    FROM {{book}} LEFT JOIN (
+        SELECT part, entry, place, floor(sum(value) / count(*))::BIGINT AS mean
+        FROM cells JOIN ({_NEAREST_ENTRIES_SQL}) USING (vec_id, part) GROUP BY ALL
+    ) USING (part, entry, place)
+"""
+VECTOR_CODES_SQL = f"""
+WITH kept AS (
+    SELECT * FROM embeddings WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), cells AS MATERIALIZED (
+    SELECT vec_id, place // (len(embedding) // 16) AS part, place,
+        floor(256 * embedding[place + 1]::DOUBLE)::BIGINT AS value
+    FROM (SELECT *, unnest(range(len(embedding))) AS place FROM kept)
+), seeds AS MATERIALIZED (
+    SELECT part, dense_rank() OVER (ORDER BY vec_id) - 1 AS entry, place, value FROM cells QUALIFY entry < 64
+), moved AS MATERIALIZED ({_ENTRY_MEANS_SQL.format(book="seeds")}
+), books AS MATERIALIZED ({_ENTRY_MEANS_SQL.format(book="moved")}
+), coded AS (
+    SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code, sum(distance)::BIGINT AS error
+    FROM ({_NEAREST_ENTRIES_SQL.format(book="books")}) GROUP BY vec_id
+)
+SELECT vec_id, code, error, (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+    (SELECT sha256(string_agg(value, ',' ORDER BY part, entry, place)) FROM books) AS codebooks_sha256
+FROM coded JOIN kept USING (vec_id)
+"""
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,5 +184,24 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(judged, "doc_id", *counts, "base_failed", "kept", outliers="array_join(outliers, ',')")
 
 
+def packed_windows(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The context window of 4,096 tokens that best fit gives every piece of every document, and its offset there."""
+    docs, tokenizer = read_documents(spark, data_dir), _vocabulary("word_bpe_49k.json", tokenizer_dir)
+    pieces = cut_to_windows(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT_IN_WINDOWS, by_word=True)
+    return pack_windows(pieces.drop("ids"), SEQUENCE_TOKENS)
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as 16 bytes, with the squared error of that code and the total error of its label."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", "embedding", "label")
+    codebooks = fit_codebooks(vectors)
+    coded = checkpoint(encode_vectors(vectors, codebooks).drop("embedding"))
+    return project(
+        attach_per_key(coded, ["label"], spread_by="vec_id", label_error="sum(error)"),
+        *("vec_id", "lower(hex(code)) AS code", "error", "label_error"),
+        codebooks_sha256=f"'{codebooks.sha256}'",
+    )
+
+
 def _vocabulary(name: str, tokenizer_dir: str | None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)

@@ -1,4 +1,5 @@
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -14,3 +15,12 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, settings | {"spark.sql.shuffle.partitions": "5"}):
         yield
+
+
+@pytest.fixture(params=["sf0.001", "odd"])
+def sample_folder(request: pytest.FixtureRequest, data_root: str) -> str:
+    """The smallest sample tables and, if at hand, their copy with extra nulls and repeats."""
+    folder = Path(data_root, request.param)
+    if not folder.is_dir():
+        pytest.skip(f"there is no folder named {request.param} among the sample tables")
+    return str(folder)

@@ -1,6 +1,7 @@
 """What the corpus operators compute, in plain Python and with no regard for scale."""
 
 import hashlib
+import heapq
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -110,3 +111,65 @@ def quality_counts(text: str | None) -> dict:
         "n_repeat_words": repeated,
         "base_failed": len(found) < 20 or 100 * repeated > 30 * len(found),
     }
+
+
+def cheapest_repair(rows: list[tuple], rerole=1, delete=2, insert=5, truncated=5) -> tuple[int, str, list]:
+    """The least (cost, audit, turns) for rows of (role, text, fault), by trying edit sequences in that order."""
+    queue, done = [(0, "", 0, [])], set()
+    while True:
+        cost, audit, n, turns = heapq.heappop(queue)
+        initials = "".join(role[:1] or "?" for role, _ in turns)
+        if (n, initials[-1:], len(audit)) in done or not re.fullmatch("s?(ua)*u?", initials):
+            continue
+        done.add((n, initials[-1:], len(audit)))
+        if n == len(rows) and re.fullmatch("(s?(ua)+)?", initials):
+            return cost, audit, turns
+        steps = [(insert, "I", 0, [(role, "")]) for role in ("user", "assistant")]
+        if n < len(rows):
+            own, text, fault = rows[n]
+            steps.append((delete, "D", 1, []))
+            if fault in (None, "truncated"):
+                extra = truncated if fault else 0
+                steps.append((extra, "K", 1, [(own, text)]))
+                steps += [(rerole + extra, "R", 1, [(role, text)]) for role in ("user", "assistant")]
+        for more, letter, used, added in steps:
+            heapq.heappush(queue, (cost + more, audit + letter, n + used, turns + added))
+
+
+def repair(turns: list[tuple], **costs: int) -> tuple[tuple, list]:
+    """The report and the repaired turns for one conversation's rows of (turn, role, text)."""
+    filled = [(turn, *(" " if value is None else value for value in rest)) for turn, *rest in turns]
+    rows = []
+    for _, role, text in sorted(filled, key=lambda row: (row[0] is not None, row[0] or 0, *row[1:])):
+        faults = {
+            "blank": not words(text),
+            "duplicate": any(row[:2] == (role, text) for row in rows),
+            "truncated": text.rstrip(SPACE)[-1:] not in ".!?",
+        }
+        rows.append((role, text, next((name for name, holds in faults.items() if holds), None)))
+    numbers, faults = {turn for turn, _, _ in turns} - {None}, Counter(fault for _, _, fault in rows)
+    cost, audit, repaired = cheapest_repair(rows, **costs)
+    return (
+        max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0,
+        *(faults[name] for name in ("blank", "duplicate", "truncated")),
+        sum(a[0][:1] + b[0][:1] not in ("su", "ua", "au") for a, b in zip(rows, rows[1:])),
+        cost,
+        audit,
+        sha256("\n".join(f"{role}:{text}" for role, text in repaired)),
+    ), repaired
+
+
+def nearest_entries(points: np.ndarray, books: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distances = ((points.reshape(len(points), len(books), 1, -1) - books) ** 2).sum(axis=3)
+    return distances.argmin(axis=2), distances.min(axis=2)
+
+
+def fitted_codebooks(points: np.ndarray, parts: int, entries: int, rounds: int) -> np.ndarray:
+    cut = points.reshape(len(points), parts, -1)
+    books = cut[:entries].swapaxes(0, 1).copy()
+    for _ in range(rounds):
+        chosen = nearest_entries(points, books)[0]
+        for part, entry in np.ndindex(books.shape[:2]):
+            if len(members := cut[chosen[:, part] == entry, part]):
+                books[part, entry] = members.sum(axis=0) // len(members)
+    return books
