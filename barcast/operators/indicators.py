@@ -9,14 +9,15 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
-from barcast.functions.literals import literal
+from barcast.functions.literals import literal, struct
 from barcast.functions.numeric import divide, finite, percent_change
 from barcast.operators.bars import lacks
-from barcast.operators.frames import aggregate, derive, project, require_columns
+from barcast.operators.frames import derive, project, require_columns
 from barcast.operators.rolling import Rolling, add_rolling
 from barcast.operators.series import CHUNK_ROWS, DAILY, Series, overlapping_chunks
-from barcast.operators.smoothing import DecayedSum, add_decayed_sums, memory_rows
-from barcast.schemas import RANGE_COLUMNS
+from barcast.operators.smoothing import DecayedSum, add_decayed_sums, scan_summaries
+from barcast.schemas import RANGE_COLUMNS, Schema
+from barcast.session import checkpoint
 
 
 @dataclass(frozen=True)
@@ -47,14 +48,14 @@ class Indicator:
     """Formulas for output `columns`, and the window values that they refer to by name.
 
     Formulas may also use the bar's columns, earlier output columns, and `_change` and `_return`, the adjusted close's
-    absolute and percent move since the previous bar. A `held` formula keeps its last non-null value, however old.
+    absolute and percent move since the previous bar. A mark is the number of the last row that met its condition.
     """
 
     columns: dict[str, str]
     rolling: dict[str, Rolling] = field(default_factory=dict)
     lookups: dict[str, Earlier | Unbroken] = field(default_factory=dict)
     sums: dict[str, DecayedSum] = field(default_factory=dict)
-    held: dict[str, str] = field(default_factory=dict)
+    marks: dict[str, str] = field(default_factory=dict)
 
 
 def rsi(periods: Sequence[int] = (7, 14)) -> Indicator:
@@ -64,12 +65,12 @@ def rsi(periods: Sequence[int] = (7, 14)) -> Indicator:
     the index is that of the last move even when both have long become too small for a double.
     """
     moves = {"gain": "greatest(_change, 0D)", "loss": "greatest(0 - _change, 0D)"}
-    columns, sums, held = dict(moves), {}, {"_has_fallen": "IF(_change < 0, true, NULL)"}
+    columns, sums = dict(moves), {}
     for n in periods:
-        sums |= {f"_{name}_{n}": DecayedSum(move, 1 - 1 / n) for name, move in moves.items()}
-        held[f"_strength_{n}"] = f"IF(_change != 0, try_divide(100 * _gain_{n}, _gain_{n} + _loss_{n}), NULL)"
-        columns[f"rsi_{n}"] = f"IF(_has_fallen, coalesce(_strength_{n}, 50), 50)"
-    return Indicator(columns, sums=sums, held=held)
+        sums |= {f"_{name}_{n}": DecayedSum(move, 1 - 1 / n, taken_at="_moved_at") for name, move in moves.items()}
+        strength = f"try_divide(100 * _gain_{n}, _gain_{n} + _loss_{n})"
+        columns[f"rsi_{n}"] = f"IF(_fell_at IS NULL, 50, coalesce({strength}, 50))"
+    return Indicator(columns, sums=sums, marks={"_moved_at": "_change != 0", "_fell_at": "_change < 0"})
 
 
 def macd(fast: int = 12, slow: int = 26, signal: int = 9) -> Indicator:
@@ -179,12 +180,15 @@ def windows_full(indicators: Sequence[Indicator], name: str) -> Indicator:
 
 
 def lookback_rows(indicators: Sequence[Indicator]) -> int:
-    """How many earlier bars the indicators' values depend on, held values aside."""
+    """How many earlier bars the indicators' values depend on, sums and marks aside."""
     merged = _merge(indicators)
-    reaches = [window.rows for window in (*merged.rolling.values(), *merged.lookups.values())]
-    if merged.sums:
-        reaches.append(memory_rows(merged.sums.values()))
-    return max(reaches, default=1)
+    return max((window.rows for window in (*merged.rolling.values(), *merged.lookups.values())), default=1)
+
+
+def carry_schema(indicators: Sequence[Indicator]) -> Schema:
+    """The fields of a `carry`: all that the indicators remember of a series beyond their look-back."""
+    merged = _merge(indicators)
+    return dict.fromkeys(("row_no", *merged.marks), "bigint") | dict.fromkeys(merged.sums, "double")
 
 
 def add_indicators(bars: DataFrame, indicators: Sequence[Indicator], series: Series = DAILY) -> DataFrame:
@@ -194,42 +198,72 @@ def add_indicators(bars: DataFrame, indicators: Sequence[Indicator], series: Ser
     return project(_window_values(bars, merged, series), *bars.columns, **merged.columns)
 
 
+def resume_indicators(bars: DataFrame, indicators: Sequence[Indicator], series: Series = DAILY) -> DataFrame:
+    """As `add_indicators`, for just the latest stretch of each series.
+
+    The bars have their `row_no` in the whole series and the `carry` of the bar before the stretch, null at the start.
+    That bar and the `lookback_rows` before it come along with `is_overlap` set. Each bar's `carry` is replaced by its
+    own, from which a later call can go on.
+    """
+    merged = _merge(indicators)
+    rows = _with_carry(_stretch_values(bars, merged, series), merged)
+    return project(rows, *bars.drop("carry").columns, **merged.columns, carry=_carry(merged))
+
+
 def add_indicators_in_chunks(
     bars: DataFrame, indicators: Sequence[Indicator], series: Series, chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:
     """As `add_indicators`, for series too long for one task. The result does not depend on `chunk_rows`.
 
-    Chunks overlap by the indicators' look-back. Held values never fade, so they pass from chunk to chunk through one
-    summary row each.
+    Each chunk is computed once, by itself, with an overlap only for its rolling windows. A scan over the chunks' last
+    rows then gives each chunk the carry of all before it.
     """
     merged, chunk = _merge(indicators), series.within("chunk")
     chunks = overlapping_chunks(bars, series, lookback_rows(indicators), chunk_rows)
-    # The overlap lacks a look-back of its own, so nothing is held from it.
-    local = replace(merged, held={name: f"IF(is_overlap, NULL, {value})" for name, value in merged.held.items()})
-    rows = _window_values(chunks, local, chunk).where("NOT is_overlap")
-    if merged.held:
-        followed = _window_values(chunks.where("NOT is_last_chunk"), local, chunk)
-        summaries = aggregate(followed, chunk.keys, **{name: f"max_by({name}, _position)" for name in merged.held})
-        so_far = Series(series.keys, ("chunk",))
-        carried = {f"{name}_before": so_far.running(f"last({name}, true)") for name in merged.held}
-        joined = rows.join(project(summaries, *series.keys, **carried, chunk="chunk + 1"), list(chunk.keys), "left")
-        rows = derive(joined, **{name: f"coalesce({name}, {name}_before)" for name in merged.held})
+    rows = _stretch_values(chunks, merged, chunk).where("NOT is_overlap")
+    if merged.sums or merged.marks:
+        rows = checkpoint(rows.drop("is_overlap", "_position", "_previous"))
+        ends = project(rows.where(f"(row_no + 1) % {chunk_rows} = 0"), *chunk.keys, *carry_schema(indicators))
+        scanned = scan_summaries(ends, merged.sums, merged.marks, Series(series.keys, ("chunk",)), chunk_rows)
+        carries = project(scanned, *series.keys, carry=_carry(merged), chunk="chunk + 1")
+        rows = _with_carry(rows.join(carries, list(chunk.keys), "left"), merged)
     return project(rows, *bars.columns, **merged.columns)
 
 
-def _window_values(bars: DataFrame, merged: Indicator, series: Series) -> DataFrame:
+def _stretch_values(bars: DataFrame, merged: Indicator, series: Series) -> DataFrame:
+    """The window values with sums and marks that leave out the overlap, which the carry stands for."""
+    sums = {name: replace(each, value=f"IF(is_overlap, 0D, {each.value})") for name, each in merged.sums.items()}
+    marks = {name: f"NOT is_overlap AND ({condition})" for name, condition in merged.marks.items()}
+    return _window_values(bars, replace(merged, sums=sums, marks=marks), series, "row_no")
+
+
+def _with_carry(rows: DataFrame, merged: Indicator) -> DataFrame:
+    placed = derive(rows, **{name: f"coalesce({name}, carry.{name})" for name in merged.marks})
+    totals = {
+        name: f"coalesce({name}, 0D) + {each.decayed(f'carry.{name}', f'{each.taken_at} - carry.{each.taken_at}')}"
+        for name, each in merged.sums.items()
+    }
+    return derive(placed, **totals)
+
+
+def _carry(merged: Indicator) -> str:
+    return struct({name: name for name in carry_schema([merged])})
+
+
+def _window_values(bars: DataFrame, merged: Indicator, series: Series, row_no: str = "_position") -> DataFrame:
     rows = derive(bars, _position=series.position(), _previous=series.lag("adj_close"))
     one_bar_return = finite(percent_change("adj_close", "_previous"))
     rows = derive(rows, _change="coalesce(adj_close - _previous, 0D)", _return=one_bar_return)
     # Each step has its own window pass, which also divides the arithmetic: in one piece it would compile into a
     # method beyond the size that the JVM optimizes, and run three times slower.
-    if merged.sums:
-        rows = add_decayed_sums(rows, merged.sums, series, "_position")
+    rows = add_decayed_sums(rows, merged.sums, series, "_position")
     if merged.rolling:
         rows = add_rolling(rows, merged.rolling, series)
     lookups = {name: lookup.over(series) for name, lookup in merged.lookups.items()}
-    held = {name: series.running(f"last({value}, true)") for name, value in merged.held.items()}
-    return derive(rows, **lookups, **held)
+    sampled = {name: (name, row_no) for name in merged.marks}
+    sampled |= {name: (each.taken_at, name) for name, each in merged.sums.items() if each.taken_at in merged.marks}
+    held = {name: f"last(IF({merged.marks[mark]}, {value}, NULL), true)" for name, (mark, value) in sampled.items()}
+    return derive(rows, **lookups, **{name: series.running(call) for name, call in held.items()})
 
 
 def _unless(condition: str, indicator: Indicator, instead: str) -> Indicator:
@@ -244,5 +278,5 @@ def _merge(indicators: Sequence[Indicator]) -> Indicator:
         merged.rolling.update(indicator.rolling)
         merged.lookups.update(indicator.lookups)
         merged.sums.update(indicator.sums)
-        merged.held.update(indicator.held)
+        merged.marks.update(indicator.marks)
     return merged

@@ -82,5 +82,4 @@ def overlapping_chunks(rows: DataFrame, series: Series, overlap: int, chunk_rows
     own_chunk = f"row_no DIV {chunk_rows}"
     chunks = f"explode(sequence({own_chunk}, least(row_no + {overlap}, series_rows - 1) DIV {chunk_rows}))"
     copied = derive(number_rows(rows, series), chunk=chunks)
-    flags = {"is_overlap": f"chunk > {own_chunk}", "is_last_chunk": f"(chunk + 1) * {chunk_rows} >= series_rows"}
-    return project(copied, *rows.columns, "chunk", **flags)
+    return project(copied, *rows.columns, "row_no", "chunk", is_overlap=f"chunk > {own_chunk}")

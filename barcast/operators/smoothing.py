@@ -5,7 +5,11 @@ keep^-t, take a running sum and divide by keep^-t again. The factors would overf
 restarts in blocks as long as the range of a double allows, and each block inherits the final sum of the one before.
 What lies further back is at least one block old. With the standard periods that is 4,929 rows and a weight under
 1e-158, which cannot change a double that any recent value has entered. After a long run of zeros it is all there is,
-so a ratio of two sums must be taken where a value last entered them, and held from there.
+so a ratio of two sums must be taken where a value last entered them.
+
+A stretch of a series is summarized by its sum and the row at which that was taken. Two summaries combine by decaying
+the earlier to the later's row and adding them. That is associative, so stretches can be smoothed apart, in different
+tasks or on different days, and joined afterwards.
 """
 
 import math
@@ -20,14 +24,20 @@ from barcast.operators.series import Series
 
 # Within a block the factors run from e^-550 to e^550, which leaves 69 decimal orders of room for the values.
 _EXPONENT_RANGE = 1100
+# A decay by this power of e turns the largest double into 0.
+_VANISHING_EXPONENT = 1455
 
 
 @dataclass(frozen=True)
 class DecayedSum:
-    """The sum of all values so far, each multiplied by `keep` once for every row that has followed it."""
+    """The sum of all values so far, each multiplied by `keep` once for every row that has followed it.
+
+    `taken_at` may name a mark, in whose last row the sum is then taken. The value must be 0 in unmarked rows.
+    """
 
     value: str
     keep: float
+    taken_at: str = "row_no"
 
     def __post_init__(self) -> None:
         if not 0 < self.keep < 1:
@@ -37,19 +47,53 @@ class DecayedSum:
     def rate(self) -> float:
         return -math.log(self.keep)
 
+    def decayed(self, total: str, rows: str) -> str:
+        """What is left of a sum after some more rows; 0 if either is null."""
+        return f"coalesce({total} * pow({literal(self.keep)}, {rows}), 0D)"
+
 
-def memory_rows(sums: Iterable[DecayedSum]) -> int:
-    """The block length: every sum takes at least this many earlier rows into account."""
-    rates = [decayed.rate for decayed in sums]
-    rows = int(_EXPONENT_RANGE / max(rates))
-    if math.exp(-rows * min(rates)) > math.ulp(1.0):
-        raise ValueError("these smoothing periods are too far apart for one pass; add them in separate calls")
+def add_decayed_sums(rows: DataFrame, sums: Mapping[str, DecayedSum], series: Series, position: str) -> DataFrame:
+    """Append the named sums of non-null values, each taken at every row. `position` numbers each series from 0.
+
+    The fastest decay sets the block length. Sums that would still remember a whole such block get longer blocks.
+    """
+    waiting = dict(sums)
+    while waiting:
+        size = int(_EXPONENT_RANGE / max(decayed.rate for decayed in waiting.values()))
+        fading = [name for name, decayed in waiting.items() if math.exp(-size * decayed.rate) <= math.ulp(1.0)]
+        rows = _add_in_blocks(rows, {name: waiting.pop(name) for name in fading}, series, position, size)
     return rows
 
 
-def add_decayed_sums(rows: DataFrame, sums: Mapping[str, DecayedSum], series: Series, position: str) -> DataFrame:
-    """Append the named sums of non-null values. `position` is the column that numbers each series from 0."""
-    size = memory_rows(sums.values())
+def scan_summaries(
+    summaries: DataFrame, sums: Mapping[str, DecayedSum], marks: Iterable[str], stretches: Series, stretch_rows: int
+) -> DataFrame:
+    """Turn the `row_no`, marks and sums at the end of each stretch alone into those of the whole series up to there.
+
+    Each step combines a summary with the one as far back as it already reaches, which doubles its reach (Hillis and
+    Steele, 1986). The steps end when nothing of what lies further back can be left in a double.
+    """
+    places = {name: f"{name}_so_far" for name in ("row_no", *marks)}
+    rows = derive(summaries, **{so_far: stretches.running(f"max({name})") for name, so_far in places.items()})
+
+    def extended(name: str, reach: int) -> str:
+        place = places[sums[name].taken_at]
+        earlier = sums[name].decayed(stretches.lag(name, reach), f"{place} - {stretches.lag(place, reach)}")
+        return f"coalesce({name}, 0D) + {earlier}"
+
+    reach = 1
+    while any((reach - 1) * stretch_rows * decayed.rate < _VANISHING_EXPONENT for decayed in sums.values()):
+        rows = derive(rows, **{name: extended(name, reach) for name in sums})
+        reach *= 2
+    # A stretch without a marked row passes on what it got, however far back that was taken.
+    totals = {name: f"last(IF({decayed.taken_at} IS NULL, NULL, {name}), true)" for name, decayed in sums.items()}
+    passed_on = {name: stretches.running(total) for name, total in totals.items()}
+    return project(rows, *stretches.keys, *stretches.order, **passed_on, **places)
+
+
+def _add_in_blocks(
+    rows: DataFrame, sums: Mapping[str, DecayedSum], series: Series, position: str, size: int
+) -> DataFrame:
     offset = f"{position} % {size}"
     factors = {rate: f"_factor_{n}" for n, rate in enumerate(sorted({decayed.rate for decayed in sums.values()}))}
     weighted = derive(

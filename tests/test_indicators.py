@@ -4,6 +4,7 @@ from pytest import approx
 from barcast.operators import indicators
 from barcast.operators.bars import current_bars
 from barcast.operators.features import add_features, add_target, prediction_features, training_features
+from barcast.operators.series import DAILY
 from barcast.schemas import INDICATORS
 from tests import brute_force
 from tests.builders import day, frame, random_walk, rows_of, series, wave
@@ -108,6 +109,15 @@ def test_periods_are_parameters(spark):
     assert column(found, "ma50")[48:50] == [None, approx(sum(LONG[:50]) / 50)]
 
 
+def test_periods_far_apart_are_smoothed_in_one_call(spark):
+    bars = frame(spark, "daily_bars", series("A", LONG[:6000]))
+    whole = indicators.add_indicators(bars, [indicators.rsi([2, 50, 3000])])
+    for result in (whole, indicators.add_indicators_in_chunks(bars, [indicators.rsi([2, 50, 3000])], DAILY, 700)):
+        found = by_ticker(result)["A"]
+        for period in (2, 50, 3000):
+            assert column(found, f"rsi_{period}") == approx(brute_force.rsi(LONG[:6000], period), abs=1e-9)
+
+
 def test_training_rows_are_exactly_those_without_a_null(bars):
     training = training_features(bars)
     assert_same_rows(training, add_target(add_features(bars)).select(training.columns).dropna())
