@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 from barcast.defaults import BASE_SEED, BUCKETS, HISTORY_END, HISTORY_START, LOOKBACK_DAYS
 from barcast.functions.literals import literal
 from barcast.operators.frames import project
+from barcast.operators.settings import FULL_SIZE
 from barcast.operators.splits import Relevance
 from barcast.plans import forecasting, history, ingest, research, snapshots, training
 from barcast.session import build_session
 from barcast.sources.inputs import Inputs, read_settings_files
 from barcast.sources.warehouse import Warehouse
 from barcast.streaming.feeds import read_feed
+from barcast.streaming.market import follow_bar_files
 from barcast.streaming.service import LiveService
 
 
@@ -33,6 +35,7 @@ _OPTIONS = {
     "end": (date.fromisoformat, "the day after the last day of the history"),
     "since": (_instant, "when the history was last built, in UTC unless an offset is given"),
     "lookback_days": (int, "the calendar days that a snapshot covers"),
+    "ticker": (str, "the ticker to fit"),
     "seed": (int, "the base seed for training"),
     "min_price": (float, "leave out history rows below this price"),
     "min_date": (date.fromisoformat, "leave out history rows before this day"),
@@ -86,6 +89,10 @@ class Jobs:
         snapshots.backfill_snapshots(self.warehouse, self._deliveries(), self._lists(), calls, lookback_days)
         return self.warehouse.calls.read()
 
+    def follow_bars(self, day: str | None = None) -> DataFrame:
+        """Rebuild the history from the folder of bar files, and bring a day's snapshots up to date with new files."""
+        return follow_bar_files(self.warehouse, self.inputs.path("daily_bars"), self._lists(), day)
+
     def train(self, seed: int = BASE_SEED) -> DataFrame:
         """Serve the training requests from the stored history."""
         return training.train_and_register(self.warehouse, self._requests(), self._settings(), seed)
@@ -126,6 +133,11 @@ class Jobs:
         relevance = Relevance(min_price, min_date)
         return research.research_run(self.warehouse, stored, snapshot, self._settings(), relevance, seed)
 
+    def fit_full_size(self, ticker: str, seed: int = BASE_SEED) -> DataFrame:
+        """Fit and save a network of production size on one ticker's stored history, going on after any stop."""
+        fitted = research.fit_ticker(self.warehouse, ticker, self.warehouse.history.read(), FULL_SIZE, seed)
+        return fitted.drop("lstm_layers", "head_layers")
+
     def tune(self, seed: int = BASE_SEED) -> DataFrame:
         """Try variants of each ticker's settings on the stored history and store the winners."""
         return research.tune_settings(self.warehouse, self.warehouse.history.read(), self._settings(), seed)

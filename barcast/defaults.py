@@ -11,6 +11,8 @@ HISTORY_END = date(2025, 10, 31)
 LOOKBACK_DAYS = 120
 
 BASE_SEED = 42
+# A fit saves its progress after about this long.
+SEGMENT_SECONDS = 60
 
 # The folders that each write to a table is divided into, if the table is looked up by ticker.
 BUCKETS = 8

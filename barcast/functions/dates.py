@@ -1,11 +1,24 @@
 """Calendar expressions that do not depend on the session's time zone."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from barcast.defaults import MARKET_ZONE
 from barcast.functions.literals import literal
 
 # Year-month-day with a four-digit year; month and day may be unpadded.
 DAY_PATTERN = "(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 
+# The days from a start to before an end. A missing bound is open.
+Period = tuple[date | None, date | None]
+ALL_TIME: tuple[Period] = ((None, None),)
+
+
+def in_periods(day: str, periods: Iterable[Period]) -> str:
+    """The condition that a date lies in one of the periods."""
+    bounds = ([f"{day} {sign} {literal(end)}" for sign, end in zip((">=", "<"), period) if end] for period in periods)
+    return f"({' OR '.join(' AND '.join(both) or 'true' for both in bounds) or 'false'})"
+
 
 def market_date(instant: str, zone: str = MARKET_ZONE) -> str:
     """The date on the market's wall clock at a timestamp."""

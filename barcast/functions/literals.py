@@ -10,7 +10,8 @@ def literal(value: str | bool | int | float | date | list | tuple | None) -> str
         case None:
             return "NULL"
         case str():
-            return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+            # Spark expands ${...} anywhere in SQL text, before it reads the escapes.
+            return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\u007B") + "'"
         case float():
             return f"{value!r}D"
         case date():

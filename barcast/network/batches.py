@@ -1,9 +1,10 @@
-"""The functions that `mapInArrow` runs. Each input row is one series with one network or one set of settings."""
+"""The functions that `mapInArrow` runs. Each input row holds one series, one network, or both."""
 
 import hashlib
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import fields
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +12,13 @@ import pyarrow as pa
 from barcast.network.fitting import FitSettings, fit
 from barcast.network.layers import Weights, predict, windows
 
+_FORECAST = pa.schema({"status": pa.string(), "predicted_price": pa.float64()})
+
 
 def fit_batches(
-    batches: Iterable[pa.RecordBatch], kept: list[str], added: pa.Schema, base_seed: int
+    batches: Iterable[pa.RecordBatch], kept: list[str], added: pa.Schema, base_seed: int, seconds: float
 ) -> Iterator[pa.RecordBatch]:
-    """Fit a network per row. A failed fit leaves its reason in `error` and does not disturb the other rows."""
+    """Advance each row's fit from its `progress`. A failed one leaves its reason in `error` and disturbs no other."""
     for batch in batches:
         for n, settings in enumerate(batch.select([field.name for field in fields(FitSettings)]).to_pylist()):
             # Randomness depends on nothing but the seed and the ticker, so a retried task repeats its result.
@@ -24,25 +27,60 @@ def fit_batches(
             try:
                 x, y = _finite_inputs(batch, n)
                 with np.errstate(all="ignore"):
-                    result = fit(x, y, FitSettings(**settings), random)
+                    result = fit(x, y, FitSettings(**settings), random, batch["progress"][n].as_py(), seconds)
             except (ArithmeticError, MemoryError, ValueError) as error:
                 result = {"error": f"{type(error).__name__}: {error}"}
+            if "progress" in result:
+                result["x"] = list(x)
             yield _side_by_side(batch.slice(n, 1).select(kept), pa.RecordBatch.from_pylist([result], added))
 
 
 def score_batches(batches: Iterable[pa.RecordBatch], kept: list[str]) -> Iterator[pa.RecordBatch]:
-    """Add `outputs`: the row's network applied to every window of its `x`, or null where `x` is null.
+    """Add `outputs`: the row's network applied to every window of its `x`."""
+    for batch in batches:
+        rows = zip(*(batch[name] for name in ("x", "sequence_length", "lstm_layers", "head_layers")))
+        outputs = [predict(_weights(*layers), windows(_matrix(x), length.as_py())) for x, length, *layers in rows]
+        yield batch.select(kept).append_column("outputs", pa.array(outputs, pa.list_(pa.float64())))
+
+
+def forecast_batches(batches: Iterable[pa.RecordBatch], kept: list[str], features: list[str]) -> Iterator:
+    """Add `status` and `predicted_price` to the rows with `vectors` of the `features`.
 
-    The rows of one version share their network and go through it together.
+    Rows are sorted by version. If a version has a `model`, that is its first row, and is left out of the result.
     """
+    loaded, forecaster = None, None
     for batch in batches:
-        rows_by_version = defaultdict(list)
-        for n, version in enumerate(zip(batch["ticker"].to_pylist(), batch["model_version"].to_pylist())):
-            if batch["x"][n].is_valid:
-                rows_by_version[version].append(n)
-        outputs = {n: output for rows in rows_by_version.values() for n, output in zip(rows, _score(batch, rows))}
-        column = pa.array(map(outputs.get, range(batch.num_rows)), pa.list_(pa.float64()))
-        yield batch.select(kept).append_column("outputs", column)
+        results = []
+        versions = zip(batch["ticker"].to_pylist(), batch["model_version"].to_pylist())
+        for version, group in groupby(enumerate(versions), itemgetter(1)):
+            rows = [n for n, _ in group]
+            if batch["model"][rows[0]].is_valid:
+                loaded, forecaster = version, _Forecaster(batch["model"][rows.pop(0)], features)
+            snapshots = [batch["vectors"][n] for n in rows]
+            results += forecaster.run(snapshots) if version == loaded else [{"status": "no_model"}] * len(rows)
+        inputs = batch.select(kept).filter(batch["model"].is_null())
+        yield _side_by_side(inputs, pa.RecordBatch.from_pylist(results, _FORECAST))
+
+
+class _Forecaster:
+    """A stored model, from unscaled feature rows to prices. Equal bounds count as a range of 1."""
+
+    def __init__(self, model: pa.StructScalar, features: list[str]):
+        self.weights = _weights(model["lstm_layers"], model["head_layers"])
+        self.length = model["sequence_length"].as_py()
+        self.slots = [features.index(name) for name in model["feature_cols"].as_py()]
+        low, high = (np.r_[model[f"feature_{end}"].as_py(), model[f"target_{end}"].as_py()] for end in ("min", "max"))
+        self.low, self.span = low, np.where(high == low, 1, high - low)
+
+    def run(self, snapshots: list[pa.ListScalar]) -> list[dict]:
+        results = [{"status": "insufficient_history" if rows.is_valid else "no_snapshot"} for rows in snapshots]
+        long_enough = (n for n, rows in enumerate(snapshots) if rows.is_valid and len(rows) >= self.length)
+        tails = {n: _matrix(snapshots[n])[-self.length :, self.slots] for n in long_enough}
+        if complete := [n for n, tail in tails.items() if not np.isnan(tail).any()]:
+            samples = np.stack([(tails[n] - self.low[:-1]) / self.span[:-1] for n in complete], axis=2)
+            for n, price in zip(complete, predict(self.weights, samples) * self.span[-1] + self.low[-1]):
+                results[n] = {"status": "ok", "predicted_price": price}
+        return results
 
 
 def _finite_inputs(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,12 +92,8 @@ def _finite_inputs(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndar
     return x, y
 
 
-def _score(batch: pa.RecordBatch, rows: list[int]) -> list[np.ndarray]:
-    length, lstm, head = (batch[name][rows[0]] for name in ("sequence_length", "lstm_layers", "head_layers"))
-    parts = [windows(_matrix(batch["x"][n]), length.as_py()) for n in rows]
-    samples = parts[0] if len(parts) == 1 else np.concatenate(parts, axis=2)
-    outputs = predict(Weights.from_stored(_layers(lstm), _layers(head)), samples)
-    return np.split(outputs, np.cumsum([part.shape[2] for part in parts[:-1]]))
+def _weights(lstm_layers: pa.ListScalar, head_layers: pa.ListScalar) -> Weights:
+    return Weights.from_stored(_layers(lstm_layers), _layers(head_layers))
 
 
 def _matrix(rows: pa.ListScalar) -> np.ndarray:

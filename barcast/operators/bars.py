@@ -1,15 +1,23 @@
 """From raw deliveries to one current bar per ticker and day, and what those series look like."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from barcast.functions.literals import literal
+from barcast.functions.dates import in_periods
 from barcast.functions.numeric import finite, is_finite
 from barcast.operators.frames import aggregate, derive, project, require_columns
 from barcast.operators.keyed import newest
-from barcast.schemas import BAR_FIELDS, BAR_KEY, BAR_VALUES, DELIVERY_ORDER, REQUIRED_FIELDS, UNSUPPLIED
+from barcast.schemas import (
+    BAR_FIELDS,
+    BAR_KEY,
+    BAR_VALUES,
+    DELIVERY_ORDER,
+    OPTIONAL_COLUMNS,
+    REQUIRED_FIELDS,
+    UNSUPPLIED,
+)
 
 REQUIRED_COLUMNS = (*BAR_KEY, *DELIVERY_ORDER, *(BAR_FIELDS[name] for name in REQUIRED_FIELDS))
 
@@ -28,27 +36,33 @@ def usable_bars(deliveries: DataFrame, *kept: str) -> DataFrame:
     """The bars and `kept` columns of the deliveries with a finite adjusted close; other non-finite values are null."""
     values = {
         column: finite(column) if kind == "double" else column
-        for column, kind in (*BAR_VALUES.items(), (UNSUPPLIED, "array<string>"))
+        for column, kind in (*BAR_VALUES.items(), (UNSUPPLIED, "int"))
         if column in deliveries.columns
     }
     return project(deliveries.where(is_finite("adj_close")), *BAR_KEY, **values, **{name: name for name in kept})
 
 
 def mark_unsupplied(deliveries: DataFrame) -> DataFrame:
-    """Note on every row which bar columns the deliveries do not have."""
-    absent = [column for column in BAR_VALUES if column not in deliveries.columns]
-    return derive(deliveries, **{UNSUPPLIED: f"CAST({literal(absent)} AS array<string>)"})
+    """Note on every row which optional columns the deliveries do not have, beside any that its own file lacked."""
+    columns = deliveries.columns
+    absent = unsupplied_if({name: "true" for name in OPTIONAL_COLUMNS if name not in columns})
+    return derive(deliveries, **{UNSUPPLIED: f"{UNSUPPLIED} | {absent}" if UNSUPPLIED in columns else absent})
+
+
+def unsupplied_if(conditions: Mapping[str, str]) -> str:
+    """The note of unsupplied columns, given the condition under which each is lacking."""
+    return f"({' + '.join(f'IF({lacking}, {_bit(name)}, 0)' for name, lacking in conditions.items()) or 0})"
 
 
 def lacks(bar_columns: Collection[str], *columns: str) -> str:
-    """The condition that a stored bar's source did not have one of the columns."""
-    return f"arrays_overlap({UNSUPPLIED}, {literal(columns)})" if UNSUPPLIED in bar_columns else "false"
+    """The condition that a bar's source did not have one of the columns."""
+    bits = sum(_bit(name) for name in columns if name in OPTIONAL_COLUMNS)
+    return f"(({UNSUPPLIED} & {bits}) != 0)" if bits and UNSUPPLIED in bar_columns else "false"
 
 
 def in_period(start: date | None, end: date | None) -> str:
     """The condition that a bar lies in [start, end); a missing bound is open."""
-    bounds = [f"bar_date {sign} {literal(day)}" for sign, day in ((">=", start), ("<", end)) if day]
-    return " AND ".join(bounds) or "true"
+    return in_periods("bar_date", [(start, end)])
 
 
 def series_extremes(condition: str = "true") -> dict[str, str]:
@@ -75,3 +89,7 @@ def profile_series(deliveries: DataFrame) -> DataFrame:
         n_dropped="count_if(NOT is_bar)",
         **series_extremes("is_bar"),
     )
+
+
+def _bit(column: str) -> int:
+    return 1 << OPTIONAL_COLUMNS.index(column)

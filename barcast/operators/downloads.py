@@ -9,6 +9,7 @@ from barcast.functions.dates import parse_day
 from barcast.functions.literals import array, literal, struct
 from barcast.functions.names import ticker_of
 from barcast.functions.numeric import finite
+from barcast.operators.bars import unsupplied_if
 from barcast.operators.features import add_features, fill_gaps
 from barcast.operators.frames import derive, derive_once, project
 from barcast.operators.keyed import newest
@@ -97,8 +98,9 @@ def chosen_bars(inspected: DataFrame, choices: DataFrame) -> DataFrame:
     """The bars of each pair of `ticker` and `download_id`, noting the columns that the response's header lacks."""
     key = ["download_id", *BAR_KEY]
     single = project(newest(single_ticker_lines(inspected), key, ["line_no"]), *key, *BAR_VALUES)
-    absent = array(f"IF(array_contains(fields, '{name}'), NULL, '{column}')" for name, column in BAR_FIELDS.items())
-    headers = project(inspected, "download_id", **{UNSUPPLIED: f"array_compact({absent})"})
+    optional = {column: name for name, column in BAR_FIELDS.items() if name not in REQUIRED_FIELDS}
+    absent = unsupplied_if({column: f"NOT array_contains(fields, '{name}')" for column, name in optional.items()})
+    headers = project(inspected, "download_id", **{UNSUPPLIED: absent})
     bars = single.unionByName(wide_to_long(inspected)).where("adj_close IS NOT NULL")
     return bars.join(choices.join(headers, "download_id"), ["download_id", "ticker"])
 

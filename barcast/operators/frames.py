@@ -37,6 +37,12 @@ def aggregate(rows: DataFrame, keys: Iterable[str], /, **formulas: str) -> DataF
     return rows.groupBy(*keys).agg(*map(F.expr, _aliased(formulas)))
 
 
+def conform(rows: DataFrame, schema: Mapping[str, str]) -> DataFrame:
+    """Exactly the schema's columns and types; absent columns are null."""
+    present = rows.columns
+    return project(rows, **{name: f"CAST({name if name in present else 'NULL'} AS {schema[name]})" for name in schema})
+
+
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
     """Fail, naming every missing column, before any work is planned."""
     if not isinstance(rows, DataFrame):

@@ -3,6 +3,8 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from barcast.session import checkpoint
 
 # Key sets up to this size, a few tens of megabytes, are sent to every executor.
 BROADCAST_KEY_LIMIT = 500_000
+HELD_KEY_LIMIT = 20_000
 
 
 def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -53,19 +56,54 @@ def attach_per_key(
 
 @dataclass(frozen=True)
 class KeySet:
-    """Distinct keys, and a number that their count is known not to exceed."""
+    """Distinct keys, and a number that their count is known not to exceed.
+
+    Up to `HELD_KEY_LIMIT` keys are also `held` in memory, so that looking at them again takes no Spark job.
+    """
 
     keys: DataFrame
     size: int
+    held: pa.Table | None = None
 
     @classmethod
     def of(cls, keys: DataFrame) -> "KeySet":
         """Make the keys distinct, keep them and count them."""
-        kept = checkpoint(keys.distinct())
-        return cls(kept, kept.count())
+        return cls._counted(checkpoint(keys.distinct()))
+
+    @classmethod
+    def among(cls, keys: DataFrame) -> "KeySet":
+        """As `of`, for keys taken from rows that are kept already."""
+        return cls._counted(keys.distinct())
+
+    @classmethod
+    def _counted(cls, distinct: DataFrame) -> "KeySet":
+        first = distinct.limit(HELD_KEY_LIMIT + 1).toArrow()
+        return cls._holding(first, distinct) if len(first) <= HELD_KEY_LIMIT else cls(distinct, distinct.count())
+
+    @classmethod
+    def _holding(cls, held: pa.Table, like: DataFrame) -> "KeySet":
+        return cls(like.sparkSession.createDataFrame(held, like.schema), len(held), held)
 
     def only(self, *columns: str) -> "KeySet":
-        return KeySet(project(self.keys, *columns).distinct(), self.size)
+        narrow = project(self.keys, *columns)
+        if self.held is None:
+            return KeySet(narrow.distinct(), self.size)
+        return self._holding(self.held.group_by(columns, use_threads=False).aggregate([]), narrow)
+
+    def values(self, column: str, limit: int | None = None) -> list | None:
+        """A column's distinct values other than null, in order; None if there are more than `limit`."""
+        if self.held is None:
+            distinct = project(self.keys, column).dropna().distinct()
+            found = (distinct if limit is None else distinct.limit(limit + 1)).toArrow()[0]
+        else:
+            found = self.held[column].unique().drop_null()
+        return sorted(found.to_pylist()) if limit is None or len(found) <= limit else None
+
+    def bounds(self, column: str) -> tuple:
+        """A column's least and greatest value."""
+        if self.held is None:
+            return tuple(end[0].as_py() for end in project(self.keys, f"min({column})", f"max({column})").toArrow())
+        return tuple(pc.min_max(self.held[column]).as_py().values())
 
     def select_from(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The rows that match one of the keys, after a step `reduce` that treats each key by itself, such as `newest`.

@@ -28,7 +28,7 @@ def pack_series(features: DataFrame, keys: Sequence[str] = ("ticker",), **aggreg
     return project(packed, *keys, *aggregates, n_rows="bigint(size(_rows))", **arrays).hint("merge")
 
 
-def fit_scalers(history: DataFrame, settings: DataFrame) -> DataFrame:
+def fit_scalers(history: DataFrame, settings: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:
     """Pack the history of each ticker with valid settings, and add those settings and the bounds of its rows.
 
     The bounds are `feature_min` and `feature_max`, in the order of `feature_cols`, and `target_min` and `target_max`.
@@ -39,7 +39,7 @@ def fit_scalers(history: DataFrame, settings: DataFrame) -> DataFrame:
         "target_min": "min(target)",
         "_target_high": "max(target)",
     }
-    packed = pack_series(history, **bounds).join(settings.where("is_valid").drop("is_valid"), "ticker")
+    packed = pack_series(history, keys, **bounds).join(settings.where("is_valid").drop("is_valid"), list(keys))
     fitted = derive_once(
         packed,
         feature_min=f"transform({_SLOTS}, slot -> _lows[slot])",
@@ -57,10 +57,10 @@ def scale_vectors(packed: DataFrame) -> DataFrame:
     return derive(prepared, x=x).drop("vectors", "_slots", "_spans")
 
 
-def scale_history(history: DataFrame, settings: DataFrame) -> DataFrame:
+def scale_history(history: DataFrame, settings: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:
     """As `fit_scalers`, with the scaled inputs as `x` and the scaled labels as `y`."""
     labels = f"transform(targets, label -> {scale('label', 'target_min', 'target_max')})"
-    return derive(scale_vectors(fit_scalers(history, settings)), y=labels)
+    return derive(scale_vectors(fit_scalers(history, settings, keys)), y=labels)
 
 
 def scaler_bounds(scalers: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """Per-ticker training settings: JSON files in, typed and validated columns out."""
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from barcast.functions.literals import literal, struct
 from barcast.functions.strict_json import parse_object, typed
-from barcast.operators.frames import derive_once, project
-from barcast.schemas import FEATURES, Schema
+from barcast.operators.frames import derive, derive_once, project
+from barcast.schemas import FEATURES, INDICATORS, Schema
+from barcast.session import checkpoint
 
 SETTINGS_FOLDER = "hyperparameters"
 
@@ -53,6 +55,24 @@ DEFAULTS = {
     "es_patience": 15,
 }
 
+# A network of production size, with 462,501 weights, and how it is trained.
+FULL_SIZE = {
+    "target_col": "target",
+    "feature_cols": ["Open", "High", "Low", "Adj Close", "Volume", *INDICATORS],
+    "df_size": 750,
+    "sequence_length": 70,
+    "batch_size": 16,
+    "init_hidden_size": 200,
+    "second_hidden_size": 100,
+    "num_layers": 2,
+    "dropout_value": 0.2,
+    "learning_rate": 0.001,
+    "weight_decay": 0.000005,
+    "epochs": 200,
+    "rlr_factor": 0.2,
+    "rlr_patience": 7,
+}
+
 # The settings that are reported together with a version's metrics.
 REPORTED_SETTINGS = (
     "sequence_length",
@@ -97,6 +117,16 @@ def load_settings(files: DataFrame) -> DataFrame:
     return project(checked, "ticker", "is_valid", *SETTINGS)
 
 
+def given_settings(spark: SparkSession, ticker: str, settings: Mapping[str, object]) -> DataFrame:
+    """The row of `load_settings` for a ticker whose settings are given by name. Invalid ones are an error."""
+    text = json.dumps({name.upper(): value for name, value in settings.items()})
+    file = project(spark.range(1, numPartitions=1), file_name=f"'{SETTINGS_FOLDER}/_.json'", json_text=literal(text))
+    row = checkpoint(derive(load_settings(file), ticker=literal(ticker)))
+    if not row.first().is_valid:
+        raise ValueError(f"these settings are incomplete or out of range: {text}")
+    return row
+
+
 def settings_json() -> str:
     """The row's settings as a JSON object that `load_settings` reads back unchanged."""
     return f"to_json({struct({name.upper(): name for name in SETTINGS})})"

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.defaults import LOOKBACK_DAYS, MARKET_ZONE
-from barcast.functions.dates import market_date, requested_day
+from barcast.functions.dates import in_periods, market_date, requested_day
 from barcast.functions.literals import literal
 from barcast.functions.names import snapshot_name
-from barcast.operators.bars import in_period
 from barcast.operators.features import prediction_features
 from barcast.operators.frames import aggregate, derive, project
 from barcast.operators.indicators import add_indicators, macd, rsi
@@ -62,10 +61,15 @@ class SnapshotCalendar:
         """
         days = project(bars.sparkSession.range(1, numPartitions=1), as_of=f"explode({self._day_array()})")
         covered = derive(days, bar_date=f"explode(sequence(as_of - {self.lookback_days}, as_of - 1))")
-        in_reach = bars.where(" OR ".join(in_period(*period) for period in self.periods()) or "false")
+        in_reach = bars.where(in_periods("bar_date", self.periods()))
         is_small = len(self.days) * self.lookback_days <= BROADCAST_KEY_LIMIT
         return in_reach.join(F.broadcast(covered) if is_small else covered.hint("merge"), "bar_date")
 
+    def touched_by(self, deliveries: DataFrame, tickers: DataFrame) -> DataFrame:
+        """The (as_of, ticker) of the listed tickers' snapshots that look back on any of the deliveries."""
+        slots = project(self.slices(project(deliveries, *BAR_KEY)), *SNAPSHOT_KEY).distinct()
+        return project(slots.join(tickers, "ticker"), *SNAPSHOT_KEY)
+
     def _day_array(self) -> str:
         return f"CAST({literal(sorted(set(self.days)))} AS array<date>)"
 

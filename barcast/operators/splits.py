@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from barcast.functions.literals import array, literal
 from barcast.operators.bars import in_period, series_extremes
-from barcast.operators.frames import aggregate, derive, project
+from barcast.operators.frames import aggregate, derive, derive_once, project
 from barcast.operators.series import DAILY
 from barcast.schemas import FEATURES
 
@@ -70,16 +70,26 @@ def training_window(history: DataFrame, settings: DataFrame, relevance: Relevanc
     return numbered.where("row_no >= 0")
 
 
-def history_preview(history: DataFrame, settings: DataFrame, head: int = 50, tail: int = 10) -> DataFrame:
-    """The oldest `head` and newest `tail` rows of each ticker, for a look at what it is trained on.
+def prepared_history(history: DataFrame, settings: DataFrame) -> DataFrame:
+    """Every history row of the tickers with valid settings, numbered, without the ticker's own `drop_columns`.
 
-    Each ticker leaves out its own `drop_columns`, so the result has one row per cell. Unknown names are ignored.
+    Tickers keep different columns, so these come as `column_names` and `column_values`. Names must match exactly, and
+    unknown ones are ignored.
     """
-    placed = _place_rows(history, settings, "drop_columns").where(f"position < {head} OR position >= n_rows - {tail}")
     columns = FEATURES | {"target": "target"}
-    cells = f"inline(arrays_zip({literal(list(columns))}, {array(columns.values())})) AS (column_name, value)"
-    kept = project(placed, "*", cells).where("NOT array_contains(drop_columns, column_name)")
-    return project(kept, "ticker", "bar_date", "position AS row_no", "column_name", "value")
+    names, values = literal(list(columns)), array(f"double({column})" for column in columns.values())
+    kept = derive_once(settings, column_names=f"array_except({names}, drop_columns)")
+    located = derive_once(kept, slots=f"transform(column_names, name -> int(array_position({names}, name)) - 1)")
+    placed = derive_once(_place_rows(history, located, "column_names", "slots"), cells=values)
+    numbered = "ticker", "bar_date", "position AS row_no", "n_rows"
+    return project(placed, *numbered, "column_names", column_values="transform(slots, slot -> cells[slot])")
+
+
+def history_preview(history: DataFrame, settings: DataFrame, head: int = 50, tail: int = 10) -> DataFrame:
+    """The oldest `head` and newest `tail` rows of each ticker's prepared history, with one row per cell."""
+    ends = prepared_history(history, settings).where(f"row_no < {head} OR row_no >= n_rows - {tail}")
+    cells = "inline(arrays_zip(column_names, column_values)) AS (column_name, value)"
+    return project(ends, "ticker", "bar_date", "row_no", cells)
 
 
 def temporal_split(history: DataFrame, settings: DataFrame) -> DataFrame:
@@ -98,7 +108,8 @@ def training_readiness(tickers: DataFrame, settings: DataFrame, sizes: DataFrame
     `sizes` has `n_rows` for every ticker whose history exists, even if it is empty. With `how='full'`, tickers that
     only the settings or sizes name get a row as well.
     """
-    paired = tickers.join(settings, "ticker", how).join(project(sizes, "ticker", n_found="n_rows"), "ticker", how)
+    keys = [name for name in sizes.columns if name in tickers.columns]
+    paired = tickers.join(settings, "ticker", how).join(project(sizes, *keys, n_found="n_rows"), keys, how)
     status = f"""CASE WHEN is_valid IS NULL THEN 'no_params'
                       WHEN NOT is_valid THEN 'bad_params'
                       WHEN n_found IS NULL THEN 'no_history'

@@ -12,19 +12,22 @@ from barcast.functions.numeric import is_finite
 from barcast.operators import indicators
 from barcast.operators.frames import aggregate, derive, project
 from barcast.operators.indicators import add_indicators_in_chunks
+from barcast.operators.keyed import newest
 from barcast.operators.series import CHUNK_ROWS, Series
 from barcast.schemas import INDICATORS
 
 TICKS = Series(("ticker",), ("traded_at", "trade_id"))
 INTRADAY = Series(("ticker",), ("bar_start",))
 
+# What a bar needs to take more trades: its first and last trade, and the least id among those it took last.
+_TRADE = "struct<traded_at: timestamp, trade_id: bigint>"
+BAR_STATE = {"opened": _TRADE, "closed": _TRADE, "last_added": "bigint"}
+
 
 def valid_trades(trades: DataFrame) -> DataFrame:
     """Each trade once, if its price is finite and positive. A missing quantity counts as 0."""
     priced = trades.where(f"price > 0 AND {is_finite('price')}")
-    valid = project(priced, "trade_id", "ticker", "traded_at", "price", quantity="coalesce(quantity, 0)")
-    # A trade's copies are alike. A stream remembers only their id, and a batch is faster comparing whole rows.
-    return valid.dropDuplicates(["trade_id"]) if valid.isStreaming else valid.distinct()
+    return project(priced, "trade_id", "ticker", "traded_at", "price", quantity="coalesce(quantity, 0)").distinct()
 
 
 def add_bar_start(trades: DataFrame, interval: str) -> DataFrame:
@@ -42,6 +45,29 @@ def intraday_bars(trades: DataFrame, interval: str = "1 hour") -> DataFrame:
     return _to_bars(add_bar_start(trades, interval), "bar_start")
 
 
+def add_trades(bars: DataFrame, trades: DataFrame) -> DataFrame:
+    """Intraday bars with their `BAR_STATE`, after adding valid trades that have a `bar_start` and were not counted yet.
+
+    Adding the very trades that a bar took last changes nothing, so a step that was cut short can be repeated.
+    """
+    key, trade = ["ticker", "bar_start"], "struct(traded_at, trade_id)"
+    added = _to_bars(trades, "bar_start", opened=f"min({trade})", closed=f"max({trade})", last_added="min(trade_id)")
+    parts = derive(bars, is_stored="true").unionByName(derive(added, is_stored="false"))
+    return aggregate(
+        newest(parts.repartition(*key), [*key, "last_added"], ["is_stored"]),
+        key,
+        open_price="min_by(open_price, opened)",
+        high_price="max(high_price)",
+        low_price="min(low_price)",
+        close_price="max_by(close_price, closed)",
+        volume="sum(volume)",
+        n_trades="sum(n_trades)",
+        opened="min(opened)",
+        closed="max(closed)",
+        last_added="min_by(last_added, is_stored)",
+    )
+
+
 def intraday_features(bars: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """The standard indicators on intraday bars, which run on across nights and have no adjusted close of their own."""
     families = indicators.standard_indicators(bars.columns)
@@ -65,7 +91,7 @@ def tick_momentum(trades: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     return _at_ticks(trades, [indicators.rsi(), indicators.macd()], chunk_rows, "rsi_7", "rsi_14", "macd_histogram")
 
 
-def _to_bars(trades: DataFrame, period: str) -> DataFrame:
+def _to_bars(trades: DataFrame, period: str, **more: str) -> DataFrame:
     return aggregate(
         trades,
         ["ticker", period],
@@ -75,6 +101,7 @@ def _to_bars(trades: DataFrame, period: str) -> DataFrame:
         close_price="max_by(price, struct(traded_at, trade_id))",
         volume="sum(quantity)",
         n_trades="count(*)",
+        **more,
     )
 
 

@@ -32,6 +32,11 @@ def training_window(spark: SparkSession, data_dir: str, relevance: splits.Releva
     return project(window, "ticker", "bar_date", "row_no", "adj_close", "target")
 
 
+def prepared_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's whole training history, numbered and without the columns that its settings drop."""
+    return splits.prepared_history(*_history_and_settings(spark, data_dir))
+
+
 def history_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last training rows of each ticker, without the columns that its settings drop."""
     return splits.history_preview(*_history_and_settings(spark, data_dir))

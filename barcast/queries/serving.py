@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from barcast.defaults import HISTORY_END
 from barcast.functions.literals import literal
 from barcast.operators import drift, requests, scoring
-from barcast.operators.bars import REQUIRED_COLUMNS
 from barcast.operators.frames import project
 from barcast.plans import forecasting
 from barcast.plans.ingest import load_prediction_writes
@@ -96,14 +95,6 @@ def cold_start_forecasts(spark: SparkSession, data_dir: str, day: date = REPORT_
     return forecasting.cold_start(market.empty_warehouse(), *tables, day).drop("reason", "missing_features")
 
 
-def minimal_bars_run(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
-    """The first forecasts from close, adjusted close and volume alone, and why any ticker could not be trained."""
-    market = Market(spark, data_dir)
-    deliveries = market.read("daily_bars").select(*REQUIRED_COLUMNS)
-    tables = map(market.read, ("ticker_lists", "ticker_settings"))
-    return forecasting.load_and_start(market.empty_warehouse(), deliveries, *tables, day)
-
-
 def _lookups(market: Market) -> DataFrame:
     asked = requests.normalize_requests(market.read("service_requests"), "predict")
     return requests.lookup_cache(asked, market.records(), market.read("prediction_writes"))

@@ -16,7 +16,9 @@ BAR_FIELDS = {
 BAR_VALUES: Schema = {column: "bigint" if column == "volume" else "double" for column in BAR_FIELDS.values()}
 REQUIRED_FIELDS = ("Close", "Volume", "Adj Close")
 RANGE_COLUMNS = ("open_price", "high_price", "low_price")
-# Stored bars have all columns. This one lists those that a bar's source lacked, which is not the same as a null.
+OPTIONAL_COLUMNS = (*RANGE_COLUMNS, "dividends", "stock_splits")
+# Bars that were read or stored have all columns. In this one, bit n is set if the bar's source lacked optional
+# column n, which is not the same as a null.
 UNSUPPLIED = "unsupplied"
 
 # The indicators of the feature tables, in column order.
@@ -48,6 +50,8 @@ METRICS = ("mae", "mse", "rmse", "mape", "r2", "directional_accuracy")
 
 BAR_KEY = ("ticker", "bar_date")
 SNAPSHOT_KEY = ("as_of", "ticker")
+# A snapshot changes when bars are revised. An edition is the snapshot as it stood from some instant on.
+EDITION_KEY = (*SNAPSHOT_KEY, "available_at")
 VERSION_KEY = ("ticker", "model_version")
 SPLIT_KEY = ("ticker", "model_version", "split_name")
 FORECAST_KEY = ("ticker", "model_version", "prediction_date")
@@ -141,3 +145,5 @@ TABLES: dict[str, Schema] = {
         "learning_rate": "double",
     },
 }
+
+DELIVERY: Schema = TABLES["daily_bars"] | {UNSUPPLIED: "int"}

@@ -5,12 +5,17 @@ from pyspark.sql import SparkSession
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern, including marker files that Spark's readers hide."""
-    return sorted(sizes(spark, pattern))
+    system, path = _locate(spark, pattern)
+    return sorted(match.getPath().toString() for match in system.globStatus(path) or [])
 
 
-def sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
-    """The bytes of each file that matches a glob pattern, by its path."""
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in and below a folder."""
+    system, path = _locate(spark, folder)
+    return system.getContentSummary(path).getLength()
+
+
+def _locate(spark: SparkSession, name: str) -> tuple:
     context = spark.sparkContext
-    path = context._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path)
-    return {match.getPath().toString(): match.getLen() for match in matches or []}
+    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(name)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path

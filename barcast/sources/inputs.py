@@ -4,26 +4,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barcast.operators.bars import REQUIRED_COLUMNS
-from barcast.operators.frames import project, require_columns
+from barcast.operators.frames import project
 from barcast.operators.settings import SETTINGS_FOLDER
 from barcast.schemas import TABLES, ddl
-
-
-def read_deliveries(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Bar deliveries from Parquet, ORC, JSON-lines or CSV files.
-
-    A declared schema would read a missing column as nulls, so the files' own columns are looked at first: a missing
-    required column is an error, and a missing optional one stays missing.
-    """
-    options = {"header": "true"} if file_format == "csv" else {}
-    found = spark.read.load(path, file_format, **options)
-    require_columns(found, REQUIRED_COLUMNS)
-    declared = TABLES["daily_bars"]
-    # CSV columns are matched by position, so unknown ones have to be declared too.
-    schema = {name: declared.get(name, "string") for name in found.columns if name in declared or file_format == "csv"}
-    deliveries = spark.read.load(path, file_format, ddl(schema), **options)
-    return project(deliveries, *(name for name in declared if name in schema))
+from barcast.sources.bar_files import read_deliveries
 
 
 def read_settings_files(spark: SparkSession, folder: str) -> DataFrame:

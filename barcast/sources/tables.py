@@ -3,38 +3,31 @@
 A batch is a folder of its own and counts once Spark has marked it with `_SUCCESS`. Nothing is overwritten or
 deleted, so a job that stops halfway leaves the table as it was, an update writes only what changed, and a DataFrame
 keeps showing the table as of the moment it was read. A merged batch stands for all batches from its `since` on, whose
-folders are then unused and can be expired. A writer merges only a few recent small batches; `compact` merges all.
+folders are then unused and can be expired. A writer merges batches of like size; `compact` merges all.
 """
 
-import re
-import time
+import operator
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import KW_ONLY, dataclass
-from typing import NamedTuple
+from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barcast.functions.dates import ALL_TIME, Period, in_periods
 from barcast.functions.literals import literal
-from barcast.operators.frames import aggregate, derive, project
+from barcast.operators.frames import aggregate, conform, derive, project
 from barcast.operators.keyed import KeySet, newest
 from barcast.schemas import Schema, ddl
-from barcast.sources import files
+from barcast.sources.batches import Batch, due_for_merging, last_number, live_batches
+from barcast.sources.files import total_bytes
 
-# A writer merges the newest MAX_BATCHES batches, provided that together they are no larger than MAX_MERGE_BYTES.
-MAX_BATCHES = 24
-MAX_MERGE_BYTES = 256 * 2**20
 # A lookup names up to this many values of a column in its scan filter, and beyond that only their range.
 MAX_LISTED_VALUES = 100
-
-
-class Batch(NamedTuple):
-    number: int
-    since: int
-
-    @property
-    def folder(self) -> str:
-        return f"batch={self.number}/since={self.since}"
+# A dated batch is divided no further than into folders of about this many rows.
+MIN_FOLDER_ROWS = 16_000
 
 
 @dataclass(frozen=True)
@@ -46,49 +39,38 @@ class _BatchedTable(ABC):
 
     def batches(self) -> list[Batch]:
         """The finished batches that no merged one stands for, oldest first."""
-        markers = files.find(self.spark, f"{self.path}/rows/batch=*/since=*/_SUCCESS")
-        current = []
-        for batch in sorted((Batch(*map(int, re.findall(r"=(\d+)/", path)[-2:])) for path in markers), reverse=True):
-            if not current or batch.number < current[-1].since:
-                current.append(batch)
-        return current[::-1]
+        return live_batches(self.spark, self.path)
 
     def compact(self) -> None:
         """Rewrite the table's own rows as one batch, which is then read without a shuffle."""
         if len(batches := self.batches()) > 1:
-            self._merge(batches, _after(batches)._replace(since=batches[0].since))
+            self._merge(batches, self._unused()._replace(since=batches[0].since))
 
     @abstractmethod
     def _merge(self, batches: list[Batch], merged: Batch) -> None: ...
 
-    @property
-    @abstractmethod
-    def _folder_columns(self) -> Sequence[str]: ...
-
     def _next_batch(self) -> Batch:
-        recent = self.batches()[-MAX_BATCHES:]
-        if len(recent) == MAX_BATCHES and sum(map(self._bytes, recent)) <= MAX_MERGE_BYTES:
-            merged = _after(recent)._replace(since=recent[0].since)
-            self._merge(recent, merged)
-            recent = [merged]
-        return _after(recent)
+        batches = self.batches()
+        if due := due_for_merging([total_bytes(self.spark, f"{self.path}/{batch.folder()}") for batch in batches]):
+            self._merge(batches[-due:], self._unused()._replace(since=batches[-due].since))
+        return self._unused()
 
-    def _bytes(self, batch: Batch) -> int:
-        pattern = f"{self.path}/rows/{batch.folder}{'/*' * len(self._folder_columns)}/*.parquet"
-        return sum(files.sizes(self.spark, pattern).values())
+    def _unused(self) -> Batch:
+        number = last_number(self.spark, self.path) + 1
+        return Batch(number, number)
 
     def _scan(self, part: str, schema: Schema, batches: list[Batch]) -> DataFrame:
         columns = schema | {"batch": "bigint"}
         if not batches:
-            return _conform(self.spark.range(0).limit(0), columns)
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", f"{self.path}/{part}")
-        return project(reader.parquet(*(f"{self.path}/{part}/{batch.folder}" for batch in batches)), *columns)
+            return conform(self.spark.range(0).limit(0), columns)
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
+        return project(reader.parquet(*(f"{self.path}/{batch.folder(part)}" for batch in batches)), *columns)
 
     def _write(self, part: str, rows: DataFrame, batch: Batch, partition_by: Sequence[str] = ()) -> None:
         # Prices and indicators rarely repeat, so building dictionaries for them only costs time.
         plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in self.schema.items() if kind == "double"}
         writer = rows.write.options(**plain).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{part}/{batch.folder}", partitionBy=list(partition_by) or None)
+        writer.parquet(f"{self.path}/{batch.folder(part)}", partitionBy=list(partition_by) or None)
 
 
 @dataclass(frozen=True)
@@ -98,66 +80,94 @@ class UpsertTable(_BatchedTable):
     `inherited` are rows from before this table existed, such as another system's write log. They count as its oldest
     batch and are always read where they lie.
 
-    Files are sorted by the keys. With `bucket_by`, one of the keys, they lie in `buckets` folders by its hash. Each
-    batch records that number, so it can be raised as the table grows.
+    Files are sorted by the keys. With `dated_by`, a date among the keys, they lie in one folder per month, and with
+    `bucket_by`, another key, in `buckets` folders by its hash. A small dated batch joins months and uses fewer buckets.
+    Each folder's name says what it holds, so the number of buckets can be raised as the table grows.
     """
 
     order: Sequence[str] = ()
     inherited: DataFrame | None = None
     _: KW_ONLY
+    dated_by: str | None = None
     bucket_by: str | None = None
     buckets: int = 1
 
     def read(self) -> DataFrame:
         return self._current(self.batches(), self.inherited)
 
-    def find(self, wanted: KeySet) -> DataFrame:
-        """The rows that match on some of the key columns. Only their buckets and row groups are read."""
+    def find(self, wanted: KeySet, periods: Sequence[Period] = ALL_TIME) -> DataFrame:
+        """The rows that match on some of the key columns and, in a dated table, lie in one of the periods.
+
+        Only the folders of those months are opened. Few keys narrow that to their buckets and row groups.
+        """
         batches = self.batches()
-        sorted_by = dict.fromkeys([self.keys[0], self.bucket_by] if batches else [])
-        listed = {name: _listed_values(wanted, name) for name in sorted_by if name in wanted.keys.columns}
-        buckets = [f"bucket = pmod(xxhash64({value}), buckets)" for value in listed.get(self.bucket_by) or []]
-        rows = self._written(batches, self.inherited, " OR ".join(buckets) or "true")
-        for name, values in listed.items():
-            rows = rows.where(_covering(wanted, name, values))
+        rows = self._candidates(batches, wanted, periods)
         return wanted.select_from(rows, lambda found: self._newest(found, batches, self.inherited))
 
+    def find_writes(self, wanted: KeySet, periods: Sequence[Period] = ALL_TIME) -> DataFrame:
+        """As `find`, but with the replaced rows that are inherited or not yet merged away, and with no shuffle."""
+        return wanted.select_from(self._candidates(self.batches(), wanted, periods).drop("batch"))
+
     def upsert(self, rows: DataFrame) -> DataFrame:
-        """Insert or replace rows, and return the batch as written. Without an `order`, keys must be unique."""
+        """Insert or replace rows, and return the batch as written. Without an `order`, keys must be unique.
+
+        A dated table first counts the rows, so they should be cheap to read twice.
+        """
         unique = newest(rows, self.keys, self.order) if self.order else rows
         batch = self._next_batch()
-        self._write_sorted(_conform(unique, self.schema), batch)
+        self._write_sorted(conform(unique, self.schema), batch, self._folders_for(rows))
         return self._current([batch])
 
     def upsert_if_any(self, rows: DataFrame) -> DataFrame:
         """As `upsert`, but without rows nothing is written. For rows that are cheap to look at twice."""
         return self._current([]) if rows.isEmpty() else self.upsert(rows)
 
-    @property
-    def _folder_columns(self) -> Sequence[str]:
-        return ("buckets", "bucket") if self.bucket_by else ()
-
     def _current(self, batches: list[Batch], inherited: DataFrame | None = None) -> DataFrame:
         return self._newest(self._written(batches, inherited), batches, inherited)
 
-    def _written(self, batches: list[Batch], inherited: DataFrame | None, folders: str = "true") -> DataFrame:
-        stored = self._scan("rows", self.schema | dict.fromkeys(self._folder_columns, "int"), batches)
-        rows = stored.where(folders).drop(*self._folder_columns)
-        return rows if inherited is None else rows.unionByName(derive(_conform(inherited, self.schema), batch="0L"))
+    def _candidates(self, batches: list[Batch], wanted: KeySet, periods: Sequence[Period]) -> DataFrame:
+        sorted_by = dict.fromkeys([self.keys[0], self.bucket_by] if batches else [])
+        listed = {name: wanted.values(name, MAX_LISTED_VALUES) for name in sorted_by if name in wanted.keys.columns}
+        folders, conditions = [], [_covering(wanted, name, values) for name, values in listed.items()]
+        if values := listed.get(self.bucket_by):
+            folders.append(F.exists(F.lit(values), lambda key: F.pmod(F.xxhash64(key), "buckets") == F.col("bucket")))
+        if self.dated_by:
+            folders.append(F.expr(" OR ".join(_overlaps(*period) for period in periods) or "false"))
+            conditions.append(F.expr(in_periods(self.dated_by, periods)))
+        return _meeting(self._written(batches, self.inherited, folders), conditions)
+
+    def _written(self, batches: list[Batch], inherited: DataFrame | None, folders: Sequence[Column] = ()) -> DataFrame:
+        folder_columns = dict.fromkeys(("first_day", "last_day") if self.dated_by else (), "date")
+        folder_columns |= dict.fromkeys(("buckets", "bucket") if self.bucket_by else (), "int")
+        rows = _meeting(self._scan("rows", self.schema | folder_columns, batches), folders).drop(*folder_columns)
+        return rows if inherited is None else rows.unionByName(derive(conform(inherited, self.schema), batch="0L"))
 
     def _newest(self, rows: DataFrame, batches: list[Batch], inherited: DataFrame | None) -> DataFrame:
         is_unique = inherited is None and len(batches) <= 1
         return (rows if is_unique else newest(rows, self.keys, [*self.order, "batch"])).drop("batch")
 
     def _merge(self, batches: list[Batch], merged: Batch) -> None:
-        self._write_sorted(self._current(batches), merged)
-
-    def _write_sorted(self, rows: DataFrame, batch: Batch) -> None:
+        rows = self._written(batches, None)
+        self._write_sorted(self._newest(rows, batches, None), merged, self._folders_for(rows))
+
+    def _folders_for(self, rows: DataFrame) -> dict[str, str]:
+        folders, buckets = {}, self.buckets
+        if self.dated_by:
+            month = f"(12 * (year({self.dated_by}) - 1970) + month({self.dated_by}) - 1)"
+            n_rows, months = project(rows, "greatest(count(*), 1)", f"collect_set({month})").first()
+            months = months or [0]
+            span = -(-MIN_FOLDER_ROWS * len(months) // n_rows)
+            first = f"{month} - ({month} - {min(months)}) % {span}"
+            folders["first_day"] = f"add_months(DATE'1970-01-01', {first})"
+            folders["last_day"] = f"add_months(DATE'1970-01-01', least({first} + {span}, {max(months) + 1})) - 1"
+            buckets = min(buckets, max(1, n_rows // (MIN_FOLDER_ROWS * len(months))))
         if self.bucket_by:
-            rows = derive(rows, buckets=str(self.buckets), bucket=f"pmod(xxhash64({self.bucket_by}), {self.buckets})")
-        gathered = rows.hint("rebalance", "bucket") if self.bucket_by else rows.hint("rebalance", *self.keys)
-        ordered = gathered.sortWithinPartitions(*self._folder_columns, *self.keys)
-        self._write("rows", ordered, batch, self._folder_columns)
+            folders |= {"buckets": str(buckets), "bucket": f"pmod(xxhash64({self.bucket_by}), {buckets})"}
+        return folders
+
+    def _write_sorted(self, rows: DataFrame, batch: Batch, folders: dict[str, str]) -> None:
+        gathered = derive(rows, **folders).hint("rebalance", *(folders or self.keys))
+        self._write("rows", gathered.sortWithinPartitions(*folders, *self.keys), batch, list(folders))
 
 
 @dataclass(frozen=True)
@@ -171,7 +181,7 @@ class GroupTable(_BatchedTable):
 
     def find(self, wanted: KeySet) -> DataFrame:
         """The groups that match on the first key and any further ones. Only their folders and row groups are read."""
-        condition = _covering(wanted, self.keys[0], _listed_values(wanted, self.keys[0]))
+        condition = _covering(wanted, self.keys[0], wanted.values(self.keys[0], MAX_LISTED_VALUES))
         return wanted.select_from(self._current(self.batches(), condition))
 
     def groups(self) -> DataFrame:
@@ -182,19 +192,14 @@ class GroupTable(_BatchedTable):
         """Make `rows` the whole content of `groups`, which must include their keys. Other groups stay as they are."""
         self._commit(rows, groups, self._next_batch())
 
-    @property
-    def _folder_columns(self) -> Sequence[str]:
-        return self.partition_by
-
-    def _current(self, batches: list[Batch], condition: str = "true") -> DataFrame:
-        if len(batches) > 1:
-            # Batches whose groups have all been replaced, as after a full rebuild, are not even listed.
-            owners = project(self._owners(batches).where(condition), "batch").distinct().collect()
-            batches = [batch for batch in batches if (batch.number,) in owners]
-        rows = self._scan("rows", self.schema, batches).where(condition)
-        if len(batches) > 1:
-            rows = rows.join(self._owners(batches).where(condition), [*self.keys, "batch"], "left_semi")
-        return project(rows, *self.schema)
+    def _current(self, batches: list[Batch], condition: Column | str = "true") -> DataFrame:
+        if len(batches) <= 1:
+            return project(self._scan("rows", self.schema, batches).where(condition), *self.schema)
+        # Batches whose groups have all been replaced, as after a full rebuild, are not even listed.
+        owners = self._owners(batches).where(condition)
+        numbers = project(owners, "batch").distinct().collect()
+        rows = self._scan("rows", self.schema, [each for each in batches if (each.number,) in numbers]).where(condition)
+        return project(rows.join(owners, [*self.keys, "batch"], "left_semi") if numbers[1:] else rows, *self.schema)
 
     def _merge(self, batches: list[Batch], merged: Batch) -> None:
         self._commit(self._current(batches), self._owners(batches), merged)
@@ -202,7 +207,7 @@ class GroupTable(_BatchedTable):
     def _commit(self, rows: DataFrame, groups: DataFrame, batch: Batch) -> None:
         # The rows go last, because their marker is what makes the batch count.
         self._write("groups", project(groups, *self.keys), batch)
-        self._write("rows", _conform(rows, self.schema), batch, self.partition_by)
+        self._write("rows", conform(rows, self.schema), batch, self.partition_by)
 
     def _owners(self, batches: list[Batch]) -> DataFrame:
         """Each key with the batch that wrote it last."""
@@ -210,27 +215,15 @@ class GroupTable(_BatchedTable):
         return aggregate(written, self.keys, batch="max(batch)")
 
 
-def _after(batches: list[Batch]) -> Batch:
-    """A new batch, numbered by the clock so that the folder of an abandoned one is never reused."""
-    number = max([time.time_ns() // 1000, *(batch.number + 1 for batch in batches)])
-    return Batch(number, number)
-
-
-def _listed_values(wanted: KeySet, column: str) -> list[str] | None:
-    """A column's distinct values as literals, unless there are too many."""
-    found = wanted.only(column).keys.limit(MAX_LISTED_VALUES + 1).collect()
-    return [literal(value) for (value,) in found] if len(found) <= MAX_LISTED_VALUES else None
+def _covering(wanted: KeySet, column: str, listed: list | None) -> Column:
+    """A condition that Parquet can skip data by, and that all the wanted values of a column meet."""
+    return F.col(column).between(*wanted.bounds(column)) if listed is None else F.col(column).isin(listed)
 
 
-def _covering(wanted: KeySet, column: str, listed: list[str] | None) -> str:
-    """A condition that Parquet can skip data by, and that all the wanted values of a column meet."""
-    if listed is not None:
-        return f"{column} IN ({', '.join(listed)})" if listed else "false"
-    low, high = project(wanted.keys, f"min({column})", f"max({column})").first()
-    return f"{column} >= {literal(low)} AND {column} <= {literal(high)}"
+def _overlaps(start: date | None, end: date | None) -> str:
+    bounds = [f"{side} {literal(day)}" for side, day in (("last_day >=", start), ("first_day <", end)) if day]
+    return " AND ".join(bounds) or "true"
 
 
-def _conform(rows: DataFrame, schema: Schema) -> DataFrame:
-    """Exactly the schema's columns and types; absent columns are null."""
-    present = rows.columns
-    return project(rows, **{name: f"CAST({name if name in present else 'NULL'} AS {schema[name]})" for name in schema})
+def _meeting(rows: DataFrame, conditions: Sequence[Column]) -> DataFrame:
+    return rows.where(reduce(operator.and_, conditions)) if conditions else rows

@@ -5,17 +5,21 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barcast.defaults import BUCKETS
 from barcast.functions.literals import literal
 from barcast.operators.artifacts import usable_models
+from barcast.operators.board import BOARD_STATE
 from barcast.operators.evaluation import flat_metrics
-from barcast.operators.frames import derive
+from barcast.operators.frames import derive, project
 from barcast.operators.keyed import KeySet
 from barcast.operators.settings import REPORTED_SETTINGS, SETTINGS
+from barcast.operators.trades import BAR_STATE
 from barcast.schemas import (
     BAR,
     BAR_KEY,
+    DELIVERY,
     DELIVERY_ORDER,
     FORECAST_KEY,
     INDICATOR_VALUES,
@@ -26,7 +30,6 @@ from barcast.schemas import (
     SPLIT_KEY,
     SPLIT_METRICS,
     TABLES,
-    UNSUPPLIED,
     VERSION,
     VERSION_KEY,
     WRITE_ORDER,
@@ -45,9 +48,9 @@ _PUBLISHED = VERSION | {"publication": "string"}
 _FORECAST = VERSION | {"prediction_date": "date"}
 _REPORTED = {name: SETTINGS[name] for name in REPORTED_SETTINGS}
 
-DELIVERY = TABLES["daily_bars"] | {UNSUPPLIED: "array<string>"}
 HISTORY = BAR | INDICATOR_VALUES | {"target": "double"} | _STAMP
 SNAPSHOT = {"as_of": "date"} | BAR | INDICATOR_VALUES | _STAMP
+SNAPSHOT_TIME = {"as_of": "date", "ticker": "string"} | _columns("timestamp", "called_at", "available_at")
 INGEST_OUTCOME = {
     "as_of": "date",
     "ticker": "string",
@@ -66,7 +69,14 @@ INTRADAY_BAR = (
     | _columns("double", "open_price", "high_price", "low_price", "close_price")
     | _columns("bigint", "volume", "n_trades")
 )
-FEATURE_BOARD = {"ticker": "string", "bar_date": "date", "n_bars": "bigint", "adj_close": "double"} | INDICATOR_VALUES
+# `second` is the start of a bar in seconds since 1970.
+RUNNING_BAR = INTRADAY_BAR | BAR_STATE | {"second": "bigint"}
+COUNTED_TRADE = _columns("bigint", "second", "trade_id")
+FEATURE_BOARD = (
+    {"ticker": "string", "bar_date": "date", "n_bars": "bigint", "adj_close": "double"}
+    | INDICATOR_VALUES
+    | {"state": struct_type(BOARD_STATE)}
+)
 
 # `run_key` names the order that a version was trained for, so that a repeated order trains nothing.
 REGISTRY_RECORD = TABLES["version_writes"] | _columns("string", "record_id", "run_key", "error")
@@ -83,6 +93,7 @@ METRICS_DOCUMENT = VERSION | {
 }
 READINESS = {"ticker": "string", "n_history": "bigint"} | _columns("string", "reason", "missing_features")
 FIT_OUTCOME = VERSION | {"error": "string"}
+FIT_PROGRESS = {"ticker": "string", "fit_id": "bigint", "epochs_run": "int", "progress": "binary"}
 REJECTED_MODEL = TABLES["model_artifacts"] | {"defect": "string"}
 HOLDOUT_PRICE = (
     VERSION | {"split_name": "string", "sample_no": "bigint", "bar_date": "date"} | _columns("double", "y", "y_hat")
@@ -142,9 +153,14 @@ class ModelStore:
             return inherited
         return self._joined(self.scalers.find(wanted), self.networks.find(wanted), inherited)
 
+    def listing(self, wanted: KeySet) -> DataFrame:
+        """The `sequence_length` of at least the models that `find` gives, read without touching any weights."""
+        own = project(self.networks.find_writes(wanted), *VERSION_KEY, "sequence_length")
+        return own if self.inherited is None else own.union(wanted.select_from(project(self.inherited, *own.columns)))
+
     def scalers_of(self, ticker: str, version: str) -> DataFrame:
         """One published version's features and bounds, read without touching any weights."""
-        wanted = f"ticker = {literal(ticker)} AND model_version = {literal(version)}"
+        wanted = (F.col("ticker") == ticker) & (F.col("model_version") == version)
         return self.scalers.read().where(wanted).drop("publication")
 
     @staticmethod
@@ -173,6 +189,7 @@ class Warehouse:
     ):
         self.spark, self.root = spark, root
         by_ticker = {"bucket_by": "ticker", "buckets": buckets}
+        by_month = {"dated_by": "bar_date", **by_ticker}
         by_day_first = ["prediction_date", *VERSION_KEY]
 
         def rows(name: str, *layout, **options) -> UpsertTable:
@@ -182,13 +199,16 @@ class Warehouse:
             return GroupTable(spark, f"{root}/{name}", *layout, **options)
 
         # A withdrawn bar stays in `deliveries`, or a replayed older delivery would bring it back.
-        self.deliveries = rows("deliveries", DELIVERY, BAR_KEY, DELIVERY_ORDER, **by_ticker)
+        self.deliveries = rows("deliveries", DELIVERY, BAR_KEY, DELIVERY_ORDER, **by_month)
+        self.delivery_log = rows("delivery_log", DELIVERY, [*BAR_KEY, "delivery_id"], ["fetched_at"], **by_month)
         self.downloaded_bars = rows("downloaded_bars", DOWNLOADED_BAR, BAR_KEY, LINE_ORDER)
         self.rejected_downloads = rows("rejected_downloads", REJECTED_DOWNLOAD, ["download_id"])
-        self.intraday_bars = rows("intraday_bars", INTRADAY_BAR, ["ticker", "bar_start"])
+        self.intraday_bars = rows("intraday_bars", RUNNING_BAR, ["second", "ticker", "bar_start"])
+        self.counted_trades = rows("counted_trades", COUNTED_TRADE, list(COUNTED_TRADE))
 
         self.history = groups("history", HISTORY, ["ticker"])
         self.snapshots = groups("snapshots", SNAPSHOT, SNAPSHOT_KEY, partition_by=["as_of"])
+        self.snapshot_times = rows("snapshot_times", SNAPSHOT_TIME, SNAPSHOT_KEY)
         self.ingest_outcomes = rows("ingest_outcomes", INGEST_OUTCOME, SNAPSHOT_KEY)
         self.provider_outcomes = rows("provider_outcomes", PROVIDER_OUTCOME, SNAPSHOT_KEY)
         self.calls = rows("calls", CALL, ["call_id"], ["called_at"])
@@ -205,6 +225,7 @@ class Warehouse:
         self.registry_state = rows("registry_state", REGISTRY_STATE, ["ticker"])
         self.readiness = rows("readiness", READINESS, ["ticker"])
         self.fit_outcomes = rows("fit_outcomes", FIT_OUTCOME, VERSION_KEY)
+        self.fit_progress = rows("fit_progress", FIT_PROGRESS, ["ticker", "fit_id"], ["epochs_run"], **by_ticker)
         self.epoch_logs = groups("epoch_logs", TABLES["epoch_logs"], VERSION_KEY)
         self.holdout_prices = groups("holdout_prices", HOLDOUT_PRICE, VERSION_KEY)
         self.holdout_ranges = rows("holdout_ranges", HOLDOUT_RANGE, SPLIT_KEY)
@@ -213,7 +234,7 @@ class Warehouse:
         self.cache = rows("cache", CACHE_RECORD, by_day_first, WRITE_ORDER, inherited=cache, **by_ticker)
         self.answers = rows("answers", ANSWER, ["request_id"])
         self.responses = rows("responses", RESPONSE, ["request_id"])
-        self.outcomes = rows("outcomes", OUTCOME, FORECAST_KEY, **by_ticker)
+        self.outcomes = rows("outcomes", OUTCOME, FORECAST_KEY, dated_by="prediction_date", **by_ticker)
 
     def snapshot_of(self, day: date) -> DataFrame:
         """The stored snapshots of exactly that day; only its folders are read."""

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from barcast.operators.bars import current_bars
-from barcast.operators.frames import project
+from barcast.functions.literals import literal
+from barcast.operators.bars import usable_bars
+from barcast.operators.frames import aggregate, project
 from barcast.operators.keyed import KeySet
 from barcast.operators.outcomes import forecast_outcomes
 from barcast.operators.registry import registry_state
 from barcast.plans.ingest import load_prediction_writes, load_version_writes, store_deliveries
+from barcast.schemas import FORECAST_KEY
 from barcast.session import checkpoint
 from barcast.sources.warehouse import Warehouse
 from barcast.streaming.feeds import merge_feeds, part_of, start
@@ -31,15 +33,35 @@ def maintain_outcomes(
     """Store both feeds and upsert the outcomes that change.
 
     A stream-stream join could not do this: either side may be revised or withdrawn at any time, and a bar that fills
-    a gap takes forecasts over from a later one.
+    a gap takes forecasts over from a later one. Only the outcomes that a portion can change are matched again, with the
+    bars from the earliest of their days on.
     """
 
     def step(portion: DataFrame) -> None:
         load_prediction_writes(warehouse, part_of(portion, "forecast"))
         store_deliveries(warehouse, part_of(portion, "delivery"))
-        touched = KeySet.of(project(portion, ticker="coalesce(forecast.ticker, delivery.ticker)"))
-        current = forecast_outcomes(warehouse.cache.find(touched), current_bars(warehouse.deliveries.find(touched)))
-        warehouse.outcomes.upsert_if_any(checkpoint(current.subtract(warehouse.outcomes.find(touched))))
+        rewritten = project(part_of(portion, "forecast"), *FORECAST_KEY)
+        due = KeySet.of(rewritten.union(_outcomes_in_doubt(warehouse, part_of(portion, "delivery"))))
+        if due.size:
+            periods = [(due.bounds("prediction_date")[0], None)]
+            bars = usable_bars(warehouse.deliveries.find(due.only("ticker"), periods))
+            current = forecast_outcomes(warehouse.cache.find(due), bars)
+            warehouse.outcomes.upsert_if_any(checkpoint(current.subtract(warehouse.outcomes.find(due, periods))))
 
     feed = merge_feeds(forecast=forecasts, delivery=deliveries)
     return start(feed, step, warehouse.stream_state("outcomes"), every)
+
+
+def _outcomes_in_doubt(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
+    """The keys of the outcomes for which a delivery may lie between the forecast day and the bar matched so far."""
+    spans = KeySet.of(aggregate(deliveries, ["ticker"], first_date="min(bar_date)", last_date="max(bar_date)"))
+
+    def in_doubt(outcomes: DataFrame) -> DataFrame:
+        reached = "prediction_date <= last_date AND (actual_date IS NULL OR actual_date >= first_date)"
+        return project(outcomes.join(spans.keys, "ticker").where(reached), *FORECAST_KEY)
+
+    # As a constant this skips the files that were settled long ago. It also finds outcomes that were since replaced.
+    unsettled = f"actual_date IS NULL OR actual_date >= {literal(spans.bounds('first_date')[0])}"
+    candidates = KeySet.among(in_doubt(warehouse.outcomes.find_writes(spans.only("ticker")).where(unsettled)))
+    earliest, _ = candidates.bounds("prediction_date")
+    return in_doubt(warehouse.outcomes.find(candidates, [(earliest, None)])) if candidates.size else candidates.keys

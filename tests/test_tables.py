@@ -1,10 +1,14 @@
+import random
 from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from barcast.functions.literals import literal
 from barcast.operators.keyed import KeySet
+from barcast.sources import files
+from barcast.sources.batches import Batch, due_for_merging
 from barcast.sources.tables import GroupTable, UpsertTable
 from tests.builders import frame
 
@@ -46,7 +50,7 @@ def test_groups_are_replaced_whole_and_can_become_empty(spark, tmp_path):
 
 
 def test_a_writer_merges_small_batches_and_keeps_inherited_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("barcast.sources.tables.MAX_BATCHES", 2)
+    monkeypatch.setattr("barcast.sources.batches.MAX_BATCHES", 2)
     table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], inherited=rows(spark, ("z", 0, "inherited")))
     for n, key in enumerate("aba"):
         table.upsert(rows(spark, (key, n, "new")))
@@ -55,8 +59,8 @@ def test_a_writer_merges_small_batches_and_keeps_inherited_rows(spark, tmp_path,
 
 
 def test_a_writer_never_rewrites_a_large_batch(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("barcast.sources.tables.MAX_BATCHES", 2)
-    monkeypatch.setattr("barcast.sources.tables.MAX_MERGE_BYTES", 20_000)
+    monkeypatch.setattr("barcast.sources.batches.MAX_BATCHES", 2)
+    monkeypatch.setattr("barcast.sources.batches.SMALL_BATCH_BYTES", 20_000)
     table = GroupTable(spark, str(tmp_path), SCHEMA, ["key"])
     large = spark.range(2000).selectExpr("string(id) AS key", "md5(key) AS value")
     table.replace(large, groups=large)
@@ -67,6 +71,58 @@ def test_a_writer_never_rewrites_a_large_batch(spark, tmp_path, monkeypatch):
     assert table.read().count() == 1997
 
 
+@pytest.mark.parametrize("megabytes", [(0.01,), (11,), (500,), (0.01, 1, 40, 3000)])
+def test_ten_thousand_writes_leave_few_batches_and_rewrite_each_byte_a_few_times(megabytes):
+    draw, sizes, most, rewritten = random.Random(0), [], 0, 0
+    for _ in range(10_000):
+        if due := due_for_merging(sizes):
+            sizes[-due:] = [sum(sizes[-due:])]
+            rewritten += sizes[-1] if sizes[-1] > 32 * 2**20 else 0
+        sizes.append(draw.choice(megabytes) * 2**20)
+        most = max(most, len(sizes))
+    assert most <= (16 if max(megabytes) < 1 else 64) and rewritten < 7 * sum(sizes)
+
+
+def test_a_read_after_ten_thousand_writes_lists_about_as_little_as_after_twenty(spark, tmp_path, monkeypatch):
+    def counted_find(*arguments, find=files.find):
+        listed.extend(found := find(*arguments))
+        return found
+
+    table, listed = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"]), []
+    monkeypatch.setattr(files, "find", counted_find)
+    for first, last in ((1, 20), (23, 10_000)):
+        # Batches without rows, made up for the test. Every eighth stands for all before it, and the last is abandoned.
+        for number in range(first, last + 2):
+            folder = tmp_path / Batch(number, number if number % 8 else 1).folder()
+            folder.mkdir(parents=True)
+            if number <= last:
+                (folder / "_SUCCESS").touch()
+        table.upsert(rows(spark, ("a", last, "new")))
+        listed.clear()
+        assert content(table.read()) == [("a", last, "new")] and len(listed) < 70
+        assert table.batches()[-1] == (last + 2, last + 2)
+
+
+@pytest.mark.parametrize("held_keys", [0, 1000])
+@pytest.mark.parametrize("listed_values", [1, 100])
+def test_keys_are_data_whatever_they_look_like_and_however_many(spark, tmp_path, monkeypatch, held_keys, listed_values):
+    monkeypatch.setattr("barcast.operators.keyed.HELD_KEY_LIMIT", held_keys)
+    monkeypatch.setattr("barcast.sources.tables.MAX_LISTED_VALUES", listed_values)
+    odd = sorted((key, 1, None) for key in ("${spark.app.name}", "${env:HOME}", "O'B\\", "a\x00\n`b`", "😀"))
+    stored = rows(spark, *odd, ("other", 1, None))
+    single = UpsertTable(spark, str(tmp_path / "rows"), SCHEMA, ["key"], bucket_by="key", buckets=3)
+    grouped = GroupTable(spark, str(tmp_path / "groups"), SCHEMA, ["key"])
+    single.upsert(stored)
+    grouped.replace(stored, groups=stored)
+    wanted, nothing = (KeySet.of(keys.select("key")) for keys in (rows(spark, *odd, (None,)), rows(spark)))
+    assert content(single.find(wanted)) == content(grouped.find(wanted)) == odd
+    assert content(single.find(nothing)) == content(grouped.find(nothing.only("key"))) == []
+
+
+def test_a_literal_is_never_expanded(spark):
+    assert spark.range(1).selectExpr(literal("\\${spark.app.name}'")).first()[0] == "\\${spark.app.name}'"
+
+
 def test_a_lookup_opens_only_its_buckets_even_after_their_number_changed(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], bucket_by="key", buckets=3)
     table.upsert(spark.range(300).selectExpr("string(id) AS key", "1 AS rank"))
