@@ -11,32 +11,37 @@ from barcast.llm.kernels.order_minhash import hash_words, label_shingles
 
 # Keeps rounding from rejecting a pair that lies exactly on the threshold.
 SLACK = 1e-9
+# The band moves down after this many columns.
+_STRIP = 256
 
 
-def link_blocks(batches: Iterator[pa.RecordBatch], width: int, similarity: float) -> Iterator[pa.RecordBatch]:
+def link_blocks(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     """From rows of `block`, `label` and `text`, sorted by block, the pairs of labels that near copies connect."""
     rows = (zip(batch["block"].to_pylist(), batch["label"].to_pylist(), batch["text"]) for batch in batches)
     links = []
     for _, members in groupby(chain.from_iterable(rows), itemgetter(0)):
         labels, words = zip(*((label, hash_words(text.as_py())) for _, label, text in members))
-        links += link_block(labels, words, width, similarity)
+        links += link_block(labels, words, similarity)
         if len(links) >= 10_000:
             yield _as_batch(links)
             links = []
     yield _as_batch(links)
 
 
-def link_block(labels: Sequence[int], words: Sequence[np.ndarray], width: int, similarity: float) -> list[tuple]:
-    """Each label with the smallest that it is connected to. Texts that are already connected are not aligned."""
-    classes = np.array(labels)
-    shingles = [label_shingles(text, width) for text in words]
-    sizes, shared = np.array([len(text) for text in shingles]), overlaps(shingles)
-    similar = shared >= similarity * (sizes[:, None] + sizes - shared) - SLACK
-    for one, other in np.argwhere(np.triu(similar & (classes[:, None] != classes))).tolist():
-        low, high = sorted((classes[one], classes[other]))
-        edits = int((1 - similarity) * max(len(words[one]), len(words[other])) + SLACK)
-        if low != high and within_edits(words[one], words[other], edits):
-            classes[classes == high] = low
+def link_block(labels: Sequence[int], words: Sequence[np.ndarray], similarity: float) -> list[tuple]:
+    """Each label with the smallest that it is connected to. Texts that are already connected are not aligned.
+
+    Nor are two texts that share too few words: each word of the longer that the other lacks takes an edit.
+    """
+    classes, sizes = np.array(labels), np.array([len(text) for text in words])
+    shared = overlaps([label_shingles(text, 1) for text in words])
+    for one, size in enumerate(sizes):
+        longer = np.maximum(sizes[:one], size)
+        edits = ((1 - similarity) * longer + SLACK).astype(int)
+        for other in np.flatnonzero((shared[one, :one] >= longer - edits) & (classes[:one] != classes[one])).tolist():
+            if classes[one] != classes[other] and within_edits(words[one], words[other], int(edits[other])):
+                low, high = sorted((classes[one], classes[other]))
+                classes[classes == high] = low
     return sorted({(label, lowest) for label, lowest in zip(labels, classes.tolist()) if label != lowest})
 
 
@@ -60,38 +65,38 @@ def overlaps(sets: Sequence[np.ndarray]) -> np.ndarray:
 def within_edits(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
     """Whether at most `limit` insertions, deletions and substitutions turn `a` into `b`.
 
-    This is Ukkonen's banded alignment. After each number of edits it knows the furthest row reached on every
-    diagonal of the band from which the last cell can still be reached within the limit.
+    Only Ukkonen's band of diagonals that such an alignment can touch is filled, a column at a time by Myers'
+    bit-parallel rule. The work is about the length times the limit, over the machine's word size. It ends as soon as
+    the last cell's diagonal exceeds the limit, and long texts first try a narrower band.
     """
-    goal = len(b) - len(a)
+    goal = len(a) - len(b)
     if abs(goal) > limit:
         return False
-    furthest = np.full(2 * limit + 3, -2 - limit)
-    furthest[limit + 1] = -1
-    for edits in range(limit + 1):
-        left = limit - edits
-        diagonals = np.arange(max(-edits, goal - left, -len(a)), min(edits, goal + left, len(b)) + 1)
-        at = diagonals + limit + 1
-        ends = np.minimum(len(a), len(b) - diagonals)
-        rows = np.minimum(np.maximum(np.maximum(furthest[at], furthest[at + 1]) + 1, furthest[at - 1]), ends)
-        furthest[at] = _slide(a, b, rows, diagonals, ends)
-        if furthest[goal + limit + 1] == len(a):
-            return True
-    return False
-
-
-def _slide(a: np.ndarray, b: np.ndarray, rows: np.ndarray, diagonals: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Follow each diagonal over equal words, in growing strides."""
-    moving, stride = np.flatnonzero(rows < ends), 1
-    while len(moving):
-        ahead, end = rows[moving, None] + np.arange(stride), ends[moving, None]
-        inside = np.minimum(ahead, end - 1)
-        equal = (ahead < end) & (a[inside] == b[inside + diagonals[moving, None]])
-        advance = np.logical_and.accumulate(equal, axis=1).sum(axis=1)
-        rows[moving] += advance
-        moving = moving[advance == stride]
-        stride = min(128 * stride, 1 + 2**16 // (len(moving) + 1), len(a))
-    return rows
+    if limit > 4 * _STRIP and within_edits(a, b, limit // 4):
+        return True
+    spare = (limit - abs(goal)) // 2
+    # A column is its value in row `top`, and bits for the rows down to `bottom` where it rises or falls by one.
+    top = bottom = at_top = rises = falls = 0
+
+    def value(row: int) -> int:
+        upper = (1 << row - top) - 1
+        return at_top + (rises & upper).bit_count() - (falls & upper).bit_count()
+
+    for first in range(0, len(b), _STRIP):
+        last = min(first + _STRIP, len(b))
+        lowered, deepened = max(first + min(goal, 0) - spare, 0), min(last + max(goal, 0) + spare, len(a))
+        rises |= (1 << deepened - top) - (1 << bottom - top)
+        at_top, rises, falls = value(lowered) + last - first, rises >> lowered - top, falls >> lowered - top
+        top, bottom = lowered, deepened
+        rows = (1 << bottom - top) - 1
+        for packed in np.packbits(b[first:last, None] == a[top:bottom], axis=1, bitorder="little"):
+            equal = int.from_bytes(packed, "little")
+            free = (((equal & rises) + rises) ^ rises) | equal | falls
+            grows, shrinks = (falls | rows ^ (free | rises)) << 1 | 1, (rises & free) << 1
+            rises, falls = (shrinks | rows ^ (free | grows)) & rows, grows & free & rows
+        if last + goal >= top and value(last + goal) > limit:
+            return False
+    return True
 
 
 def _as_batch(links: list[tuple]) -> pa.RecordBatch:

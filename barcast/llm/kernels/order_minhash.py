@@ -41,16 +41,16 @@ class Sketcher:
         return (shingles[np.concatenate(lowest)] * self.places[:, :picks]).sum(axis=1).view(np.int64)
 
 
-def rarest_shingles(shingles: np.ndarray, common: np.ndarray, frequencies: np.ndarray, similarity: float) -> np.ndarray:
-    """The rarest shingles, rarest first, and so many that any text with this Jaccard similarity shares one.
+def rarest_words(words: np.ndarray, common: np.ndarray, frequencies: np.ndarray, similarity: float) -> np.ndarray:
+    """The rarest occurrence-labelled words, rarest first, and more than a text this similar can have edited away.
 
-    `common` is sorted, and shingles that it lacks count as rarest. Any such order will do if all texts use the same.
+    `common` is sorted, and words that it lacks count as rarest. Any such order will do if all texts use the same.
     """
-    shingles, frequency = shingles.view(np.int64), np.zeros(len(shingles), np.int64)
+    words, frequency = words.view(np.int64), np.zeros(len(words), np.int64)
     if len(common):
-        found = np.searchsorted(common, shingles) % len(common)
-        frequency = np.where(common[found] == shingles, frequencies[found], 0)
-    return shingles[np.lexsort((shingles, frequency))[: len(shingles) - int(similarity * len(shingles)) + 1]]
+        found = np.searchsorted(common, words) % len(common)
+        frequency = np.where(common[found] == words, frequencies[found], 0)
+    return words[np.lexsort((words, frequency))[: len(words) - int(similarity * len(words)) + 1]]
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:

@@ -11,14 +11,14 @@ from barcast.functions.literals import literal, struct
 from barcast.llm.components import connect
 from barcast.llm.formulas import DOCUMENT
 from barcast.llm.kernels.alignment import link_blocks
-from barcast.llm.kernels.order_minhash import Sketcher, hash_words, label_shingles, rarest_shingles
+from barcast.llm.kernels.order_minhash import Sketcher, hash_words, label_shingles, rarest_words
 from barcast.llm.rows import look_up, one_per_key
 from barcast.operators.frames import aggregate, derive, project
 from barcast.operators.keyed import attach_per_key
 from barcast.session import checkpoint
 
-# At most this many shingle frequencies, 16 MB, are sent to the tasks. They steer the search but not its result.
-COMMON_SHINGLES = 1_000_000
+# At most this many word frequencies, 16 MB, are sent to the tasks. They steer the search but not its result.
+COMMON_WORDS = 1_000_000
 _FIRST_DOCUMENT = "min(struct(document.doc_id IS NULL, document)).document"
 
 
@@ -26,20 +26,22 @@ _FIRST_DOCUMENT = "min(struct(document.doc_id IS NULL, document)).document"
 class NearCopyRule:
     """When two texts are near copies, and how they are searched for.
 
-    Texts are read as lower-cased words between white space. Two are linked if both the Jaccard similarity of their
-    occurrence-labelled shingles and their edit similarity in words reach `similarity`. Two texts whose shared shingles
-    stand in the same order agree on one sketch with about their Jaccard similarity to the power of `picks`, so the
-    defaults miss such a pair on the threshold about once in 40,000 times.
+    Texts are read as lower-cased words between white space. Two are linked if their edit similarity, one minus the
+    edit distance in words over the longer's length, reaches `similarity`. The alignment alone decides that.
 
-    A bucket with more than `block_texts` texts or `block_shingles` shingles is crowded, and is verified in pieces.
+    They are aligned if they agree on one of the `sketches`, each with about the Jaccard similarity of their shingles
+    to the power of `picks`. For edits at random places, the defaults find 99.8% of the pairs with one word in ten
+    changed, 93% with three in twenty, and 70% of those right on the threshold. Edits that lie together hide less.
+
+    A bucket with more than `block_texts` texts or `block_words` words is crowded, and is verified in pieces.
     """
 
     shingle_words: int = 5
     similarity: float = 0.8
-    sketches: int = 20
-    picks: int = 4
+    sketches: int = 32
+    picks: int = 2
     block_texts: int = 128
-    block_shingles: int = 250_000
+    block_words: int = 250_000
 
 
 def find_near_copies(docs: DataFrame, rule: NearCopyRule = NearCopyRule()) -> DataFrame:
@@ -52,8 +54,9 @@ def find_near_copies(docs: DataFrame, rule: NearCopyRule = NearCopyRule()) -> Da
     place where its classes could still touch.
 
     Null, empty and blank texts form one class. A text shorter than a shingle is one shingle, and a long one is read
-    whole. A null id sorts last. Rows that repeat both id and text are one document; between rows that share only the
-    id the digest decides. No rows give no rows, and other columns are ignored.
+    whole; aligning two takes time in proportion to their length times their distance, up to the threshold. A null id
+    sorts last. Rows that repeat both id and text are one document; between rows that share only the id the digest
+    decides. No rows give no rows, and other columns are ignored.
     """
     sketched = checkpoint(_sketch(docs, rule))
     nodes = _distinct_texts(sketched)
@@ -63,8 +66,8 @@ def find_near_copies(docs: DataFrame, rule: NearCopyRule = NearCopyRule()) -> Da
     labels = _relabelled(project(nodes, "digest", label="node"), links)
 
     crowd = texts.where("crowded")
-    if shingles := crowd.agg(F.sum("size")).first()[0]:
-        blocks = _remaining_blocks(checkpoint(_relabelled(crowd, links)), shingles, rule)
+    if words := crowd.agg(F.sum("size")).first()[0]:
+        blocks = _remaining_blocks(checkpoint(_relabelled(crowd, links)), words, rule)
         labels = _relabelled(labels, connect(_verify(blocks, rule)))
 
     documents = project(sketched.select("document").distinct(), "document", "document.digest")
@@ -93,9 +96,9 @@ def _sketch(docs: DataFrame, rule: NearCopyRule) -> DataFrame:
     def sketch(texts: pa.Array) -> pa.Array:
         sizes, buckets = [], []
         for text in texts:
-            shingles = label_shingles(hash_words(text.as_py()), width)
-            sizes.append(len(shingles))
-            buckets.append(sketcher(shingles))
+            words = hash_words(text.as_py())
+            sizes.append(len(words))
+            buckets.append(sketcher(label_shingles(words, width)))
         return pa.StructArray.from_arrays([pa.array(sizes), pa.array(buckets)], ["size", "buckets"])
 
     sketched = docs.select(F.expr(DOCUMENT).alias("document"), sketch("text").alias("sketch"))
@@ -138,7 +141,7 @@ def _first_blocks(members: DataFrame) -> DataFrame:
     return whole.union(project(chosen, "node", block=f"array(col.pivot, col.parts, {part})"))
 
 
-def _remaining_blocks(crowd: DataFrame, shingles: int, rule: NearCopyRule) -> DataFrame:
+def _remaining_blocks(crowd: DataFrame, words: int, rule: NearCopyRule) -> DataFrame:
     """Blocks of bounded size that bring together any two texts of the crowd that could join two classes.
 
     The texts at a pivot are hashed into parts, outsiders first. A block is two parts, of which one holds outsiders.
@@ -147,7 +150,7 @@ def _remaining_blocks(crowd: DataFrame, shingles: int, rule: NearCopyRule) -> Da
     def parts(kind: str) -> str:
         return _parts(f"count_if({kind})", f"sum(if({kind}, size, 0))", rule)
 
-    contacts = checkpoint(_contacts(checkpoint(_rare_entries(crowd, shingles, rule))))
+    contacts = checkpoint(_contacts(checkpoint(_rare_entries(crowd, words, rule))))
     sized = attach_per_key(contacts, ["pivot"], spread_by="node", outer=parts("outsider"), inner=parts("NOT outsider"))
     part = "if(outsider, pmod(xxhash64(node), outer), outer + pmod(xxhash64(node), inner))"
     dealt = project(sized.where("outer > 0"), "node", "pivot", "outsider", "outer", "inner", part=part)
@@ -156,55 +159,55 @@ def _remaining_blocks(crowd: DataFrame, shingles: int, rule: NearCopyRule) -> Da
     return project(dealt.join(crowd, "node"), "label", "text", block=blocks)
 
 
-def _rare_entries(crowd: DataFrame, shingles: int, rule: NearCopyRule) -> DataFrame:
-    """Each text's rarest shingles, with the `reach`: the largest size of a near copy that shares no rarer one.
+def _rare_entries(crowd: DataFrame, words: int, rule: NearCopyRule) -> DataFrame:
+    """Each text's rarest words, with the `reach`: the largest size of a near copy that shares no rarer one.
 
-    Two texts can share no more shingles than either has from their rarest common one on, which limits their sizes.
+    Two texts can share no more words than either has from their rarest common one on, which limits their sizes.
     """
-    width, similarity = rule.shingle_words, rule.similarity
+    similarity = rule.similarity
 
     @F.arrow_udf("array<bigint>")
-    def all_shingles(texts: pa.Array) -> pa.Array:
-        return pa.array([label_shingles(hash_words(text.as_py()), width).view("int64") for text in texts])
+    def all_words(texts: pa.Array) -> pa.Array:
+        return pa.array([label_shingles(hash_words(text.as_py()), 1).view("int64") for text in texts])
 
-    counted = crowd.select(F.explode(all_shingles("text")).alias("shingle")).groupBy("shingle").count()
-    table = counted.where(f"count > {max(1, shingles // COMMON_SHINGLES)}").toArrow().sort_by("shingle")
+    counted = crowd.select(F.explode(all_words("text")).alias("word")).groupBy("word").count()
+    table = counted.where(f"count > {max(1, words // COMMON_WORDS)}").toArrow().sort_by("word")
     common = crowd.sparkSession.sparkContext.broadcast([column.to_numpy() for column in table.columns])
 
     @F.arrow_udf("array<bigint>")
-    def rare_shingles(texts: pa.Array) -> pa.Array:
-        each = (label_shingles(hash_words(text.as_py()), width) for text in texts)
-        return pa.array([rarest_shingles(own, *common.value, similarity) for own in each])
+    def rare_words(texts: pa.Array) -> pa.Array:
+        each = (label_shingles(hash_words(text.as_py()), 1) for text in texts)
+        return pa.array([rarest_words(own, *common.value, similarity) for own in each])
 
-    entries = crowd.select("node", "label", "size", F.posexplode(rare_shingles("text")).alias("rarer", "shingle"))
-    reach = f"floor((size - rarer) * {literal(1 + 1 / similarity)} + 1e-6) - size"
-    return project(entries, "node", "label", "size", "shingle", reach=reach)
+    entries = crowd.select("node", "label", "size", F.posexplode(rare_words("text")).alias("rarer", "word"))
+    reach = f"floor((size - rarer) / {literal(float(similarity))} + 1e-6)"
+    return project(entries, "node", "label", "size", "word", reach=reach)
 
 
 def _contacts(entries: DataFrame) -> DataFrame:
-    """The nodes within reach of another class at some rare shingle, under that shingle's smallest node, the `pivot`.
+    """The nodes within reach of another class at some rare word, under that word's smallest node, the `pivot`.
 
-    A node is an `outsider` unless it is of the shingle's most frequent class, whose nodes need not meet each other.
+    A node is an `outsider` unless it is of the word's most frequent class, whose nodes need not meet each other.
     """
-    classes = aggregate(entries, ["shingle", "label"], texts="count(*)", pivot="min(node)")
+    classes = aggregate(entries, ["word", "label"], texts="count(*)", pivot="min(node)")
     main = "max(struct(texts, label)).label"
-    shingles = aggregate(classes, ["shingle"], classes="count(*)", main=main, pivot="min(pivot)")
-    disputed = look_up(entries, checkpoint(shingles.where("classes > 1")), "shingle", "node")
-    marked = checkpoint(project(disputed, "shingle", "pivot", "node", "size", "reach", outsider="label != main"))
-    profiles = aggregate(marked, ["shingle", "size", "outsider"], reach="max(reach)")
+    words = aggregate(classes, ["word"], classes="count(*)", main=main, pivot="min(pivot)")
+    disputed = look_up(entries, checkpoint(words.where("classes > 1")), "word", "node")
+    marked = checkpoint(project(disputed, "word", "pivot", "node", "size", "reach", outsider="label != main"))
+    profiles = aggregate(marked, ["word", "size", "outsider"], reach="max(reach)")
     partners = checkpoint(project(profiles, partner="struct(*)"))
     fits = "size <= partner.reach AND partner.size <= reach AND (outsider OR partner.outsider)"
-    reachable = marked.join(partners, F.expr(f"shingle = partner.shingle AND {fits}"), "left_semi")
+    reachable = marked.join(partners, F.expr(f"word = partner.word AND {fits}"), "left_semi")
     return aggregate(reachable, ["pivot", "node", "size"], outsider="max(outsider)")
 
 
-def _parts(texts: str, shingles: str, rule: NearCopyRule) -> str:
-    return f"ceil(greatest({texts} / {rule.block_texts}, {shingles} / {rule.block_shingles}))"
+def _parts(texts: str, words: str, rule: NearCopyRule) -> str:
+    return f"ceil(greatest({texts} / {rule.block_texts}, {words} / {rule.block_words}))"
 
 
 def _verify(blocks: DataFrame, rule: NearCopyRule) -> DataFrame:
     gathered = blocks.select("block", "label", "text").repartition("block").sortWithinPartitions("block")
-    link = partial(link_blocks, width=rule.shingle_words, similarity=rule.similarity)
+    link = partial(link_blocks, similarity=rule.similarity)
     return gathered.mapInArrow(link, "node bigint, parent bigint")
 
 

@@ -3,7 +3,7 @@
 import hashlib
 import heapq
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -25,15 +25,18 @@ def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-def best_fit_loads(sizes: list[int], capacity: int) -> list[int]:
-    loads = []
+def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
+    bins = []
     for size in sorted(sizes, reverse=True):
-        fitting = [load for load in loads if load + size <= capacity]
-        if fitting:
-            loads[loads.index(max(fitting))] += size
+        if fitting := [contents for contents in bins if sum(contents) + size <= capacity]:
+            max(fitting, key=sum).append(size)
         else:
-            loads.append(size)
-    return loads
+            bins.append([size])
+    return bins
+
+
+def best_fit_loads(sizes: list[int], capacity: int) -> list[int]:
+    return list(map(sum, best_fit(sizes, capacity)))
 
 
 def fewest_bins(sizes: list[int], capacity: int) -> int:
@@ -57,22 +60,24 @@ def edit_distance(a: list, b: list) -> int:
     return row[-1]
 
 
-def near_copy_classes(texts: dict[int, str | None]) -> dict[int, int]:
+def near_copy_pairs(texts: dict[int, str | None]) -> list[tuple[int, int]]:
+    """All pairs within a fifth of the longer's words. A word that only one text has is an edit, which spares most."""
     split = {key: words((text or "").lower()) or [""] for key, text in texts.items()}
-    shingles = {key: Counter(tuple(w[i : i + 5]) for i in range(max(len(w) - 4, 1))) for key, w in split.items()}
-    holders = defaultdict(list)
-    for key in sorted(texts):
-        for shingle in shingles[key]:
-            holders[shingle].append(key)
+    bags = {key: Counter(own) for key, own in split.items()}
+    return [
+        (a, b)
+        for a, b in combinations(sorted(texts, key=lambda key: len(split[key])), 2)
+        if 5 * len(split[a]) >= 4 * len(split[b])
+        and 5 * (bags[b] - bags[a]).total() <= len(split[b])
+        and (split[a] == split[b] or 5 * edit_distance(split[a], split[b]) <= len(split[b]))
+    ]
+
+
+def near_copy_classes(texts: dict[int, str | None]) -> dict[int, int]:
     classes = {key: key for key in texts}
-    for a, b in {pair for keys in set(map(tuple, holders.values())) for pair in combinations(keys, 2)}:
-        if classes[a] == classes[b]:
-            continue
-        shared = (shingles[a] & shingles[b]).total()
-        similar = 5 * shared >= 4 * (shingles[a].total() + shingles[b].total() - shared)
-        if similar and 5 * edit_distance(split[a], split[b]) <= max(len(split[a]), len(split[b])):
-            low, high = sorted((classes[a], classes[b]))
-            classes = {key: low if label == high else label for key, label in classes.items()}
+    for pair in near_copy_pairs(texts):
+        low, high = sorted(classes[key] for key in pair)
+        classes = {key: low if label == high else label for key, label in classes.items()}
     return classes
 
 

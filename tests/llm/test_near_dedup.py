@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from barcast.llm import queries
+from barcast.llm.kernels import alignment
 from barcast.llm.kernels.alignment import within_edits
 from barcast.llm.kernels.order_minhash import Sketcher, hash_words, label_shingles
 from barcast.llm.near_dedup import NearCopyRule, drop_near_copies, find_near_copies
@@ -26,9 +27,28 @@ def edited(text: str, edits: int, draw: random.Random) -> str:
 
 
 @settings(max_examples=500, deadline=None)
-@given(SEQUENCES, SEQUENCES, st.integers(0, 16))
-def test_banded_alignment_agrees_with_the_full_table(a, b, limit):
-    assert within_edits(np.array(a), np.array(b), limit) == (plain.edit_distance(a, b) <= limit)
+@given(SEQUENCES, SEQUENCES, st.sampled_from([1, 2, 3, 256]))
+def test_banded_alignment_agrees_with_the_full_table(a, b, strip):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(alignment, "_STRIP", strip)
+        found = [within_edits(np.array(a), np.array(b), limit) for limit in range(17)]
+    assert found == [plain.edit_distance(a, b) <= limit for limit in range(17)]
+
+
+def test_very_long_texts_are_aligned_whole_whether_edited_or_reordered():
+    words = hash_words(prose(0, 80_000))
+    changed, paragraphs = np.where(np.arange(80_000) % 40, words, 0), words.reshape(-1, 2, 100)
+    assert within_edits(words, changed, 16_000) and within_edits(words, changed, 2000)
+    assert not within_edits(words, changed, 1999) and not within_edits(words, paragraphs[:, ::-1].ravel(), 16_000)
+
+
+def test_scattered_edits_link_although_they_spoil_most_shingles(spark):
+    draw, originals = random.Random(1), [prose(seed, 400) for seed in range(100)]
+    copies = [edited(text, 10 + n, draw) for n, text in enumerate(originals)]
+    classes = {row.doc_id: row.class_id for row in find_near_copies(numbered(spark, originals + copies)).collect()}
+    found = {key for key in range(100) if classes[key + 100] == key}
+    true = {key for key in range(100) if plain.near_copy_pairs({0: originals[key], 1: copies[key]})}
+    assert set(range(25)) <= found <= true and len(found) >= 0.9 * len(true) and len(true) < 100
 
 
 def test_repeated_shingles_are_labelled_by_occurrence():
@@ -65,7 +85,7 @@ def test_crowded_buckets_lose_no_link(spark, as_if_large):
 def test_odd_rows_and_a_near_copy_of_a_very_long_text(spark):
     docs = odd_table(spark, "kept", "buckets")
     longer = docs.where("doc_id = 8").withColumns({"doc_id": F.lit(9), "text": F.expr("'new ' || text")})
-    rows = drop_near_copies(docs.union(longer), NearCopyRule(block_shingles=50_000)).collect()
+    rows = drop_near_copies(docs.union(longer), NearCopyRule(block_words=50_000)).collect()
     assert Counter(row[:4] for row in rows) == Counter({r for r in ODD_ROWS if plain.words(r[1]) or r[0] == 4})
     assert extras_survive(rows)
 
