@@ -16,8 +16,6 @@ from barcast.session import checkpoint
 RECORD_BYTES = f"octet_length({TEXT}) + 8L"
 EQUAL_TEXTS = digest(TEXT)
 
-# Sizes are rounded up to this many significant bits. That costs under 0.05% and leaves fewer than 110,000 sizes.
-SIZE_BITS = 12
 # A group's rows are numbered in up to this many cells, so that a very large group is spread over tasks.
 CELLS = 4096
 
@@ -35,7 +33,8 @@ def assign_shards(
     Groups enter, largest first, the shard with the least room that holds them. With `capacity`, as few shards as
     this finds are opened, and only a group that is larger by itself exceeds it. With `shards`, the capacity is the
     mean load, which the shards then miss by less than one group. Best fit looks at sizes only, so it is planned on
-    their histogram, and Spark deals each size's groups to the planned runs.
+    their histogram, and Spark deals each size's groups to the planned runs. Sizes are exact. Different ones add up
+    fast, so the histogram has fewer rows than the square root of twice the total size.
 
     A null text has no bytes and equals the empty text. Null values of `group` form one group, and a null `size`
     counts as 0. Groups of equal size are ordered by a hash. Every row gets a slot of its own, also a repeated one or
@@ -51,9 +50,7 @@ def assign_shards(
     )
     cells = aggregate(members, ["_group", "_cell"], size="sum(_size)", rows="count(*)")
     groups = aggregate(cells, ["_group"], total="greatest(sum(size), 1)", cells="collect_list(struct(_cell, rows))")
-    spare_bits = f"greatest(length(bin(total)) - {SIZE_BITS}, 0)"
-    rounded = f"shiftleft(shiftright(total - 1, {spare_bits}) + 1, {spare_bits})"
-    placed = _place(checkpoint(project(groups, "_group", "cells", size=rounded)), capacity, shards)
+    placed = _place(checkpoint(project(groups, "_group", "cells", size="total")), capacity, shards)
 
     placed_cells = checkpoint(project(placed, "shard", "_group", "inline(cells)"))
     numbered = lay_end_to_end(placed_cells, "shard", "_group, _cell", "rows", "first_slot")

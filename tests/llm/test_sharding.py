@@ -89,3 +89,9 @@ def test_the_query_balances_bytes(spark, medium_data):
     assert sorted(loads) == list(range(24)) and max(loads.values()) < 1.01 * min(loads.values())
     expected = [(key, len(text.encode()) + 8, zlib.crc32(text.encode()), "bytes") for key, text in texts.items()]
     assert sorted(row[:4] for row in rows) == sorted(expected)
+
+
+def test_groups_that_fit_to_the_byte_share_a_shard(spark):
+    docs = spark.range(100).selectExpr("id AS doc_id")
+    rows = assign_shards(docs, capacity=20_002, group="doc_id", size="10001").collect()
+    assert len({row.shard for row in rows}) == 50
