@@ -1,22 +1,18 @@
 """Bin completion, Korf's branch-and-bound search for a packing with the fewest bins."""
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from itertools import chain
 
-from barcast.llm.kernels.best_fit import best_fit_decreasing
 
-
-def pack(sizes: Sequence[int], capacity: int, steps: int) -> list[list[int]]:
+def improve(incumbent: list[list[int]], capacity: int, steps: int) -> list[list[int]]:
     """The sizes in each bin of the best packing found within `steps` search steps, which is optimal if they suffice.
 
-    Best fit decreasing gives the first incumbent. The search fills one bin at a time around the largest item left,
-    and abandons a branch as soon as it has wasted too much room to end with fewer bins than the incumbent.
+    The search fills one bin at a time around the largest item left, and abandons a branch as soon as it has wasted
+    too much room to end with fewer bins than the incumbent.
     """
-    histogram, total = Counter(sizes), sum(sizes)
-    fitted = defaultdict(list)
-    for size, count, number in best_fit_decreasing(histogram, capacity):
-        fitted[number] += [size] * count
-    best, fewest = list(fitted.values()), lower_bound(histogram, capacity)
+    histogram, total = Counter(chain.from_iterable(incumbent)), sum(map(sum, incumbent))
+    best, fewest = incumbent, lower_bound(histogram, capacity)
     while len(best) > fewest:
         stock = Stock(histogram, capacity, steps)
         better = stock.pack_within((len(best) - 1) * capacity - total)

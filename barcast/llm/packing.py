@@ -1,5 +1,6 @@
 """Packing tokenized documents into as few fixed-length sequences as possible, without cutting any that fit."""
 
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -8,12 +9,16 @@ from pyspark.sql import DataFrame
 
 from barcast.functions.literals import struct
 from barcast.llm.encoding import encode_documents
-from barcast.llm.kernels.bin_completion import pack
+from barcast.llm.kernels.bin_completion import improve
 from barcast.llm.kernels.tokens import ID_TYPE
 from barcast.llm.rows import boxed, unboxed
-from barcast.operators.frames import aggregate, project
+from barcast.llm.window_packing import pack_windows
+from barcast.operators.frames import project
+from barcast.operators.series import Series
 from barcast.session import checkpoint
 
+_PLACE = ("sequence_id", "offset")
+
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, by_word: bool = False) -> DataFrame:
     """Each row's token ids and then `end_id`, in pieces: `doc_id`, `piece`, `start`, `length` and `ids`.
@@ -38,44 +43,37 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int,
 def pack_pieces(pieces: DataFrame, capacity: int, pool_size: int = 4096, steps_per_piece: int = 20) -> DataFrame:
     """Add `sequence_id` and `offset` to rows whose `length` is 1 to `capacity`; any other length is an error.
 
-    Pieces are hashed into pools of about `pool_size`. Each pool is a fair sample of all lengths, so packing pools
-    apart costs about one sequence per pool. A pool starts from its best-fit-decreasing packing, which bin completion
-    improves until it is proven optimal or has spent `steps_per_piece` steps per piece. Either way all are packed.
+    The incumbent is the best-fit-decreasing packing of all pieces together. Its sequences are dealt whole into pools
+    of about `pool_size` pieces. Bin completion improves each pool until it is proven optimal or has spent
+    `steps_per_piece` steps per piece, so the result never has more sequences than best fit. All this is planned on
+    lengths, and the content moves once.
 
-    Ties between pieces of equal length are settled by their input order. Repeated rows are packed separately.
-    No rows give no rows. Other columns pass through, except those named like the added ones.
+    Ties between pieces of equal length are settled by a hash of their columns, so partitioning does not matter.
+    Repeated rows are packed separately. No rows give no rows. Other columns pass through, except those named like the
+    added ones.
     """
-    kept = checkpoint(boxed(pieces, size="bigint(length)"))
-    count, valid = kept.selectExpr("count(*)", f"count_if(size BETWEEN 1 AND {capacity})").first()
-    if valid < count:
-        raise ValueError(f"{count - valid} pieces have no length from 1 to {capacity}")
-    pools = max(1, -(-count // pool_size))
+    hashable = [f"`{name.replace('`', '``')}`" for name, kind in pieces.dtypes if not re.search("map<|variant", kind)]
+    kept = checkpoint(boxed(pieces, length="bigint(length)", content=f"xxhash64({', '.join(hashable)})"))
+    # A row's place in the checkpoint survives retries, and unlike its contents it tells repeated rows apart.
+    numbered = project(kept, "*", order="monotonically_increasing_id()")
+    sized = project(numbered, "order", "length", "content", copy=Series(("content",), ("order",)).position())
+    fitted = pack_windows(sized, capacity, "content, copy")
+    pools = max(1, -(-kept.count() // pool_size))
 
-    def pack_pool(pool: pa.Table) -> pa.Table:
-        sizes, waiting = pool["size"].to_pylist(), defaultdict(list)
-        for index in np.argsort(pool["order"].to_numpy()).tolist():
-            waiting[sizes[index]].append(index)
-        places = np.zeros((2, len(sizes)), np.int64)
-        for number, contents in enumerate(pack(sizes, capacity, steps_per_piece * pool_size)):
+    def improve_pool(pool: pa.Table) -> pa.Table:
+        pool, waiting, incumbent = pool.sort_by([(name, "ascending") for name in _PLACE]), defaultdict(list), {}
+        for index, (number, size) in enumerate(zip(pool["sequence_id"].to_pylist(), pool["length"].to_pylist())):
+            waiting[size].append(index)
+            incumbent.setdefault(number, []).append(size)
+        places = np.zeros((2, len(pool)), np.int64)
+        best = improve(list(incumbent.values()), capacity, steps_per_piece * pool_size)
+        for number, contents in zip(incumbent, best):
             offset = 0
             for size in contents:
                 places[:, waiting[size].pop()] = number, offset
                 offset += size
-        sequences = places[0] * pools + pool["pool"][0].as_py()
-        return pa.table({"row": pool["row"], "sequence_id": sequences, "offset": places[1]})
-
-    schema = project(kept, "row", sequence_id="0L", offset="0L").schema
-    # A row's place in the checkpoint survives retries, and unlike its contents it tells repeated rows apart.
-    numbered = project(kept, "*", order="monotonically_increasing_id()")
-    pooled = project(numbered, "*", pool=f"pmod(xxhash64(order), {pools})")
-    packed = pooled.groupBy("pool").applyInArrow(pack_pool, schema)
-    return unboxed(packed, sequence_id="sequence_id", offset="offset")
-
+        return pa.table([pool["order"], *places], ["order", *_PLACE])
 
-def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: its `length`, its `ids`, and its pieces' `doc_ids` and `offsets`."""
-    gathered = aggregate(
-        packed, ["sequence_id"], length="sum(length)", pieces="array_sort(collect_list(struct(offset, doc_id, ids)))"
-    )
-    ids = "aggregate(pieces.ids, X'', (joined, piece) -> concat(joined, piece))"
-    return project(gathered, "sequence_id", "length", ids=ids, doc_ids="pieces.doc_id", offsets="pieces.offset")
+    slim = project(fitted, "order", "length", *_PLACE, pool=f"sequence_id % {pools}")
+    packed = slim.groupBy("pool").applyInArrow(improve_pool, "order bigint, sequence_id bigint, offset bigint")
+    return unboxed(numbered.join(packed.hint("shuffle_hash"), "order"), sequence_id="sequence_id", offset="offset")

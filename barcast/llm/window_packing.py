@@ -9,9 +9,8 @@ from barcast.llm.encoding import encode_documents
 from barcast.llm.kernels.tokens import ID_TYPE
 from barcast.llm.kernels.window_fit import Placement, plan_windows
 from barcast.llm.numbering import join_ranges, lay_end_to_end, strip_width
-from barcast.llm.packing import assemble_sequences
 from barcast.llm.rows import boxed, task_count, unboxed
-from barcast.operators.frames import derive, project
+from barcast.operators.frames import aggregate, derive, project
 from barcast.session import checkpoint
 
 
@@ -70,6 +69,18 @@ def pack_windows(pieces: DataFrame, capacity: int, identity: str = "doc_id, star
     )
 
 
+def assemble_sequences(packed: DataFrame) -> DataFrame:
+    """One row per sequence of packed pieces: its `length`, its `ids`, and its pieces' `doc_ids` and `offsets`.
+
+    No rows give no rows, and other columns are ignored.
+    """
+    gathered = aggregate(
+        packed, ["sequence_id"], length="sum(length)", pieces="array_sort(collect_list(struct(offset, doc_id, ids)))"
+    )
+    ids = "aggregate(pieces.ids, X'', (joined, piece) -> concat(joined, piece))"
+    return project(gathered, "sequence_id", "length", ids=ids, doc_ids="pieces.doc_id", offsets="pieces.offset")
+
+
 def padded_windows(packed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:
     """One row per window: its `length` in tokens, its `ids` with `padding` more, its pieces' `doc_ids` and `offsets`.
 

@@ -11,8 +11,9 @@ from tokenizers import Tokenizer
 
 from barcast.llm import queries
 from barcast.llm.kernels import tokens
-from barcast.llm.kernels.bin_completion import lower_bound, pack
-from barcast.llm.packing import assemble_sequences, cut_pieces, pack_pieces
+from barcast.llm.kernels.bin_completion import improve, lower_bound
+from barcast.llm.packing import cut_pieces, pack_pieces
+from barcast.llm.window_packing import assemble_sequences
 from tests.llm import plain
 from tests.llm.corpus import ODD_ROWS, column_by_id, odd_table, prose, table, vocabulary
 
@@ -48,7 +49,7 @@ def test_the_search_is_optimal_where_best_fit_is_not():
     draw, improved = random.Random(0), 0
     for _ in range(600):
         sizes = [draw.randint(draw.choice([1, 5]), draw.choice([9, 12, 20])) for _ in range(draw.randint(0, 11))]
-        bins = pack(sizes, 20, steps=10**6)
+        bins = improve(plain.best_fit(sizes, 20), 20, steps=10**6)
         assert sorted(sum(bins, [])) == sorted(sizes) and all(sum(contents) <= 20 for contents in bins)
         assert lower_bound(Counter(sizes), 20) <= len(bins) == plain.fewest_bins(sizes, 20)
         improved += len(bins) < len(plain.best_fit_loads(sizes, 20))
@@ -57,7 +58,7 @@ def test_the_search_is_optimal_where_best_fit_is_not():
 
 def test_best_fit_stands_when_the_steps_run_out():
     sizes = [5, 4, 4, 3, 2, 2]
-    assert [len(pack(sizes, 10, steps)) for steps in (0, 2, 100)] == [3, 3, 2]
+    assert [len(improve(plain.best_fit(sizes, 10), 10, steps)) for steps in (0, 2, 100)] == [3, 3, 2]
 
 
 @settings(max_examples=300, deadline=None)
@@ -91,10 +92,16 @@ def test_odd_rows_come_back_from_their_sequences(spark, tokenizer):
 
 def test_identical_rows_spread_over_pools(spark):
     rows = pack_pieces(spark.range(1000).selectExpr("3 AS length"), 10, pool_size=100).collect()
-    assert len(rows) == 1000 and sequence_count(rows, 10) < 334 + 10
+    assert len(rows) == 1000 and sequence_count(rows, 10) == 334
     assert max(Counter(row.sequence_id % 10 for row in rows).values()) < 150
 
 
+def test_pools_beat_best_fit_and_do_not_depend_on_the_partitioning(spark):
+    pieces = spark.range(600).selectExpr("id", "array(5, 4, 4, 3, 2, 2)[id % 6] * 10 - IF(id % 6 < 3, 1, 0) AS length")
+    rows, again = (sorted(pack_pieces(each, 100, pool_size=90).collect()) for each in (pieces, pieces.repartition(5)))
+    assert rows == again and sequence_count(rows, 100) < len(plain.best_fit([row.length for row in rows], 100))
+
+
 def test_empty_tables_and_impossible_lengths(spark):
     assert pack_pieces(cut_pieces(table(spark, []), vocabulary(WORD_BPE), 8, 1), 8).collect() == []
     with pytest.raises(ValueError, match="3 pieces"):
