@@ -1,6 +1,5 @@
 """Quality rules whose thresholds come from quantile sketches per language and source, with SQL functions only."""
 
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,7 +7,8 @@ from pyspark.sql import DataFrame
 from barcast.functions.literals import array, literal, struct
 from barcast.llm.formulas import TEXT, WORD, let, matches
 from barcast.llm.rows import boxed, look_up, unboxed
-from barcast.operators.frames import aggregate, derive_once, project
+from barcast.operators.frames import aggregate, derive, derive_once, project
+from barcast.operators.keyed import attach_per_key
 from barcast.session import checkpoint
 
 # The marks that count as symbols, and the words in a window that counts as repeated.
@@ -19,23 +19,15 @@ BASE_FAILED = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
 SKETCH_GROWTH = 1.02
 SKETCH_ORIGIN = 0.01
 
-
-@dataclass(frozen=True)
-class Signal:
-    """A ratio of a document's counts. Its spread is taken to be at least `least_spread`, since it can be all zeros."""
-
-    name: str
-    formula: str
-    least_spread: float
-
-
-SIGNALS = (
-    Signal("word_length", "word_chars / n_words", 0.5),
-    Signal("symbols", "n_symbols / n_words", 0.025),
-    Signal("capitals", "n_capitals / word_chars", 0.05),
-    Signal("duplicate_lines", "n_dup_lines / n_lines", 0.1),
-    Signal("echoes", "n_echoes / n_words", 0.06),
-)
+# Most documents have none of some things that are counted. Counting one more than there are keeps such a rate from
+# being 0 throughout, so that its spread shows what a single occurrence means in documents of the stratum's lengths.
+SIGNALS = {
+    "word_length": "word_chars / n_words",
+    "symbols": "(n_symbols + 1) / n_words",
+    "capitals": "(n_capitals + 1) / word_chars",
+    "duplicate_lines": "(n_dup_lines + 1) / n_words",
+    "echoes": "(n_echoes + 1) / n_words",
+}
 
 
 def measure_quality(docs: DataFrame) -> DataFrame:
@@ -45,8 +37,8 @@ def measure_quality(docs: DataFrame) -> DataFrame:
     one before `n_echoes`, the lines with a word `n_lines`, those equal to an earlier one `n_dup_lines`, and
     `n_repeat_words`, the words in any window of eight that occurs more than once.
 
-    A null text is empty, counts 0 throughout and fails. Each row is measured by itself, whatever its id. Other
-    columns pass through, except those named like the added ones.
+    A null text is empty, counts 0 throughout and fails. Each row is measured by itself, whatever its id. No rows
+    give no rows. Other columns pass through, except those named like the added ones.
     """
     counts = _counts()
     measures = let(
@@ -64,7 +56,7 @@ def sketch_signals(measured: DataFrame) -> DataFrame:
     Only documents that pass the base rules count. A sketch has at most about 1,400 buckets, and unlike a randomized
     one it is the same in whatever order its parts were merged.
     """
-    values = array(struct({"signal": literal(signal.name), "value": signal.formula}) for signal in SIGNALS)
+    values = array(struct({"signal": literal(name), "value": formula}) for name, formula in SIGNALS.items())
     observed = project(measured.where("NOT base_failed"), "lang", "source", f"inline({values})")
     bucket = f"int(ceil(log({SKETCH_GROWTH}D, 1 + value / {SKETCH_ORIGIN}D)))"
     return merge_sketches(project(observed, "lang", "source", "signal", bucket=bucket, documents="1L"))
@@ -76,40 +68,48 @@ def merge_sketches(*sketches: DataFrame) -> DataFrame:
     return aggregate(reduce(DataFrame.unionByName, sketches), keys, documents="sum(documents)")
 
 
-def fit_thresholds(sketches: DataFrame, spreads: float = 4.0, min_documents: int = 100) -> DataFrame:
+def fit_thresholds(
+    sketches: DataFrame, spreads: float = 4.0, tail: float = 0.1, prior_documents: float = 50
+) -> DataFrame:
     """Per `stratum` of language and source, the `limits`, `low` and `high`, of each signal.
 
-    They are Tukey's fences, `spreads` interquartile ranges beyond the quartiles, so a stratum without outliers loses
-    nothing. A stratum with fewer than `min_documents` takes the merged sketch of its language, or else of everything.
+    They lie `spreads` times the distance between the quantiles `tail` and 1 - `tail` beyond those quantiles, so a
+    stratum without outliers loses nothing, and nothing but the sketches sets a margin. A stratum's sketch is merged
+    with `prior_documents` documents' worth of its language's, and a language's likewise with that of everything. So a
+    small stratum leans on the larger ones, and less with every document.
     """
     sketches = checkpoint(sketches)
     scopes = array(
         struct({"breadth": str(breadth), "lang": lang, "source": source})
         for breadth, (lang, source) in enumerate([("lang", "source"), ("lang", "NULL"), ("NULL", "NULL")])
     )
-    scoped = project(sketches, "*", scope=f"explode({scopes})")
-    cumulative = project(
-        aggregate(scoped, ["scope", "signal", "bucket"], documents="sum(documents)"),
-        "*",
-        share="sum(documents) OVER (PARTITION BY scope, signal ORDER BY bucket)"
-        " / sum(documents) OVER (PARTITION BY scope, signal)",
-        value=f"{SKETCH_ORIGIN}D * (pow({SKETCH_GROWTH}D, bucket) - 1)",
+    scoped = aggregate(derive(sketches, scope=f"explode({scopes})"), ["scope", "signal", "bucket"], n="sum(documents)")
+    histograms = aggregate(
+        scoped, ["scope"], documents=f"sum(n) / {len(SIGNALS)}", cells="collect_list(struct(signal, bucket, n))"
     )
-    quartiles = aggregate(
-        cumulative,
-        ["scope", "signal"],
-        documents="sum(documents)",
-        lower="min(value) FILTER (WHERE share >= 0.25)",
-        upper="min(value) FILTER (WHERE share >= 0.75)",
+    named = sketches.select("lang", "source").distinct()
+    strata = project(named, stratum="struct(lang, source)", scope=f"explode({scopes})")
+    levels = attach_per_key(strata, ["scope"], lambda keys: keys.join(histograms.hint("merge"), "scope"), "stratum")
+
+    prior = literal(float(prior_documents))
+    passed_on = f"IF(scope.breadth = 2, 0, {prior} / (documents + {prior}))"
+    narrower = "OVER (PARTITION BY stratum ORDER BY scope.breadth)"
+    left_over = f"lag({passed_on}, 1, 1) {narrower} * lag({passed_on}, 2, 1) {narrower}"
+    weighted = derive(levels, weight=f"{left_over} * (1 - {passed_on}) / documents")
+    cumulative = derive(
+        project(weighted, "stratum", "scope.breadth", "weight", "inline(cells)"),
+        share="round(sum(n * weight) OVER (PARTITION BY stratum, signal ORDER BY bucket, breadth), 12)",
     )
-    least = f"map({', '.join(f'{literal(signal.name)}, {literal(signal.least_spread)}' for signal in SIGNALS)})[signal]"
-    margin = f"{spreads} * greatest(upper - lower, {least})"
+
+    def edge(bucket: str, share: float) -> str:
+        return f"{SKETCH_ORIGIN}D * (pow({SKETCH_GROWTH}D, min({bucket}) FILTER (WHERE share >= {share}D)) - 1)"
+
+    # A quantile is known only to its bucket, so the lower is taken at the bucket's start and the upper at its end.
+    quantiles = {"lower": edge("bucket - 1", tail), "upper": edge("bucket", 1 - tail)}
+    margin = f"{literal(float(spreads))} * (upper - lower)"
     fences = struct({"low": f"lower - {margin}", "high": f"upper + {margin}"})
-    reliable = quartiles.where(f"documents >= {min_documents} OR scope.breadth = 2")
-    limits = aggregate(reliable, ["scope"], limits=f"map_from_entries(collect_list(struct(signal, {fences})))")
-    strata = sketches.select("lang", "source").distinct()
-    choices = project(strata, stratum="struct(lang, source)", scope=f"explode({scopes})").join(limits, "scope")
-    return aggregate(choices, ["stratum"], limits="min_by(limits, scope.breadth)")
+    limits = f"map_from_entries(collect_list(struct(signal, {fences})))"
+    return aggregate(aggregate(cumulative, ["stratum", "signal"], **quantiles), ["stratum"], limits=limits)
 
 
 def judge_quality(measured: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -123,17 +123,20 @@ def judge_quality(measured: DataFrame, thresholds: DataFrame) -> DataFrame:
     joined = look_up(rows, checkpoint(thresholds), "stratum", "row.doc_id", "left")
     joined = project(joined, "row", "limits", *(f"row.{name}" for name in (*_counts(), "base_failed")))
     beyond = array(
-        f"if({s.formula} NOT BETWEEN limits['{s.name}'].low AND limits['{s.name}'].high, '{s.name}', NULL)"
-        for s in SIGNALS
+        f"if({formula} NOT BETWEEN limits['{name}'].low AND limits['{name}'].high, '{name}', NULL)"
+        for name, formula in SIGNALS.items()
     )
     judged = project(joined, "row", "base_failed", outliers=f"if(base_failed, array(), array_compact({beyond}))")
     return unboxed(judged, outliers="outliers", kept="NOT base_failed AND size(outliers) = 0")
 
 
-def drop_low_quality(docs: DataFrame, spreads: float = 4.0, min_documents: int = 100) -> DataFrame:
-    """The rows that pass thresholds fitted on `docs` themselves. Texts are measured twice rather than stored."""
+def drop_low_quality(docs: DataFrame, **settings: float) -> DataFrame:
+    """The rows that pass thresholds fitted on `docs` with the `settings` of `fit_thresholds`.
+
+    Texts are measured twice rather than stored.
+    """
     measured = measure_quality(boxed(docs, doc_id="doc_id", text="text", lang="lang", source="source"))
-    thresholds = fit_thresholds(sketch_signals(measured), spreads, min_documents)
+    thresholds = fit_thresholds(sketch_signals(measured), **settings)
     return unboxed(judge_quality(measured, thresholds).where("kept"))
 
 

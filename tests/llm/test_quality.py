@@ -37,16 +37,44 @@ def test_merged_sketches_equal_one_sketch_and_give_the_quartiles(spark):
     merged = merge_sketches(*(sketch_signals(measured.where(f"doc_id % 3 = {part}")) for part in range(3)))
     assert sorted(merged.collect()) == sorted(sketch_signals(measured).collect())
     quartiles = np.quantile([2 + key % 40 for key in range(400)], [0.25, 0.75], method="inverted_cdf")
-    assert fit_thresholds(merged, spreads=0).first().limits["word_length"] == pytest.approx(quartiles, rel=0.02)
+    limits = fit_thresholds(merged, spreads=0, tail=0.25).first().limits
+    assert limits["word_length"] == pytest.approx(quartiles, rel=0.02)
 
 
 def test_limits_follow_the_stratum_and_small_strata_borrow_them(spark, as_if_large):
-    rows = [(n, prose(n, 40), "en", "news") for n in range(200)]
-    rows += [(n, marked_up(n), "de", "tables") for n in range(200, 240)]
+    rows = [(n, prose(n, 40), "en", "news") for n in range(1500)]
+    rows += [(n, marked_up(n), "de", "tables") for n in range(1500, 1540)]
     probes = [("en", "news"), ("de", "tables"), ("en", "tiny"), ("de", "tiny"), (None, None)]
-    rows += [(1000 + n, marked_up(n), *stratum) for n, stratum in enumerate(probes)]
-    kept = {row.doc_id for row in drop_low_quality(table(spark, rows), min_documents=30).collect()}
-    assert kept == {*range(240), 1001, 1003}
+    rows += [(2000 + n, marked_up(n), *stratum) for n, stratum in enumerate(probes)]
+    kept = {row.doc_id for row in drop_low_quality(table(spark, rows)).collect()}
+    assert kept == {*range(1540), 2001, 2003}
+
+
+def test_margins_follow_each_stratum_and_verdicts_match_exact_quantiles(spark):
+    draw = np.random.default_rng(0)
+    sizes = {("en", "even"): (400, 1), ("en", "mixed"): (300, 5), ("en", "few"): (9, 1), ("de", "even"): (30, 2)}
+    lengths = {key: (30 + spread * draw.standard_t(2, n)).clip(3, 200).round() for key, (n, spread) in sizes.items()}
+    rows = [(0, " ".join(f"{n:x>{own:.0f}}" for n in range(20)), *key) for key in sizes for own in lengths[key]]
+    measured = measure_quality(table(spark, rows))
+    thresholds = fit_thresholds(sketch_signals(measured), spreads=1)
+    limits = {tuple(row.stratum): row.limits["word_length"] for row in thresholds.collect()}
+    assert np.ptp(limits["en", "mixed"]) > 2 * np.ptp(limits["en", "even"])
+
+    exact, values = {}, np.concatenate(list(lengths.values()))
+    for key in sizes:
+        weights = np.full(len(rows), 1 / len(rows))
+        for depth in (1, 2):
+            inside = np.array([row[2 : 2 + depth] == key[:depth] for row in rows])
+            weights = (inside + 50 * weights) / (inside.sum() + 50)
+        deciles = np.quantile(values, [0.1, 0.9], weights=weights, method="inverted_cdf")
+        exact[key] = deciles + np.ptp(deciles) * np.array([-1, 1])
+    error, verdicts = 3 * 0.02 * 40, Counter()
+    for row in judge_quality(measured, thresholds).collect():
+        low, high = exact[row.lang, row.source] - row.word_chars / row.n_words
+        if min(abs(low), abs(high)) > error:
+            verdicts[low < 0 < high, "word_length" not in row.outliers] += 1
+        assert row.kept == (not row.outliers)
+    assert verdicts.keys() == {(True, True), (False, False)} and verdicts.total() > 650
 
 
 def test_odd_rows_unknown_strata_and_empty_tables(spark):
