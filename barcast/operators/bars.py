@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 
 from barcast.functions.dates import in_periods
 from barcast.functions.numeric import finite, is_finite
-from barcast.operators.frames import aggregate, derive, project, require_columns
+from barcast.operators.frames import aggregate, conform, derive, project, require_columns
 from barcast.operators.keyed import newest
 from barcast.schemas import (
     BAR_FIELDS,
     BAR_KEY,
     BAR_VALUES,
+    DELIVERY,
     DELIVERY_ORDER,
     OPTIONAL_COLUMNS,
     REQUIRED_FIELDS,
@@ -91,5 +92,23 @@ def profile_series(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def column_coverage(bars: DataFrame) -> DataFrame:
+    """Per ticker and optional column: how many bars lack it or hold a null, and the first and last with a value.
+
+    A null costs training rows and a lacking column does not, so this shows why a ticker's history is short.
+    """
+    marked = conform(mark_unsupplied(bars), DELIVERY)
+    cells = ", ".join(f"'{name}', {name}, {lacks(marked.columns, name)}" for name in OPTIONAL_COLUMNS)
+    return aggregate(
+        project(marked, *BAR_KEY, f"stack({len(OPTIONAL_COLUMNS)}, {cells}) AS (column_name, value, is_lacking)"),
+        ["ticker", "column_name"],
+        n_bars="count(*)",
+        n_unsupplied="count_if(is_lacking)",
+        n_null="count_if(value IS NULL AND NOT is_lacking)",
+        first_date="min(bar_date) FILTER (WHERE value IS NOT NULL)",
+        last_date="max(bar_date) FILTER (WHERE value IS NOT NULL)",
+    )
+
+
 def _bit(column: str) -> int:
     return 1 << OPTIONAL_COLUMNS.index(column)

@@ -11,6 +11,8 @@ from barcast.operators.series import DAILY, Series
 from barcast.schemas import BAR_FIELDS, BAR_VALUES, FEATURES, INDICATORS, RANGE_COLUMNS, REQUIRED_FIELDS, UNSUPPLIED
 
 _NEVER_NULL = ("adj_close", "rsi_7", "rsi_14", "macd_histogram")
+# The indicators that are computed only if a bar's source has certain optional columns.
+_NEEDS = {"stoch_k": RANGE_COLUMNS, "gap": ("open_price",)}
 
 
 def add_features(bars: DataFrame, series: Series = DAILY) -> DataFrame:
@@ -48,11 +50,13 @@ def labelled_features(bars: DataFrame, horizon: int = 1, series: Series = DAILY)
     """
     plain = _bar_columns(bars, series)
     standard = standard_indicators(plain.columns)
-    without_range = [indicator for indicator in standard if "stoch_k" not in indicator.columns]
-    flags = windows_full(standard, "_is_warm"), windows_full(without_range, "_is_warm_without_range")
+    groups = {"_is_warm": [each for each in standard if _NEEDS.keys().isdisjoint(each.columns)]}
+    groups |= {f"_{name}_is_warm": [each for each in standard if name in each.columns] for name in _NEEDS}
+    flags = [windows_full(group, flag) for flag, group in groups.items()]
     computed = add_indicators(add_target(plain, horizon), [*standard, *flags], series)
     conditions = [
-        f"IF({lacks(plain.columns, *RANGE_COLUMNS)}, _is_warm_without_range, _is_warm)",
+        "_is_warm",
+        *(f"(_{name}_is_warm OR {lacks(plain.columns, *needed)})" for name, needed in _NEEDS.items()),
         *(f"({column} IS NOT NULL OR {lacks(plain.columns, column)})" for column in _present(BAR_VALUES, plain)),
         "target IS NOT NULL",
     ]

@@ -176,7 +176,7 @@ def windows_full(indicators: Sequence[Indicator], name: str) -> Indicator:
     shortest_first = sorted(merged.rolling.values(), key=lambda window: window.rows)
     longest = {f"_{window.column}_unbroken": Unbroken(window.column, window.rows) for window in shortest_first}
     conditions = [*longest, *(f"{value} IS NOT NULL" for value in merged.lookups)]
-    return Indicator({name: " AND ".join(conditions)}, lookups=merged.lookups | longest)
+    return Indicator({name: " AND ".join(conditions) or "true"}, lookups=merged.lookups | longest)
 
 
 def lookback_rows(indicators: Sequence[Indicator]) -> int:

@@ -86,6 +86,11 @@ def resolve_calls(calls: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
     )
 
 
+def first_calls(resolved_calls: DataFrame) -> DataFrame:
+    """Each accepted day, `as_of`, with the time of its first call, `called_at`."""
+    return aggregate(resolved_calls.where("status = 'completed'"), ["as_of"], called_at="min(called_at)")
+
+
 def snapshot_features(bars: DataFrame, calendar: SnapshotCalendar, wanted: DataFrame) -> DataFrame:
     """Snapshot rows with filled indicators; smoothing restarts at the first bar of each slice.
 

@@ -4,8 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barcast.operators import downloads, trades, universe
-from barcast.operators.bars import profile_series
+from barcast.operators import bars, downloads, trades, universe
 from barcast.operators.frames import project
 from barcast.plans.ingest import load_deliveries, load_downloads
 from barcast.queries.market import REPORT_DAY, Market
@@ -20,7 +19,12 @@ def price_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, date range and price range of every ticker's series."""
-    return profile_series(Market(spark, data_dir).read("daily_bars"))
+    return bars.profile_series(Market(spark, data_dir).read("daily_bars"))
+
+
+def column_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each ticker and optional column, how many bars never had it and how many hold a null."""
+    return bars.column_coverage(Market(spark, data_dir).bars())
 
 
 def ticker_universe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barcast.operators import artifacts, registry
+from barcast.operators import artifacts, as_of, registry
 from barcast.plans.ingest import load_artifacts
 from barcast.queries.market import Market
 
@@ -18,6 +18,11 @@ def latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.latest_versions(Market(spark, data_dir).records())
 
 
+def serving_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry writes that put a version into service or took one out, and which version served after each."""
+    return as_of.serving_timeline(Market(spark, data_dir).read("version_writes"))
+
+
 def version_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's test error from one version to the next."""
     return registry.version_trend(Market(spark, data_dir).records())

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from barcast.defaults import HISTORY_END
 from barcast.functions.literals import literal
 from barcast.operators import drift, requests, scoring
-from barcast.operators.frames import project
+from barcast.operators.as_of import attach_latest, snapshot_editions
+from barcast.operators.frames import derive, project
+from barcast.operators.snapshots import first_calls
 from barcast.plans import forecasting
 from barcast.plans.ingest import load_prediction_writes
 from barcast.plans.snapshots import backfill_snapshots
 from barcast.queries.market import REPORT_DAY, Market
-from barcast.schemas import FORECAST_KEY, VERSION_KEY
+from barcast.schemas import FORECAST_KEY, SNAPSHOT_KEY, VERSION_KEY
 
 
 def normalize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +38,19 @@ def cache_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(lookups, "request_id", *FORECAST_KEY, "outcome", "predicted_price", "cached_at")
 
 
+def requests_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each forecast request could see when it came: the version, the cached price and the snapshot's edition."""
+    market = Market(spark, data_dir)
+    asked = requests.normalize_requests(market.read("service_requests"), "predict")
+    probed = requests.probe_cache_at(asked, market.read("version_writes"), market.read("prediction_writes"))
+    calendar = market.calendar()
+    slots = calendar.slots(market.tickers()).join(first_calls(market.calls()), "as_of")
+    editions = snapshot_editions(market.read("daily_bars"), slots, calendar)
+    seen = attach_latest(derive(probed, as_of="data_date"), "received_at", editions, SNAPSHOT_KEY, ["available_at"])
+    shown = "request_id", *FORECAST_KEY, "outcome", "predicted_price", "cached_at"
+    return project(seen, *shown, snapshot_available_at="available_at")
+
+
 def cache_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct forecasts still to compute, and whether their model and snapshot exist."""
     market = Market(spark, data_dir)
