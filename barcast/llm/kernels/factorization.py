@@ -1,5 +1,6 @@
 """A second-order factorization machine over the hashed terms of a text."""
 
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -27,13 +28,15 @@ def hash_terms(text: str | None) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Schedule:
-    """How a machine is fitted: Adam steps on mini-batches, with penalties that push unneeded terms to zero."""
+    """How a machine is fitted: whole passes over the examples in mini-batches, at least `passes` and `steps`."""
 
     rank: int = 8
-    steps: int = 800
-    batch_size: int = 128
-    learning_rate: float = 0.1
-    weight_penalty: float = 0.1
+    passes: int = 3
+    steps: int = 600
+    batch_size: int = 64
+    weight_rate: float = 1.0
+    factor_rate: float = 0.3
+    weight_penalty: float = 0.03
     factor_penalty: float = 0.5
     seed: int = 0
 
@@ -58,21 +61,27 @@ class FactorizationMachine:
         pairs = (np.square(factors.sum(axis=0)).sum() - np.square(factors).sum()) / (2 * max(len(known), 1))
         return float(_sigmoid(self.bias[0] + self.weights[known].sum() + pairs))
 
-    def gradients(self, examples: Sequence[np.ndarray], labels: np.ndarray) -> list[np.ndarray]:
-        """The gradients of the mean log loss by bias, weights and factors. Examples are positions in `terms`."""
+    def gradients(self, examples: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The terms that some examples use and how often, then their log loss's gradients by bias, weights and factors.
+
+        Examples and terms are given as positions in `terms`, and the gradients cover only the terms used.
+        """
         sizes = np.array([len(example) for example in examples])
-        used, columns = np.unique(np.concatenate(examples), return_inverse=True)
-        holds = np.zeros((len(examples), len(used)), self.factors.dtype)
-        holds[np.repeat(np.arange(len(examples)), sizes), columns] = 1
-        factors, scale = self.factors[used], 1 / np.maximum(sizes, 1)
-        sums = holds @ factors
-        pairs = (np.square(sums).sum(axis=1) - holds @ np.square(factors).sum(axis=1)) * scale / 2
-        errors = (_sigmoid(self.bias + holds @ self.weights[used] + pairs) - labels) / len(examples)
-        scaled = errors * scale
-        pulls = holds.T @ np.column_stack([errors, scaled, sums * scaled[:, None]]).astype(holds.dtype)
-        by_weights, by_factors = np.zeros_like(self.weights), np.zeros_like(self.factors)
-        by_weights[used], by_factors[used] = pulls[:, 0], pulls[:, 2:] - pulls[:, 1:2] * factors
-        return [errors.sum(keepdims=True), by_weights, by_factors]
+        rows, scale = np.repeat(np.arange(len(examples)), sizes), 1 / np.maximum(sizes, 1)
+        used, columns, counts = np.unique(np.concatenate(examples), return_inverse=True, return_counts=True)
+
+        def per_example(values: np.ndarray) -> np.ndarray:
+            return np.bincount(rows, values[columns], len(examples))
+
+        def per_term(values: np.ndarray) -> np.ndarray:
+            return np.bincount(columns, np.repeat(values, sizes), len(used))
+
+        factors = self.factors[used]
+        sums = np.array([per_example(column) for column in factors.T.astype(float, order="C")])
+        pairs = (np.square(sums).sum(axis=0) - per_example(np.square(factors).sum(axis=1))) * scale / 2
+        errors = _sigmoid(self.bias + per_example(self.weights[used]) + pairs) - labels
+        pulls = np.column_stack([per_term(errors * scale * total) for total in sums])
+        return used, counts, errors.sum(), per_term(errors), pulls - per_term(errors * scale)[:, None] * factors
 
 
 def locate(terms: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -89,28 +98,36 @@ def fit(
 
     A term's `evidence` is how far it shifts the log odds by itself. As in the adaptive lasso, terms with little
     evidence pay more for a weight, which keeps the thousands of neutral words in a long text from adding up.
+
+    A step touches only the terms of its batch, so their number needs no limit. Weights follow adaptive dual averaging
+    (Duchi, Hazan and Singer, 2011), which holds one at 0 until its gradients outweigh its penalty so far. Factors
+    follow AdaGrad, and pay their penalty in equal parts wherever their term occurs.
     """
     random = np.random.default_rng(schedule.seed)
     prior = np.log([(labels.sum() + 1) / (len(labels) - labels.sum() + 2)])
-    factors = random.normal(0, 0.05, (len(terms), schedule.rank)).astype(np.float32)
+    factors = 0.05 * random.standard_normal((len(terms), schedule.rank), np.float32)
     machine = FactorizationMachine(terms, prior, np.zeros(len(terms), np.float32), factors)
     if not len(terms):
         return machine
-    parameters = machine.bias, machine.weights, machine.factors
-    means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
-    lasso = schedule.weight_penalty / len(labels) / np.square(np.maximum(evidence, 0.01) / 3)
-    for step in range(1, schedule.steps + 1):
-        batch = random.integers(len(labels), size=schedule.batch_size)
-        gradients = machine.gradients([examples[row] for row in batch], labels[batch])
-        gradients[2] += schedule.factor_penalty / len(labels) * machine.factors
-        rate = schedule.learning_rate * min(1, 2 * (1 - step / schedule.steps))
-        for values, gradient, mean, square in zip(parameters, gradients, means, squares):
-            mean += 0.1 * (gradient - mean)
-            square += (np.square(gradient) - square) / min(step, 100)
-            pace = rate / (np.sqrt(square) + 1e-5)
-            values -= pace * mean
-            if values is machine.weights:
-                values -= np.clip(values, -pace * lasso, pace * lasso)
+    seen, pulled, weight_squares, factor_squares = np.zeros((4, len(terms)), np.float32)
+    for example in examples:
+        seen[example] += 1
+    lasso, bias_squares = schedule.weight_penalty / np.square(np.maximum(evidence, 0.01) / 3), 0.0
+    n_batches = math.ceil(len(labels) / schedule.batch_size)
+    for passes in range(1, 1 + max(schedule.passes, math.ceil(schedule.steps / n_batches))):
+        for batch in np.array_split(random.permutation(len(labels)), n_batches):
+            chosen = [examples[n] for n in batch]
+            used, counts, by_bias, by_weights, by_factors = machine.gradients(chosen, labels[batch])
+            by_factors += (schedule.factor_penalty * counts / seen[used])[:, None] * factors[used]
+            bias_squares += by_bias**2
+            pulled[used] -= by_weights
+            weight_squares[used] += np.square(by_weights)
+            factor_squares[used] += np.square(by_factors).mean(axis=1)
+            owed = passes * lasso[used]
+            excess = pulled[used] - np.clip(pulled[used], -owed, owed)
+            machine.bias[0] -= schedule.weight_rate * by_bias / math.sqrt(bias_squares + 1)
+            machine.weights[used] = schedule.weight_rate * excess / np.sqrt(weight_squares[used] + 1)
+            factors[used] -= schedule.factor_rate * by_factors / np.sqrt(factor_squares[used, None] + 1e-3)
     return machine
 
 

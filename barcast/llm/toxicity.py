@@ -17,17 +17,13 @@ PRIOR_EXAMPLES = 4
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 40_000,
-    max_terms: int = 4096,
-    schedule: Schedule = Schedule(),
+    docs: DataFrame, labels: DataFrame, max_examples: int = 40_000, schedule: Schedule = Schedule()
 ) -> FactorizationMachine:
     """Fit a machine to the texts of `docs` and the `toxic` flags, 0 or 1, that `labels` gives by `doc_id`.
 
     The fit uses a hash sample of at most `max_examples` labelled documents, each read whole. Spark counts their
-    terms and keeps up to `max_terms`: half for their association with the label, and half for being frequent, since
-    a word for a group of people may matter only beside an insult. Only texts are inputs.
+    terms. Every term gets a weight and factors, unless a single example has it, which it could then only memorize.
+    Only texts are inputs.
 
     Labels with a null id or flag, or without a document, are ignored. Of conflicting labels 1 wins. Examples with
     the same terms and label count once, so copies carry no extra weight. A null text has no terms. Without examples
@@ -42,7 +38,7 @@ def fit_toxicity(
 
     labelled = look_up(docs.select("doc_id", "text"), sample, "doc_id")
     examples = checkpoint(labelled.select("label", hashed("text").alias("terms")).distinct())
-    terms, evidence = _vocabulary(examples, max_terms)
+    terms, evidence = _vocabulary(examples)
 
     @F.arrow_udf("array<int>")
     def located(hashes: pa.Array) -> pa.Array:
@@ -78,14 +74,10 @@ def drop_toxic(docs: DataFrame, machine: FactorizationMachine) -> DataFrame:
     return unboxed(score_toxicity(boxed(docs, text="text"), machine).where("predicted = 0"))
 
 
-def _vocabulary(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
+def _vocabulary(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The sorted terms to use, and how far each shifts the log odds by itself."""
     rate = literal(examples.selectExpr("(count_if(label = 1) + 1) / (count(*) + 2)").first()[0])
     counts = aggregate(project(examples, "label", term="explode(terms)"), ["term"], seen="count(*)", toxic="sum(label)")
     odds = f"(toxic / {rate} + {PRIOR_EXAMPLES}) / ((seen - toxic) / (1 - {rate}) + {PRIOR_EXAMPLES})"
-    association = f"abs(toxic - seen * {rate}) / sqrt(seen + {PRIOR_EXAMPLES})"
-    rated = checkpoint(project(counts.where("seen > 1"), "*", evidence=f"abs(ln({odds}))", association=association))
-    telling, frequent = (rated.orderBy(F.desc(by), "term").limit(max_terms // 2) for by in ("association", "seen"))
-    chosen = telling.union(frequent).select("term", "evidence").toArrow()
-    terms, first = np.unique(chosen["term"].to_numpy(), return_index=True)
-    return terms, chosen["evidence"].to_numpy()[first]
+    rated = project(counts.where("seen > 1"), "term", evidence=f"float(abs(ln({odds})))").toArrow().sort_by("term")
+    return rated["term"].to_numpy(), rated["evidence"].to_numpy()

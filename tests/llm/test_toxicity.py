@@ -2,6 +2,7 @@ import random
 import zlib
 from collections import Counter
 from dataclasses import replace
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -22,9 +23,9 @@ def test_gradients_match_finite_differences():
     machine = FactorizationMachine(terms, draw.normal(size=1), draw.normal(size=5), draw.normal(size=(5, 3)))
 
     def loss() -> float:
-        return -np.mean(np.log(np.abs(1 - labels - [machine.score(text) for text in texts])))
+        return -np.sum(np.log(np.abs(1 - labels - [machine.score(text) for text in texts])))
 
-    gradients = machine.gradients([locate(terms, hash_terms(text)) for text in texts], labels)
+    gradients = map(np.atleast_1d, machine.gradients([locate(terms, hash_terms(text)) for text in texts], labels)[2:])
     for values, gradient in zip((machine.bias, machine.weights, machine.factors), gradients):
         for place in np.ndindex(values.shape):
             before = loss()
@@ -32,6 +33,21 @@ def test_gradients_match_finite_differences():
             assert (loss() - before) / 1e-7 == pytest.approx(gradient[place], abs=1e-5)
 
 
+def test_the_score_equals_a_sum_over_all_pairs_one_by_one():
+    draw, terms, text = np.random.default_rng(0), hash_terms(prose(0, 60)), f"{prose(0, 25)} {prose(1, 10)}"
+    weights, factors = draw.normal(0, 0.1, len(terms)), draw.normal(size=(len(terms), 4))
+    known = [n for n, term in enumerate(terms) if term in hash_terms(text)]
+    logit = 0.3 + sum(weights[known]) + sum(factors[a] @ factors[b] for a, b in combinations(known, 2)) / len(known)
+    score = FactorizationMachine(terms, np.array([0.3]), weights, factors).score(text)
+    assert score == pytest.approx(1 / (1 + np.exp(-logit)))
+
+
+def test_every_term_of_two_examples_is_in_the_machine(spark):
+    texts = [" ".join(f"w{n}x" for n in range(start, start + 9000)) for start in (0, 1000)]
+    machine = fit_toxicity(numbered(spark, texts), labels_of(spark, [(0, 0), (1, 1)]))
+    assert len(machine.terms) > 8000 and set(machine.terms) == set(hash_terms(texts[0])) & set(hash_terms(texts[1]))
+
+
 def test_it_learns_pairs_that_no_additive_weights_can(spark):
     # Made-up groups and epithets: each epithet insults one group and is harmless beside the other.
     draw, groups, epithets = random.Random(0), ("zorbs", "quibs"), ("soggy", "crusty")
@@ -84,8 +100,16 @@ def test_the_query_is_accurate_on_held_out_labels_that_it_never_reads(spark, med
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     tested = {row.doc_id: row.predicted for row in rows if row.held_out and row.doc_id in flags}
     assert np.mean([predicted == flags[key] for key, predicted in tested.items()]) > 0.94
+    assert np.mean([predicted for key, predicted in tested.items() if flags[key]]) >= 0.5
 
     queries.read_documents(spark, medium_data).write.parquet(str(tmp_path / "documents.parquet"))
     flipped = labels_of(spark, ((key, flag ^ (key in tested)) for key, flag in flags.items()))
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
     assert sorted(queries.toxicity_scores(spark, str(tmp_path)).collect()) == rows
+
+
+def test_the_query_finds_most_held_out_toxic_documents(spark, data_root):
+    flags = column_by_id(f"{data_root}/sf0.1", "labels", "toxic")
+    rows = queries.toxicity_scores(spark, f"{data_root}/sf0.1").where("held_out").collect()
+    verdicts = Counter((flags[row.doc_id], row.predicted) for row in rows if row.doc_id in flags)
+    assert verdicts[1, 1] > 5 * verdicts[1, 0] and verdicts[0, 0] > 100 * verdicts[0, 1]
