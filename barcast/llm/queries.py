@@ -12,7 +12,7 @@ from barcast.llm.mixing import mix_sources
 from barcast.llm.near_dedup import find_near_copies
 from barcast.llm.packing import cut_pieces, pack_pieces
 from barcast.llm.quality import fit_thresholds, judge_quality, measure_quality, sketch_signals
-from barcast.llm.secret_scan import BASE_RULES, CANDIDATES, fit_markov_models, samples_from_corpus, scan_secrets
+from barcast.llm.secret_scan import BASE_RULES, RANDOM, fit_markov_models, samples_from_corpus, scan_secrets
 from barcast.llm.sharding import EQUAL_TEXTS, RECORD_BYTES, assign_shards
 from barcast.llm.token_counts import SENTENCE, count_section_tokens, tiled_sections
 from barcast.llm.toxicity import fit_toxicity, score_toxicity
@@ -165,7 +165,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return f"array_join(transform({spans}, s -> concat(s.kind, ':', s.start, ':', s.end)), ',')"
 
     counts = {f"n_{rule.kind}": f"bigint(size(filter(found, s -> s.kind = '{rule.kind}')))" for rule in BASE_RULES}
-    base = listed(f"filter(found, s -> s.kind != '{CANDIDATES.kind}')")
+    base = listed(f"filter(found, s -> s.kind != '{RANDOM}')")
     return project(scanned, "doc_id", **counts, base_sha256=f"sha2({base}, 256)", spans=listed("found"))
 
 
