@@ -87,7 +87,9 @@ def mix_sources(
 
     A null source is a source. One with no positive weight gets nothing. Null and empty texts have no words and are
     never taken; long ones span many blocks. Every row counts, also a repeated one or one without an id; rows that
-    agree in id, source and text come back with the other columns of one of them. No rows give an empty mix.
+    agree in id, source and text come back with the other columns of one of them. Ties in the order of a source's
+    documents are settled by a hash. Other columns, whatever their names, reach only `passages`. No rows give an empty
+    mix, with no usage, blocks or passages.
     """
     words = f"bigint(regexp_count({TEXT}, {literal(WORD)}))"
     sized = checkpoint(project(docs, document=_DOCUMENT, origin="struct(source)", size=words))

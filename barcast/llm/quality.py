@@ -69,14 +69,15 @@ def merge_sketches(*sketches: DataFrame) -> DataFrame:
 
 
 def fit_thresholds(
-    sketches: DataFrame, spreads: float = 4.0, tail: float = 0.1, prior_documents: float = 50
+    sketches: DataFrame, spreads: float = 4.0, tail: float = 0.1, prior_documents: float = 200
 ) -> DataFrame:
     """Per `stratum` of language and source, the `limits`, `low` and `high`, of each signal.
 
     They lie `spreads` times the distance between the quantiles `tail` and 1 - `tail` beyond those quantiles, so a
     stratum without outliers loses nothing, and nothing but the sketches sets a margin. A stratum's sketch is merged
     with `prior_documents` documents' worth of its language's, and a language's likewise with that of everything. So a
-    small stratum leans on the larger ones, and less with every document.
+    small stratum leans on the larger ones, and less with every document. The default puts twenty documents in each
+    tail, so that a handful of junk cannot move one.
     """
     sketches = checkpoint(sketches)
     scopes = array(

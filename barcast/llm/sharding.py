@@ -59,7 +59,10 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, path: str, rows_per_task: int = 200_000) -> None:
-    """Write the result of `assign_shards` to a new folder, as one Parquet folder per shard with files in slot order."""
+    """Write the result of `assign_shards` to a new folder, as one Parquet folder per shard with files in slot order.
+
+    No rows give a folder without shards.
+    """
     parts = boxed(assigned, _shard="shard", _part=f"slot DIV {rows_per_task}").repartition("_shard", "_part")
     unboxed(parts).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 

@@ -56,7 +56,7 @@ def test_margins_follow_each_stratum_and_verdicts_match_exact_quantiles(spark):
     lengths = {key: (30 + spread * draw.standard_t(2, n)).clip(3, 200).round() for key, (n, spread) in sizes.items()}
     rows = [(0, " ".join(f"{n:x>{own:.0f}}" for n in range(20)), *key) for key in sizes for own in lengths[key]]
     measured = measure_quality(table(spark, rows))
-    thresholds = fit_thresholds(sketch_signals(measured), spreads=1)
+    thresholds = fit_thresholds(sketch_signals(measured), spreads=1, prior_documents=50)
     limits = {tuple(row.stratum): row.limits["word_length"] for row in thresholds.collect()}
     assert np.ptp(limits["en", "mixed"]) > 2 * np.ptp(limits["en", "even"])
 
