@@ -16,27 +16,48 @@ from barcast.session import build_session, scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a classifier fitted on the folder's labels lets pass. Null and empty texts are scored too."""
+    """The documents that a classifier fitted on the folder's labels lets pass.
+
+    Each row is scored by its whole text alone, so repeated rows and equal texts fare alike, and null and empty texts
+    get the score of no terms. Nulls elsewhere do not matter, all columns stay as they are, and no rows give no rows.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document without the lines that ten or more have. One that loses all stays, with an empty text."""
+    """Every document without the lines that ten or more have. One that loses all stays, with an empty text.
+
+    Long texts are read whole, and null and empty ones stay as they are. Repeated rows and rows without an id each
+    count. Only `text` and `n_chars` change, whatever the other columns are called. No rows give no rows.
+    """
     return _recounted(unboxed(drop_repeated_lines(boxed(docs, doc_id="doc_id", text="text")), text="text"))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each class of near copies. Texts without words are one class."""
+    """The document with the smallest id of each class of near copies, with all its columns.
+
+    Null, empty and blank texts are one class, and long ones are aligned whole. A null id sorts last, a tie between
+    ids goes to the lower text digest, and of repeated rows one stays. No rows give no rows.
+    """
     return drop_near_copies(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The words that the mix takes, as documents that are repeated, cut or left out. Wordless texts are left out."""
+    """The words that the mix takes, as documents that are repeated, cut or left out.
+
+    Null and wordless texts are left out, and a long one can give several stretches. A null source is a source.
+    Repeated rows and rows without an id each count, and ties are ordered by a hash. Only `text` and `n_chars` change,
+    whatever the other columns are called. No rows give no rows.
+    """
     return _recounted(mix_sources(docs, SOURCE_WEIGHTS).passages())
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token `ids` of every row, repeats included, in pieces with their `sequence_id` and `offset`."""
+    """The token `ids` of every row, repeats included, in pieces with their `sequence_id` and `offset`.
+
+    A null or empty text is one end token, and a long one is cut into full sequences and a rest. Ties between pieces
+    are settled by a hash. Of the input's columns only `doc_id` is kept, which may be null. No rows give no rows.
+    """
     return pack_pieces(token_pieces(docs), SEQUENCE_TOKENS)
 
 
