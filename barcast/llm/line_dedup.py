@@ -8,15 +8,18 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barcast.functions.literals import literal
 from barcast.llm.formulas import DOCUMENT, TEXT, digest, let
 from barcast.llm.rows import boxed, look_up, task_count, unboxed
 from barcast.operators.frames import aggregate, project
-from barcast.session import checkpoint, scratch_folder
+from barcast.session import checkpoint, scratch_folder, session_settings
 from barcast.sources.files import find
 
 _RUN_MARKER = re.compile(r"(.*/level(\d+)-batches(\d+)to(\d+)-buckets(\d+)-\w+)/_SUCCESS")
+# Without this, Spark sorts a bucket again before a merge join even if it is a single sorted file.
+_TRUST_SORTED_BUCKETS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
 
 @dataclass(frozen=True)
@@ -38,7 +41,7 @@ class LineIndex:
     A run holds each key's count as of its last batch. Once a count reaches `min_documents` the key is frequent for
     good, and later batches no longer write it. When a level has `fanout` runs, they merge into one of the next.
 
-    Runs are bucketed tables, so adding a batch shuffles that batch and not the index. A run counts once it is
+    Runs are bucketed tables, so adding a batch shuffles and sorts that batch and not the index. A run counts once it is
     complete, and merged runs are ignored but not deleted. An index has one writer and one `min_documents`.
     """
 
@@ -66,7 +69,9 @@ class LineIndex:
             counted = aggregate(lines, ["line"], added="count(*)").repartition(self.buckets, "line")
             fresh = project(counted, "*", earlier="0L")
             for run in map(self._read, runs):
-                fresh = fresh.join(self._frequent_in(run).hint("merge"), "line", "left_anti")
+                # Naming the count keeps this join above the aggregation, where a common line is a single row.
+                frequent = self._frequent_in(run).toDF("frequent").hint("merge")
+                fresh = fresh.join(frequent, F.expr("line = frequent AND added > 0"), "left_anti")
                 fresh = fresh.join(run.hint("merge"), "line", "left")
                 fresh = project(fresh, "line", "added", earlier="greatest(earlier, documents)")
             self._write(project(fresh, "line", documents="earlier + added"), 0, batch, batch)
@@ -120,15 +125,13 @@ class LineIndex:
             level += 1
 
     def _merged(self, runs: list[Run]) -> DataFrame:
-        """Each key's entry in the newest run that has it."""
-        current = []
-        for newer in map(self._read, runs):
-            current = [*(older.join(newer.hint("merge"), "line", "left_anti") for older in current), newer]
-        return reduce(DataFrame.union, current)
+        """Each key's newest count, which is its greatest, gathered by bucket so that each bucket becomes one file."""
+        entries = self.spark.read.parquet(*(run.path for run in runs)).repartition(self.buckets, "line")
+        return aggregate(entries, ["line"], documents="max(documents)")
 
     def _write(self, entries: DataFrame, level: int, first: int, last: int) -> None:
         path = f"{self.folder}/level{level}-batches{first}to{last}-buckets{self.buckets}-{uuid.uuid4().hex}"
-        with self._table_name() as name:
+        with self._table_name() as name, session_settings(self.spark, _TRUST_SORTED_BUCKETS):
             entries.write.bucketBy(self.buckets, "line").sortBy("line").saveAsTable(name, "parquet", path=path)
 
     def _read(self, run: Run) -> DataFrame:
@@ -164,8 +167,9 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, batches: int =
 
     All rows enter a new `LineIndex` in `batches` batches before any is cleaned, so the first occurrences go too.
 
-    Texts split at line feeds. A null or empty text is one blank line and stays as it is, like all blank lines. A
-    text that loses every line becomes empty. A key counts once per row however often the row holds it, and every row
+    Texts split at line feeds, and one with very many lines is handled whole, in time proportional to its length.
+    A null or empty text is one blank line and stays as it is, like all blank lines. A text that loses every line
+    becomes empty. A key counts once per row however often the row holds it, and every row
     counts, also a repeated one or one without an id. No rows give no rows. Other columns pass through, except those
     named like the added ones.
     """

@@ -1,5 +1,8 @@
+import random
 from collections import Counter
 
+from pyspark.sql import DataFrameWriter
+
 from barcast.llm import queries
 from barcast.llm.line_dedup import LineIndex, drop_repeated_lines
 from tests.compare import assert_same_rows
@@ -24,6 +27,7 @@ def test_counts_carry_across_batches_compactions_replays_and_broken_writes(spark
     runs = opened().runs()
     assert [(run.level, run.first, run.last) for run in runs] == [(2, 0, 3), (0, 4, 4)]
     assert [sorted(row.documents for row in spark.read.parquet(run.path).collect()) for run in runs] == [[2, 2, 3], [3]]
+    assert len(spark.read.parquet(runs[0].path).inputFiles()) <= 2
     assert opened().clean(numbered(spark, ["all\nnew\nsome\ntwice"])).first().text == "new\ntwice"
 
 
@@ -35,11 +39,22 @@ def test_a_batch_is_merged_against_sorted_runs_without_shuffling_them(spark, tmp
         assert hashes == sorted(hashes)
 
     plans = []
-    monkeypatch.setattr(LineIndex, "_write", lambda self, entries, *_: plans.append(plan_of(entries)))
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", lambda self, *_, **__: plans.append(plan_of(self._df)))
     index.add(docs, 1)
     (plan,) = plans
     assert plan.count("SortMergeJoin") == plan.count("Bucketed: true") == 2 and "LeftAnti" in plan
-    assert plan.rindex("Exchange") < plan.index("LocalTableScan")
+    assert plan.rindex("Exchange") < plan.index("LocalTableScan") and plan.count("Sort [") == 1
+
+
+def test_random_texts_and_one_of_very_many_lines_match_plain_python(spark):
+    draw = random.Random(0)
+    pool = [f"{pad}{word}{n}{pad}" for n in range(60) for word in ("line", "LINE", "É", "é") for pad in ("", " \t")]
+    texts = [draw.choices([*pool, "", " "], k=draw.randint(1, 9)) for _ in range(150)]
+    texts.append([pool[n % 7] if n % 2 else str(n) for n in range(200_000)])
+    seen = Counter(key for lines in texts for key in {line.encode().strip().lower() for line in lines} - {b""})
+    expected = ["\n".join(line for line in lines if seen[line.encode().strip().lower()] < 5) for lines in texts]
+    cleaned = drop_repeated_lines(numbered(spark, ["\n".join(lines) for lines in texts]), min_documents=5)
+    assert [row.text for row in sorted(cleaned.collect())] == expected
 
 
 def test_odd_rows_and_empty_tables(spark):
