@@ -1,16 +1,18 @@
 """Texts as token ids."""
 
 from collections.abc import Iterator
-from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.llm.kernels.tokens import ID_TYPE, IdEncoder, per_worker
 
+_BATCH_BYTES = 2**22
+
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int, by_word: bool = False) -> DataFrame:
     """Each row's `doc_id` and, as `encoded`, its token ids and then `end_id` as little-endian unsigned 32-bit numbers.
@@ -26,7 +28,9 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int, by_word:
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = per_worker(shared, IdEncoder)
         # Ids take more room than their text, so they go back in small batches.
-        for texts in batched(chain.from_iterable(batches), 256):
-            yield pa.array([encoder.encode(text.as_py() or "") + end for text in texts], pa.binary())
+        for texts in batches:
+            step = max(1, len(texts) * _BATCH_BYTES // max(texts.nbytes, 1))
+            for start in range(0, len(texts), step):
+                yield pc.binary_join_element_wise(encoder.encode(texts.slice(start, step)), end, b"")
 
     return docs.select("doc_id", token_ids("text").alias("encoded"))

@@ -3,18 +3,23 @@
 import base64
 import re
 import struct
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import batched, chain, pairwise
+from operator import add
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark import Broadcast
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 ID_TYPE = np.dtype("<u4")
 # The words that one worker remembers, about 100 MB of them, and the longest that is worth it.
 CACHED_WORDS = 600_000
-CACHED_WORD_BYTES = 32
+CACHED_WORD_LENGTH = 32
 # A plain word is a run of Latin, Greek or Cyrillic letters, perhaps with some of these marks after it.
 LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
 MARKS = ".,;:!?"
@@ -75,38 +80,68 @@ def attribute(text: str, edges: np.ndarray, bounds: np.ndarray, rule: str) -> tu
 class IdEncoder(dict):
     """A tokenizer that returns ids as bytes.
 
-    A tokenizer that drops white space encodes each word by itself. For such a one, this dictionary remembers the
-    ids of words, which spares about nine tenths of the work. Most of the rest is normalizing and splitting, so a
-    plain word goes straight to the tokenizer's model, if a probe shows that those steps only respell its letters.
+    A tokenizer that drops white space encodes each word by itself. For such a one, each distinct word of a batch is
+    looked up once in this dictionary, which spares about nine tenths of the work. Most of the rest is normalizing and
+    splitting, so plain words go straight to the tokenizer's model, if a probe shows that those steps only respell
+    their letters and that the model marks where a word ends.
     """
 
     def __init__(self, definition: str, by_word: bool):
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer, self.by_word = Tokenizer.from_str(definition), by_word
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.model, self.by_word = self.tokenizer.model, by_word
+        self.bare = Tokenizer(self.tokenizer.model)
+        self.bare.pre_tokenizer = CharDelimiterSplit(" ")
+        suffix, vocabulary = getattr(self.bare.model, "end_of_word_suffix", None) or (), self.bare.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+
         self.spelling = {ord(letter): parts[0] for letter in LETTERS if len(parts := self._prepared(letter)) == 1}
         letters = "".join(map(chr, self.spelling))
+        self.spelling[ord(" ")] = " "
         respelt = letters.translate(self.spelling)
         only_respells = all(self._prepared(letters + mark) == [respelt, *self._prepared(mark)] for mark in MARKS)
-        self.plain_word = re.compile(f"([{letters}]+)([{MARKS}]*)" if letters and only_respells else "(?!)")
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.encode().split())) if self.by_word else self._text_ids(text)
-
-    def __missing__(self, word: bytes) -> bytes:
-        if plain := self.plain_word.fullmatch(text := word.decode()):
-            tokens = self.model.tokenize(plain[1].translate(self.spelling))
-            ids = _as_bytes([token.id for token in tokens]) + self[plain[2].encode()]
-        else:
-            ids = self._text_ids(text)
-        if len(self) >= CACHED_WORDS:
-            # Frequent words tend to arrive early, so the newest quarter makes room.
-            for _ in range(CACHED_WORDS // 4):
-                self.popitem()
-        if len(word) <= CACHED_WORD_BYTES:
-            self[word] = ids
-        return ids
+        has_short_way = letters and only_respells and len(self._plain_ids(letters)) == len(letters)
+        self.plain_word = re.compile(f"([{letters}]+)([{MARKS}]*)" if has_short_way else "(?!)")
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, as binary. A null text is empty."""
+        texts = texts.fill_null("")
+        if not self.by_word:
+            return pa.array(map(self._text_ids, texts.to_pylist()), pa.binary())
+        words = pc.ascii_split_whitespace(texts)
+        distinct = words.flatten().dictionary_encode()
+        ids = pa.array(self._word_ids(distinct.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(distinct.indices)), b"")
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._text_ids(word)
+        return self.setdefault(word, ids) if len(word) <= CACHED_WORD_LENGTH else ids
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        found = list(map(self.get, words))
+        places, stems, marks = [], [], []
+        for place in [place for place, ids in enumerate(found) if ids is None]:
+            word = words[place]
+            if len(word) <= CACHED_WORD_LENGTH and (plain := self.plain_word.fullmatch(word)):
+                places.append(place)
+                stems.append(plain[1])
+                marks.append(self[plain[2]])
+            else:
+                found[place] = self[word]
+        for place, ids in zip(places, map(add, self._plain_ids(stems), marks), strict=True):
+            found[place] = self[words[place]] = ids
+        # Frequent words tend to arrive early, so the newest make room.
+        for _ in range(len(self) - 3 * CACHED_WORDS // 4 if len(self) > CACHED_WORDS else 0):
+            self.popitem()
+        return found
+
+    def _plain_ids(self, words: Sequence[str]) -> list[bytes]:
+        lines = (" ".join(some).translate(self.spelling) for some in batched(words, 256))
+        encoded = (self.bare.encode_batch_fast([line], add_special_tokens=False)[0].ids for line in lines)
+        ids = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
+        packed, ends = ids.tobytes(), (np.flatnonzero(self.ends_word[ids]) + 1) * ID_TYPE.itemsize
+        return [packed[start:end] for start, end in pairwise([0, *ends.tolist()])]
 
     def _text_ids(self, text: str) -> bytes:
         return _as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)

@@ -4,6 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -30,6 +31,10 @@ def by_word(tokenizer) -> tokens.IdEncoder:
     return tokens.IdEncoder(tokenizer.to_str(), by_word=True)
 
 
+def ids_of(encoder: tokens.IdEncoder, text: str) -> list[int]:
+    return np.frombuffer(encoder.encode(pa.array(["Left out.", None, text])[1:])[1].as_py(), "<u4").tolist()
+
+
 def pieces_of(tokenizer: Tokenizer, key: int | None, text: str | None, capacity: int) -> list[tuple]:
     ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
     parts = [(start, ids[start : start + capacity]) for start in range(0, len(ids), capacity)]
@@ -64,20 +69,20 @@ def test_best_fit_stands_when_the_steps_run_out():
 @settings(max_examples=300, deadline=None)
 @given(st.text(st.sampled_from(" \t\n\x0b\x1c\x85 'sΣİé.7") | st.characters(codec="utf-8"), max_size=30))
 def test_encoding_by_word_gives_the_ids_of_the_whole_text(tokenizer, by_word, text):
-    assert np.frombuffer(by_word.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert ids_of(by_word, text) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_plain_words_of_any_letters_take_the_short_way_to_the_same_ids(tokenizer, by_word):
     draw = random.Random(0)
     words = ["".join(draw.choices(tokens.LETTERS, k=4) + draw.choices(tokens.MARKS, k=n % 3)) for n in range(5000)]
     assert sum(by_word.plain_word.fullmatch(word) is not None for word in words) > 4900
-    assert np.frombuffer(by_word.encode(" ".join(words)), "<u4").tolist() == tokenizer.encode(" ".join(words)).ids
+    assert ids_of(by_word, " ".join(words)) == tokenizer.encode(" ".join(words)).ids
 
 
 def test_the_word_cache_stays_bounded(tokenizer, by_word, monkeypatch):
     monkeypatch.setattr(tokens, "CACHED_WORDS", 40)
     by_word.clear()
-    assert np.frombuffer(by_word.encode(prose(0, 2000)), "<u4").tolist() == tokenizer.encode(prose(0, 2000)).ids
+    assert ids_of(by_word, prose(0, 2000)) == tokenizer.encode(prose(0, 2000)).ids
     assert len(by_word) <= 40
 
 
