@@ -45,23 +45,13 @@ def advance_board(deliveries: DataFrame, states: DataFrame) -> DataFrame:
         n_later=f"{DAILY.whole('count(*)')} - 1 - {DAILY.position()}",
     )
     rows = resume_indicators(numbered, _STANDARD).where("NOT is_overlap OR bar_date = settled_on")
-
-    def last_known(condition: str) -> dict[str, str]:
-        return {
-            name: f"coalesce(max_by({name}, IF({name} IS NOT NULL AND {condition}, row_no, NULL)), max(filled.{name}))"
-            for name in INDICATORS
-        }
-
-    board = aggregate(
-        rows,
-        ["ticker"],
-        bar_date="max(bar_date)",
-        n_bars="max(row_no) + 1",
-        adj_close="max_by(adj_close, row_no)",
-        **last_known("true"),
-        settled_on=f"max(bar_date) FILTER (WHERE n_later = {REVISABLE_BARS})",
-        carry=f"first(carry) FILTER (WHERE n_later = {REVISABLE_BARS})",
-        filled=struct(last_known(f"n_later >= {REVISABLE_BARS}")),
+    filled = struct({name: f"coalesce({DAILY.running(f'last({name}, true)')}, filled.{name})" for name in INDICATORS})
+    known = project(rows, "ticker", "n_later", bar=f"struct(bar_date, row_no, adj_close, carry, {filled} AS filled)")
+    ends = known.where(f"n_later IN (0, {REVISABLE_BARS})")
+    board = project(
+        derive(ends, settled=Series(("ticker",), ("n_later",)).lead("bar")).where("n_later = 0"),
+        *("ticker", "bar.bar_date", "bar.row_no + 1 AS n_bars", "bar.adj_close", "bar.filled.*"),
+        *("settled.bar_date AS settled_on", "settled.carry", "settled.filled"),
     )
     state = f"IF(settled_on IS NULL, NULL, struct({', '.join(BOARD_STATE)}))"
     return derive(board.join(_tails(deliveries), "ticker"), state=state).drop(*BOARD_STATE)

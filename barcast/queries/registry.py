@@ -19,7 +19,7 @@ def latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serving_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry writes that put a version into service or took one out, and which version served after each."""
+    """Which version served each ticker from every instant at which one was completed or taken back."""
     return as_of.serving_timeline(Market(spark, data_dir).read("version_writes"))
 
 

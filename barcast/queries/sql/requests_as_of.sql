@@ -3,8 +3,8 @@ first_calls AS (
     SELECT as_of AS data_date, min(called_at) AS called_at FROM {resolved_calls} WHERE status = 'completed' GROUP BY ALL
 ), resolved AS MATERIALIZED (
     SELECT *, coalesce(requested_version, (
-        SELECT serving_version FROM timeline t WHERE t.ticker = r.ticker AND written_at <= received_at
-        ORDER BY written_at DESC, write_id DESC LIMIT 1
+        SELECT serving_version FROM timeline t WHERE t.ticker = r.ticker AND serving_since <= received_at
+        ORDER BY serving_since DESC LIMIT 1
     )) AS model_version
     FROM {parsed_requests} r LEFT JOIN first_calls USING (data_date) WHERE endpoint = 'predict'
 ), probed AS (

@@ -1,12 +1,12 @@
--- After every write, the newest of its ticker's records that are completed at that moment.
+-- At each instant of a change, the newest of the ticker's records that are completed then.
 WITH writes AS (
-    SELECT *, lead((written_at, write_id)) OVER w AS replaced, lag(status) OVER w AS earlier_status
+    SELECT *, lead(written_at) OVER w AS replaced_at, lag(status) OVER w AS earlier_status
     FROM (SELECT DISTINCT ticker, model_version, status, written_at, write_id FROM version_writes)
     WINDOW w AS (PARTITION BY ticker, model_version ORDER BY written_at, write_id)
 )
-SELECT ticker, written_at, write_id, (
-    SELECT arg_max(r.model_version, (r.written_at, r.write_id)) FROM writes r
-    WHERE r.ticker = w.ticker AND r.status = 'completed' AND (r.written_at, r.write_id) <= (w.written_at, w.write_id)
-      AND (r.replaced IS NULL OR r.replaced > (w.written_at, w.write_id))
+SELECT ticker, serving_since, (
+    SELECT arg_max(model_version, (written_at, write_id)) FROM writes
+    WHERE ticker = changes.ticker AND status = 'completed' AND written_at <= serving_since
+      AND (replaced_at IS NULL OR replaced_at > serving_since)
 ) AS serving_version
-FROM writes w WHERE 'completed' IN (status, earlier_status)
+FROM (SELECT DISTINCT ticker, written_at AS serving_since FROM writes WHERE 'completed' IN (status, earlier_status)) changes

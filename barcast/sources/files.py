@@ -1,5 +1,7 @@
 """Listing files through the file systems that Spark is configured with."""
 
+from functools import lru_cache
+
 from pyspark.sql import SparkSession
 
 
@@ -9,8 +11,9 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in system.globStatus(path) or [])
 
 
+@lru_cache(maxsize=4096)
 def total_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of all files in and below a folder."""
+    """The size of all files in and below a folder that no longer changes."""
     system, path = _locate(spark, folder)
     return system.getContentSummary(path).getLength()
 
