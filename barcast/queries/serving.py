@@ -12,7 +12,6 @@ from barcast.operators.frames import derive, project
 from barcast.operators.snapshots import first_calls
 from barcast.plans import forecasting
 from barcast.plans.ingest import load_prediction_writes
-from barcast.plans.snapshots import backfill_snapshots
 from barcast.queries.market import REPORT_DAY, Market
 from barcast.schemas import FORECAST_KEY, SNAPSHOT_KEY, VERSION_KEY
 
@@ -91,9 +90,8 @@ def forecast_next(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) ->
 def forecast_with_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every forecast request, after storing the snapshots of all accepted days."""
     market = Market(spark, data_dir)
-    warehouse = market.running_warehouse()
-    backfill_snapshots(warehouse, *map(market.read, ("daily_bars", "ticker_lists", "snapshot_calls")))
-    return forecasting.forecast_with_cache(warehouse, market.read("service_requests")).drop("priced_at")
+    tables = map(market.read, ("daily_bars", "ticker_lists", "snapshot_calls", "service_requests"))
+    return forecasting.backfill_and_forecast(market.running_warehouse(), *tables).drop("priced_at")
 
 
 def daily_forecast_run(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:

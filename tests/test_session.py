@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from barcast.session import scratch_folder, session_settings
+from barcast.session import concurrently, scratch_folder, session_settings
 
 
 def stand_in(master: str, folder: str | None) -> SimpleNamespace:
@@ -25,3 +25,15 @@ def test_settings_are_put_back(spark):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "3", "barcast.example": "on"}):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
     assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("barcast.example", None)) == ("8", None)
+
+
+def test_concurrent_steps_share_the_job_group_and_all_end_before_an_error_is_raised(spark):
+    context, ended = spark.sparkContext, []
+    context.setLocalProperty("spark.jobGroup.id", "nightly")
+    try:
+        assert concurrently(spark, lambda: context.getLocalProperty("spark.jobGroup.id"), lambda: 2) == ["nightly", 2]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    with pytest.raises(ZeroDivisionError):
+        concurrently(spark, lambda: 1 / 0, lambda: ended.append(spark.range(5).count()))
+    assert ended == [5]
