@@ -16,25 +16,28 @@ _STRIP = 256
 
 
 def link_blocks(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    """From rows of `block`, `label` and `text`, sorted by block, the pairs of labels that near copies connect."""
-    rows = (zip(batch["block"].to_pylist(), batch["label"].to_pylist(), batch["text"]) for batch in batches)
+    """From rows of `block`, `label`, `text` and `earlier`, sorted by block, the labels that near copies connect."""
+    rows = (zip(batch[0].to_pylist(), batch[1].to_pylist(), batch["text"], batch["earlier"]) for batch in batches)
     links = []
     for _, members in groupby(chain.from_iterable(rows), itemgetter(0)):
-        labels, words = zip(*((label, hash_words(text.as_py())) for _, label, text in members))
-        links += link_block(labels, words, similarity)
+        _, labels, texts, earlier = zip(*members)
+        if len(set(labels)) > 1:
+            words, blocks = [hash_words(text.as_py()) for text in texts], [own.values.to_numpy() for own in earlier]
+            links += link_block(labels, words, overlaps(blocks) > 0, similarity)
         if len(links) >= 10_000:
             yield _as_batch(links)
             links = []
     yield _as_batch(links)
 
 
-def link_block(labels: Sequence[int], words: Sequence[np.ndarray], similarity: float) -> list[tuple]:
+def link_block(labels: Sequence[int], words: Sequence[np.ndarray], met: np.ndarray, similarity: float) -> list[tuple]:
     """Each label with the smallest that it is connected to. Texts that are already connected are not aligned.
 
-    Nor are two texts that share too few words: each word of the longer that the other lacks takes an edit.
+    Nor are two that `met` in another block, or that share too few words: each word of the longer that the other lacks
+    takes an edit.
     """
     classes, sizes = np.array(labels), np.array([len(text) for text in words])
-    shared = overlaps([label_shingles(text, 1) for text in words])
+    shared = np.where(met, -1, overlaps([label_shingles(text, 1) for text in words]))
     for one, size in enumerate(sizes):
         longer = np.maximum(sizes[:one], size)
         edits = ((1 - similarity) * longer + SLACK).astype(int)
@@ -50,8 +53,8 @@ def overlaps(sets: Sequence[np.ndarray]) -> np.ndarray:
     members = np.concatenate(sets)
     order = np.argsort(members)
     members, owners = members[order], np.repeat(np.arange(len(sets)), [len(one) for one in sets])[order]
-    repeats = np.r_[False, members[1:] == members[:-1]]
-    is_shared = repeats | np.r_[repeats[1:], False]
+    repeats = np.diff(members, prepend=~members[:1]) == 0
+    is_shared = repeats | np.roll(repeats, -1)
     owners, columns = owners[is_shared], np.cumsum(~repeats[is_shared]) - 1
     counts, total, step = np.zeros((len(sets), len(sets))), columns.max(initial=-1) + 1, max(1, 2**22 // len(sets))
     for first in range(0, total, step):

@@ -41,16 +41,33 @@ class Sketcher:
         return (shingles[np.concatenate(lowest)] * self.places[:, :picks]).sum(axis=1).view(np.int64)
 
 
-def rarest_words(words: np.ndarray, common: np.ndarray, frequencies: np.ndarray, similarity: float) -> np.ndarray:
-    """The rarest occurrence-labelled words, rarest first, and more than a text this similar can have edited away.
+def telltales(words: np.ndarray, common: np.ndarray, frequencies: np.ndarray, similarity: float, crowded: int) -> dict:
+    """Rare `tokens` of which every near copy also picks one, and for each the largest such copy, its `reaches`.
 
-    `common` is sorted, and words that it lacks count as rarest. Any such order will do if all texts use the same.
+    An edit spoils at most as many runs of words as a run is long, so two near copies share one of their rarest few,
+    and the later the first comes, the less their sizes can differ. Runs of two seldom meet by chance, but a text needs
+    twice as many. Those seen more than `crowded` times are left out, and a text that needed one adds single words, by
+    which it meets the other texts that did.
+
+    `common` is sorted, and tokens that it lacks count as rarest. Any such order will do if all texts use the same.
     """
-    words, frequency = words.view(np.int64), np.zeros(len(words), np.int64)
-    if len(common):
-        found = np.searchsorted(common, words) % len(common)
-        frequency = np.where(common[found] == words, frequencies[found], 0)
-    return words[np.lexsort((words, frequency))[: len(words) - int(similarity * len(words)) + 1]]
+    tokens, reaches = [], []
+    for width in (2, 1) if similarity > 0.5 else (1,):
+        unspoilt = 1 - width * (1 - similarity)
+        runs = label_shingles(words, width).view(np.int64)
+        frequency = np.zeros(len(runs), np.int64)
+        if len(common):
+            found = np.searchsorted(common, runs) % len(common)
+            frequency = np.where(common[found] == runs, frequencies[found], 0)
+        reach = ((len(words) - np.arange(len(runs))) / unspoilt + 1e-6).astype(np.int64)
+        needed = np.lexsort((runs, frequency))[reach >= len(words)]
+        picked = needed if width == 1 else needed[frequency[needed] <= crowded]
+        tokens.append(runs[picked])
+        reaches.append(reach[: len(picked)])
+        # A very short text need not share any run of two with its near copies.
+        if len(picked) == len(needed) and unspoilt * len(words) > 1 + 1e-6:
+            break
+    return {"tokens": np.concatenate(tokens), "reaches": np.concatenate(reaches)}
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:

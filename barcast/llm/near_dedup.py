@@ -3,22 +3,25 @@
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.functions.literals import literal, struct
+from barcast.functions.literals import struct
 from barcast.llm.components import connect
 from barcast.llm.formulas import DOCUMENT
 from barcast.llm.kernels.alignment import link_blocks
-from barcast.llm.kernels.order_minhash import Sketcher, hash_words, label_shingles, rarest_words
+from barcast.llm.kernels.order_minhash import Sketcher, hash_words, label_shingles, telltales
 from barcast.llm.rows import look_up, one_per_key
 from barcast.operators.frames import aggregate, derive, project
 from barcast.operators.keyed import attach_per_key
 from barcast.session import checkpoint
 
-# At most this many word frequencies, 16 MB, are sent to the tasks. They steer the search but not its result.
-COMMON_WORDS = 1_000_000
+# At most this many token frequencies, 16 MB, are sent to the tasks. They steer the search but not its result.
+COMMON_TOKENS = 1_000_000
+# A text remembers this many of its blocks. A pair that met only in others is merely aligned again.
+NAMED_BLOCKS = 48
 _FIRST_DOCUMENT = "min(struct(document.doc_id IS NULL, document)).document"
 
 
@@ -62,13 +65,13 @@ def find_near_copies(docs: DataFrame, rule: NearCopyRule = NearCopyRule()) -> Da
     nodes = _distinct_texts(sketched)
     members = checkpoint(_bucket_members(nodes, rule))
     texts = project(checkpoint(_candidate_texts(docs, nodes, members)), "*", label="node")
-    links = connect(_verify(_first_blocks(members).join(texts, "node"), rule))
+    links = connect(_verify(_first_blocks(members), texts, rule))
     labels = _relabelled(project(nodes, "digest", label="node"), links)
 
-    crowd = texts.where("crowded")
+    crowd = checkpoint(texts.drop("label").join(_unsettled(members, links), "node"))
     if words := crowd.agg(F.sum("size")).first()[0]:
-        blocks = _remaining_blocks(checkpoint(_relabelled(crowd, links)), words, rule)
-        labels = _relabelled(labels, connect(_verify(blocks, rule)))
+        blocks = _remaining_blocks(crowd, words, rule)
+        labels = _relabelled(labels, connect(_verify(blocks, crowd, rule)))
 
     documents = project(sketched.select("document").distinct(), "document", "document.digest")
     labelled = checkpoint(attach_per_key(documents, ["digest"], lambda keys: keys.join(labels, "digest"), "document"))
@@ -122,8 +125,7 @@ def _bucket_members(nodes: DataFrame, rule: NearCopyRule) -> DataFrame:
 
 
 def _candidate_texts(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
-    candidates = aggregate(members, ["node"], crowded="max(parts) > 1")
-    wanted = checkpoint(nodes.select("node", "document", "size").join(candidates, "node"))
+    wanted = checkpoint(nodes.select("node", "document", "size").join(members, "node", "left_semi"))
     texts = look_up(project(docs, "text", document=DOCUMENT), wanted, "document")
     return texts.drop("document").dropDuplicates(["node"])
 
@@ -141,6 +143,13 @@ def _first_blocks(members: DataFrame) -> DataFrame:
     return whole.union(project(chosen, "node", block=f"array(col.pivot, col.parts, {part})"))
 
 
+def _unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The nodes, with their `label`, of the crowded buckets that are not yet one class."""
+    crowded = _relabelled(derive(members.where("parts > 1"), label="node"), links)
+    mixed = attach_per_key(crowded, ["pivot", "parts"], spread_by="node", is_mixed="min(label) < max(label)")
+    return mixed.where("is_mixed").select("node", "label").distinct()
+
+
 def _remaining_blocks(crowd: DataFrame, words: int, rule: NearCopyRule) -> DataFrame:
     """Blocks of bounded size that bring together any two texts of the crowd that could join two classes.
 
@@ -156,48 +165,44 @@ def _remaining_blocks(crowd: DataFrame, words: int, rule: NearCopyRule) -> DataF
     dealt = project(sized.where("outer > 0"), "node", "pivot", "outsider", "outer", "inner", part=part)
     others = "filter(sequence(0, if(outsider, outer + inner, outer) - 1), p -> p != part OR outer + inner = 1)"
     blocks = f"explode(transform({others}, p -> array(pivot, least(p, part), greatest(p, part))))"
-    return project(dealt.join(crowd, "node"), "label", "text", block=blocks)
+    return project(dealt, "node", block=blocks)
 
 
 def _rare_entries(crowd: DataFrame, words: int, rule: NearCopyRule) -> DataFrame:
-    """Each text's rarest words, with the `reach`: the largest size of a near copy that shares no rarer one.
-
-    Two texts can share no more words than either has from their rarest common one on, which limits their sizes.
-    """
-    similarity = rule.similarity
+    """Each text's rarest tokens, with the `reach`: the largest size of a near copy that shares no rarer one."""
+    settings = rule.similarity, rule.block_texts
 
     @F.arrow_udf("array<bigint>")
-    def all_words(texts: pa.Array) -> pa.Array:
-        return pa.array([label_shingles(hash_words(text.as_py()), 1).view("int64") for text in texts])
+    def all_tokens(texts: pa.Array) -> pa.Array:
+        each = (hash_words(text.as_py()) for text in texts)
+        return pa.array([np.r_[label_shingles(own, 1), label_shingles(own, 2)].view("int64") for own in each])
 
-    counted = crowd.select(F.explode(all_words("text")).alias("word")).groupBy("word").count()
-    table = counted.where(f"count > {max(1, words // COMMON_WORDS)}").toArrow().sort_by("word")
+    counted = crowd.select(F.explode(all_tokens("text")).alias("token")).groupBy("token").count()
+    table = counted.where(f"count > {max(1, 2 * words // COMMON_TOKENS)}").toArrow().sort_by("token")
     common = crowd.sparkSession.sparkContext.broadcast([column.to_numpy() for column in table.columns])
 
-    @F.arrow_udf("array<bigint>")
-    def rare_words(texts: pa.Array) -> pa.Array:
-        each = (label_shingles(hash_words(text.as_py()), 1) for text in texts)
-        return pa.array([rarest_words(own, *common.value, similarity) for own in each])
+    @F.arrow_udf("tokens array<bigint>, reaches array<bigint>")
+    def rare_tokens(texts: pa.Array) -> pa.Array:
+        return pa.array([telltales(hash_words(text.as_py()), *common.value, *settings) for text in texts])
 
-    entries = crowd.select("node", "label", "size", F.posexplode(rare_words("text")).alias("rarer", "word"))
-    reach = f"floor((size - rarer) / {literal(float(similarity))} + 1e-6)"
-    return project(entries, "node", "label", "size", "word", reach=reach)
+    picked = crowd.select("node", "label", "size", rare_tokens("text").alias("rare"))
+    return project(picked, "node", "label", "size", "inline(arrays_zip(rare.tokens, rare.reaches)) AS (token, reach)")
 
 
 def _contacts(entries: DataFrame) -> DataFrame:
-    """The nodes within reach of another class at some rare word, under that word's smallest node, the `pivot`.
+    """The nodes within reach of another class at some rare token, under that token's smallest node, the `pivot`.
 
-    A node is an `outsider` unless it is of the word's most frequent class, whose nodes need not meet each other.
+    A node is an `outsider` unless it is of the token's most frequent class, whose nodes need not meet each other.
     """
-    classes = aggregate(entries, ["word", "label"], texts="count(*)", pivot="min(node)")
+    classes = aggregate(entries, ["token", "label"], texts="count(*)", pivot="min(node)")
     main = "max(struct(texts, label)).label"
-    words = aggregate(classes, ["word"], classes="count(*)", main=main, pivot="min(pivot)")
-    disputed = look_up(entries, checkpoint(words.where("classes > 1")), "word", "node")
-    marked = checkpoint(project(disputed, "word", "pivot", "node", "size", "reach", outsider="label != main"))
-    profiles = aggregate(marked, ["word", "size", "outsider"], reach="max(reach)")
+    tokens = aggregate(classes, ["token"], classes="count(*)", main=main, pivot="min(pivot)")
+    disputed = look_up(entries, checkpoint(tokens.where("classes > 1")), "token", "node")
+    marked = checkpoint(project(disputed, "token", "pivot", "node", "size", "reach", outsider="label != main"))
+    profiles = aggregate(marked, ["token", "size", "outsider"], reach="max(reach)")
     partners = checkpoint(project(profiles, partner="struct(*)"))
     fits = "size <= partner.reach AND partner.size <= reach AND (outsider OR partner.outsider)"
-    reachable = marked.join(partners, F.expr(f"word = partner.word AND {fits}"), "left_semi")
+    reachable = marked.join(partners, F.expr(f"token = partner.token AND {fits}"), "left_semi")
     return aggregate(reachable, ["pivot", "node", "size"], outsider="max(outsider)")
 
 
@@ -205,8 +210,12 @@ def _parts(texts: str, words: str, rule: NearCopyRule) -> str:
     return f"ceil(greatest({texts} / {rule.block_texts}, {words} / {rule.block_words}))"
 
 
-def _verify(blocks: DataFrame, rule: NearCopyRule) -> DataFrame:
-    gathered = blocks.select("block", "label", "text").repartition("block").sortWithinPartitions("block")
+def _verify(blocks: DataFrame, texts: DataFrame, rule: NearCopyRule) -> DataFrame:
+    """Each copy of a text names some `earlier` blocks of it, so that a pair is seldom aligned in more than one."""
+    listed = aggregate(blocks, ["node"], blocks="sort_array(collect_set(xxhash64(block)))")
+    copies = project(texts.join(listed, "node"), "label", "text", "blocks", "posexplode(blocks) AS (place, block)")
+    noted = project(copies, "block", "label", "text", earlier=f"slice(blocks, 1, least(place, {NAMED_BLOCKS}))")
+    gathered = noted.repartition("block").sortWithinPartitions("block")
     link = partial(link_blocks, similarity=rule.similarity)
     return gathered.mapInArrow(link, "node bigint, parent bigint")
 

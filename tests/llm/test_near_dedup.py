@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barcast.llm import queries
 from barcast.llm.kernels import alignment
 from barcast.llm.kernels.alignment import within_edits
-from barcast.llm.kernels.order_minhash import Sketcher, hash_words, label_shingles
+from barcast.llm.kernels.order_minhash import Sketcher, hash_words, label_shingles, telltales
 from barcast.llm.near_dedup import NearCopyRule, drop_near_copies, find_near_copies
 from tests.llm import plain
 from tests.llm.corpus import ODD_ROWS, column_by_id, extras_survive, numbered, odd_table, prose, table
@@ -51,6 +51,17 @@ def test_scattered_edits_link_although_they_spoil_most_shingles(spark):
     assert set(range(25)) <= found <= true and len(found) >= 0.9 * len(true) and len(true) < 100
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.integers(0, 10**6), st.integers(1, 40), st.sampled_from([0.5, 0.6, 0.8, 0.9]), st.integers(0, 9))
+def test_near_copies_share_a_telltale_within_reach_whatever_the_frequencies(seed, size, similarity, crowded):
+    draw, text = random.Random(seed), prose(seed, size)
+    pair = hash_words(text), hash_words(edited(text, int((1 - similarity) * size), draw))
+    common = np.unique(np.concatenate([label_shingles(own, n) for own in pair for n in (1, 2)]).view("int64"))
+    frequencies = np.array(draw.choices(range(10), k=len(common)))
+    picks = (telltales(own, common, frequencies, similarity, crowded) for own in pair)
+    assert len(np.intersect1d(*(own["tokens"][own["reaches"] >= max(map(len, pair))] for own in picks)))
+
+
 def test_repeated_shingles_are_labelled_by_occurrence():
     short, long = (set(label_shingles(hash_words("la " * n), 5)) for n in (10, 30))
     assert (len(short), len(long)) == (6, 26) and short < long
