@@ -17,6 +17,7 @@ from barcast.operators.frames import aggregate, project
 from barcast.session import checkpoint, scratch_folder, session_settings
 from barcast.sources.files import find
 
+_ENTRY = "line BINARY, documents BIGINT"
 _RUN_MARKER = re.compile(r"(.*/level(\d+)-batches(\d+)to(\d+)-buckets(\d+)-\w+)/_SUCCESS")
 # Without this, Spark sorts a bucket again before a merge join even if it is a single sorted file.
 _TRUST_SORTED_BUCKETS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
@@ -69,11 +70,11 @@ class LineIndex:
             counted = aggregate(lines, ["line"], added="count(*)").repartition(self.buckets, "line")
             fresh = project(counted, "*", earlier="0L")
             for run in map(self._read, runs):
-                # Naming the count keeps this join above the aggregation, where a common line is a single row.
-                frequent = self._frequent_in(run).toDF("frequent").hint("merge")
-                fresh = fresh.join(frequent, F.expr("line = frequent AND added > 0"), "left_anti")
                 fresh = fresh.join(run.hint("merge"), "line", "left")
                 fresh = project(fresh, "line", "added", earlier="greatest(earlier, documents)")
+                # Naming the count keeps this join above the aggregation, where a common line is a single row.
+                frequent = self._frequent_in(run).toDF("frequent").hint("merge")
+                fresh = fresh.join(frequent, F.expr("line = frequent AND earlier > 0"), "left_anti")
             self._write(project(fresh, "line", documents="earlier + added"), 0, batch, batch)
         self._compact()
 
@@ -126,8 +127,8 @@ class LineIndex:
 
     def _merged(self, runs: list[Run]) -> DataFrame:
         """Each key's newest count, which is its greatest, gathered by bucket so that each bucket becomes one file."""
-        entries = self.spark.read.parquet(*(run.path for run in runs)).repartition(self.buckets, "line")
-        return aggregate(entries, ["line"], documents="max(documents)")
+        entries = self.spark.read.schema(_ENTRY).parquet(*(run.path for run in runs))
+        return aggregate(entries.repartition(self.buckets, "line"), ["line"], documents="max(documents)")
 
     def _write(self, entries: DataFrame, level: int, first: int, last: int) -> None:
         path = f"{self.folder}/level{level}-batches{first}to{last}-buckets{self.buckets}-{uuid.uuid4().hex}"
@@ -137,7 +138,7 @@ class LineIndex:
     def _read(self, run: Run) -> DataFrame:
         with self._table_name() as name:
             self.spark.sql(
-                f"CREATE TABLE {name} (line BINARY, documents BIGINT) USING parquet"
+                f"CREATE TABLE {name} ({_ENTRY}) USING parquet"
                 f" CLUSTERED BY (line) SORTED BY (line) INTO {run.buckets} BUCKETS LOCATION {literal(run.path)}"
             )
             return self.spark.table(name)
