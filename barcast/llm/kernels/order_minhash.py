@@ -1,6 +1,10 @@
 """Order MinHash sketches of word sequences, after Marçais, DeBlasio, Pandey and Kingsford."""
 
+from collections.abc import Iterator
+from itertools import batched
+
 import numpy as np
+import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
 # The odd multipliers of SplitMix64.
@@ -41,6 +45,15 @@ class Sketcher:
         return (shingles[np.concatenate(lowest)] * self.places[:, :picks]).sum(axis=1).view(np.int64)
 
 
+def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For a few hundred texts at a time, how many have each occurrence-labelled word and run of two words."""
+    for batch in batches:
+        for texts in batched(batch["text"], 512):
+            each = (hash_words(text.as_py()) for text in texts)
+            tokens = np.concatenate([label_shingles(words, width) for words in each for width in (1, 2)])
+            yield pa.record_batch(list(np.unique(tokens.view(np.int64), return_counts=True)), ["token", "n"])
+
+
 def telltales(words: np.ndarray, common: np.ndarray, frequencies: np.ndarray, similarity: float, crowded: int) -> dict:
     """Rare `tokens` of which every near copy also picks one, and for each the largest such copy, its `reaches`.
 

@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from barcast.functions.literals import struct
 from barcast.llm.components import connect
 from barcast.llm.formulas import DOCUMENT
 from barcast.llm.kernels.alignment import link_blocks
-from barcast.llm.kernels.order_minhash import Sketcher, hash_words, label_shingles, telltales
+from barcast.llm.kernels.order_minhash import Sketcher, count_tokens, hash_words, label_shingles, telltales
 from barcast.llm.rows import look_up, one_per_key
 from barcast.operators.frames import aggregate, derive, project
 from barcast.operators.keyed import attach_per_key
@@ -171,14 +170,8 @@ def _remaining_blocks(crowd: DataFrame, words: int, rule: NearCopyRule) -> DataF
 def _rare_entries(crowd: DataFrame, words: int, rule: NearCopyRule) -> DataFrame:
     """Each text's rarest tokens, with the `reach`: the largest size of a near copy that shares no rarer one."""
     settings = rule.similarity, rule.block_texts
-
-    @F.arrow_udf("array<bigint>")
-    def all_tokens(texts: pa.Array) -> pa.Array:
-        each = (hash_words(text.as_py()) for text in texts)
-        return pa.array([np.r_[label_shingles(own, 1), label_shingles(own, 2)].view("int64") for own in each])
-
-    counted = crowd.select(F.explode(all_tokens("text")).alias("token")).groupBy("token").count()
-    table = counted.where(f"count > {max(1, 2 * words // COMMON_TOKENS)}").toArrow().sort_by("token")
+    totals = aggregate(crowd.select("text").mapInArrow(count_tokens, "token bigint, n bigint"), ["token"], n="sum(n)")
+    table = totals.where(f"n > {max(1, 2 * words // COMMON_TOKENS)}").toArrow().sort_by("token")
     common = crowd.sparkSession.sparkContext.broadcast([column.to_numpy() for column in table.columns])
 
     @F.arrow_udf("tokens array<bigint>, reaches array<bigint>")
