@@ -1,7 +1,8 @@
 """Order MinHash sketches of word sequences, after Marçais, DeBlasio, Pandey and Kingsford."""
 
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import batched
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,8 @@ from xxhash import xxh3_64_intdigest
 
 # The odd multipliers of SplitMix64.
 _GOLDEN, _FIRST, _SECOND = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+# A table of token counts is summed in stretches of this many cells.
+_STRETCH = 2**16
 
 
 def hash_words(text: str | None) -> np.ndarray:
@@ -45,16 +48,30 @@ class Sketcher:
         return (shingles[np.concatenate(lowest)] * self.places[:, :picks]).sum(axis=1).view(np.int64)
 
 
-def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For a few hundred texts at a time, how many have each occurrence-labelled word and run of two words."""
-    for batch in batches:
-        for texts in batched(batch["text"], 512):
-            each = (hash_words(text.as_py()) for text in texts)
-            tokens = np.concatenate([label_shingles(words, width) for words in each for width in (1, 2)])
-            yield pa.record_batch(list(np.unique(tokens.view(np.int64), return_counts=True)), ["token", "n"])
+def count_tokens(batches: Iterator[pa.RecordBatch], cells: int) -> Iterator[pa.RecordBatch]:
+    """Count a task's occurrence-labelled words and runs of two in so many `cells`, by their hash.
+
+    The table comes in equal stretches, each a row with its `first` cell, its nonzero `cells` and their `counts`.
+    """
+    table = np.zeros(cells, np.int32)
+    for text in chain.from_iterable(batch["text"] for batch in batches):
+        words = hash_words(text.as_py())
+        table[np.r_[label_shingles(words, 1), label_shingles(words, 2)].view(np.int64) % cells] += 1
+    for first in range(0, cells, _STRETCH):
+        if len(used := first + np.flatnonzero(table[first : first + _STRETCH]).astype(np.int32)):
+            yield pa.record_batch({"first": [first], "cells": [used], "counts": [table[used]]})
+
+
+def add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the rows of `count_tokens` into each stretch's `first` cell and all its `counts`."""
+    totals = defaultdict(lambda: np.zeros(_STRETCH, np.int64))
+    for first, cells, counts in chain.from_iterable(zip(*batch.columns) for batch in batches):
+        totals[first.as_py()][cells.values.to_numpy() - first.as_py()] += counts.values.to_numpy()
+    for first, counts in totals.items():
+        yield pa.record_batch({"first": [first], "counts": [counts.clip(max=2**31 - 1).astype(np.int32)]})
 
 
-def telltales(words: np.ndarray, common: np.ndarray, frequencies: np.ndarray, similarity: float, crowded: int) -> dict:
+def telltales(words: np.ndarray, frequencies: np.ndarray, similarity: float, crowded: int) -> dict:
     """Rare `tokens` of which every near copy also picks one, and for each the largest such copy, its `reaches`.
 
     An edit spoils at most as many runs of words as a run is long, so two near copies share one of their rarest few,
@@ -62,21 +79,20 @@ def telltales(words: np.ndarray, common: np.ndarray, frequencies: np.ndarray, si
     twice as many. Those seen more than `crowded` times are left out, and a text that needed one adds single words, by
     which it meets the other texts that did.
 
-    `common` is sorted, and tokens that it lacks count as rarest. Any such order will do if all texts use the same.
+    `frequencies` is the summed table of `count_tokens`. Any order of tokens will do if all texts use the same. A cell
+    never counts too few texts, so a token whose cell counts one is in no other text and is left out.
     """
     tokens, reaches = [], []
     for width in (2, 1) if similarity > 0.5 else (1,):
         unspoilt = 1 - width * (1 - similarity)
         runs = label_shingles(words, width).view(np.int64)
-        frequency = np.zeros(len(runs), np.int64)
-        if len(common):
-            found = np.searchsorted(common, runs) % len(common)
-            frequency = np.where(common[found] == runs, frequencies[found], 0)
+        frequency = frequencies[runs % len(frequencies)]
         reach = ((len(words) - np.arange(len(runs))) / unspoilt + 1e-6).astype(np.int64)
         needed = np.lexsort((runs, frequency))[reach >= len(words)]
         picked = needed if width == 1 else needed[frequency[needed] <= crowded]
-        tokens.append(runs[picked])
-        reaches.append(reach[: len(picked)])
+        is_shared = frequency[picked] > 1
+        tokens.append(runs[picked][is_shared])
+        reaches.append(reach[: len(picked)][is_shared])
         # A very short text need not share any run of two with its near copies.
         if len(picked) == len(needed) and unspoilt * len(words) > 1 + 1e-6:
             break

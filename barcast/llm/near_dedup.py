@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +12,14 @@ from barcast.functions.literals import struct
 from barcast.llm.components import connect
 from barcast.llm.formulas import DOCUMENT
 from barcast.llm.kernels.alignment import link_blocks
-from barcast.llm.kernels.order_minhash import Sketcher, count_tokens, hash_words, label_shingles, telltales
+from barcast.llm.kernels.order_minhash import Sketcher, add_counts, count_tokens, hash_words, label_shingles, telltales
 from barcast.llm.rows import look_up, one_per_key
 from barcast.operators.frames import aggregate, derive, project
 from barcast.operators.keyed import attach_per_key
 from barcast.session import checkpoint
 
-# At most this many token frequencies, 16 MB, are sent to the tasks. They steer the search but not its result.
-COMMON_TOKENS = 1_000_000
+# Tokens are counted in a table of at most this many cells, 16 MB. It steers the search but not its result.
+TOKEN_CELLS = 2**22
 # A text remembers this many of its blocks. A pair that met only in others is merely aligned again.
 NAMED_BLOCKS = 48
 _FIRST_DOCUMENT = "min(struct(document.doc_id IS NULL, document)).document"
@@ -170,13 +171,18 @@ def _remaining_blocks(crowd: DataFrame, words: int, rule: NearCopyRule) -> DataF
 def _rare_entries(crowd: DataFrame, words: int, rule: NearCopyRule) -> DataFrame:
     """Each text's rarest tokens, with the `reach`: the largest size of a near copy that shares no rarer one."""
     settings = rule.similarity, rule.block_texts
-    totals = aggregate(crowd.select("text").mapInArrow(count_tokens, "token bigint, n bigint"), ["token"], n="sum(n)")
-    table = totals.where(f"n > {max(1, 2 * words // COMMON_TOKENS)}").toArrow().sort_by("token")
-    common = crowd.sparkSession.sparkContext.broadcast([column.to_numpy() for column in table.columns])
+    cells = min(16 * words, TOKEN_CELLS)
+    count = partial(count_tokens, cells=cells)
+    counted = crowd.select("text").mapInArrow(count, "first bigint, cells array<int>, counts array<int>")
+    stretches = counted.repartition("first").mapInArrow(add_counts, "first bigint, counts array<int>").toArrow()
+    table = np.zeros(cells, np.int32)
+    for first, counts in zip(stretches["first"].to_pylist(), stretches["counts"]):
+        table[first : first + len(counts)] = counts.values.to_numpy()[: cells - first]
+    frequencies = crowd.sparkSession.sparkContext.broadcast(table)
 
     @F.arrow_udf("tokens array<bigint>, reaches array<bigint>")
     def rare_tokens(texts: pa.Array) -> pa.Array:
-        return pa.array([telltales(hash_words(text.as_py()), *common.value, *settings) for text in texts])
+        return pa.array([telltales(hash_words(text.as_py()), frequencies.value, *settings) for text in texts])
 
     picked = crowd.select("node", "label", "size", rare_tokens("text").alias("rare"))
     return project(picked, "node", "label", "size", "inline(arrays_zip(rare.tokens, rare.reaches)) AS (token, reach)")

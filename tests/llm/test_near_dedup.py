@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from barcast.llm import queries
 from barcast.llm.kernels import alignment
 from barcast.llm.kernels.alignment import within_edits
-from barcast.llm.kernels.order_minhash import Sketcher, hash_words, label_shingles, telltales
+from barcast.llm.kernels.order_minhash import Sketcher, add_counts, count_tokens, hash_words, label_shingles, telltales
 from barcast.llm.near_dedup import NearCopyRule, drop_near_copies, find_near_copies
 from tests.llm import plain
 from tests.llm.corpus import ODD_ROWS, column_by_id, extras_survive, numbered, odd_table, prose, table
@@ -55,10 +56,12 @@ def test_scattered_edits_link_although_they_spoil_most_shingles(spark):
 @given(st.integers(0, 10**6), st.integers(1, 40), st.sampled_from([0.5, 0.6, 0.8, 0.9]), st.integers(0, 9))
 def test_near_copies_share_a_telltale_within_reach_whatever_the_frequencies(seed, size, similarity, crowded):
     draw, text = random.Random(seed), prose(seed, size)
-    pair = hash_words(text), hash_words(edited(text, int((1 - similarity) * size), draw))
-    common = np.unique(np.concatenate([label_shingles(own, n) for own in pair for n in (1, 2)]).view("int64"))
-    frequencies = np.array(draw.choices(range(10), k=len(common)))
-    picks = (telltales(own, common, frequencies, similarity, crowded) for own in pair)
+    texts = [text, edited(text, int((1 - similarity) * size), draw)]
+    pair = list(map(hash_words, texts))
+    frequencies = np.array(draw.choices(range(crowded + 1), k=500))
+    for stretch in add_counts(count_tokens([pa.record_batch({"text": texts})], 500)):
+        frequencies += stretch["counts"][0].values.to_numpy()[:500]
+    picks = (telltales(own, frequencies, similarity, crowded) for own in pair)
     assert len(np.intersect1d(*(own["tokens"][own["reaches"] >= max(map(len, pair))] for own in picks)))
 
 
