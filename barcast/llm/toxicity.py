@@ -48,8 +48,10 @@ def fit_toxicity(
     encoded = examples.select("label", located("terms").alias("terms"), F.xxhash64("terms", "label").alias("order"))
     if examples.count() > max_examples:
         encoded = bounded_sample(encoded, max_examples, "order")
-    table = encoded.toArrow().sort_by("order")
-    return fit(terms, evidence, [own.values.to_numpy() for own in table["terms"]], table["label"].to_numpy(), schedule)
+    machine = fit(terms, evidence, *_in_order(encoded.toArrow()), schedule)
+    # Arrow would otherwise keep the sample's memory for the rest of the application.
+    pa.default_memory_pool().release_unused()
+    return machine
 
 
 def score_toxicity(docs: DataFrame, machine: FactorizationMachine) -> DataFrame:
@@ -74,6 +76,12 @@ def drop_toxic(docs: DataFrame, machine: FactorizationMachine) -> DataFrame:
     return unboxed(score_toxicity(boxed(docs, text="text"), machine).where("predicted = 0"))
 
 
+def _in_order(sample: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each example's terms and label, in an order that does not depend on the partitioning. No terms are copied."""
+    order, examples = np.argsort(sample["order"].to_numpy()), [own.values.to_numpy() for own in sample["terms"]]
+    return [examples[n] for n in order], sample["label"].to_numpy()[order]
+
+
 def _vocabulary(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The sorted terms to use, and how far each shifts the log odds by itself."""
     rate = literal(examples.selectExpr("(count_if(label = 1) + 1) / (count(*) + 2)").first()[0])
