@@ -60,6 +60,8 @@ def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts(), segme
         raise ValueError("a segment must hold at least two rows")
     rows = project(
         turns,
+        "conv_id",
+        # Null fields of a struct are equal, so this key also joins the rows without an id.
         conversation="struct(conv_id)",
         turn="bigint(turn)",
         role="coalesce(role, ' ')",
@@ -109,14 +111,15 @@ def repair_report(segments: DataFrame) -> DataFrame:
         gaps=summed("greatest(b.turn - a.turn - 1, 0)"),
         illegal=summed("int(concat(a.initial, b.initial) NOT IN ('su', 'ua', 'au'))"),
     )
-    ordered = counted.drop("marks", "before").repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    # The window has already brought each conversation's segments into one task.
+    ordered = counted.drop("marks", "before").sortWithinPartitions("conv_id", "segment")
     schema = project(ordered, "conv_id", **dict.fromkeys(COUNTS, "0L"), audit="''", repaired_sha256="''").schema
     return ordered.mapInArrow(partial(fold_reports, counts=COUNTS, schema=to_arrow_schema(schema)), schema)
 
 
 def _whole_conversations(rows: DataFrame) -> DataFrame:
-    earlier_copies = Series(("conversation", "role", "text"), ("turn",)).position()
-    marked = derive(rows.repartition("conversation"), is_repeat=f"{earlier_copies} > 0", segment="0L", is_last="true")
+    earlier_copies = Series(("conv_id", "role", "text"), ("turn",)).position()
+    marked = derive(rows.repartition("conv_id"), is_repeat=f"{earlier_copies} > 0", segment="0L", is_last="true")
     return derive(_segments(marked), **_WHOLE)
 
 
@@ -161,7 +164,7 @@ def _segments(marked: DataFrame) -> DataFrame:
     symbol = f"CASE WHEN fault IS NULL THEN initial WHEN fault = 'truncated' THEN upper(initial) ELSE '{MUST_GO}' END"
     gathered = aggregate(
         derive(marked, ending=ending, fault=fault, initial=initial, symbol=symbol),
-        ["conversation", "segment"],
+        ["conv_id", "conversation", "segment"],
         rows="sort_array(collect_list(struct(turn, role, text, is_repeat, fault, symbol)))",
         is_last="max(is_last)",
     )
@@ -180,7 +183,7 @@ def _edited(segments: DataFrame, costs: EditCosts) -> DataFrame:
     turn = {"role": "coalesce(turn.role, get(rows, turn.row).role)", "text": "coalesce(get(rows, turn.row).text, '')"}
     return project(
         segments.select("*", edits("symbols", "first", "last").alias("edits")),
-        *("conversation.conv_id", "segment", "edits.audit", "edits.cost"),
+        *("conv_id", "segment", "edits.audit", "edits.cost"),
         rows="transform(rows, row -> (row.turn AS turn, row.role AS role, row.fault AS fault))",
         repaired=f"transform(edits.turns, turn -> {struct(turn)})",
     )
