@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from barcast.operators.frames import aggregate, project
 from barcast.session import checkpoint
 
-# Key sets up to this size, a few tens of megabytes, are sent to every executor.
+# Key sets within both limits are sent to every executor. Keys come from requests, so a few can be very long.
 BROADCAST_KEY_LIMIT = 500_000
+BROADCAST_TEXT_BYTES = 2**25
 HELD_KEY_LIMIT = 20_000
 
 
@@ -56,7 +57,7 @@ def attach_per_key(
 
 @dataclass(frozen=True)
 class KeySet:
-    """Distinct keys, and a number that their count is known not to exceed.
+    """Distinct keys, and numbers that their count and the bytes of their text are known not to exceed.
 
     Up to `HELD_KEY_LIMIT` keys are also `held` in memory, so that looking at them again takes no Spark job.
     """
@@ -64,6 +65,7 @@ class KeySet:
     keys: DataFrame
     size: int
     held: pa.Table | None = None
+    text_bytes: int = 0
 
     @classmethod
     def of(cls, keys: DataFrame) -> "KeySet":
@@ -78,16 +80,20 @@ class KeySet:
     @classmethod
     def _counted(cls, distinct: DataFrame) -> "KeySet":
         first = distinct.limit(HELD_KEY_LIMIT + 1).toArrow()
-        return cls._holding(first, distinct) if len(first) <= HELD_KEY_LIMIT else cls(distinct, distinct.count())
+        if len(first) <= HELD_KEY_LIMIT and first.nbytes <= BROADCAST_TEXT_BYTES:
+            return cls._holding(first, distinct)
+        texts = [name for name, kind in distinct.dtypes if kind == "string"]
+        size, text_bytes = distinct.agg(F.count("*"), F.sum(F.octet_length(F.concat_ws("", *texts)))).first()
+        return cls(distinct, size, text_bytes=text_bytes)
 
     @classmethod
     def _holding(cls, held: pa.Table, like: DataFrame) -> "KeySet":
-        return cls(like.sparkSession.createDataFrame(held, like.schema), len(held), held)
+        return cls(like.sparkSession.createDataFrame(held, like.schema), len(held), held, held.nbytes)
 
     def only(self, *columns: str) -> "KeySet":
         narrow = project(self.keys, *columns)
         if self.held is None:
-            return KeySet(narrow.distinct(), self.size)
+            return KeySet(narrow.distinct(), self.size, text_bytes=self.text_bytes)
         return self._holding(self.held.group_by(columns, use_threads=False).aggregate([]), narrow)
 
     def values(self, column: str, limit: int | None = None) -> list | None:
@@ -109,9 +115,9 @@ class KeySet:
         """The rows that match one of the keys, after a step `reduce` that treats each key by itself, such as `newest`.
 
         Few keys are broadcast and applied before that step, so that other keys are never shuffled; Catalyst would not
-        move the join there. Many keys are joined after it, when busy keys have been reduced.
+        move the join there. Many or very long keys are joined after it, when busy keys have been reduced.
         """
-        if self.size <= BROADCAST_KEY_LIMIT:
+        if self.size <= BROADCAST_KEY_LIMIT and self.text_bytes <= BROADCAST_TEXT_BYTES:
             return reduce(project(rows.join(F.broadcast(self.keys), self.keys.columns, "left_semi"), *rows.columns))
         reduced = reduce(rows)
         return project(reduced.join(self.keys, self.keys.columns), *reduced.columns)
