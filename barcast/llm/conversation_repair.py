@@ -41,8 +41,9 @@ _WHOLE = {"first": str(EMPTY), "last": str(CLOSED)}
 def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts(), segment_rows: int = 1024) -> DataFrame:
     """Repair the conversations in rows of `conv_id`, `turn`, `role` and `text`.
 
-    Returns one row per `segment`, a stretch of at most `segment_rows` rows of a conversation: its `rows` with their
-    `fault`, the `audit` and `cost` of its edits, and its `repaired` turns. See `repaired_turns` and `repair_report`.
+    Returns one row per `segment`, a stretch of at most `segment_rows` rows of a conversation: whether it `is_whole`,
+    its `rows` with their `fault`, the `audit` and `cost` of its edits, and its `repaired` turns. See `repaired_turns`
+    and `repair_report`.
 
     A row's fault is the first of 'blank' (only white space), 'duplicate' (its role and text came earlier) and
     'truncated' (it does not end in a full stop, '!' or '?'). Blank and duplicate rows are deleted. The audit has a
@@ -90,37 +91,46 @@ def repair_report(segments: DataFrame) -> DataFrame:
     """The result of `repair_conversations` as one row per conversation: `COUNTS`, `audit` and `repaired_sha256`.
 
     `gaps` counts the missing turn numbers between the first and the last, and `illegal` the neighbouring rows whose
-    initials are not su, ua or au. The digest is that of the repaired `role:text` lines. SHA-256 is sequential, so the
-    segments of a conversation stream through one task for it; `repaired_turns` has no such step.
+    initials are not su, ua or au. The digest is that of the repaired `role:text` lines.
+
+    A conversation of one segment is reported where it lies, in the JVM. SHA-256 is sequential, so the segments of a
+    longer one stream through one task for it; `repaired_turns` has no such step.
     """
-    previous = Series(("conv_id",), ("segment",)).lag("element_at(marks, -1)")
+    whole = _counted(segments.where("is_whole"), previous="NULL")
+    reports = project(whole, "conv_id", *COUNTS, "audit", repaired_sha256="sha2(transcript, 256)")
+    parts = _counted(segments.where("NOT is_whole"), Series(("conv_id",), ("segment",)).lag("element_at(marks, -1)"))
+    # The window has already brought each conversation's segments into one task.
+    ordered = parts.sortWithinPartitions("conv_id", "segment")
+    fold = partial(fold_reports, counts=COUNTS, schema=to_arrow_schema(reports.schema))
+    return reports.union(ordered.mapInArrow(fold, reports.schema))
+
+
+def _counted(segments: DataFrame, previous: str) -> DataFrame:
+    """Each segment's `COUNTS`, `audit` and `transcript`, given a formula for the last mark of the one before it."""
     marked = project(
         segments,
         *("conv_id", "segment", "cost", "audit"),
-        **{fault: f"size(filter(rows.fault, fault -> fault = '{fault}'))" for fault in FAULTS},
+        **{fault: f"bigint(size(filter(rows.fault, fault -> fault = '{fault}')))" for fault in FAULTS},
         marks="transform(rows, row -> (row.turn AS turn, left(row.role, 1) AS initial))",
         transcript="binary(array_join(transform(repaired, turn -> concat(turn.role, ':', turn.text)), '\\n'))",
     )
-    paired = derive(marked, before=f"slice(array_prepend(marks, {previous}), 1, size(marks))")
+    paired = derive(marked, before=f"slice(concat(array({previous}), marks), 1, size(marks))")
 
     def summed(step: str) -> str:
         return f"aggregate(zip_with(before, marks, (a, b) -> {step}), 0L, (total, n) -> total + coalesce(n, 0))"
 
-    counted = derive(
+    return derive(
         paired,
         gaps=summed("greatest(b.turn - a.turn - 1, 0)"),
         illegal=summed("int(concat(a.initial, b.initial) NOT IN ('su', 'ua', 'au'))"),
-    )
-    # The window has already brought each conversation's segments into one task.
-    ordered = counted.drop("marks", "before").sortWithinPartitions("conv_id", "segment")
-    schema = project(ordered, "conv_id", **dict.fromkeys(COUNTS, "0L"), audit="''", repaired_sha256="''").schema
-    return ordered.mapInArrow(partial(fold_reports, counts=COUNTS, schema=to_arrow_schema(schema)), schema)
+    ).drop("marks", "before")
 
 
 def _whole_conversations(rows: DataFrame) -> DataFrame:
     earlier_copies = Series(("conv_id", "role", "text"), ("turn",)).position()
     marked = derive(rows.repartition("conv_id"), is_repeat=f"{earlier_copies} > 0", segment="0L", is_last="true")
-    return derive(_segments(marked), **_WHOLE)
+    # As a constant, the flag lets a reader of only whole or only split conversations skip the other branch.
+    return derive(_segments(marked), **_WHOLE, is_whole="true")
 
 
 def _linked_segments(rows: DataFrame, longest: int, costs: EditCosts, size: int) -> DataFrame:
@@ -131,7 +141,8 @@ def _linked_segments(rows: DataFrame, longest: int, costs: EditCosts, size: int)
     segments, layers = checkpoint(_segments(marked)), row_layers(costs)
     contract = _per_row(lambda symbols: contracted([layers[symbol] for symbol in symbols]), _LAYER)
     links = segments.select("conversation", "segment", contract("symbols").alias("layer"))
-    return segments.join(_crossings(links, -(-longest // size), size), ["conversation", "segment"])
+    states = _crossings(links, -(-longest // size), size)
+    return derive(segments.join(states, ["conversation", "segment"]), is_whole="false")
 
 
 def _crossings(links: DataFrame, longest: int, size: int) -> DataFrame:
@@ -183,7 +194,7 @@ def _edited(segments: DataFrame, costs: EditCosts) -> DataFrame:
     turn = {"role": "coalesce(turn.role, get(rows, turn.row).role)", "text": "coalesce(get(rows, turn.row).text, '')"}
     return project(
         segments.select("*", edits("symbols", "first", "last").alias("edits")),
-        *("conv_id", "segment", "edits.audit", "edits.cost"),
+        *("conv_id", "segment", "is_whole", "edits.audit", "edits.cost"),
         rows="transform(rows, row -> (row.turn AS turn, row.role AS role, row.fault AS fault))",
         repaired=f"transform(edits.turns, turn -> {struct(turn)})",
     )

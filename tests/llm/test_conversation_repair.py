@@ -12,6 +12,7 @@ from barcast.llm.kernels.edit_paths import CLOSED, EMPTY, END, EditCosts, cheape
 from barcast.session import checkpoint
 from tests.builders import frame
 from tests.llm import plain
+from tests.llm.corpus import plan_of
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 ROLES = {"s": "system", "u": "user", "a": "assistant", "o": "tool", "x": "user"}
@@ -72,6 +73,21 @@ def test_long_conversations_are_repaired_in_segments_with_the_same_result(spark,
     assert_repaired_as_in_plain_python(frame(spark, SCHEMA, rows).repartition(3), rows, segment_rows, **costs)
 
 
+def test_short_conversations_are_shuffled_once_and_their_texts_stay_in_the_jvm(spark):
+    turns = spark.range(40).selectExpr("id DIV 4 AS conv_id", "id AS turn", "'user' AS role", "id || '.' AS text")
+    plan = plan_of(repair_report(repair_conversations(turns)))
+    assert plan.count("Exchange") == plan.count("ArrowEvalPython") == 1
+    assert "LocalTableScan <empty>" in plan.split("MapInArrow")[1].splitlines()[1]
+
+
+def test_short_and_long_conversations_together_are_each_repaired_once(spark):
+    own = {key: [(n, "user", f"{n % 5}.") for n in range(length)] for key, length in enumerate((3, 4, 5, 9))}
+    turns = frame(spark, SCHEMA, [(key, *row) for key, rows in own.items() for row in rows])
+    report = repair_report(repair_conversations(turns, segment_rows=4))
+    assert plan_of(report).count("ArrowEvalPython [edits(") == 2
+    assert sorted(map(tuple, report.collect())) == [(key, *plain.repair(rows)[0]) for key, rows in own.items()]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [
         (None, None, None, None),
