@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions.numeric import all_finite
@@ -108,6 +108,22 @@ def decode_vectors(coded: DataFrame, codebooks: Codebooks) -> DataFrame:
     return unboxed(boxed(coded).select("row", decode("row.code").alias("decoded")), embedding="decoded")
 
 
+def write_codebooks(spark: SparkSession, codebooks: Codebooks, path: str) -> None:
+    """Store codebooks in a new folder, so that a later job can decode their codes or encode more vectors alike."""
+    books = codebooks.entries
+    row = {"scale": codebooks.scale, "shape": books.shape, "entries": books.ravel(), "sha256": codebooks.sha256}
+    spark.createDataFrame(pa.Table.from_pylist([row])).write.parquet(path)
+
+
+def read_codebooks(spark: SparkSession, path: str) -> Codebooks:
+    """The codebooks that `write_codebooks` stored. Entries that do not match their digest are an error."""
+    (row,) = spark.read.parquet(path).take(2)
+    codebooks = Codebooks(np.array(row.entries, np.int64).reshape(row.shape), row.scale)
+    if codebooks.sha256 != row.sha256:
+        raise ValueError(f"the codebooks in {path} do not match their digest")
+    return codebooks
+
+
 def _on_grid(dimension: int, scale: int) -> str:
     limit = math.isqrt(2**63 - 1) // (2 * max(dimension, 1)) - 1
     too_large = f"raise_error(concat('the component ', x, ' is too large for 64-bit distances at scale {scale}'))"

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from barcast.llm import queries
 from barcast.llm.kernels.equal_average import CodebookSearch
-from barcast.llm.vector_codes import decode_vectors, encode_vectors, fit_codebooks
+from barcast.llm.vector_codes import decode_vectors, encode_vectors, fit_codebooks, read_codebooks, write_codebooks
 from tests.builders import frame
 from tests.compare import assert_same_rows
 from tests.llm import plain
@@ -81,3 +81,18 @@ def test_the_query_matches_its_statement(spark, sample_folder):
     connection.execute(f"CREATE VIEW embeddings AS SELECT * FROM '{sample_folder}/embeddings.parquet'")
     expected = connection.sql(queries.VECTOR_CODES_SQL).to_arrow_table()
     assert_same_rows(queries.vector_codes(spark, sample_folder), expected)
+
+
+@pytest.mark.parametrize("n_vectors", [0, 9])
+def test_stored_codebooks_come_back_unchanged_or_not_at_all(spark, tmp_path, n_vectors):
+    vectors = frame(spark, SCHEMA, [(n, [n / 7, -n / 3, 0.5, n % 2], 0) for n in range(n_vectors)])
+    fitted, path = fit_codebooks(vectors, parts=2, entries=3, rounds=1, scale=64), str(tmp_path / "books")
+    write_codebooks(spark, fitted, path)
+    stored = read_codebooks(spark, path)
+    np.testing.assert_array_equal(stored.entries, fitted.entries, strict=True)
+    assert stored.scale == 64
+
+    # Deliberately corrupted for the test.
+    spark.read.parquet(path).replace(fitted.sha256, "0" * 64).write.parquet(str(tmp_path / "spoilt"))
+    with pytest.raises(ValueError, match="digest"):
+        read_codebooks(spark, str(tmp_path / "spoilt"))
