@@ -1,6 +1,6 @@
 """Texts as token ids."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -14,8 +14,10 @@ from barcast.llm.kernels.tokens import ID_TYPE, IdEncoder, per_worker
 _BATCH_BYTES = 2**22
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int, by_word: bool = False) -> DataFrame:
-    """Each row's `doc_id` and, as `encoded`, its token ids and then `end_id` as little-endian unsigned 32-bit numbers.
+def encode_documents(
+    docs: DataFrame, tokenizer_file: str, end_id: int, by_word: bool = False, kept: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """The `kept` columns and `encoded`: the token ids and then `end_id` as little-endian unsigned 32-bit numbers.
 
     `tokenizer_file` is a JSON file of the tokenizers library; set `by_word` if it drops white space and so encodes
     each word by itself, which is then several times faster. A null or empty text is the one token `end_id`.
@@ -33,4 +35,4 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int, by_word:
             for start in range(0, len(texts), step):
                 yield pc.binary_join_element_wise(encoder.encode(texts.slice(start, step)), end, b"")
 
-    return docs.select("doc_id", token_ids("text").alias("encoded"))
+    return docs.select(*kept, token_ids("text").alias("encoded"))

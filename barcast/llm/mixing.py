@@ -61,6 +61,15 @@ class Mix:
         texts = project(self._with_rows(taken), "row", passage=f"explode(if({whole}, array(row.text), {stretches}))")
         return unboxed(texts, text="passage")
 
+    def draws(self) -> DataFrame:
+        """The order of the mix without its text: the words `[start, end)` of a `doc_id` in each `slot` of a `shard`.
+
+        `offset` is their place in the slot's block, and `epoch` the pass over their `source` that took them.
+        """
+        earlier = "sum(end - start) OVER (PARTITION BY shard, slot ORDER BY position) - (end - start)"
+        placed = project(self.spans, "*", "document.doc_id", "document.source", offset=earlier)
+        return placed.select("shard", "slot", "offset", "source", "epoch", "doc_id", "start", "end")
+
     def _with_rows(self, wanted: DataFrame) -> DataFrame:
         return boxed(self.docs, document=_DOCUMENT).dropDuplicates(["document"]).join(wanted, "document")
 
@@ -89,7 +98,7 @@ def mix_sources(
     never taken; long ones span many blocks. Every row counts, also a repeated one or one without an id; rows that
     agree in id, source and text come back with the other columns of one of them. Ties in the order of a source's
     documents are settled by a hash. Other columns, whatever their names, reach only `passages`. No rows give an empty
-    mix, with no usage, blocks or passages.
+    mix, with no usage, blocks, draws or passages.
     """
     words = f"bigint(regexp_count({TEXT}, {literal(WORD)}))"
     sized = checkpoint(project(docs, document=_DOCUMENT, origin="struct(source)", size=words))

@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,15 @@ from barcast.session import checkpoint
 _PLACE = ("sequence_id", "offset")
 
 
-def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, by_word: bool = False) -> DataFrame:
-    """Each row's token ids and then `end_id`, in pieces: `doc_id`, `piece`, `start`, `length` and `ids`.
+def cut_pieces(
+    docs: DataFrame,
+    tokenizer_file: str,
+    capacity: int,
+    end_id: int,
+    by_word: bool = False,
+    kept: Sequence[str] = ("doc_id",),
+) -> DataFrame:
+    """Each row's token ids and then `end_id`, in pieces: the `kept` columns, `piece`, `start`, `length` and `ids`.
 
     Only a document longer than `capacity` is cut, into full pieces and a rest. See `encode_documents` for the
     tokenizer and the form of `ids`.
@@ -37,7 +45,9 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int,
         "ids": f"substring(encoded, piece * {width} + 1, {width})",
     }
     pieces = f"transform(sequence(0L, {tokens} - 1, {capacity}), (start, piece) -> {struct(piece)})"
-    return project(encode_documents(docs, tokenizer_file, end_id, by_word), "doc_id", f"inline({pieces})")
+    if clashing := {name.lower() for name in kept} & {*piece, "encoded"}:
+        raise ValueError(f"columns named {', '.join(sorted(clashing))} cannot be kept")
+    return project(encode_documents(docs, tokenizer_file, end_id, by_word, kept), *kept, f"inline({pieces})")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, pool_size: int = 4096, steps_per_piece: int = 20) -> DataFrame:

@@ -1,6 +1,7 @@
 """Each operator with its production settings over the tables of an input folder."""
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -100,10 +101,10 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> FactorizationMachine:
     return fit_toxicity(read_documents(spark, data_dir), labels.where(f"NOT {HELD_OUT}"))
 
 
-def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Documents as pieces of token ids that each fit a sequence."""
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None, kept: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Documents as pieces of token ids that each fit a sequence, beside their `kept` columns."""
     tokenizer = _vocabulary("word_bpe_49k.json", tokenizer_dir)
-    return cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
+    return cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True, kept=kept)
 
 
 def best_fit_shards(spark: SparkSession, data_dir: str) -> DataFrame:

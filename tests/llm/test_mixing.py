@@ -44,6 +44,15 @@ def test_usage_blocks_and_passages_describe_the_same_mix(spark, as_if_large):
     assert sorted(25 * block.shard + block.slot for block in blocks) == list(range(len(blocks)))
     assert max(Counter(block.source for block in blocks if len(block.words) != 4).values()) <= 4
 
+    drawn, seen = {(block.shard, block.slot): [] for block in blocks}, Counter()
+    for draw in sorted(mix.draws().collect(), key=lambda draw: draw.offset):
+        taken, block = ROWS[draw.doc_id][1].split()[draw.start : draw.end], drawn[draw.shard, draw.slot]
+        assert (draw.offset, draw.source) == (len(block), ROWS[draw.doc_id][3])
+        block.extend(taken)
+        seen.update((word, draw.epoch) for word in taken)
+    assert list(drawn.values()) == [block.words for block in blocks]
+    assert seen == Counter((word, epoch) for word, count in words.items() for epoch in range(count))
+
     per_shard = Counter(block.shard for block in blocks if block.source == "web")
     odds = per_shard.total() / len(blocks)
     assert 0.5 < variance(per_shard[shard] for shard in range(len(blocks) // 25)) / (25 * odds * (1 - odds)) < 2

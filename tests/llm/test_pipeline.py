@@ -37,6 +37,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
     assert Counter(row.doc_id for row in results["packing"] if row.piece == 0) == ids["mixing"]
 
+    def repeats(passages: list[tuple]) -> Counter:
+        return Counter((key, source, count) for (key, source, _), count in Counter(passages).items())
+
+    packed = [(row.doc_id, row.source, row.passage) for row in results["packing"] if row.piece == 0]
+    assert repeats(packed) == repeats([(row.doc_id, row.source, row.text) for row in results["mixing"]])
+
 
 def test_an_empty_corpus_gives_empty_stages(spark, tmp_path):
     assert not any(run_over(spark, tmp_path, table(spark, []), []).values())
