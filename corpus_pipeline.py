@@ -55,10 +55,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token `ids` of every row, repeats included, in pieces with their `sequence_id` and `offset`.
 
+    Each piece keeps its row's `doc_id` and `source`, which may be null, and no other input column. `passage`, a hash
+    of the row's text, tells apart the stretches that the mix cut from one document.
+
     A null or empty text is one end token, and a long one is cut into full sequences and a rest. Ties between pieces
-    are settled by a hash. Of the input's columns only `doc_id` is kept, which may be null. No rows give no rows.
+    are settled by a hash. No rows give no rows.
     """
-    return pack_pieces(token_pieces(docs), SEQUENCE_TOKENS)
+    named = docs.select("doc_id", "source", "text", F.xxhash64("text").alias("passage"))
+    return pack_pieces(token_pieces(named, kept=("doc_id", "source", "passage")), SEQUENCE_TOKENS)
 
 
 STAGES = [
