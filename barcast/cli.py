@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame
 
 from barcast.defaults import BASE_SEED, BUCKETS, HISTORY_END, HISTORY_START, LOOKBACK_DAYS
 from barcast.functions.literals import literal
+from barcast.operators.bars import bar_provenance
 from barcast.operators.frames import project
 from barcast.operators.settings import FULL_SIZE
 from barcast.operators.splits import Relevance
 from barcast.plans import forecasting, history, ingest, research, snapshots, training
 from barcast.session import build_session
+from barcast.sources.bar_files import trace_deliveries
 from barcast.sources.inputs import Inputs, read_settings_files
 from barcast.sources.warehouse import Warehouse
 from barcast.streaming.feeds import read_feed
@@ -40,6 +42,7 @@ _OPTIONS = {
     "min_price": (float, "leave out history rows below this price"),
     "min_date": (date.fromisoformat, "leave out history rows before this day"),
     "every": (str, "keep running and look for new files at this interval, such as '1 minute'"),
+    "skip_unsound": (bool, "set bar files without a required column aside instead of failing"),
 }
 
 
@@ -89,9 +92,14 @@ class Jobs:
         snapshots.backfill_snapshots(self.warehouse, self._deliveries(), self._lists(), calls, lookback_days)
         return self.warehouse.calls.read()
 
-    def follow_bars(self, day: str | None = None) -> DataFrame:
+    def trace_bars(self) -> DataFrame:
+        """Report which files each ticker's current bars come from, and which columns those files lack."""
+        return bar_provenance(trace_deliveries(self.inputs.spark, self.inputs.path("daily_bars")))
+
+    def follow_bars(self, day: str | None = None, skip_unsound: bool = False) -> DataFrame:
         """Rebuild the history from the folder of bar files, and bring a day's snapshots up to date with new files."""
-        return follow_bar_files(self.warehouse, self.inputs.path("daily_bars"), self._lists(), day)
+        folder = self.inputs.path("daily_bars")
+        return follow_bar_files(self.warehouse, folder, self._lists(), day, skip_unsound=skip_unsound)
 
     def train(self, seed: int = BASE_SEED) -> DataFrame:
         """Serve the training requests from the stored history."""
@@ -188,7 +196,8 @@ def build_parser() -> argparse.ArgumentParser:
             kind, text = _OPTIONS[parameter.name]
             required = parameter.default is parameter.empty
             flag = f"--{parameter.name.replace('_', '-')}"
-            command.add_argument(flag, type=kind, default=parameter.default, required=required, help=text)
+            reading = {"action": "store_true"} if kind is bool else {"type": kind}
+            command.add_argument(flag, **reading, default=parameter.default, required=required, help=text)
     return parser
 
 

@@ -9,12 +9,14 @@ from barcast.functions.dates import in_periods
 from barcast.functions.numeric import finite, is_finite
 from barcast.operators.frames import aggregate, conform, derive, project, require_columns
 from barcast.operators.keyed import newest
+from barcast.operators.series import Series
 from barcast.schemas import (
     BAR_FIELDS,
     BAR_KEY,
     BAR_VALUES,
     DELIVERY,
     DELIVERY_ORDER,
+    FILE_ORIGIN,
     OPTIONAL_COLUMNS,
     REQUIRED_FIELDS,
     UNSUPPLIED,
@@ -110,5 +112,35 @@ def column_coverage(bars: DataFrame) -> DataFrame:
     )
 
 
+def bar_provenance(traced: DataFrame) -> DataFrame:
+    """Per file and ticker: its rows and days, the columns it lacks, and how much of the current series it supplies.
+
+    `traced` are deliveries with their `file_path` and `missing_columns`. Of a file's `n_days`, `n_current` are
+    current bars, `n_withdrawn` are withdrawn by it and the rest are replaced by other files. An unsound file supplies
+    nothing. A delivery that several files repeat is credited to the last path, so every current bar counts once.
+    """
+    source = [*FILE_ORIGIN, "ticker"]
+    days = aggregate(
+        traced,
+        [*source, "bar_date"],
+        n_rows="count(*)",
+        latest=f"max(struct({', '.join(DELIVERY_ORDER)}, {finite('adj_close')} IS NOT NULL AS is_bar))",
+        **{UNSUPPLIED: f"bit_or({UNSUPPLIED})"},
+    )
+    rivals = Series(BAR_KEY, ("missing_columns NULLS FIRST", "latest DESC", "file_path DESC"))
+    lacking = ", ".join(f"IF(any({lacks([UNSUPPLIED], name)}), '{name}', NULL)" for name in OPTIONAL_COLUMNS)
+    return aggregate(
+        derive(days, is_newest=f"missing_columns IS NULL AND {rivals.position()} = 0"),
+        source,
+        unsupplied_columns=f"nullif(concat_ws(', ', {lacking}), '')",
+        n_rows="sum(n_rows)",
+        n_days="count(bar_date)",
+        n_current="count_if(is_newest AND latest.is_bar)",
+        n_withdrawn="count_if(is_newest AND NOT latest.is_bar)",
+        first_date="min(bar_date)",
+        last_date="max(bar_date)",
+    )
+
+
 def _bit(column: str) -> int:
     return 1 << OPTIONAL_COLUMNS.index(column)

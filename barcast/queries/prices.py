@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.operators import bars, downloads, trades, universe
-from barcast.operators.frames import project
+from barcast.operators.frames import derive, project
 from barcast.plans.ingest import load_deliveries, load_downloads
 from barcast.queries.market import REPORT_DAY, Market
 from barcast.schemas import UNSUPPLIED
+from barcast.sources.bar_files import trace_deliveries
 
 
 def price_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +28,12 @@ def column_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.column_coverage(Market(spark, data_dir).bars())
 
 
+def bar_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which bar files each ticker's current series comes from, and what they lack. Paths start inside the folder."""
+    report = bars.bar_provenance(trace_deliveries(spark, Market(spark, data_dir).path("daily_bars")))
+    return derive(report, file_path="regexp_extract(file_path, '/(daily_bars[.]parquet(/.*)?)$')")
+
+
 def ticker_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The configured tickers with their provider symbols."""
     ticker_lists = Market(spark, data_dir).read("ticker_lists")

@@ -20,6 +20,8 @@ OPTIONAL_COLUMNS = (*RANGE_COLUMNS, "dividends", "stock_splits")
 # Bars that were read or stored have all columns. In this one, bit n is set if the bar's source lacked optional
 # column n, which is not the same as a null.
 UNSUPPLIED = "unsupplied"
+# The file that a delivery was read from, and the required columns that this file lacks.
+FILE_ORIGIN: Schema = {"file_path": "string", "missing_columns": "string"}
 
 # The indicators of the feature tables, in column order.
 INDICATORS = (

@@ -4,6 +4,9 @@ Every row gets all declared columns and a note of those that its own file lacks,
 Parquet and ORC readers fill a column that a file lacks with that column's default instead of null. Declaring a value
 that no bar has as the default tells the two apart inside the scan, with no pass over the files' schemas and equally
 for files that a stream finds later.
+
+A file that lacks a required column is unsound. It is an error unless the caller chooses to skip such files, which
+`unsound_files` then lists.
 """
 
 from collections.abc import Collection
@@ -17,9 +20,10 @@ from pyspark.sql.types import StructField, StructType
 from barcast.functions.literals import literal
 from barcast.operators.bars import REQUIRED_COLUMNS, mark_unsupplied, unsupplied_if
 from barcast.operators.frames import aggregate, conform, derive, project
-from barcast.schemas import DELIVERY, OPTIONAL_COLUMNS, TABLES, UNSUPPLIED, ddl
+from barcast.schemas import DELIVERY, FILE_ORIGIN, OPTIONAL_COLUMNS, TABLES, UNSUPPLIED, ddl
 
 _DECLARED = TABLES["daily_bars"]
+_TEXT_FORMATS = ("csv", "json")
 
 # By type, what a column reads as in a file that lacks it. These lie far outside any real value's range.
 _ABSENT = {
@@ -31,14 +35,19 @@ _ABSENT = {
 }
 
 
-def read_deliveries(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+def read_deliveries(
+    spark: SparkSession, path: str, file_format: str = "parquet", *, skip_unsound: bool = False
+) -> DataFrame:
     """Bar deliveries from Parquet, ORC, JSON-lines or CSV files with any mix of the optional columns.
 
-    A file that lacks required columns is an error that names them and the file. A JSON file has the columns that
-    any of its lines has.
+    A file that lacks required columns is an error that names them and the file, or is left out whole with
+    `skip_unsound`. A JSON file has the columns that any of its lines has.
     """
-    if file_format in ("csv", "json"):
-        return _read_by_layout(spark, path, file_format)
+    if file_format in _TEXT_FORMATS:
+        traced = _read_by_layout(spark, path, file_format, allow_unsound=skip_unsound)
+        return traced.where("missing_columns IS NULL").select(*DELIVERY)
+    if skip_unsound:
+        return _noted(spark.read.load(path, file_format, _telling_schema(spark, file_format)).where(_is_sound()))
     # The stand-ins are outside the range of real values, so this skips the row groups whose statistics say so.
     probed = spark.read.load(path, file_format, _telling_schema(spark, file_format, REQUIRED_COLUMNS))
     unsound = project(probed.where(_lacks_any(REQUIRED_COLUMNS)), complaint=_complaint())
@@ -47,13 +56,40 @@ def read_deliveries(spark: SparkSession, path: str, file_format: str = "parquet"
     return _noted(spark.read.load(path, file_format, _telling_schema(spark, file_format, OPTIONAL_COLUMNS)))
 
 
-def stream_deliveries(spark: SparkSession, reader: DataStreamReader, folder: str) -> DataFrame:
-    """The same from the Parquet files that land in a folder. The stream fails when it reaches an unsound file."""
-    scan = reader.schema(_telling_schema(spark, "parquet", _DECLARED)).parquet(folder)
-    return _noted(scan.where(f"assert_true(({_lacks_any(REQUIRED_COLUMNS)}) IS NOT TRUE, {_complaint()}) IS NULL"))
+def stream_deliveries(
+    spark: SparkSession,
+    reader: DataStreamReader,
+    folder: str,
+    file_format: str = "parquet",
+    *,
+    skip_unsound: bool = False,
+) -> DataFrame:
+    """The same from the Parquet or ORC files that land in a folder.
+
+    The stream fails when it reaches an unsound file. Restarted with `skip_unsound`, it goes on from that portion.
+    """
+    if file_format in _TEXT_FORMATS:
+        raise ValueError(f"a feed of bars cannot be {file_format}: such files declare no columns that a scan can test")
+    scan = reader.load(folder, file_format, _telling_schema(spark, file_format))
+    return _noted(scan.where(_is_sound() if skip_unsound else f"assert_true({_is_sound()}, {_complaint()}) IS NULL"))
+
+
+def trace_deliveries(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """The rows of all files, sound or not, with their `file_path` and its `missing_columns`, null if it is sound."""
+    if file_format in _TEXT_FORMATS:
+        return _read_by_layout(spark, path, file_format, allow_unsound=True)
+    scan = spark.read.load(path, file_format, _telling_schema(spark, file_format))
+    traced = _noted(derive(scan, file_path="_metadata.file_path", missing_columns=_missing()), *FILE_ORIGIN)
+    return derive(traced, **_without_stand_ins(REQUIRED_COLUMNS))
+
 
+def unsound_files(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """What `skip_unsound` leaves out: each such `file_path` with its `missing_columns` and `n_rows`."""
+    unsound = trace_deliveries(spark, path, file_format).where("missing_columns IS NOT NULL")
+    return aggregate(unsound, FILE_ORIGIN, n_rows="count(*)")
 
-def _telling_schema(spark: SparkSession, file_format: str, columns: Collection[str]) -> StructType:
+
+def _telling_schema(spark: SparkSession, file_format: str, columns: Collection[str] = tuple(_DECLARED)) -> StructType:
     """The declared schema, in which the given columns read as a stand-in where a file lacks them."""
     setting = f"spark.sql.{file_format}.enableVectorizedReader"
     if spark.conf.get(setting).lower() != "true":
@@ -67,30 +103,44 @@ def _lacks_any(columns: Collection[str]) -> str:
     return " OR ".join(f"{name} = {_ABSENT[_DECLARED[name]]}" for name in columns)
 
 
-def _complaint() -> str:
+def _is_sound() -> str:
+    return f"({_lacks_any(REQUIRED_COLUMNS)}) IS NOT TRUE"
+
+
+def _missing() -> str:
     names = ", ".join(f"IF({_lacks_any([name])}, '{name}', NULL)" for name in REQUIRED_COLUMNS)
-    return f"concat('missing required columns: ', concat_ws(', ', {names}), ' in ', _metadata.file_path)"
+    return f"IF({_lacks_any(REQUIRED_COLUMNS)}, concat_ws(', ', {names}), NULL)"
+
+
+def _complaint() -> str:
+    return f"concat('missing required columns: ', {_missing()}, ' in ', _metadata.file_path)"
+
+
+def _without_stand_ins(columns: Collection[str]) -> dict[str, str]:
+    return {name: f"IF({_lacks_any([name])}, NULL, {name})" for name in columns}
 
 
-def _noted(scan: DataFrame) -> DataFrame:
-    values = {name: f"IF({_lacks_any([name])}, NULL, {name})" for name in OPTIONAL_COLUMNS}
+def _noted(scan: DataFrame, *kept: str) -> DataFrame:
     note = unsupplied_if({name: _lacks_any([name]) for name in OPTIONAL_COLUMNS})
     # Deliveries that were read and written again have all columns, and bring their note along.
-    return derive(scan, **values, **{UNSUPPLIED: f"{note} | coalesce({UNSUPPLIED}, 0)"}).select(*DELIVERY)
+    notes = {UNSUPPLIED: f"{note} | coalesce({UNSUPPLIED}, 0)"}
+    return derive(scan, **_without_stand_ins(OPTIONAL_COLUMNS), **notes).select(*DELIVERY, *kept)
 
 
-def _read_by_layout(spark: SparkSession, path: str, file_format: str) -> DataFrame:
+def _read_by_layout(spark: SparkSession, path: str, file_format: str, allow_unsound: bool) -> DataFrame:
     """One scan for each distinct list of columns. What is collected is no more than Spark's own list of the files."""
     layouts = aggregate(_text_columns(spark, path, file_format), ["names"], files="sort_array(collect_list(file_path))")
     scans = [spark.range(0)]
     for names, files in layouts.collect():
-        if missing := [name for name in REQUIRED_COLUMNS if name not in names]:
-            raise ValueError(f"missing required columns: {', '.join(missing)} in {files[0]}")
+        missing = ", ".join(name for name in REQUIRED_COLUMNS if name not in names)
+        if missing and not allow_unsound:
+            raise ValueError(f"missing required columns: {missing} in {files[0]}")
         # CSV columns are matched by position, so unknown ones have to be declared too.
         columns = [f"{name} {_DECLARED[name]}" if name in _DECLARED else f"_{n} string" for n, name in enumerate(names)]
-        scan = spark.read.load(list(map(unquote, files)), file_format, ", ".join(columns), header=True)
-        scans.append(mark_unsupplied(scan))
-    return reduce(DataFrame.union, (conform(scan, DELIVERY) for scan in scans))
+        scan = spark.read.load(list(map(unquote, files)), file_format, ", ".join(columns) or "_0 string", header=True)
+        origin = {"file_path": "_metadata.file_path", "missing_columns": f"nullif({literal(missing)}, '')"}
+        scans.append(mark_unsupplied(derive(scan, **origin)))
+    return reduce(DataFrame.union, (conform(scan, DELIVERY | FILE_ORIGIN) for scan in scans))
 
 
 def _text_columns(spark: SparkSession, path: str, file_format: str) -> DataFrame:

@@ -21,6 +21,7 @@ from barcast.schemas import (
     BAR_KEY,
     DELIVERY,
     DELIVERY_ORDER,
+    FILE_ORIGIN,
     FORECAST_KEY,
     INDICATOR_VALUES,
     LINE_ORDER,
@@ -64,6 +65,7 @@ PROVIDER_OUTCOME = INGEST_OUTCOME | {"download_id": "bigint"} | _columns("string
 CALL = TABLES["snapshot_calls"] | {"as_of": "date", "status": "string", "lookback_days": "int"}
 DOWNLOADED_BAR = BAR | {"download_id": "bigint", "fetched_at": "timestamp", "line_no": "int"}
 REJECTED_DOWNLOAD = TABLES["bar_downloads"] | {"status": "string", "missing_fields": "string", "n_bad_lines": "bigint"}
+REJECTED_BAR_FILE = FILE_ORIGIN | {"n_rows": "bigint"}
 INTRADAY_BAR = (
     {"ticker": "string", "bar_start": "timestamp"}
     | _columns("double", "open_price", "high_price", "low_price", "close_price")
@@ -201,6 +203,7 @@ class Warehouse:
         # A withdrawn bar stays in `deliveries`, or a replayed older delivery would bring it back.
         self.deliveries = rows("deliveries", DELIVERY, BAR_KEY, DELIVERY_ORDER, **by_month)
         self.delivery_log = rows("delivery_log", DELIVERY, [*BAR_KEY, "delivery_id"], ["fetched_at"], **by_month)
+        self.rejected_bar_files = rows("rejected_bar_files", REJECTED_BAR_FILE, ["file_path"])
         self.downloaded_bars = rows("downloaded_bars", DOWNLOADED_BAR, BAR_KEY, LINE_ORDER)
         self.rejected_downloads = rows("rejected_downloads", REJECTED_DOWNLOAD, ["download_id"])
         self.intraday_bars = rows("intraday_bars", RUNNING_BAR, ["second", "ticker", "bar_start"])
