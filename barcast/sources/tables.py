@@ -130,7 +130,7 @@ class UpsertTable(_BatchedTable):
         listed = {name: wanted.values(name, MAX_LISTED_VALUES) for name in sorted_by if name in wanted.keys.columns}
         folders, conditions = [], [_covering(wanted, name, values) for name, values in listed.items()]
         if values := listed.get(self.bucket_by):
-            folders.append(F.exists(F.lit(values), lambda key: F.pmod(F.xxhash64(key), "buckets") == F.col("bucket")))
+            folders.append(_in_buckets_of(values))
         if self.dated_by:
             folders.append(F.expr(" OR ".join(_overlaps(*period) for period in periods) or "false"))
             conditions.append(F.expr(in_periods(self.dated_by, periods)))
@@ -220,6 +220,13 @@ def _covering(wanted: KeySet, column: str, listed: list | None) -> Column:
     return F.col(column).between(*wanted.bounds(column)) if listed is None else F.col(column).isin(listed)
 
 
+def _in_buckets_of(keys: list) -> Column:
+    # No lambda such as `exists` here: Spark prunes folders in several threads at once, which would share its variable
+    # and so skip keys.
+    buckets = F.col("buckets")
+    return F.col("bucket").isin([F.pmod(F.xxhash64(F.lit(key)), buckets) for key in keys])
+
+
 def _overlaps(start: date | None, end: date | None) -> str:
     bounds = [f"{side} {literal(day)}" for side, day in (("last_day >=", start), ("first_day <", end)) if day]
     return " AND ".join(bounds) or "true"
