@@ -94,7 +94,7 @@ def mix_targets(sizes: dict, weights: dict, share: float = 1.0) -> dict:
 
 def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
     spans = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, least) in enumerate(SECRET_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
