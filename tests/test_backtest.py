@@ -1,8 +1,10 @@
 from pytest import approx
 
-from barcast.operators.backtest import backtest_service
+from barcast.operators.backtest import backtest_service, known_slices
+from barcast.operators.features import prediction_features
+from barcast.operators.series import Series
 from tests import brute_force
-from tests.builders import artifact, at, day, delivery, frame, rows_of, series, version_write
+from tests.builders import artifact, at, day, delivery, frame, random_walk, rows_of, series, version_write
 
 
 def test_each_session_sees_only_the_bars_and_versions_known_by_then(spark):
@@ -27,3 +29,23 @@ def test_each_session_sees_only_the_bars_and_versions_known_by_then(spark):
         (day(7), "v1", 2, "ok", day(8), price(14, 16), day(20), 30),
         (day(20), "v1", 0, "no_snapshot", day(21), None, None, None),
     ]
+
+
+def test_bars_are_not_shuffled_once_they_are_repeated_for_their_sessions(spark, capsys):
+    slots = frame(spark, "ticker string, as_of date", [("A", day(n)) for n in (3, 4, 9)])
+    slices = known_slices(frame(spark, "daily_bars", series("A", random_walk(8))), slots, 3)
+    prediction_features(slices, Series(("ticker", "as_of"), ("bar_date",), max_rows=3)).explain()
+    assert "Exchange" not in capsys.readouterr().out.partition("Generate")[0]
+    assert slices.count() == 8
+
+
+def test_the_last_rows_alone_get_the_values_they_have_in_the_whole_series(spark):
+    prices = random_walk(80)
+    bars = series("PLAIN", prices) + series("SHORT", prices[:22]) + series("TINY", prices[:3])
+    bars += series("ZERO", [*prices[:70], 0.0, *prices[71:]])
+    bars += [delivery("GAPS", n, price, volume=None if n in (40, 55, 70) else n) for n, price in enumerate(prices)]
+    table, expected = frame(spark, "daily_bars", bars).selectExpr("*", "5 AS wanted"), {}
+    for row in rows_of(prediction_features(table), "ticker", "bar_date"):
+        expected.setdefault(row["ticker"], []).append(row)
+    found = rows_of(prediction_features(table, last_rows="wanted"), "ticker", "bar_date")
+    assert found == [row | {"series_rows": len(rows)} for rows in expected.values() for row in rows[-5:]]
