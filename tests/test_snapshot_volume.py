@@ -22,3 +22,10 @@ def test_bars_are_shuffled_before_they_are_repeated_for_their_days(spark, capsys
     assert repetition and "Exchange" not in above
     found = [(row["as_of"], row["ticker"], row["bar_date"]) for row in rows_of(snapshots, "as_of", "bar_date")]
     assert found == [(day(n), "A", day(n - back)) for n in ((4, 6) if by_day else (4, 5, 6)) for back in (3, 2, 1)]
+
+
+def test_stored_snapshots_are_compressed_with_zstandard(spark, warehouse):
+    bars = frame(spark, "daily_bars", series("A", wave(8)))
+    store_snapshots(warehouse, bars, CALENDAR, frame(spark, "ticker string", [("A",)]))
+    files = (pq.read_metadata(path) for path in Path(warehouse.root).rglob("*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
