@@ -12,6 +12,8 @@ from xxhash import xxh3_64_intdigest
 _GOLDEN, _FIRST, _SECOND = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 # A table of token counts is summed in stretches of this many cells.
 _STRETCH = 2**16
+# In place of a class's label: the owner of a cell that no class has claimed, and of one that several have.
+_FREE, _CONTESTED = -1, -2
 
 
 def hash_words(text: str | None) -> np.ndarray:
@@ -99,6 +101,29 @@ def telltales(words: np.ndarray, frequencies: np.ndarray, similarity: float, cro
     return {"tokens": np.concatenate(tokens), "reaches": np.concatenate(reaches)}
 
 
+def claim_cells(batches: Iterator[pa.RecordBatch], cells: int) -> Iterator[pa.RecordBatch]:
+    """Let each row's `label` claim the cells of its `tokens`. The claimed `cells` and `owners` come in stretches."""
+    table = np.full(cells, _FREE)
+    for label, tokens in chain.from_iterable(zip(batch["label"].to_pylist(), batch["tokens"]) for batch in batches):
+        _claim(table, tokens.values.to_numpy() % cells, label)
+    for first in range(0, cells, _STRETCH):
+        if len(used := first + np.flatnonzero(table[first : first + _STRETCH] != _FREE).astype(np.int32)):
+            yield pa.record_batch({"first": [first], "cells": [used], "owners": [table[used]]})
+
+
+def contested_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge the rows of `claim_cells` into each stretch's `first` cell and `bits` for those of several classes."""
+    tables = defaultdict(lambda: np.full(_STRETCH, _FREE))
+    for first, cells, owners in chain.from_iterable(zip(*batch.columns) for batch in batches):
+        _claim(tables[first.as_py()], cells.values.to_numpy() - first.as_py(), owners.values.to_numpy())
+    for first, table in tables.items():
+        yield pa.record_batch({"first": [first], "bits": [np.packbits(table == _CONTESTED).tobytes()]})
+
+
+def _claim(table: np.ndarray, cells: np.ndarray, owners: np.ndarray | int) -> None:
+    table[cells] = np.where((table[cells] == _FREE) | (table[cells] == owners), owners, _CONTESTED)
+
+
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * _FIRST
     values = (values ^ (values >> 27)) * _SECOND

@@ -12,7 +12,16 @@ from barcast.functions.literals import struct
 from barcast.llm.components import connect
 from barcast.llm.formulas import DOCUMENT
 from barcast.llm.kernels.alignment import link_blocks
-from barcast.llm.kernels.order_minhash import Sketcher, add_counts, count_tokens, hash_words, label_shingles, telltales
+from barcast.llm.kernels.order_minhash import (
+    Sketcher,
+    add_counts,
+    claim_cells,
+    contested_cells,
+    count_tokens,
+    hash_words,
+    label_shingles,
+    telltales,
+)
 from barcast.llm.rows import look_up, one_per_key
 from barcast.operators.frames import aggregate, derive, project
 from barcast.operators.keyed import attach_per_key
@@ -184,8 +193,32 @@ def _rare_entries(crowd: DataFrame, words: int, rule: NearCopyRule) -> DataFrame
     def rare_tokens(texts: pa.Array) -> pa.Array:
         return pa.array([telltales(hash_words(text.as_py()), frequencies.value, *settings) for text in texts])
 
-    picked = crowd.select("node", "label", "size", rare_tokens("text").alias("rare"))
-    return project(picked, "node", "label", "size", "inline(arrays_zip(rare.tokens, rare.reaches)) AS (token, reach)")
+    picked = checkpoint(crowd.select("node", "label", "size", rare_tokens("text").alias("rare")))
+    return _contested_entries(project(picked, "node", "label", "size", "rare.*"), cells)
+
+
+def _contested_entries(picked: DataFrame, cells: int) -> DataFrame:
+    """A row for each of a text's `tokens` that a text of another class may have picked too.
+
+    Only such a token can join two classes, so a large family of near copies makes no rows for those it alone shares.
+    Tokens are told apart by their cell, which may keep a needless one but never loses one.
+    """
+    claim = partial(claim_cells, cells=cells)
+    claims = picked.select("label", "tokens").mapInArrow(claim, "first bigint, cells array<int>, owners array<bigint>")
+    table = np.zeros(cells // 8 + 1, np.uint8)
+    for first, bits in claims.repartition("first").mapInArrow(contested_cells, "first bigint, bits binary").collect():
+        stretch = table[first // 8 :][: len(bits)]
+        stretch[:] = np.frombuffer(bits, np.uint8, len(stretch))
+    contested = picked.sparkSession.sparkContext.broadcast(table)
+
+    @F.arrow_udf("array<int>")
+    def contested_places(tokens: pa.Array) -> pa.Array:
+        flags = np.unpackbits(contested.value)
+        places = [np.flatnonzero(flags[own.values.to_numpy() % cells]).astype(np.int32) for own in tokens]
+        return pa.array(places, pa.list_(pa.int32()))
+
+    placed = picked.withColumn("place", F.explode(contested_places("tokens")))
+    return project(placed, "node", "label", "size", token="tokens[place]", reach="reaches[place]")
 
 
 def _contacts(entries: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from barcast.llm import queries
+from barcast.llm import near_dedup, queries
 from barcast.llm.kernels import alignment
 from barcast.llm.kernels.alignment import within_edits
 from barcast.llm.kernels.order_minhash import Sketcher, add_counts, count_tokens, hash_words, label_shingles, telltales
@@ -96,6 +96,14 @@ def test_crowded_buckets_lose_no_link(spark, as_if_large):
     assert {row.doc_id: row.class_size for row in rows if row.kept} == Counter(expected.values())
 
 
+def test_tokens_that_one_class_alone_shares_make_no_rows(spark):
+    family, other = prose(0, 100), " ".join(f"other{n}" for n in range(100))
+    rows = [(n, 0, 101, f"{family} x{n}") for n in range(200)] + [(n, n, 101, f"{other} x{n}") for n in (200, 201)]
+    crowd = spark.createDataFrame(rows, "node bigint, label bigint, size bigint, text string")
+    entries = Counter(row.label for row in near_dedup._rare_entries(crowd, 202 * 101, NearCopyRule()).collect())
+    assert entries[200] == entries[201] > 0 and entries[0] == 0
+
+
 def test_odd_rows_and_a_near_copy_of_a_very_long_text(spark):
     docs = odd_table(spark, "kept", "buckets")
     longer = docs.where("doc_id = 8").withColumns({"doc_id": F.lit(9), "text": F.expr("'new ' || text")})
