@@ -125,12 +125,18 @@ def _distinct_texts(sketched: DataFrame) -> DataFrame:
 
 
 def _bucket_members(nodes: DataFrame, rule: NearCopyRule) -> DataFrame:
-    """Each `node` with the `pivot`, the smallest node, of every bucket that it shares, and that bucket's `parts`."""
+    """Each `node` with the `pivot`, the smallest node, of every bucket that it shares, and that bucket's `parts`.
+
+    Shared buckets grow with the corpus, so only the few crowded ones are looked up. The others each fit one task.
+    """
     entries = project(nodes, "node", "size", bucket="explode(buckets)")
     parts = _parts("count(*)", "sum(size)", rule)
     buckets = aggregate(entries, ["bucket"], pivot="min(node)", texts="count(*)", parts=parts)
     shared = checkpoint(project(buckets.where("texts > 1"), "bucket", "pivot", "parts"))
-    return look_up(entries, shared, "bucket", "node").select("node", "pivot", "parts").distinct()
+    placed = look_up(entries, shared.where("parts > 1"), "bucket", "node", how="left")
+    rest = placed.where("parts IS NULL").select("bucket", "node")
+    small = rest.join(shared.where("parts = 1").hint("merge"), "bucket").select("node", "pivot", "parts")
+    return placed.where("parts > 1").select(*small.columns).union(small).distinct()
 
 
 def _candidate_texts(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:

@@ -49,8 +49,9 @@ def fit_toxicity(
     if examples.count() > max_examples:
         encoded = bounded_sample(encoded, max_examples, "order")
     machine = fit(terms, evidence, *_in_order(encoded.toArrow()), schedule)
-    # Arrow would otherwise keep the sample's memory for the rest of the application.
-    pa.default_memory_pool().release_unused()
+    # Arrow's allocator and the system's would otherwise keep the sample's memory for the rest of the application.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     return machine
 
 

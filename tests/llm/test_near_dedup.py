@@ -104,6 +104,15 @@ def test_tokens_that_one_class_alone_shares_make_no_rows(spark):
     assert entries[200] == entries[201] > 0 and entries[0] == 0
 
 
+def test_only_crowded_buckets_are_broadcast(spark, monkeypatch):
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: sent.append(rows.count()) or broadcast(rows))
+    nodes = spark.range(300).selectExpr("id AS node", "10L AS size", "array(-1L, id DIV 2, 1000 + id) AS buckets")
+    members = near_dedup._bucket_members(nodes, NearCopyRule()).collect()
+    assert sorted(members) == sorted(row for n in range(300) for row in [(n, 0, 3), (n, n - n % 2, 1)])
+    assert sent == [1]
+
+
 def test_odd_rows_and_a_near_copy_of_a_very_long_text(spark):
     docs = odd_table(spark, "kept", "buckets")
     longer = docs.where("doc_id = 8").withColumns({"doc_id": F.lit(9), "text": F.expr("'new ' || text")})
