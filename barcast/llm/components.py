@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from barcast.llm.kernels.stars import contract_links
+from barcast.llm.rows import per_core
+from barcast.operators import keyed
 from barcast.operators.frames import aggregate, project
 from barcast.session import checkpoint
 
@@ -12,7 +15,13 @@ def connect(links: DataFrame) -> DataFrame:
     Each pass hangs a node's other parents under its smallest one, then lets every link skip a generation, which
     halves long chains. Links are grouped by child only, so a parent with very many children is never gathered; it
     meets them in a plain join, whose large partitions adaptive execution splits.
+
+    A pass takes several shuffles however few the links are. So links that are few enough to be broadcast, 8 MB at
+    most, are contracted in a task instead.
     """
+    links = checkpoint(links.select("node", "parent"))
+    if per_core(links).count() <= keyed.BROADCAST_KEY_LIMIT:
+        return checkpoint(links.coalesce(1).mapInArrow(contract_links, links.schema))
     links = _with_lowest(project(links, "node", "parent", moved="true"))
     while links.where("moved OR parent != lowest").count():
         hung = project(links, child="if(parent = lowest, node, parent)", moved="parent != lowest", node="lowest")

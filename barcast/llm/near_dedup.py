@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.functions.literals import struct
 from barcast.llm.components import connect
 from barcast.llm.formulas import DOCUMENT
 from barcast.llm.kernels.alignment import link_blocks
@@ -22,7 +21,7 @@ from barcast.llm.kernels.order_minhash import (
     label_shingles,
     telltales,
 )
-from barcast.llm.rows import look_up, one_per_key
+from barcast.llm.rows import look_up, one_per_key, per_core
 from barcast.operators.frames import aggregate, derive, project
 from barcast.operators.keyed import attach_per_key
 from barcast.session import checkpoint
@@ -71,17 +70,7 @@ def find_near_copies(docs: DataFrame, rule: NearCopyRule = NearCopyRule()) -> Da
     decides. No rows give no rows, and other columns are ignored.
     """
     sketched = checkpoint(_sketch(docs, rule))
-    nodes = _distinct_texts(sketched)
-    members = checkpoint(_bucket_members(nodes, rule))
-    texts = project(checkpoint(_candidate_texts(docs, nodes, members)), "*", label="node")
-    links = connect(_verify(_first_blocks(members), texts, rule))
-    labels = _relabelled(project(nodes, "digest", label="node"), links)
-
-    crowd = checkpoint(texts.drop("label").join(_unsettled(members, links), "node"))
-    if words := crowd.agg(F.sum("size")).first()[0]:
-        blocks = _remaining_blocks(crowd, words, rule)
-        labels = _relabelled(labels, connect(_verify(blocks, crowd, rule)))
-
+    labels = _labelled_texts(docs, sketched, rule).drop("document")
     documents = project(sketched.select("document").distinct(), "document", "document.digest")
     labelled = checkpoint(attach_per_key(documents, ["digest"], lambda keys: keys.join(labels, "digest"), "document"))
     classes = attach_per_key(labelled, ["label"], spread_by="document", first=_FIRST_DOCUMENT, class_size="count(*)")
@@ -97,8 +86,23 @@ def find_near_copies(docs: DataFrame, rule: NearCopyRule = NearCopyRule()) -> Da
 
 def drop_near_copies(docs: DataFrame, rule: NearCopyRule = NearCopyRule()) -> DataFrame:
     """One row, with all its columns, for each class of `find_near_copies`."""
-    kept = find_near_copies(docs, rule).where("kept")
-    return one_per_key(docs, DOCUMENT, kept.selectExpr(struct({"doc_id": "doc_id", "digest": "unhex(text_digest)"})))
+    labels = _labelled_texts(docs, checkpoint(_sketch(docs, rule)), rule)
+    return one_per_key(docs, DOCUMENT, aggregate(labels, ["label"], kept=_FIRST_DOCUMENT).select("kept"))
+
+
+def _labelled_texts(docs: DataFrame, sketched: DataFrame, rule: NearCopyRule) -> DataFrame:
+    """Each distinct text's `digest`, its first `document` and the `label` of its class."""
+    nodes = _distinct_texts(sketched)
+    members = checkpoint(_bucket_members(nodes, rule))
+    texts = project(checkpoint(_candidate_texts(docs, nodes, members)), "*", label="node")
+    links = connect(_verify(_first_blocks(members), texts, rule))
+    labels = _relabelled(project(nodes, "digest", "document", label="node"), links)
+
+    crowd = checkpoint(texts.drop("label").join(_unsettled(members, links), "node"))
+    if words := per_core(crowd).agg(F.sum("size")).first()[0]:
+        blocks = _remaining_blocks(crowd, words, rule)
+        labels = _relabelled(labels, connect(_verify(blocks, crowd, rule)))
+    return labels
 
 
 def _sketch(docs: DataFrame, rule: NearCopyRule) -> DataFrame:
@@ -259,5 +263,5 @@ def _verify(blocks: DataFrame, texts: DataFrame, rule: NearCopyRule) -> DataFram
 
 
 def _relabelled(rows: DataFrame, links: DataFrame) -> DataFrame:
-    joined = rows.join(links.toDF("label", "parent"), "label", "left")
+    joined = look_up(rows, links.toDF("label", "parent"), "label", how="left")
     return derive(joined, label="coalesce(parent, label)").drop("parent")

@@ -31,8 +31,8 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str | None =
     The table is counted, and broadcast if it is small. Otherwise the rows are shuffled, with a salt from the
     `spread_by` columns if one key can hold many of them.
     """
-    if table.count() <= keyed.BROADCAST_KEY_LIMIT:
-        return rows.join(F.broadcast(table), key, how)
+    if per_core(table).count() <= keyed.BROADCAST_KEY_LIMIT:
+        return rows.join(F.broadcast(per_core(table)), key, how)
     if spread_by is None:
         return rows.join(table, key, how)
     return keyed.attach_per_key(rows, [key], lambda keys: keys.join(table, key, how), spread_by)
@@ -45,6 +45,14 @@ def bounded_sample(rows: DataFrame, size: int, key: str) -> DataFrame:
     return rows.where(draw < share).orderBy(draw, key).limit(size)
 
 
+def per_core(kept: DataFrame) -> DataFrame:
+    """Checkpointed rows in one task per core, for a step that only streams through them, such as a count.
+
+    The Spark driver keeps a record of every task that has run, however little it did.
+    """
+    return kept.coalesce(kept.sparkSession.sparkContext.defaultParallelism)
+
+
 def task_count(rows: DataFrame) -> int:
     """The number of tasks that a shuffle of these rows is dealt to."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,5 +1,9 @@
 """Toxicity scores from a factorization machine, which learns what pairs of terms mean together."""
 
+import ctypes
+import gc
+import sys
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -7,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barcast.functions.literals import literal
 from barcast.llm.kernels.factorization import FactorizationMachine, Schedule, fit, hash_terms, locate
-from barcast.llm.rows import bounded_sample, boxed, look_up, unboxed
+from barcast.llm.rows import bounded_sample, boxed, look_up, per_core, unboxed
 from barcast.operators.frames import aggregate, project
 from barcast.session import checkpoint
 
@@ -46,12 +50,10 @@ def fit_toxicity(
 
     # The limit binds only where many texts share a labelled id.
     encoded = examples.select("label", located("terms").alias("terms"), F.xxhash64("terms", "label").alias("order"))
-    if examples.count() > max_examples:
+    if per_core(examples).count() > max_examples:
         encoded = bounded_sample(encoded, max_examples, "order")
     machine = fit(terms, evidence, *_in_order(encoded.toArrow()), schedule)
-    # Arrow's allocator and the system's would otherwise keep the sample's memory for the rest of the application.
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
+    _release_memory()
     return machine
 
 
@@ -83,9 +85,17 @@ def _in_order(sample: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
     return [examples[n] for n in order], sample["label"].to_numpy()[order]
 
 
+def _release_memory() -> None:
+    """Hand back freed memory, which Arrow's allocator and glibc's would keep for the rest of the application."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def _vocabulary(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The sorted terms to use, and how far each shifts the log odds by itself."""
-    rate = literal(examples.selectExpr("(count_if(label = 1) + 1) / (count(*) + 2)").first()[0])
+    rate = literal(per_core(examples).selectExpr("(count_if(label = 1) + 1) / (count(*) + 2)").first()[0])
     counts = aggregate(project(examples, "label", term="explode(terms)"), ["term"], seen="count(*)", toxic="sum(label)")
     odds = f"(toxic / {rate} + {PRIOR_EXAMPLES}) / ((seen - toxic) / (1 - {rate}) + {PRIOR_EXAMPLES})"
     rated = project(counts.where("seen > 1"), "term", evidence=f"float(abs(ln({odds})))").toArrow().sort_by("term")
