@@ -5,9 +5,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from barcast.operators.features import prediction_features
 from barcast.operators.snapshots import SnapshotCalendar, snapshot_features
 from barcast.plans.snapshots import store_snapshots
-from tests.builders import day, frame, rows_of, series, wave
+from tests.builders import day, frame, random_walk, rows_of, series, wave
 
 CALENDAR = SnapshotCalendar([day(4), day(5), day(6)], 3)
 
@@ -29,3 +30,18 @@ def test_stored_snapshots_are_compressed_with_zstandard(spark, warehouse):
     store_snapshots(warehouse, bars, CALENDAR, frame(spark, "ticker string", [("A",)]))
     files = (pq.read_metadata(path) for path in Path(warehouse.root).rglob("*.parquet"))
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_days_share_their_rolling_windows_and_get_the_very_same_values(spark, capsys):
+    rows = series("A", random_walk(40) + [0.0] + [7.0] * 25 + wave(24)) + series("B", wave(12))
+    for n, column in ((3, "volume"), (33, "volume"), (35, "high_price"), (60, "open_price"), (61, "close_price")):
+        rows[n][column] = None
+    bars = frame(spark, "daily_bars", rows[:70] + rows[73:])
+    calendar = SnapshotCalendar([day(n) for n in range(1, 120)], 30)
+    snapshots = snapshot_features(bars, calendar, frame(spark, "ticker string", [("A",), ("B",)]))
+    snapshots.explain()
+    above, _, below = capsys.readouterr().out.partition("Join [bar_date")
+    assert "lag(_volume" in below and "lag(_volume" not in above
+    alone = prediction_features(calendar.slices(bars), calendar.series)
+    assert snapshots.dtypes == alone.dtypes
+    assert rows_of(snapshots, "as_of", "ticker", "bar_date") == rows_of(alone, "as_of", "ticker", "bar_date")
